@@ -82,6 +82,8 @@ def run_load(spark: SparkSession, settings: Settings, reload: bool = False) -> D
 
     lake = Lake(spark, settings.output_root)
     if reload:
+        if files.isEmpty() or cities.isEmpty() or airports.isEmpty():
+            raise ValueError(f"{settings.input_root} has nothing to replace one of the tables with")
         lake.immigrants.replace(travellers, lambda partition: partition.year == settings.year)
         lake.cities.replace(cities)
         lake.airports.replace(airports)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,11 +94,12 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     if partitions := table.partitions_of(fragmented):
         same = " AND ".join(f"stored.{name} <=> plan.{name}" for name in table.partition_by)
         stored = _with_file(table).where(table.within(partitions)).alias("stored")
-        rows = stored.join(fragmented.alias("plan"), F.expr(same)).selectExpr(
-            "stored.*", "pmod(xxhash64(_file, _row), _pieces) AS _piece"
-        )
-        pieces = rows.repartition(*table.partition_by, "_piece")
-        table.replace(pieces, partitions.__contains__, arranged=True)
+        rows = stored.join(fragmented.alias("plan"), F.expr(same)).select("stored.*", "_pieces")
+        n_rows = fragmented.agg(F.sum("n_rows")).first()[0]
+        n_tasks = max(ceil(n_rows / rows_per_file), table.spark.sparkContext.defaultParallelism)
+        piece = F.pmod(F.xxhash64("_file", "_row"), "_pieces")
+        task = F.pmod(F.hash(*table.partition_by) + piece, n_tasks).cast("int")
+        table.replace(rows.repartitionById(n_tasks, task), partitions.__contains__, arranged=True)
     return before
 
 

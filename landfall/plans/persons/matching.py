@@ -1,13 +1,13 @@
 """Guessing persons from their traits and travel dates, without using any number.
 
 Two entries with the same traits are likely one person only if few strangers share those traits. So
-each entry gets the expected number of such *lookalikes* from the frequencies of its traits: origin,
-residence and year of birth, or, where those alone are too common, gender and port as well. Entries
-with the same rare traits are put in order of arrival, and each joins the person of the one before
-it, unless that trip had not ended. Only neighbours are compared, never all pairs.
+each entry gets its expected number of such *lookalikes* from the frequencies of its traits: origin,
+residence, year of birth and visa class, or, where those are too common, the port as well. Entries
+with the same rare traits are put in order of arrival, and each continues the person of the one
+before it if their dates and genders fit. Only neighbours in that order are compared.
 
 A group of ``n`` out of ``N`` entries has at least ``n * n / N`` lookalikes, so a group that is rare
-enough to be sorted holds no more than about the square root of all entries.
+enough to be sorted holds no more than a few times the square root of all entries.
 """
 
 from __future__ import annotations
@@ -21,67 +21,82 @@ from landfall.runtime import materialize
 
 _RECORD = [
     "cicid", "year", "month", "port", "origin", "residence", "age", "gender", "arrived_on",
-    "departed_on", "admnum", "insnum",
+    "departed_on", "visa", "admnum", "insnum",
 ]
-
-# Lookalikes are estimated as if where people come from and who they are were independent.
+_BORN = "year(arrived_on) - bigint(age) AS born"
 _FREQUENCIES = {
+    "n_cohort": ["born", "visa"],
     "n_home": ["origin", "residence"],
-    "n_born": ["born"],
     "n_route": ["origin", "residence", "port"],
-    "n_cohort": ["born", "gender"],
 }
 
 
 def guess_persons(
-    entries: DataFrame, return_rate: float = 0.4, min_confidence: float = 0.5
+    entries: DataFrame, max_lookalikes: float = 3, max_gap_days: int = 540, min_score: float = 0.6
 ) -> DataFrame:
     """Give every distinct entry, with its ``n_rows`` copies, an ``entry_id`` and a ``person_id``.
 
-    A person is named after their first entry. Each later entry has the ``confidence`` that it
-    follows the one before; ``return_rate`` is the assumed share of entries that are returns.
+    A person is named after their first entry. Each later entry has a ``score``: the chance that no
+    stranger with the same traits would have arrived since the trip before. Departures are often
+    recorded late, so only a trip that lies wholly within the one before counts as someone else's;
+    ``contested`` marks the traits that such a trip proves to be shared.
     """
-    born = F.expr("year(arrived_on) - bigint(age)")
-    records = count_by(entries, *_RECORD, name="n_rows").withColumns(
-        {"born": born, "entry_id": F.md5(F.to_json(F.struct(*_RECORD)))}
+    records = count_by(entries, *_RECORD, name="n_rows").selectExpr(
+        "*", _BORN, f"md5(to_json(({', '.join(_RECORD)}))) AS entry_id"
     )
-    records, total = _with_frequencies(records, entries.withColumn("born", born))
-
-    # On average half of the lookalikes arrive earlier and compete with the person's own last trip.
-    coarse, fine = (
-        f"{return_rate}D / ({return_rate}D + {place} / {total} * {cohort} / 2)"
-        for place, cohort in (("n_home", "n_born"), ("n_route", "n_cohort"))
+    in_order = Window.partitionBy("traits").orderBy("arrived_on", "entry_id")
+    previous = F.lag(F.struct("arrived_on", "departed_on", "gender")).over(in_order)
+    paired = _with_rare_traits(records, entries, max_lookalikes).withColumn("previous", previous)
+
+    gap = "datediff(arrived_on, previous.arrived_on)"
+    clash = f"(({gap} = 0 OR departed_on <= previous.departed_on) IS TRUE)"
+    fits = f"{gap} <= {max_gap_days} AND NOT {clash} AND (gender <> previous.gender) IS NOT TRUE"
+    score = f"exp(-lookalikes_per_day * {gap})"
+    linked = paired.selectExpr("*", f"if({fits} AND {score} >= {min_score}, {score}, NULL) score")
+
+    first_entry = F.last(F.expr("nvl2(score, NULL, entry_id)"), ignorenulls=True).over(in_order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return linked.select(
+        *_RECORD,
+        "n_rows",
+        "entry_id",
+        first_entry.alias("person_id"),
+        "score",
+        F.expr(f"any({clash})").over(whole_group).alias("contested"),
     )
-    traits = f"""CASE WHEN {coarse} >= {min_confidence} THEN to_json((origin, residence, born))
-                      WHEN {fine} >= {min_confidence}
-                      THEN to_json((origin, residence, born, gender, port))
-                      ELSE entry_id END AS traits"""
-    rated = records.selectExpr("*", traits, f"if({coarse} >= {min_confidence}, {coarse}, {fine}) p")
 
-    in_order = Window.partitionBy("traits").orderBy("arrived_on", "entry_id")
-    last_seen = F.lag(F.greatest("arrived_on", "departed_on")).over(in_order)
-    linked = rated.withColumn("confidence", F.when(last_seen <= F.col("arrived_on"), F.col("p")))
-    first_entry = F.last(F.expr("nvl2(confidence, NULL, entry_id)"), ignorenulls=True).over(in_order)
-    return linked.select(*_RECORD, "n_rows", "entry_id", first_entry.alias("person_id"), "confidence")
 
+def _with_rare_traits(records: DataFrame, entries: DataFrame, max_lookalikes: float) -> DataFrame:
+    """Add the fewest ``traits`` that are rare, and their ``lookalikes_per_day``.
 
-def _with_frequencies(records: DataFrame, entries: DataFrame) -> tuple[DataFrame, int]:
-    """Join the counts of ``_FREQUENCIES`` to the records, and return the number of entries."""
-    traits = ["origin", "residence", "port", "born", "gender"]
+    Lookalikes are estimated as if year of birth and visa were independent of the other traits. A record with
+    common or unknown traits gets its own id instead, and so stays alone.
+    """
+    columns = ["origin", "residence", "port", "born", "visa", "arrived_on"]
+    counted_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in columns))
     counts = materialize(
-        entries.groupingSets(list(_FREQUENCIES.values()), *traits).agg(
-            F.expr("count(*) AS n"),
-            F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in traits)).alias("by"),
-        )
+        entries.selectExpr("*", _BORN)
+        .groupingSets([*_FREQUENCIES.values(), ["arrived_on"]], *columns)
+        .agg(F.expr("count(*) AS n"), counted_by.alias("counted_by"))
     )
     for name, keys in _FREQUENCIES.items():
-        lookup = counts.where(F.col("by") == ",".join(keys)).select(*keys, F.col("n").alias(name))
+        lookup = counts.where(F.col("counted_by") == ",".join(keys)).selectExpr(*keys, f"n AS {name}")
         records = records.join(lookup, keys, "left")
-    return records, counts.where(F.col("by") == "born").agg(F.sum("n")).first()[0] or 1
+    days = counts.where("counted_by = 'arrived_on'")
+    n_entries, n_days = days.selectExpr("greatest(sum(n), 1)", "greatest(count(*), 1)").first()
+
+    anywhere, at_port = (f"({place} / {n_entries} * n_cohort)" for place in ("n_home", "n_route"))
+    return records.selectExpr(
+        "*",
+        f"""CASE WHEN {anywhere} <= {max_lookalikes} THEN concat_ws(' ', origin, residence, born, visa)
+                 WHEN {at_port} <= {max_lookalikes} THEN concat_ws(' ', origin, residence, born, visa, port)
+                 ELSE entry_id END AS traits""",
+        f"if({anywhere} <= {max_lookalikes}, {anywhere}, {at_port}) / {n_days} AS lookalikes_per_day",
+    )
 
 
 def score_guesses(guesses: DataFrame) -> DataFrame:
-    """Pairwise precision and recall of ``guess_persons`` among entries with a file number.
+    """Pairwise precision and recall of a ``person_id`` among the entries that have a file number.
 
     Pairs are counted from group sizes. File numbers are sometimes reissued, so the precision is a
     lower bound.

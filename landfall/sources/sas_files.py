@@ -175,6 +175,8 @@ def _split_records(
     page, head_size = reader._page_length, file.tell()
     first, last = (max(offset + (head_size - offset) % page, head_size) for offset in (start, end))
     head = file.read_at(head_size, 0)
+    if file.size() < reader.header_length + _declared_pages(reader, head) * page:
+        raise ValueError("the file is shorter than its header says")
     body = file.read_at(last - first, first) if first < file.size() else b""
     piece = _open(io.BytesIO(head + body))
     in_head = _count_records(reader, head[-page:])
@@ -183,6 +185,14 @@ def _split_records(
     yield from _records(piece, _count_records(reader, body) + (0 if start else in_head), is_text)
 
 
+def _declared_pages(reader: SAS7BDATReader, head: bytes) -> int:
+    padded = head.startswith(sas_constants.align_1_checker_value, sas_constants.align_2_offset)
+    offset = sas_constants.page_count_offset + padded * sas_constants.align_2_value
+    # The count takes eight bytes in a 64-bit file, of which the lower four are enough.
+    offset += 4 * (reader.U64 and reader.byte_order == ">")
+    return struct.unpack_from(f"{reader.byte_order}I", head, offset)[0]
+
+
 def _count_records(reader: SAS7BDATReader, pages: bytes) -> int:
     """Count the records of whole uncompressed pages from their page headers."""
     count = 0

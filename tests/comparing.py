@@ -7,9 +7,11 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from landfall.schemas import RAW_TABLES
+from landfall.statements import statement
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -25,6 +27,10 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence], tolerance: float
     assert len(actual) == len(wanted), f"got {len(actual)} rows, expected {len(wanted)}"
 
 
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*.parquet"))
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each raw table."""
     database = duckdb.connect()
@@ -35,6 +41,16 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def expected_frame(name: str, data_dir: str | Path) -> pd.DataFrame:
+    """The result of a named statement, as the input of a brute-force check."""
+    with connect(data_dir) as database:
+        return database.sql(statement(name)).df()
+
+
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    return frame.toArrow().to_pandas()
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None:
     """Assert equal column names and equal rows."""
     with connect(data_dir) as database:
