@@ -9,9 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.operators.correlation import as_square
 from landfall.operators.quality import assert_unique
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.plans.diversity.correlations import analyse_lake
+from landfall.plans.diversity.profiles import FEATURES
 from landfall.plans.flows.dashboard import load_dashboard
 from landfall.plans.loading.load import run_load
 from landfall.plans.loading.upkeep import BuildRecord, build_in_units, compact
@@ -19,7 +21,7 @@ from landfall.plans.merging.feed import merge_feed
 from landfall.plans.quality.lake_checks import check_lake
 from landfall.reports import REPORTS
 from landfall.runtime import get_session
-from landfall.schemas import RAW_ARRIVALS, RAW_FEED
+from landfall.schemas import LOADED_COLUMNS, RAW_FEED
 from landfall.settings import Settings
 from landfall.sources.lake import Lake
 from landfall.streaming.arrivals import stream_port_profiles, stream_travellers
@@ -57,7 +59,8 @@ class Commands:
 
     def analyse(self) -> DataFrame:
         """Correlate the features of the lake's cities and travellers."""
-        return analyse_lake(self.spark, self.settings, self.options.one_row_per_city)
+        matrix = analyse_lake(self.spark, self.settings, self.options.one_row_per_city)
+        return as_square(matrix, FEATURES)
 
     def merge_feed(self) -> None:
         """Merge the arrival feed into the stored travellers."""
@@ -76,7 +79,7 @@ class Commands:
     def stream(self) -> None:
         """Keep a live table current from the files that arrive in a folder."""
         job, lake, every = self.options.job, self.lake, self.options.every
-        schema = RAW_ARRIVALS if job in ("travellers", "port-profiles") else RAW_FEED
+        schema = LOADED_COLUMNS if job in ("travellers", "port-profiles") else RAW_FEED
         rows = watch_folder(self.spark, self.options.folder, schema)
         match job:
             case "travellers":

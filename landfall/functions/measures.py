@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions.values import quoted
+from landfall.functions.sql import quoted
 
 
 def herfindahl(weight: str, where: str = "true") -> Column:

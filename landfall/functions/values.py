@@ -11,12 +11,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SAS_EPOCH = date(1960, 1, 1)
-
+from landfall.functions.sql import quoted
 
-def quoted(name: str) -> str:
-    """Quote a column name for use in a SQL expression."""
-    return "`" + name.replace("`", "``") + "`"
+SAS_EPOCH = date(1960, 1, 1)
 
 
 def _cut_within(name: str, lowest: int, highest: int, kind: str) -> Column:

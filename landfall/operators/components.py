@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from landfall.runtime import materialize, ship_library
 
-# Sixteen megabytes of edges: little enough for one task, which saves the many last passes.
+# Some tens of megabytes: little enough for one task, which saves the many last passes.
 FINISH_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
-    """Label every ``node`` of the bigint edges ``a``, ``b`` with one node of its ``component``.
+    """Label every ``node`` of the edges ``a``, ``b`` with one node of its ``component``.
 
     Each pass merges every node into its neighbour of lowest hash, which removes a constant share of
     the nodes whatever the shape of the graph (Bögeholz, Brand and Todor, "In-database connected
@@ -25,12 +25,13 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     graph = materialize(_simple(edges))
     merges = []
     while graph.count() > finish_edges:
-        merged = materialize(_lowest_neighbours(graph, seed=len(merges)))
+        # Using each hash twice lets a hub, once it bears the lowest label, take in all its spokes.
+        merged = materialize(_lowest_neighbours(graph, seed=len(merges) // 2))
         graph = materialize(_simple(_relabel(_relabel(graph, "a", merged), "b", merged)))
         merges.append(merged)
 
     ship_library()
-    labels = graph.groupBy().applyInPandas(_label_small_graph, "node BIGINT, component BIGINT")
+    labels = graph.groupBy().applyInPandas(_label_small_graph, graph.toDF("node", "component").schema)
     for merged in reversed(merges):
         labels = _relabel(merged, "component", materialize(labels))
     return labels.select("node", "component")
@@ -55,7 +56,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _label_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
     """Hook each tree under its lowest neighbouring tree and flatten, until no edge joins two."""
-    nodes, ends = np.unique(edges[["a", "b"]].to_numpy().ravel(), return_inverse=True)
+    ends, nodes = pd.factorize(edges[["a", "b"]].to_numpy().ravel())
     ends, parent = ends.reshape(-1, 2), np.arange(len(nodes))
     while len(ends):
         np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))

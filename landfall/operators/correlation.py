@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.measures import pearson
-from landfall.functions.values import quoted
+from landfall.functions.sql import quoted
 from landfall.operators.profiles import count_by
 from landfall.operators.records import all_present
 from landfall.runtime import materialize
@@ -38,7 +38,7 @@ def correlation_matrix(
     """
     pairs = list(combinations(range(len(features)), 2))
     coefficients = [pearson(features[i], features[j]).alias(f"r_{i}_{j}") for i, j in pairs]
-    wide = numeric_rows(rows, features).groupBy(*keys).agg(F.expr("count(*) n_rows"), *coefficients)
+    wide = numeric_rows(rows, features).groupBy(*keys).agg(F.expr("count(*) AS n_rows"), *coefficients)
     cells = [
         f"'{x}', '{y}', " + ("1D" if i == j else f"r_{min(i, j)}_{max(i, j)}")
         for i, x in enumerate(features)
@@ -48,6 +48,12 @@ def correlation_matrix(
     return wide.select(*keys, long, "n_rows")
 
 
+def as_square(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Lay a long matrix out for reading, with one row and one column per feature."""
+    square = matrix.groupBy(F.col("feature_x").alias("feature")).pivot("feature_y", list(features))
+    return square.max("r").orderBy(F.array_position(F.lit(list(features)), F.col("feature")))
+
+
 def rank_correlation_matrix(
     rows: DataFrame, features: Sequence[str], decimals: int = 9
 ) -> DataFrame:

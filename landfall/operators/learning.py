@@ -1,41 +1,45 @@
-"""Ridge models on categorical features, trained on cells instead of rows.
+"""Additive models on categorical features, learnt from one pass of counting.
 
-Rows with equal features are reduced to one weighted cell first. The fit is the same as on the rows,
-but the table is scanned once, and the optimizer's passes cost only as much as there are cells.
-Features are hashed, which bounds the model's size and lets it score null and unseen values.
+A model is a small table with one *effect* per level of each feature, and scoring is a join with it.
+A null or unseen level has no effect, and the effect of a rare one is drawn towards zero as if
+``prior_rows`` further, average rows had been seen with it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import log
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.profiles import count_by
+from landfall.functions.sql import literal
 from landfall.runtime import materialize
 
-_HASHED_FEATURES = 2**14
-
 
 def predict_probability(
-    training: DataFrame, rows: DataFrame, features: Sequence[str], label: str, name: str
+    training: DataFrame,
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    name: str,
+    prior_rows: int = 20,
 ) -> DataFrame:
-    """Add to ``rows`` the probability of a boolean label; null only if there is nothing to learn."""
-    labelled = training.select(*features, F.col(label).cast("double").alias("label"))
-    cells = materialize(count_by(labelled, *features, "label"))
-    n_rows, share = cells.selectExpr("sum(n)", "sum(n * label) / sum(n)").first()
+    """Add to ``rows`` the naive Bayes probability of a boolean label; null if there is no training.
+
+    A level's effect is how far it shifts the log-odds. Effects simply add up, so the features
+    should not repeat each other.
+    """
+    levels = training.groupingSets([[feature] for feature in features], *features)
+    counts = materialize(levels.agg(F.count(label).alias("n"), F.count_if(label).alias("hits")))
+    share = counts.selectExpr("try_divide(sum(hits), sum(n))").first()[0]
     if share in (None, 0, 1):
         return rows.withColumn(name, F.lit(share).cast("double"))
-    learner = LogisticRegression(
-        weightCol="n", regParam=1 / n_rows, standardization=False, maxIter=50, tol=1e-4
-    )
-    scored = learner.fit(_hashed(cells, features)).transform(_hashed(rows, features))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+    prior = log(share / (1 - share))
+    odds = f"(hits + {prior_rows * share}D) / (n - hits + {prior_rows * (1 - share)}D)"
+    effects = counts.withColumn("effect", F.log(F.expr(odds)) - prior)
+    scored = _add_effects(rows, dict.fromkeys(features, effects), prior, name)
+    return scored.withColumn(name, 1 / (1 + F.exp(-F.col(name))))
 
 
 def predict_number(
@@ -44,30 +48,41 @@ def predict_number(
     features: Sequence[str],
     label: str,
     name: str,
-    prior_rows: float = 10,
+    prior_rows: int = 10,
+    sweeps: int = 2,
 ) -> DataFrame:
-    """Add to ``rows`` the expected value of a numeric label; null only if there is nothing to learn.
+    """Add to ``rows`` the expected value of a numeric label; null if there is no training.
 
-    Every effect is drawn towards zero as if it had been absent in ``prior_rows`` further rows.
+    This is ridge regression by backfitting: each feature in turn takes the mean of what the others
+    leave unexplained. It runs on one cell per combination of levels, so the features should be a
+    few code lists.
     """
-    means = training.groupBy(*features).agg(F.avg(label).alias("label"), F.count(label).alias("n"))
-    cells = materialize(means)
-    n_rows, mean, mean_square = cells.selectExpr(
-        "sum(n)", "sum(n * label) / sum(n)", "sum(n * label * label) / sum(n)"
-    ).first()
-    if mean is None or mean_square - mean**2 <= 1e-12 * mean_square:
-        return rows.withColumn(name, F.lit(mean).cast("double"))
-    # Spark divides the penalty by the label's standard deviation.
-    penalty = prior_rows / n_rows * (mean_square - mean**2) ** 0.5
-    learner = LinearRegression(
-        weightCol="n", regParam=penalty, standardization=False, maxIter=50, tol=1e-4
-    )
-    scored = learner.fit(_hashed(cells, features)).transform(_hashed(rows, features))
-    return scored.select(*rows.columns, F.col("prediction").alias(name))
+    totals = [F.count(label).alias("n"), F.sum(F.col(label).cast("double")).alias("total")]
+    cells = materialize(training.groupBy(*features).agg(*totals))
+    mean = cells.selectExpr("try_divide(sum(total), sum(n))").first()[0]
+    if mean is None:
+        return rows.withColumn(name, F.lit(None).cast("double"))
 
+    fitted: dict[str, str] = {}
+    for feature in list(features) * sweeps:
+        others = [literal(mean), *(effect for other, effect in fitted.items() if other != feature)]
+        level = Window.partitionBy(feature)
+        unexplained = F.expr(f"sum(nvl2({feature}, total - n * ({' + '.join(others)}), 0))")
+        fitted[feature] = f"{feature}_effect"
+        shrunk = unexplained.over(level) / (F.sum("n").over(level) + prior_rows)
+        cells = cells.withColumn(fitted[feature], shrunk)
+    levels = cells.groupingSets([[feature] for feature in features], *features)
+    model = materialize(levels.agg(*(F.max(effect).alias(effect) for effect in fitted.values())))
+    effects = {feature: model.withColumnRenamed(fitted[feature], "effect") for feature in features}
+    return _add_effects(rows, effects, mean, name)
 
-def _hashed(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    names = list(features)
-    return FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=names, categoricalCols=names, outputCol="features"
-    ).transform(rows)
+
+def _add_effects(
+    rows: DataFrame, effects: Mapping[str, DataFrame], base: float, name: str
+) -> DataFrame:
+    """Add the column ``name``: the base plus the ``effect`` of each of a row's levels."""
+    scored = rows
+    for feature, table in effects.items():
+        scored = scored.join(table.selectExpr(feature, f"effect AS {feature}_effect"), feature, "left")
+    terms = [literal(base), *(f"coalesce({feature}_effect, 0)" for feature in effects)]
+    return scored.select(*rows.columns, F.expr(" + ".join(terms)).alias(name))

@@ -8,7 +8,6 @@ from typing import Literal
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from landfall.operators.ordering import top_per_group
 from landfall.runtime import ship_library

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from landfall.functions.measures import herfindahl
-from landfall.functions.values import quoted
+from landfall.functions.sql import quoted
 
 
 def count_by(rows: DataFrame, *keys: str, name: str = "n") -> DataFrame:

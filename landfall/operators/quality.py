@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.values import quoted
+from landfall.functions.sql import quoted
 from landfall.operators.profiles import count_by
 from landfall.operators.records import key_list, stack
 

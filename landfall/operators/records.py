@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.values import quoted
+from landfall.functions.sql import quoted
 
 
 def key_list(keys: str | Sequence[str]) -> list[str]:

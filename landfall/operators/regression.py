@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.values import quoted
+from landfall.functions.sql import literal, quoted
 from landfall.runtime import materialize, small_table
 
 # A direction that carries less than this share of the variance counts as absent.
@@ -89,7 +89,7 @@ def logistic_probability(rows: DataFrame, label: str, predictors: Sequence[str])
     no_maximum = F.lit(None).cast("double")
     found = moments(rows, predictors)
     terms = ["1D"] + [
-        f"(({quoted(name)} - {_double(mean)}) / {_double(deviation or 1)})"
+        f"(({quoted(name)} - {literal(mean)}) / {literal(deviation or 1)})"
         for name, mean, deviation in zip(predictors, found.mean, found.deviation)
     ]
     variances, directions = np.linalg.eigh(found.correlation)
@@ -159,7 +159,7 @@ def two_way_slopes(
         F.expr("sum(level * level) AS magnitude"),
         F.array(shared).alias("shared"),
         F.expr(_array(f"sum(centred[{i}])" for i in range(len(columns))) + " AS totals"),
-        F.expr(_array(f"sum(centred[0] * centred[{i}])" for i in range(len(columns))) + " products"),
+        F.expr(_array(f"sum(centred[0] * centred[{i}])" for i in range(len(columns))) + " AS products"),
     )
     sums = sorted(sums.collect())
 
@@ -184,9 +184,5 @@ def _array(items) -> str:
     return f"array({', '.join(items)})"
 
 
-def _double(number: float) -> str:
-    return f"({float(number)!r}D)"
-
-
 def _weighted_sum(terms: Sequence[str], weights: np.ndarray) -> str:
-    return " + ".join(f"{_double(weight)} * {term}" for term, weight in zip(terms, weights))
+    return " + ".join(f"{literal(weight)} * {term}" for term, weight in zip(terms, weights))

@@ -26,7 +26,7 @@ def closest_spelling(names: DataFrame, dictionary: DataFrame, max_edits: int) ->
 
     indexed = (
         _folded(dictionary)
-        .selectExpr("area", "name AS suggestion", "folded AS word", "length(folded) size", each_piece)
+        .selectExpr("area", "name AS suggestion", "folded AS word", "length(folded) AS size", each_piece)
         .selectExpr("*", f"substr(word, {start} + 1, {width}) AS text")
     )
     probes = (

@@ -116,6 +116,22 @@ def profile_with_unknown_origin(business: DataFrame, invalid_origins: DataFrame)
     )
 
 
+def profile_destinations(travellers: DataFrame, airports: DataFrame, cities: DataFrame) -> DataFrame:
+    """For each port, how many travellers name its own state as their destination.
+
+    Only states that have a city count as a known destination, which leaves out junk codes.
+    """
+    counts = count_by(travellers.where("port IS NOT NULL"), "port", "destination")
+    states = cities.selectExpr("state AS destination", "true AS known").distinct()
+    routes = counts.join(states, "destination", "left").join(home_cities(airports, cities), "port", "left")
+    return routes.groupBy("port", "state").agg(
+        F.expr("sum(n) AS n_travellers"),
+        F.expr("sum(if(known, n, 0)) AS n_known_destination"),
+        F.expr("sum(n * int(destination = state)) / sum(n) FILTER (WHERE known) AS share_in_state"),
+        herfindahl("n", "known").alias("destination_concentration"),
+    )
+
+
 def port_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port's business travellers: how many, how concentrated in origin, and how old."""
     return profile_ports(Inputs(spark, data_dir).travellers)
@@ -142,6 +158,12 @@ def state_diversity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up_states(inputs.travellers, inputs.airports, inputs.cities)
 
 
+def port_destination_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each port is where travellers go, as the analysis assumes, or just where they land."""
+    inputs = Inputs(spark, data_dir)
+    return profile_destinations(inputs.travellers, inputs.airports, inputs.cities)
+
+
 def port_profile_unknown_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each port's concentration changes if unknown origins are kept instead of dropped."""
     inputs = Inputs(spark, data_dir)

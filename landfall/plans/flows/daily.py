@@ -21,7 +21,7 @@ def count_daily_flows(travellers: DataFrame) -> DataFrame:
     days = (
         events.where("day IS NOT NULL")
         .groupBy("port", "day")
-        .agg(F.expr("count_if(arriving) n_arrivals"), F.expr("count_if(NOT arriving) n_departures"))
+        .agg(F.expr("count_if(arriving) AS n_arrivals"), F.expr("count_if(NOT arriving) AS n_departures"))
     )
     week = Window.partitionBy("port").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return days.withColumns(

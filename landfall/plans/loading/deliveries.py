@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.schemas import RAW_ARRIVALS, schema
+from landfall.runtime import spread
+from landfall.schemas import LOADED_COLUMNS, RAW_ARRIVALS, schema
 from landfall.sources.csv_files import AIRPORT_CSV, CITY_CSV
 from landfall.sources.deliveries import (
     PackedDeliveries,
@@ -19,9 +20,6 @@ from landfall.sources.raw import read_raw
 from landfall.sources.sas_files import decode_sas, describe_sas
 from landfall.sources.table import Table
 
-# The raw columns that the traveller table is made from.
-LOADED_NAMES = ["cicid", "i94yr", "i94mon", "i94port", "i94cit", "i94bir", "i94visa", "gender"]
-LOADED_COLUMNS = StructType([RAW_ARRIVALS[name] for name in LOADED_NAMES])
 LANDED_ARRIVALS = StructType([*schema(file_path="string", record_no="bigint"), *RAW_ARRIVALS])
 
 
@@ -67,7 +65,8 @@ def sas_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_sas_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every delivered SAS file, as read back from Parquet."""
-    return land_sas_files(Lake.temporary(spark), read_raw(spark, data_dir, "sas_files")).read()
+    files = spread(read_raw(spark, data_dir, "sas_files"))
+    return land_sas_files(Lake.temporary(spark), files).read()
 
 
 def scan_city_csv(spark: SparkSession, data_dir: str) -> DataFrame:

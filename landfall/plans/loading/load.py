@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from landfall.plans.cleaning.arrivals import to_travellers
 from landfall.plans.cleaning.dimensions import clean_airports, clean_cities
 from landfall.plans.cleaning.inputs import Inputs
-from landfall.plans.loading.deliveries import LOADED_COLUMNS
 from landfall.plans.quality.lake_checks import check_lake
 from landfall.runtime import materialize, scratch_folder
+from landfall.schemas import LOADED_COLUMNS
 from landfall.settings import Settings
 from landfall.sources.csv_files import AIRPORT_CSV, CITY_CSV, read_csv
 from landfall.sources.deliveries import (

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.sql import literal
 from landfall.operators.neighbours import nearest_neighbours
 from landfall.operators.records import all_present
 from landfall.operators.regression import logistic_probability, moments, two_way_slopes
@@ -40,12 +41,12 @@ def port_changes(panel: DataFrame) -> DataFrame:
     """One row per port seen in every study year: its group, baseline traits and outcome changes."""
     after = f"year >= {FIRST_YEAR_AFTER}"
     changes = [
-        f"avg({name}) FILTER (WHERE {after}) - avg({name}) FILTER (WHERE NOT {after}) {name}_change"
+        f"avg({name}) FILTER (WHERE {after}) - avg({name}) FILTER (WHERE NOT {after}) AS {name}_change"
         for name in OUTCOMES
     ]
     baseline = [f"{_in_year(name, FIRST_YEAR)} AS {name}" for name in BASELINE_TRAITS]
     years = observed_years(panel).where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
-    ports = years.groupBy("port").agg(*map(F.expr, ["count(*) n", _TREATED, *baseline, *changes]))
+    ports = years.groupBy("port").agg(*map(F.expr, ["count(*) AS n", _TREATED, *baseline, *changes]))
     return ports.where(F.col("n") == LAST_YEAR - FIRST_YEAR + 1).drop("n")
 
 
@@ -66,24 +67,21 @@ def difference_in_differences(changes: DataFrame) -> DataFrame:
 def match_controls(changes: DataFrame) -> DataFrame:
     """Pair each treated port with the control nearest in standardized baseline traits."""
     ports = materialize(changes)
+    deviations = moments(ports, BASELINE_TRAITS).deviation
+    # A constant trait adds nothing to any distance, whatever it is divided by.
     scaled = [
-        f"({index}, {f'{name} / {float(deviation)!r}D' if deviation else '0D'})"
-        for index, (name, deviation) in enumerate(
-            zip(BASELINE_TRAITS, moments(ports, BASELINE_TRAITS).deviation)
-        )
+        f"({index}, {name} / {literal(deviations[index] or 1.0)})"
+        for index, name in enumerate(BASELINE_TRAITS)
     ]
     vectors = ports.selectExpr("*", "port AS id", f"array({', '.join(scaled)}) AS vector")
     treated, controls = vectors.where("treated"), vectors.where("NOT treated")
     pairs = nearest_neighbours(treated, controls, k=1, metric="euclidean").selectExpr(
         "id AS port", "neighbour AS control_port", "round(score, 9) AS distance"
     )
-    change = "origins_diversity_change"
-    return (
-        treated.selectExpr("port", f"{change} AS treated_change")
-        .join(pairs, "port", "left")
-        .join(controls.selectExpr("id control_port", f"{change} control_change"), "control_port", "left")
-        .select(*pairs.columns, "treated_change", "control_change")
-    )
+    own = treated.selectExpr("port", "origins_diversity_change AS treated_change")
+    theirs = controls.selectExpr("port AS control_port", "origins_diversity_change AS control_change")
+    matched = own.join(pairs, "port", "left").join(theirs, "control_port", "left")
+    return matched.select(*pairs.columns, "treated_change", "control_change")
 
 
 def score_propensity(city_years: DataFrame) -> DataFrame:

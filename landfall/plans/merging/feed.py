@@ -7,6 +7,8 @@ change are rewritten, so a feed that has been applied before rewrites none.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,34 +54,36 @@ def applied_messages(lake: Lake) -> Table:
     return lake.table("feed/applied_messages.parquet", _APPLIED, ["year"])
 
 
-class Revision:
-    """What some deciding messages do to the travellers.
+class Revision(NamedTuple):
+    """The ports and years whose travellers change, and all the rows that they hold afterwards."""
+
+    partitions: set[Row]
+    rows: DataFrame
 
-    ``partitions`` are the ports and years whose rows change, and ``rows`` is their new content.
-    """
 
-    def __init__(
-        self, lake: Lake, travellers: DataFrame, decisions: DataFrame, invalid_origins: DataFrame
-    ):
-        table, columns = lake.immigrants, TRAVELLERS.names
-        years = [row.year for row in decisions.select("year").distinct().collect()]
-        stored = travellers.select(columns).where(F.col("year").isin(years))
-        standing = decisions.where("msg_type <> 'withdrawal'")
-        incoming = keep_travellers(standing, invalid_origins).select(columns)
-        outgoing = stored.join(decisions, RECORD_KEY, "left_semi")
+def revise(
+    table: Table, travellers: DataFrame, decisions: DataFrame, invalid_origins: DataFrame
+) -> Revision:
+    """Work out what the deciding messages do to travellers that are partitioned like ``table``."""
+    columns = TRAVELLERS.names
+    years = [row.year for row in decisions.select("year").distinct().collect()]
+    stored = travellers.select(columns).where(F.col("year").isin(years))
+    standing = decisions.where("msg_type <> 'withdrawal'")
+    incoming = keep_travellers(standing, invalid_origins).select(columns)
+    outgoing = stored.join(decisions, RECORD_KEY, "left_semi")
+    staying = stored.join(decisions, RECORD_KEY, "left_anti")
 
-        steps = stack([incoming.selectExpr("*", "1 AS step"), outgoing.selectExpr("*", "-1 AS step")])
-        changes = steps.groupBy(columns).agg(F.sum("step").alias("net")).where("net <> 0")
-        self.partitions: set[Row] = table.partitions_of(changes)
-        self.touches = table.within(self.partitions)
-        staying = stored.join(decisions, RECORD_KEY, "left_anti")
-        self.rows = stack([incoming, staying]).where(self.touches)
+    steps = stack([incoming.selectExpr("*", "1 AS step"), outgoing.selectExpr("*", "-1 AS step")])
+    changes = steps.groupBy(columns).agg(F.sum("step").alias("net")).where("net <> 0")
+    partitions = table.partitions_of(changes)
+    return Revision(partitions, stack([incoming, staying]).where(table.within(partitions)))
 
 
 class ProfileStore:
     """Port profiles, stored with the yearly histograms from which they can be rebuilt in part."""
 
     def __init__(self, lake: Lake):
+        self._travellers = lake.immigrants
         self.histograms = lake.table("profiles/port_histograms.parquet", _HISTOGRAMS)
         self.profiles = lake.table("profiles/ports.parquet", PORT_PROFILES)
 
@@ -89,7 +93,8 @@ class ProfileStore:
 
     def refresh(self, revision: Revision) -> None:
         """Count the changed ports and years again, and take all others from the store."""
-        unchanged = self.histograms.read_for_update().where(~revision.touches.eqNullSafe(True))
+        changed = self._travellers.within(revision.partitions)
+        unchanged = self.histograms.read_for_update().where(~changed)
         self._store(stack([unchanged, port_histograms(revision.rows, ["year"])]))
 
     def _store(self, histograms: DataFrame) -> None:
@@ -121,7 +126,7 @@ def merge_feed(lake: Lake, feed: DataFrame, invalid_origins: DataFrame) -> None:
     earlier = applied.read_for_update().alias("old")
     decisions = materialize(newest_messages(feed).alias("new").join(earlier, superseded, "left_anti"))
 
-    revision = Revision(lake, lake.immigrants.read_for_update(), decisions, invalid_origins)
+    revision = revise(lake.immigrants, lake.immigrants.read_for_update(), decisions, invalid_origins)
     store = ProfileStore(lake)
     store.histograms.recover()
     if store.histograms.exists():
@@ -143,8 +148,8 @@ def refresh_port_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
     store = ProfileStore(lake)
     store.build(inputs.travellers)
-    before = materialize(store.profiles.read().selectExpr("port", "total_immigrants total_before"))
+    before = materialize(store.profiles.read().selectExpr("port", "total_immigrants AS total_before"))
     decisions = materialize(newest_messages(inputs.raw("arrival_feed")))
-    store.refresh(Revision(lake, inputs.travellers, decisions, inputs.invalid_origins))
+    store.refresh(revise(lake.immigrants, inputs.travellers, decisions, inputs.invalid_origins))
     both = before.join(store.profiles.read(), "port", "full")
     return both.fillna(0, ["total_before", "total_immigrants"])

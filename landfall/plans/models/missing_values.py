@@ -32,7 +32,7 @@ def predict_ages(training: DataFrame, entries: DataFrame) -> DataFrame:
     """
     plausible = training.where(F.col("age").between(0, OLDEST_PLAUSIBLE_AGE))
     scored = predict_number(plausible, entries, ["origin", "port"], "age", "typical_age")
-    births = plausible.selectExpr("nullif(admnum, 0) AS admnum", "insnum", "bigint(year) - age born")
+    births = plausible.selectExpr("nullif(admnum, 0) AS admnum", "insnum", "bigint(year) - age AS born")
     for number in ("admnum", "insnum"):
         agreed = F.expr(f"if(max(born) - min(born) <= 1, avg(born), NULL) AS born_by_{number}")
         known = births.where(F.isnotnull(number)).groupBy(number).agg(agreed)
@@ -45,7 +45,7 @@ def predict_ages(training: DataFrame, entries: DataFrame) -> DataFrame:
 def predict_business(training: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``p_business`` from who travels, when they arrive and how long they stay."""
     traits = {name: F.expr(rule) for name, rule in _TRIP_TRAITS.items()}
-    labelled = training.where("visa IS NOT NULL").selectExpr("*", f"visa = {BUSINESS_VISA} business")
+    labelled = training.where("visa IS NOT NULL").selectExpr("*", f"visa = {BUSINESS_VISA} AS business")
     features = ["origin", "gender", "month", *traits]
     return predict_probability(
         labelled.withColumns(traits), entries.withColumns(traits), features, "business", "p_business"

@@ -1,8 +1,8 @@
 """Persons: entries that share an admission number or a file number, directly or through a chain.
 
-Each file number is tied to the lowest admission number seen with it, its *anchor*. That leaves a
-graph of admission numbers with at most one edge per distinct pair of numbers, whose components are
-the persons. An admission number outside the graph is a person of its own.
+Nearly always a person is simply a file number with the admission numbers seen beside it. Only an
+admission number seen with several file numbers bridges them, so the graph that has to be searched
+holds just those file numbers, each tied to the lowest of its bridge.
 """
 
 from __future__ import annotations
@@ -15,68 +15,78 @@ from pyspark.sql import functions as F
 from landfall.functions.measures import herfindahl
 from landfall.operators.components import connected_components
 from landfall.operators.profiles import count_by
-from landfall.operators.records import all_present, stack
+from landfall.operators.records import stack
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.runtime import materialize
 
-_NUMBERS = ["admnum", "insnum"]
+# Admission number 0 is a placeholder.
+_NUMBERED = "admnum <> 0"
+_UNNUMBERED = "admnum IS NULL OR admnum = 0"
 
 
 class Links(NamedTuple):
-    """``anchors`` maps ``insnum`` to ``admnum``; ``persons`` maps linked ``admnum`` to ``person``."""
+    """Who is who. A ``person`` is named by one of their file numbers.
 
-    anchors: DataFrame
-    persons: DataFrame
+    ``admissions`` has each ``admnum`` with its ``n`` entries and its person, which is null if it
+    never occurs with a file number. ``files`` has the person of each bridged ``insnum``.
+    """
 
-
-def _without_placeholder(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("admnum", F.expr("nullif(admnum, 0)"))
+    admissions: DataFrame
+    files: DataFrame
 
 
 def link_numbers(entries: DataFrame) -> Links:
     """Find out which admission and file numbers belong together."""
-    both = _without_placeholder(entries).select(_NUMBERS).where(all_present(_NUMBERS))
-    anchors = materialize(both.groupBy("insnum").agg(F.min("admnum").alias("admnum")))
-    edges = both.toDF("a", "insnum").join(anchors.toDF("insnum", "b"), "insnum")
-    return Links(anchors, materialize(connected_components(edges).toDF("admnum", "person")))
+    numbered = entries.where(_NUMBERED).select("admnum", "insnum")
+    admissions = materialize(
+        numbered.groupBy("admnum").agg(
+            F.expr("count(*) AS n"),
+            F.expr("min(insnum) AS insnum"),
+            F.expr("min(insnum) < max(insnum) AS bridges"),
+        )
+    )
+    bridges = admissions.where("bridges").selectExpr("admnum", "insnum AS a")
+    edges = numbered.toDF("admnum", "b").join(materialize(bridges), "admnum")
+    files = materialize(connected_components(edges).toDF("insnum", "person"))
+    return Links(_by_file(admissions, files).select("admnum", "n", "person"), files)
+
+
+def _by_file(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the ``person`` of each row's file number. The many rows without one bypass the join."""
+    filed = rows.where("insnum IS NOT NULL").join(files, "insnum", "left")
+    return stack([filed.withColumn("person", F.nvl("person", "insnum")), rows.where("insnum IS NULL")])
 
 
 def summarise_persons(entries: DataFrame, links: Links) -> DataFrame:
     """For each admission number: its person's lowest number, and their numbers and entries."""
-    entries = _without_placeholder(entries)
-    numbered = entries.where("admnum IS NOT NULL").selectExpr("admnum", "1L AS n")
-    filed_only = count_by(entries.where("admnum IS NULL"), "insnum").join(links.anchors, "insnum")
-    admissions = stack([numbered, filed_only]).groupBy("admnum").agg(F.sum("n").alias("n"))
-    labelled = materialize(admissions.join(links.persons, "admnum", "left"))
-
-    linked = labelled.where("person IS NOT NULL")
-    totals = linked.groupBy("person").agg(
+    filed = links.admissions.where("person IS NOT NULL")
+    unnumbered = count_by(entries.where(_UNNUMBERED).where("insnum IS NOT NULL"), "insnum")
+    persons = stack([filed, _by_file(unnumbered, links.files)]).groupBy("person")
+    totals = persons.agg(
         F.expr("min(admnum) AS person_id"),
-        F.expr("count(*) AS n_admissions"),
+        F.expr("count(admnum) AS n_admissions"),
         F.expr("sum(n) AS n_entries"),
     )
-    alone = labelled.where("person IS NULL").selectExpr(
+    alone = links.admissions.where("person IS NULL").selectExpr(
         "admnum", "admnum AS person_id", "1L AS n_admissions", "n AS n_entries"
     )
-    return stack([alone, linked.join(materialize(totals), "person").select(alone.columns)])
+    return stack([alone, filed.join(materialize(totals), "person").select(alone.columns)])
 
 
 def diversity_of_persons(travellers: DataFrame, links: Links) -> DataFrame:
     """Each port's volume and origin concentration, counted by entries and by persons."""
-    visits = _without_placeholder(travellers.where("port IS NOT NULL"))
-    numbered = visits.where("admnum IS NOT NULL").select("port", "origin", "admnum")
-    unnumbered = visits.where("admnum IS NULL").select("port", "origin", "insnum")
-    identified = (
-        stack([numbered, unnumbered.join(links.anchors, "insnum", "left")])
-        .join(links.persons, "admnum", "left")
-        .selectExpr("port", "origin", "nvl(person, admnum) person", "nvl2(admnum, NULL, insnum) file")
+    visits = travellers.where("port IS NOT NULL").select("port", "origin", "admnum", "insnum")
+    filed = links.admissions.where("person IS NOT NULL")
+    numbered = visits.where(_NUMBERED).join(filed, "admnum", "left")
+    identified = stack([numbered, _by_file(visits.where(_UNNUMBERED), links.files)]).selectExpr(
+        "port", "origin", "person", "nvl2(person, NULL, nullif(admnum, 0)) AS lone_number"
     )
     # One pass finds distinct persons per origin and, under a null origin, per port.
-    identity = ["port", "person", "file"]
+    identity = ["port", "person", "lone_number"]
     seen = identified.groupingSets([[*identity, "origin"], identity], *identity, "origin").count()
     per_origin = seen.groupBy("port", "origin").agg(
         F.expr("sum(count) AS entries"),
-        F.expr("sum(if(person IS NULL AND file IS NULL, count, 1)) AS persons"),
+        F.expr("sum(if(person IS NULL AND lone_number IS NULL, count, 1)) AS persons"),
     )
     return per_origin.groupBy("port").agg(
         F.expr("sum(entries) FILTER (WHERE origin IS NULL) AS n_entries"),
@@ -95,4 +105,5 @@ def link_repeat_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_level_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each port's volume and concentration change when returning travellers count once."""
     inputs = Inputs(spark, data_dir)
-    return diversity_of_persons(inputs.travellers, link_numbers(inputs.entries))
+    links = link_numbers(inputs.entries.where("insnum IS NOT NULL"))
+    return diversity_of_persons(inputs.travellers, links)

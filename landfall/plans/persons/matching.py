@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.profiles import count_by
+from landfall.operators.records import stack
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.runtime import materialize
 
@@ -34,75 +34,79 @@ _FREQUENCIES = {
 def guess_persons(
     entries: DataFrame, max_lookalikes: float = 3, max_gap_days: int = 540, min_score: float = 0.6
 ) -> DataFrame:
-    """Give every distinct entry, with its ``n_rows`` copies, an ``entry_id`` and a ``person_id``.
+    """Give every entry an ``entry_id``, which its exact copies share, and a ``person_id``.
 
-    A person is named after their first entry. Each later entry has a ``score``: the chance that no
+    A person is named after their first entry. Each later trip has a ``score``: the chance that no
     stranger with the same traits would have arrived since the trip before. Departures are often
     recorded late, so only a trip that lies wholly within the one before counts as someone else's;
-    ``contested`` marks the traits that such a trip proves to be shared.
+    ``contested`` marks the traits that such a trip proves to be shared. An entry with common or
+    unknown traits stays a person of its own, and is not shuffled at all.
     """
-    records = count_by(entries, *_RECORD, name="n_rows").selectExpr(
-        "*", _BORN, f"md5(to_json(({', '.join(_RECORD)}))) AS entry_id"
-    )
-    in_order = Window.partitionBy("traits").orderBy("arrived_on", "entry_id")
-    previous = F.lag(F.struct("arrived_on", "departed_on", "gender")).over(in_order)
-    paired = _with_rare_traits(records, entries, max_lookalikes).withColumn("previous", previous)
+    records = entries.select(*_RECORD, F.expr(_BORN), F.xxhash64(*_RECORD).alias("entry_id"))
+    rated = _with_rare_traits(records, max_lookalikes)
+    common = rated.where("traits IS NULL").selectExpr("*", "entry_id AS person_id", "false AS contested")
+    rare = _chain_trips(rated.where("traits IS NOT NULL"), max_gap_days, min_score)
+    return stack([rare, common]).select(*_RECORD, "entry_id", "person_id", "score", "contested")
 
-    gap = "datediff(arrived_on, previous.arrived_on)"
-    clash = f"(({gap} = 0 OR departed_on <= previous.departed_on) IS TRUE)"
-    fits = f"{gap} <= {max_gap_days} AND NOT {clash} AND (gender <> previous.gender) IS NOT TRUE"
-    score = f"exp(-lookalikes_per_day * {gap})"
-    linked = paired.selectExpr("*", f"if({fits} AND {score} >= {min_score}, {score}, NULL) score")
 
-    first_entry = F.last(F.expr("nvl2(score, NULL, entry_id)"), ignorenulls=True).over(in_order)
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return linked.select(
-        *_RECORD,
-        "n_rows",
-        "entry_id",
-        first_entry.alias("person_id"),
-        "score",
-        F.expr(f"any({clash})").over(whole_group).alias("contested"),
-    )
+def _with_rare_traits(records: DataFrame, max_lookalikes: float) -> DataFrame:
+    """Add a hash of the fewest ``traits`` that are rare, if any, and their ``lookalikes_per_day``.
 
-
-def _with_rare_traits(records: DataFrame, entries: DataFrame, max_lookalikes: float) -> DataFrame:
-    """Add the fewest ``traits`` that are rare, and their ``lookalikes_per_day``.
-
-    Lookalikes are estimated as if year of birth and visa were independent of the other traits. A record with
-    common or unknown traits gets its own id instead, and so stays alone.
+    Lookalikes are estimated as if year of birth and visa were independent of the other traits.
     """
     columns = ["origin", "residence", "port", "born", "visa", "arrived_on"]
     counted_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in columns))
-    counts = materialize(
-        entries.selectExpr("*", _BORN)
-        .groupingSets([*_FREQUENCIES.values(), ["arrived_on"]], *columns)
-        .agg(F.expr("count(*) AS n"), counted_by.alias("counted_by"))
-    )
+    groups = records.groupingSets([*_FREQUENCIES.values(), ["arrived_on"]], *columns)
+    counts = materialize(groups.agg(F.expr("count(*) AS n"), counted_by.alias("counted_by")))
     for name, keys in _FREQUENCIES.items():
-        lookup = counts.where(F.col("counted_by") == ",".join(keys)).selectExpr(*keys, f"n AS {name}")
-        records = records.join(lookup, keys, "left")
+        lookup = counts.where(F.col("counted_by") == ",".join(keys))
+        records = records.join(lookup.selectExpr(*keys, f"n AS {name}"), keys, "left")
     days = counts.where("counted_by = 'arrived_on'")
     n_entries, n_days = days.selectExpr("greatest(sum(n), 1)", "greatest(count(*), 1)").first()
 
     anywhere, at_port = (f"({place} / {n_entries} * n_cohort)" for place in ("n_home", "n_route"))
+    traits = "origin, residence, born, visa"
     return records.selectExpr(
         "*",
-        f"""CASE WHEN {anywhere} <= {max_lookalikes} THEN concat_ws(' ', origin, residence, born, visa)
-                 WHEN {at_port} <= {max_lookalikes} THEN concat_ws(' ', origin, residence, born, visa, port)
-                 ELSE entry_id END AS traits""",
+        f"""CASE WHEN {anywhere} <= {max_lookalikes} THEN xxhash64({traits})
+                 WHEN {at_port} <= {max_lookalikes} THEN xxhash64({traits}, port) END AS traits""",
         f"if({anywhere} <= {max_lookalikes}, {anywhere}, {at_port}) / {n_days} AS lookalikes_per_day",
     )
 
 
+def _chain_trips(rare: DataFrame, max_gap_days: int, min_score: float) -> DataFrame:
+    """Compare each entry with the one before it under the same traits, and name the chains."""
+    in_order = Window.partitionBy("traits").orderBy("arrived_on", "entry_id")
+    previous = F.lag(F.struct("entry_id", "arrived_on", "departed_on", "gender")).over(in_order)
+    gap = "datediff(arrived_on, previous.arrived_on)"
+    compared = rare.withColumn("previous", previous).selectExpr(
+        "*",
+        "entry_id <=> previous.entry_id AS copy",
+        f"({gap} = 0 OR departed_on <= previous.departed_on) IS TRUE AS clash",
+        f"exp(-lookalikes_per_day * {gap}) AS chance",
+    )
+    fits = f"NOT clash AND {gap} <= {max_gap_days} AND (gender <> previous.gender) IS NOT TRUE"
+    scored = compared.selectExpr("*", f"if({fits} AND chance >= {min_score}, chance, NULL) AS score")
+
+    first_trip = F.expr("if(score IS NULL AND NOT copy, entry_id, NULL)")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return scored.withColumns(
+        {
+            "person_id": F.last(first_trip, ignorenulls=True).over(in_order),
+            "contested": F.expr("any(clash AND NOT copy)").over(whole_group),
+        }
+    )
+
+
 def score_guesses(guesses: DataFrame) -> DataFrame:
     """Pairwise precision and recall of a ``person_id`` among the entries that have a file number.
 
-    Pairs are counted from group sizes. File numbers are sometimes reissued, so the precision is a
-    lower bound.
+    Pairs are counted from group sizes, without exact copies. File numbers are sometimes reissued,
+    so the precision is a lower bound.
     """
     groups = [["person_id"], ["insnum"], ["person_id", "insnum"]]
-    sizes = guesses.where("insnum IS NOT NULL").groupingSets(groups, "person_id", "insnum").count()
+    filed = guesses.where("insnum IS NOT NULL").select("entry_id", "person_id", "insnum").distinct()
+    sizes = filed.groupingSets(groups, "person_id", "insnum").count()
     pairs = "coalesce(sum(count / 2 * (count - 1)) FILTER (WHERE {}), 0)"
     return sizes.selectExpr(
         pairs.format("insnum IS NULL") + " AS guessed_pairs",

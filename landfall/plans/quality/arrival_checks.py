@@ -114,7 +114,7 @@ def flag_unusual_months(travellers: DataFrame, deviations: float = 5) -> DataFra
         f"CASE WHEN n_travellers - expected > {limit} THEN 'high' "
         f"WHEN expected - n_travellers > {limit} THEN 'low' ELSE 'normal' END AS status"
     )
-    compared = cells.select(*cell, F.expr("coalesce(n, 0) n_travellers"), expected.alias("expected"))
+    compared = cells.select(*cell, F.expr("coalesce(n, 0) AS n_travellers"), expected.alias("expected"))
     return compared.selectExpr("*", status)
 
 

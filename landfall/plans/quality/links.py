@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.text import token
 from landfall.operators.profiles import count_by
 from landfall.operators.spelling import closest_spelling
+from landfall.plans.cleaning.dimensions import airport_text
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.runtime import materialize
 
 CITY_WIDE_COLUMNS = [
     "median_age", "male_population", "female_population", "total_population", "foreign_born",
 ]
+HOME_COUNTRY = "US"
 _SAME_PLACE = "region = state AND municipality = city"
 
 
@@ -66,6 +69,20 @@ def suggest_cities(
     return suggested.select("port", *suggestions.columns)
 
 
+def find_foreign_links(travellers: DataFrame, raw_airports: DataFrame, cities: DataFrame) -> DataFrame:
+    """Links from a port to a city that rest on an airport in another country.
+
+    Cleaning keeps only the second piece of a region, so ``ES-CA`` passes for the state ``CA``.
+    """
+    airports = airport_text(raw_airports).withColumn("country", token("iso_region", "-", 0))
+    abroad = airports.where(F.col("country") != HOME_COUNTRY).withColumnRenamed("iata_code", "port")
+    towns = count_by(abroad, "port", "country", "region", "municipality", name="airport_rows")
+    linked = towns.join(count_by(cities, "city", "state"), F.expr(_SAME_PLACE))
+    return linked.join(count_by(travellers, "port", name="n_travellers"), "port").selectExpr(
+        "port", "country", "city", "state", "n_travellers", "airport_rows * n AS n_analysis_rows"
+    )
+
+
 def city_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cities' demographic rows contradict each other or themselves."""
     return check_cities(Inputs(spark, data_dir).cities)
@@ -77,6 +94,12 @@ def bridge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_bridge(inputs.travellers, inputs.airports, inputs.cities)
 
 
+def foreign_airport_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis rows that exist only because a foreign region looks like a state."""
+    inputs = Inputs(spark, data_dir)
+    return find_foreign_links(inputs.travellers, inputs.raw("airports"), inputs.cities)
+
+
 def suggest_city_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely city of ports that are lost to case, spaces, accents or a typo."""
     inputs = Inputs(spark, data_dir)

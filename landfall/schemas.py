@@ -42,6 +42,10 @@ RAW_ARRIVALS = schema(
     admnum="double",
 )
 
+# The raw columns that the traveller table is made from.
+_LOADED = ["cicid", "i94yr", "i94mon", "i94port", "i94cit", "i94bir", "i94visa", "gender"]
+LOADED_COLUMNS = T.StructType([RAW_ARRIVALS[name] for name in _LOADED])
+
 RAW_FEED = schema(
     msg_id="bigint",
     msg_type="string",

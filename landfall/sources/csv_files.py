@@ -70,7 +70,7 @@ def parse_csv(files: DataFrame, form: CsvFormat) -> DataFrame:
     """Parse the files of one kind among rows of ``file_path`` and ``content``.
 
     Every file is read by its own header, and all headers are checked before any row is returned.
-    Files are cut into lines first, so that parsing a large one is shared between tasks. Returns
+    A record is one line, which lets several tasks share the parsing of a large file. Returns
     ``file_path`` and the format's columns; missing fields are null and surplus ones are ignored.
     """
     files = files.where(F.substring_index("file_path", "/", -1) == form.file_name)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.runtime import materialize
+from landfall.runtime import materialize, spread
 from landfall.sources.csv_files import CsvFormat, parse_csv, read_csv
 from landfall.sources.raw import has_raw, read_raw
 from landfall.sources.sas_files import decode_sas, read_sas
@@ -107,7 +107,7 @@ class PackedDeliveries:
         return files.selectExpr("file_path", "cast(length(content) AS BIGINT) AS length")
 
     def sas_records(self, listing: DataFrame, schema: StructType) -> DataFrame:
-        files = read_raw(self._spark, self._root, "sas_files")
+        files = spread(read_raw(self._spark, self._root, "sas_files"))
         wanted = files.join(materialize(listing.select("file_path")), "file_path", "left_semi")
         return decode_sas(wanted, schema).select(schema.names)
 

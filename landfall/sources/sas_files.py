@@ -2,33 +2,30 @@
 
 Each file brings its own schema. Columns are matched to the wanted ones by name, in any order or
 case; a column that a file lacks is null, and columns that were not asked for never leave Python.
+Text is ISO-8859-1 without its trailing blanks, and SAS missing values are null.
 """
 
 from __future__ import annotations
 
 import io
-import struct
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import BinaryIO
 from urllib.parse import quote
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pandas.io.sas import sas_constants
-from pandas.io.sas.sas7bdat import SAS7BDATReader
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from landfall.functions.values import quoted
-from landfall.runtime import ship_library, spread
+from landfall.runtime import ship_library
+from landfall.sources.sas_decoding import Chunk, SasFile, chunks_between, to_batches
 
-ENCODING = "ISO-8859-1"
 SPLIT_BYTES = 64 * 1024 * 1024
-_BATCH_RECORDS = 65_536
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def decode_sas(files: DataFrame, schema: StructType) -> DataFrame:
@@ -37,23 +34,19 @@ def decode_sas(files: DataFrame, schema: StructType) -> DataFrame:
     Returns ``file_path``, ``record_no`` (from 1) and the columns of ``schema``. A file is decoded
     where it is read; Spark limits one value, and so one task's file, to 2 GB.
     """
-    is_text = _text_flags(schema)
+    wanted = to_arrow_schema(schema)
+    output = pa.schema([("file_path", pa.string()), ("record_no", pa.int64()), *wanted])
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, content in _held_files(batches):
+    def chunks(batches: Batches) -> Iterator[Chunk]:
+        for path, content in (file for batch in batches for file in _held_files(batch)):
             with _naming_failures(path):
-                reader = _open(content)
-                done = 0
-                for records in _records(reader, reader.row_count, is_text):
-                    numbers = pa.array(np.arange(done + 1, done + len(records) + 1))
-                    done += len(records)
-                    numbered = records.add_column(0, "record_no", numbers)
-                    yield numbered.add_column(0, "file_path", pa.repeat(path, len(records)))
+                for chunk in SasFile(content).chunks(wanted):
+                    yield chunk | {"file_path": np.full(len(chunk["record_no"]), path, object)}
 
     ship_library()
-    output = f"file_path STRING, record_no BIGINT, {_undecoded_ddl(is_text)}"
-    records = spread(files.select("file_path", "content")).mapInArrow(decode, output)
-    return _decode_text(records, is_text)
+    return files.select("file_path", "content").mapInArrow(
+        lambda batches: to_batches(chunks(batches), output), from_arrow_schema(output)
+    )
 
 
 def read_sas(listing: DataFrame, schema: StructType, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -62,21 +55,20 @@ def read_sas(listing: DataFrame, schema: StructType, split_bytes: int = SPLIT_BY
     An uncompressed file of any size is read by many tasks, each taking the pages that begin in its
     byte range. A file that SAS compressed cannot be entered midway and is streamed by one task.
     """
-    is_text = _text_flags(schema)
+    wanted = to_arrow_schema(schema)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunks(batches: Batches) -> Iterator[Chunk]:
         for split in (row for batch in batches for row in batch.to_pylist()):
             path, start = split["file_path"], split["start"]
             with _naming_failures(path), _open_stored(path) as file:
-                yield from _split_records(file, start, start + split_bytes, is_text)
+                yield from chunks_between(file, start, start + split_bytes, wanted)
 
     ship_library()
     starts = F.expr(f"explode(sequence(0L, greatest(length - 1, 0), {split_bytes}L)) AS start")
-    splits = listing.select("file_path", starts)
     n_bytes = listing.agg(F.sum("length")).first()[0] or 0
     n_tasks = max(n_bytes // split_bytes + 1, listing.sparkSession.sparkContext.defaultParallelism)
-    records = splits.repartition(n_tasks).mapInArrow(read, _undecoded_ddl(is_text))
-    return _decode_text(records, is_text)
+    splits = listing.select("file_path", starts).repartition(n_tasks)
+    return splits.mapInArrow(lambda batches: to_batches(chunks(batches), wanted), schema)
 
 
 def describe_sas(files: DataFrame) -> DataFrame:
@@ -85,39 +77,22 @@ def describe_sas(files: DataFrame) -> DataFrame:
         [("file_path", pa.string()), ("columns", pa.list_(pa.string())), ("n_records", pa.int64())]
     )
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, content in _held_files(batches):
-            with _naming_failures(path):
-                reader = _open(content)
-            kinds = ["double" if kind == b"d" else "string" for kind in reader.column_types()]
-            columns = [f"{name.lower()}:{kind}" for name, kind in zip(reader.column_names, kinds)]
-            yield pa.record_batch([[path], [columns], [reader.row_count]], schema=output)
-
-    ship_library()
-    return files.select("file_path", "content").mapInArrow(
-        describe, "file_path STRING, columns ARRAY<STRING>, n_records BIGINT"
-    )
-
-
-def _text_flags(schema: StructType) -> dict[str, bool]:
-    return {field.name: field.dataType == StringType() for field in schema}
+    def describe(path: str, content: io.BytesIO) -> dict:
+        with _naming_failures(path):
+            file = SasFile(content)
+            return {"file_path": path, "columns": file.layout(), "n_records": file.row_count}
 
+    def describe_all(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([describe(*file) for file in _held_files(batch)], output)
 
-def _undecoded_ddl(is_text: dict[str, bool]) -> str:
-    return ", ".join(
-        f"{quoted(name)} {'BINARY' if text else 'DOUBLE'}" for name, text in is_text.items()
-    )
-
-
-def _decode_text(records: DataFrame, is_text: dict[str, bool]) -> DataFrame:
-    texts = {name: F.decode(name, ENCODING) for name, text in is_text.items() if text}
-    return records.withColumns(texts)
+    ship_library()
+    return files.select("file_path", "content").mapInArrow(describe_all, from_arrow_schema(output))
 
 
-def _held_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
-    for batch in batches:
-        for path, content in zip(batch["file_path"], batch["content"]):
-            yield path.as_py(), io.BytesIO(content.as_py())
+def _held_files(batch: pa.RecordBatch) -> Iterator[tuple[str, io.BytesIO]]:
+    for path, content in zip(batch["file_path"], batch["content"]):
+        yield path.as_py(), io.BytesIO(content.as_py())
 
 
 @contextmanager
@@ -128,77 +103,6 @@ def _naming_failures(path: str) -> Iterator[None]:
         raise ValueError(f"Cannot decode SAS file {path}: {error}") from error
 
 
-def _open(file: BinaryIO) -> SAS7BDATReader:
-    return SAS7BDATReader(file, encoding=ENCODING, convert_dates=False, convert_text=False)
-
-
-def _open_stored(path: str) -> BinaryIO:
+def _open_stored(path: str) -> pa.NativeFile:
     file_system, location = FileSystem.from_uri(quote(path, "/:@").replace("s3a://", "s3://", 1))
     return file_system.open_input_file(location)
-
-
-def _records(
-    reader: SAS7BDATReader, count: int, is_text: dict[str, bool]
-) -> Iterator[pa.RecordBatch]:
-    """Yield the reader's next ``count`` records."""
-    for done in range(0, count, _BATCH_RECORDS):
-        frame = reader.read(min(_BATCH_RECORDS, count - done))
-        found = {name.lower(): values for name, values in frame.items()}
-        columns = [_to_arrow(found.get(name), text, len(frame)) for name, text in is_text.items()]
-        yield pa.record_batch(columns, names=list(is_text))
-
-
-def _to_arrow(values: pd.Series | None, as_text: bool, length: int) -> pa.Array:
-    """Convert a decoded column to the wanted kind. SAS missing values become null."""
-    kind = pa.binary() if as_text else pa.float64()
-    if values is None:
-        return pa.nulls(length, kind)
-    if as_text and values.dtype != object:
-        values = values.map(b"%.15g".__mod__, na_action="ignore").astype(object)
-    elif not as_text and values.dtype == object:
-        values = pd.to_numeric(values, errors="coerce").astype(float)
-    return pa.array(values.to_numpy(), kind, from_pandas=True)
-
-
-def _split_records(
-    file: BinaryIO, start: int, end: int, is_text: dict[str, bool]
-) -> Iterator[pa.RecordBatch]:
-    """Yield the records of the pages that begin between two byte offsets.
-
-    The file's head, which runs through its first page of records, followed by any run of later
-    pages is itself a readable file. The head's own records belong to the first split.
-    """
-    reader = _open(file)
-    if reader.compression or file.size() <= end - start:
-        yield from _records(reader, 0 if start else reader.row_count, is_text)
-        return
-    page, head_size = reader._page_length, file.tell()
-    first, last = (max(offset + (head_size - offset) % page, head_size) for offset in (start, end))
-    head = file.read_at(head_size, 0)
-    if file.size() < reader.header_length + _declared_pages(reader, head) * page:
-        raise ValueError("the file is shorter than its header says")
-    body = file.read_at(last - first, first) if first < file.size() else b""
-    piece = _open(io.BytesIO(head + body))
-    in_head = _count_records(reader, head[-page:])
-    if start and in_head:
-        piece.read(in_head)
-    yield from _records(piece, _count_records(reader, body) + (0 if start else in_head), is_text)
-
-
-def _declared_pages(reader: SAS7BDATReader, head: bytes) -> int:
-    padded = head.startswith(sas_constants.align_1_checker_value, sas_constants.align_2_offset)
-    offset = sas_constants.page_count_offset + padded * sas_constants.align_2_value
-    # The count takes eight bytes in a 64-bit file, of which the lower four are enough.
-    offset += 4 * (reader.U64 and reader.byte_order == ">")
-    return struct.unpack_from(f"{reader.byte_order}I", head, offset)[0]
-
-
-def _count_records(reader: SAS7BDATReader, pages: bytes) -> int:
-    """Count the records of whole uncompressed pages from their page headers."""
-    count = 0
-    for offset in range(reader._page_bit_offset, len(pages), reader._page_length):
-        kind, blocks, subheaders = struct.unpack_from(f"{reader.byte_order}3H", pages, offset)
-        kind &= sas_constants.page_type_mask2
-        if kind in (sas_constants.page_data_type, sas_constants.page_mix_type):
-            count += blocks - subheaders
-    return count

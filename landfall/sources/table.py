@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import json
-import operator
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.functions.sql import literal, quoted
 from landfall.runtime import default_options
 from landfall.sources.storage import Storage, join_path
 
@@ -23,6 +22,13 @@ from landfall.sources.storage import Storage, join_path
 # all cores busy instead of being coalesced into one task.
 PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# On a mounted file system Hadoop would put a checksum file beside every data file, although Parquet
+# pages carry checksums of their own. Other file systems are not affected.
+WRITER_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_VALUES = {"string": str, "int": int, "bigint": int, "date": date.fromisoformat}
 _PARALLEL_MOVES = 8
@@ -76,19 +82,18 @@ class Table:
         return set(rows.select(self.partition_by).distinct().collect())
 
     def within(self, partitions: Collection[Sequence]) -> Column:
-        """A null-safe filter on the given partitions that prunes all others from a scan."""
-        first, *others = self.partition_by
+        """Whether a row is in one of the partitions; never null. As a filter, it prunes the scan."""
+        first, *others = map(quoted, self.partition_by)
         groups = defaultdict(list)
         for head, *rest in partitions:
             groups[tuple(rest)].append(head)
-        wanted = F.lit(False)
+        clauses = []
         for rest, heads in groups.items():
-            matches = F.col(first).isin([head for head in heads if head is not None])
-            if None in heads:
-                matches |= F.col(first).isNull()
-            equal = [F.col(name).eqNullSafe(value) for name, value in zip(others, rest)]
-            wanted |= reduce(operator.and_, equal, matches)
-        return wanted
+            listed = f"{first} IN ({', '.join(map(literal, heads))})"
+            matches = f"if({first} IS NULL, {None in heads}, ({listed}) IS TRUE)"
+            equal = [f"{name} <=> {literal(value)}" for name, value in zip(others, rest)]
+            clauses.append(" AND ".join([matches, *equal]))
+        return F.expr(" OR ".join(clauses) or "false")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather rows by partition into files of a good size; Spark splits a hot partition."""
@@ -162,7 +167,7 @@ class Table:
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         writer = rows.to(self.schema).write.mode(mode).partitionBy(self.partition_by)
         with default_options(rows.sparkSession, PARALLEL_WRITE if self.partition_by else {}):
-            writer.parquet(path)
+            writer.options(**WRITER_OPTIONS).parquet(path)
 
     def _partitions_under(self, root: str) -> dict[str, Row]:
         """Map each partition folder under ``root`` to its typed partition values."""

@@ -9,13 +9,12 @@ from landfall.plans.cleaning.arrivals import to_travellers
 from landfall.plans.diversity.profiles import port_histograms, profile_port_histograms
 from landfall.schemas import PORT_PROFILES, TRAVELLERS
 from landfall.sources.lake import Lake
-from landfall.sources.table import Table
+from landfall.sources.table import WRITER_OPTIONS, Table
 from landfall.streaming.streams import start
 
 
 def live_travellers(lake: Lake) -> Table:
-    """The streamed travellers. Spark lists its files from the stream's log, so no batch job may
-    write here."""
+    """The streamed travellers. Only files in the stream's log count, so batch jobs keep out."""
     return lake.table("live/business_travellers.parquet", TRAVELLERS, ["port", "year"])
 
 
@@ -30,7 +29,7 @@ def stream_travellers(
     table = live_travellers(lake)
     rows = table.arrange(to_travellers(arrivals, invalid_origins))
     writer = rows.writeStream.format("parquet").partitionBy(table.partition_by)
-    return start(writer.option("path", table.path), lake, "travellers", every)
+    return start(writer.options(path=table.path, **WRITER_OPTIONS), lake, "travellers", every)
 
 
 def stream_port_profiles(

@@ -6,6 +6,9 @@ Their counts are per day and small, and are published whole after every batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +40,21 @@ def live_feed_quality(lake: Lake) -> Table:
     return lake.table("live/feed_quality.parquet", _QUALITY)
 
 
+def _once_per_message(deliveries: DataFrame) -> DataFrame:
+    """Keep the first delivery of each ``msg_id``.
+
+    Streaming deduplication shuffles every row that it is given, so copies are first dropped within
+    each Arrow batch; otherwise a flood of one message would all land in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return deliveries.mapInArrow(distinct, deliveries.schema.toNullable()).dropDuplicates(["msg_id"])
+
+
 def stream_flows(
     feed: DataFrame, airports: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
@@ -46,9 +64,9 @@ def stream_flows(
     """
     table = live_state_flows(lake)
     states = airports.groupBy(F.col("iata_code").alias("port")).agg(F.min("region").alias("state"))
-    messages = business_movements(feed).selectExpr("msg_id", "msg_type", "port", "date(event_time) day")
+    messages = business_movements(feed).selectExpr("msg_id", "msg_type", "port", "date(event_time) AS day")
     days = (
-        messages.dropDuplicates(["msg_id"])
+        _once_per_message(messages)
         .join(states, "port", "left")
         .groupBy("day", "state")
         .agg(
@@ -76,7 +94,7 @@ def stream_quality(
         "date(received_at) AS day", "msg_id", *findings
     )
     # Every delivery comes as a bare day, and the first of each message also with its findings.
-    marks = stack([deliveries.dropDuplicates(["msg_id"]), deliveries.select("day")])
+    marks = stack([_once_per_message(deliveries), deliveries.select("day")])
     days = marks.groupBy("day").agg(
         F.expr("count_if(msg_id IS NULL) AS n_deliveries"),
         F.expr("count(msg_id) AS n_messages"),

@@ -17,13 +17,17 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, in batches of a bounded number of files."""
+    """Stream the Parquet files that appear in a folder, in batches of a bounded number of files.
+
+    A stream reads every column of its schema, so declare only those that the job needs.
+    """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(folder)
@@ -38,5 +42,8 @@ def start(
     files that are there and ends.
     """
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_options(lake.spark, PARALLEL_WRITE | (STATE_ON_DISK if large_state else {})):
+    # State partitions are never coalesced, and each costs a checkpoint file per batch.
+    one_per_core = {"spark.sql.shuffle.partitions": str(lake.spark.sparkContext.defaultParallelism)}
+    options = one_per_core | PARALLEL_WRITE | (STATE_ON_DISK if large_state else {})
+    with default_options(lake.spark, options):
         return paced.start(checkpointLocation=join_path(lake.root, "_checkpoints", name))

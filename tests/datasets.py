@@ -101,7 +101,7 @@ def write_odd_folder(folder: Path, seed: int = 0) -> str:
         arrival_feed=_feed(chance, arrivals),
         cities=_cities(chance),
         city_years=[{**row, "revision_id": number} for row, number in zip(revisions, order)],
-        airports=_airports(chance),
+        airports=[*_airports(chance), {"iata_code": "P04", "iso_region": "-", "municipality": "a\r\nb\r"}],
         csv_files=_csv_files(chance),
         sas_files=_sas_files(chance),
     )
@@ -122,6 +122,7 @@ def _arrival(chance: random.Random, number: int) -> dict:
         "i94cit": origin,
         "i94res": origin + (chance.random() < 0.2),
         "i94port": port,
+        "i94addr": ["S0", "S1", "S2", "99", "", None][number % 6],
         "arrdate": (day - SAS_EPOCH).days,
         "depdate": (day - SAS_EPOCH).days + chance.randrange(-2, 40),
         "i94bir": chance.randrange(18, 70),
@@ -172,7 +173,7 @@ def _cities(chance: random.Random) -> list[dict]:
 def _airports(chance: random.Random) -> list[dict]:
     places = [(port, f"US-S{i % 3}", town) for i, (port, town) in enumerate(zip(_PORTS, _TOWNS))]
     places += [places[1], ("P02", "ES-S0", _TOWNS[0]), ("0", "US-", "X"), ("empty-value", "US", "X")]
-    misspelt = ["town aaa ", "Twn DDD", "SEASIDE", "Séaside", "O", "Towm GGGx", "Far Away", " "]
+    misspelt = ["town aaa ", "Twn DDD", "SEASIDE", "Séaside", "O", "Towm GGGx", "#\\ far", " "]
     places += [("P03", f"US-S{state}-A", town) for town in misspelt for state in (0, 1)]
     columns = ["iata_code", "iso_region", "municipality"]
     rows = [dict(zip(columns, place), ident=f"F{number}") for number, place in enumerate(places)]

@@ -8,7 +8,7 @@ from landfall.cli import main
 from landfall.operators.quality import DuplicateKeyError
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.plans.diversity.correlations import analyse_lake
-from landfall.plans.diversity.profiles import analysis_table, profile_cities, profile_ports
+from landfall.plans.diversity.profiles import FEATURES, analysis_table, profile_cities, profile_ports
 from landfall.plans.loading.deliveries import ingest_sas_files
 from landfall.plans.loading.load import (
     build_lake,
@@ -180,7 +180,9 @@ def test_command_line_from_deliveries_to_the_matrix(spark, delivered, tmp_path,
     main(["load", *common])
     assert "n_duplicates" in capsys.readouterr().out
     main(["analyse", *common, "--output", f"{tmp_path}/matrix"])
-    assert spark.read.parquet(f"{tmp_path}/matrix").count() == 25
+    square = spark.read.parquet(f"{tmp_path}/matrix")
+    assert [row.feature for row in square.collect()] == square.columns[1:] == FEATURES
+    assert square.first().total_immigrants == pytest.approx(-0.740151, abs=1e-6)
     main(["check", *common, "--require-unique", "immigrants", "month", "cicid"])
     with pytest.raises(DuplicateKeyError):
         main(["check", *common, "--require-unique", "immigrants", "cicid"])

@@ -121,15 +121,16 @@ def test_rare_traits_link_trips_unless_one_lies_within_another(spark):
     entries = to_entries(raw_rows(spark, "arrivals", [*crowd, *trips, trips[0], {}]))
     found = to_pandas(guess_persons(entries))
     persons = found.groupby("person_id").cicid.apply(sorted)
-    assert sorted(ids for ids in persons if len(ids) > 1) == [[1, 2], [3, 4]]
-    assert found.n_rows.sum() == 306
+    assert sorted(ids for ids in persons if len(ids) > 1) == [[1, 1, 2], [3, 4]]
+    assert len(found) == 306
 
 
 def test_guessed_persons_account_for_every_row(spark, data_dir):
     found = to_pandas(match_persons_without_ids(spark, data_dir))
-    assert found.n_rows.sum() == len(expected_frame("entries", data_dir))
-    assert found.entry_id.is_unique
-    assert (found.score.isna() == (found.entry_id == found.person_id)).all()
+    trips = found.groupby(["entry_id", "person_id"], as_index=False).score.max()
+    assert len(found) == len(expected_frame("entries", data_dir))
+    assert trips.entry_id.is_unique
+    assert (trips.score.isna() == (trips.entry_id == trips.person_id)).all()
 
 
 @pytest.fixture(scope="module")
@@ -140,7 +141,7 @@ def accuracies(spark, sample_data):
     return {
         "all": person_match_accuracy(spark, sample_data).first(),
         "uncontested": score_guesses(guesses.where("NOT contested")).first(),
-        "grouping": score_guesses(guesses.selectExpr("insnum", traits)).first(),
+        "grouping": score_guesses(guesses.selectExpr("entry_id", "insnum", traits)).first(),
     }
 
 

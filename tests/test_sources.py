@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from landfall.plans.loading.deliveries import LOADED_COLUMNS, ingest_sas_files, sas_schema_drift
+from landfall.plans.loading.deliveries import ingest_sas_files, sas_schema_drift
 from landfall.runtime import small_table
-from landfall.schemas import RAW_ARRIVALS, schema
+from landfall.schemas import LOADED_COLUMNS, RAW_ARRIVALS, schema
 from landfall.sources.csv_files import CsvFormat, MissingHeaderError, parse_csv, read_csv
 from landfall.sources.deliveries import monthly_file_names, read_monthly_files
 from landfall.sources.sas_files import decode_sas, read_sas
@@ -136,7 +136,7 @@ def read_places(request, spark, tmp_path):
     return read
 
 
-@pytest.mark.parametrize("start, line_end", [("", "\n"), ("﻿", "\r\n")])
+@pytest.mark.parametrize("start, line_end", [("", "\n"), ("\ufeff", "\r\n")])
 def test_csv_fields_are_picked_by_header_and_kept_as_text(read_places, start, line_end):
     lines = {
         '"State Code";Other;Name': None,

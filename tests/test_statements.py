@@ -29,6 +29,7 @@ SAME_NAME = [
     arrival_checks.port_month_anomalies,
     links.city_consistency_check,
     links.bridge_coverage,
+    links.foreign_airport_links,
     links.suggest_city_matches,
     codes.distinct_code_values,
     codes.drop_placeholder_codes,
@@ -41,6 +42,7 @@ SAME_NAME = [
     profiles.port_city_table,
     profiles.feature_vectors,
     profiles.state_diversity_rollup,
+    profiles.port_destination_profile,
     profiles.port_profile_unknown_origin,
     profiles.diversity_by_visa_class,
     correlations.diversity_correlation,
