@@ -70,8 +70,7 @@ def run_load(spark: SparkSession, settings: Settings, reload: bool = False) -> D
     """Load a year from all deliveries under the input root, and check what was written.
 
     By default every table is appended to, so loading twice stores the rows twice. ``reload``
-    instead replaces the year's travellers and both dimensions; it refuses files that hold
-    travellers of another year, because a rerun could not tell those from the stored ones.
+    instead replaces the year's travellers and both dimensions.
     """
     deliveries = open_deliveries(spark, settings.input_root)
     files = complete_deliveries(deliveries.sas_listing(), settings.year)
@@ -84,7 +83,7 @@ def run_load(spark: SparkSession, settings: Settings, reload: bool = False) -> D
     if reload:
         if files.isEmpty() or cities.isEmpty() or airports.isEmpty():
             raise ValueError(f"{settings.input_root} has nothing to replace one of the tables with")
-        lake.immigrants.replace(travellers, lambda partition: partition.year == settings.year)
+        _replace_year(lake, travellers, settings.year)
         lake.cities.replace(cities)
         lake.airports.replace(airports)
     else:
@@ -94,6 +93,14 @@ def run_load(spark: SparkSession, settings: Settings, reload: bool = False) -> D
     return check_lake(lake.read())
 
 
+def _replace_year(lake: Lake, travellers: DataFrame, year: int) -> None:
+    """Replace one year. Records dated otherwise are left out, since every rerun would add them anew."""
+    decoded, of_year = materialize(travellers), F.col("year").eqNullSafe(year)
+    if strays := decoded.where(~of_year).count():
+        log.warning("Not reloaded: %d travellers whose own year is not %d", strays, year)
+    lake.immigrants.replace(decoded.where(of_year), lambda partition: partition.year == year)
+
+
 def build_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the reporting year into an empty lake and report its completeness and uniqueness."""
     return run_load(spark, Settings(input_root=data_dir, output_root=scratch_folder(spark, "lake")))

@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -33,14 +34,17 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_VALUES = {"string": str, "int": int, "bigint": int, "date": date.fromisoformat}
 _PARALLEL_MOVES = 8
 
+# Says of a partition, given its values, whether a replacement covers it.
+Scope = Callable[[Row], bool]
+
 
 class Table:
     """A folder of Parquet files, optionally split into Hive-style partitions.
 
     Nothing here deletes data. ``replace`` writes the new files beside the table, and only once they
     are complete swaps folders, keeping the old ones in ``_<table>.history``. A swap that was
-    interrupted is completed by ``recover``, which every write calls first. A table takes one writer
-    at a time.
+    interrupted is completed by ``recover``, which every write calls first; this relies on the file
+    system renaming a folder in one step. A table takes one writer at a time.
     """
 
     def __init__(
@@ -53,7 +57,7 @@ class Table:
         self.path = self._storage.qualify(path)
         parent, _, name = self.path.rpartition("/")
         self.history = f"{parent}/_{name}.history"
-        self._pending = join_path(self.history, "pending")
+        self._pending = join_path(self.history, "pending.json")
 
     def exists(self) -> bool:
         return self._storage.exists(self.path)
@@ -115,54 +119,55 @@ class Table:
         self.recover()
         self._write(rows if arranged else self.arrange(rows), self.path, "append")
 
-    def replace(
-        self, rows: DataFrame, scope: Callable[[Row], bool] | None = None, *, arranged: bool = False
-    ) -> None:
+    def replace(self, rows: DataFrame, scope: Scope | None = None, *, arranged: bool = False) -> None:
         """Make ``rows`` the content of all partitions that ``scope`` accepts, or of the table.
 
         A partition in scope that gets no new rows ends up empty, and the files of other partitions
         are not touched. ``rows`` may be computed from the table itself.
         """
         self.recover()
-        change = self._new_change_folder()
-        staged = join_path(change, "new")
+        change = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        staged = join_path(self.history, change, "new")
         self._write(rows if arranged else self.arrange(rows), staged, "errorifexists")
-        if scope is None:
-            incoming, emptied = [""], []
-        else:
-            incoming = self._partitions_under(staged)
-            if strays := [folder for folder, values in incoming.items() if not scope(values)]:
-                raise ValueError(f"Rows for {strays[0]} lie outside the partitions being replaced")
-            stored = self._partitions_under(self.path)
-            emptied = [folder for folder in stored.keys() - incoming if scope(stored[folder])]
-        swaps = {"incoming": sorted(incoming) if self.exists() else [""], "emptied": emptied}
-        self._storage.write_text(join_path(change, "swaps.json"), json.dumps(swaps))
-        self._storage.move(change, self._pending)
+        incoming, emptied = self._folders_to_swap(staged, scope)
+        swap = join_path(self.history, change, "swap.json")
+        self._storage.write_text(swap, json.dumps({"change": change, "in": incoming, "out": emptied}))
+        self._storage.move(swap, self._pending)
         self.recover()
 
     def recover(self) -> None:
         """Complete the pending swap, if there is one. Every step of it can be repeated."""
         if not self._storage.exists(self._pending):
             return
-        swaps = json.loads(self._storage.read_text(join_path(self._pending, "swaps.json")))
+        swap = json.loads(self._storage.read_text(self._pending))
+        change = join_path(self.history, swap["change"])
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(self._swap_in, swaps["incoming"]))
-            list(pool.map(self._retire, swaps["emptied"]))
-        self._storage.move(self._pending, self._new_change_folder())
+            list(pool.map(partial(self._swap_in, change), swap["in"]))
+            list(pool.map(partial(self._retire, change), swap["out"]))
+        self._storage.move(self._pending, join_path(change, "swap.json"))
 
-    def _swap_in(self, folder: str) -> None:
-        staged = join_path(self._pending, "new", folder)
+    def _folders_to_swap(self, staged: str, scope: Scope | None) -> tuple[list[str], list[str]]:
+        """The folders that get new files and those that are just emptied; "" is the whole table."""
+        if scope is None:
+            return [""], []
+        incoming = self._partitions_under(staged)
+        if strays := [folder for folder, values in incoming.items() if not scope(values)]:
+            raise ValueError(f"Rows for {strays[0]} lie outside the partitions being replaced")
+        if not self.exists():
+            return [""], []
+        stored = self._partitions_under(self.path)
+        return list(incoming), [folder for folder in stored.keys() - incoming if scope(stored[folder])]
+
+    def _swap_in(self, change: str, folder: str) -> None:
+        staged = join_path(change, "new", folder)
         if self._storage.exists(staged):
-            self._retire(folder)
+            self._retire(change, folder)
             self._storage.move(staged, join_path(self.path, folder))
 
-    def _retire(self, folder: str) -> None:
+    def _retire(self, change: str, folder: str) -> None:
         stored = join_path(self.path, folder)
         if self._storage.exists(stored):
-            self._storage.move(stored, join_path(self._pending, "old", folder))
-
-    def _new_change_folder(self) -> str:
-        return join_path(self.history, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+            self._storage.move(stored, join_path(change, "old", folder))
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         writer = rows.to(self.schema).write.mode(mode).partitionBy(self.partition_by)

@@ -1,6 +1,7 @@
 """From delivered files to the correlation matrix, on a data set small enough to check by hand."""
 
 from pathlib import Path
+from shutil import copytree
 
 import pytest
 
@@ -149,6 +150,17 @@ def test_loading_again_doubles_rows_and_reloading_does_not(spark, lake, delivere
     assert "resent, which lacks i94_feb16_sub.sas7bdat, i94_dec16_sub.sas7bdat" in caplog.text
 
 
+@pytest.mark.parametrize("of_2016", [0, 1])
+def test_reloading_reports_records_of_other_years(spark, lake, delivered, tmp_path, caplog, of_2016):
+    folder = Path(copytree(delivered, tmp_path / "in"))
+    misdated = [(9, year, *ARRIVALS[0][2:]) for year in (2015, None)]
+    (folder / "i94_jan16_sub.sas7bdat").write_bytes(sas_file(SAS_COLUMNS, misdated))
+    (folder / "i94_feb16_sub.sas7bdat").write_bytes(sas_file(SAS_COLUMNS, ARRIVALS[:of_2016]))
+    run_load(spark, Settings(str(folder), lake.root), reload=True)
+    assert _sizes(lake) == [of_2016, 6, 6]
+    assert "2 travellers whose own year is not 2016" in caplog.text
+
+
 def test_reloading_from_incomplete_deliveries_does_not_empty_the_lake(spark, loaded):
     with pytest.raises(ValueError, match="nothing to replace"):
         run_load(spark, Settings(f"{loaded.input_root}/resent", loaded.output_root), reload=True)
