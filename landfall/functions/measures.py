@@ -18,13 +18,21 @@ def herfindahl(weight: str, where: str = "true") -> Column:
     return F.expr(f"try_divide(sum({size} * {size}), sum({size}) * sum({size}))")
 
 
-def pearson(x_name: str, y_name: str) -> Column:
+def pearson(x_name: str, y_name: str, weight: str | None = None) -> Column:
     """The correlation of two columns without nulls; null if either is constant.
 
-    Constancy is tested on the values themselves, because merging partial moments can leave a
-    constant column with a tiny variance.
+    With a ``weight`` a row counts that many times, and the columns should be centred near zero to
+    keep their precision. Constancy is tested on the values themselves, because merging partial
+    moments can leave a constant column with a tiny variance.
     """
+
+    def covariance(a: str, b: str) -> str:
+        if weight is None:
+            return f"covar_pop({a}, {b})"
+        w = quoted(weight)
+        return f"(sum({w} * {a} * {b}) - sum({w} * {a}) * sum({w} * {b}) / sum({w}))"
+
     x, y = quoted(x_name), quoted(y_name)
-    r = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    r = f"try_divide({covariance(x, y)}, sqrt({covariance(x, x)} * {covariance(y, y)}))"
     both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    return F.expr(f"CASE WHEN {both_vary} THEN if(abs({r}) > 1, sign({r}), {r}) END")
+    return F.expr(f"CASE WHEN {both_vary} THEN greatest(-1D, least({r}, 1D)) END")

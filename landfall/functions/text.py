@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.runtime import ship_library
-
 
 def token(name: str, separator: str, index: int) -> Column:
     """The piece at a zero-based ``index`` of separated text; null if there are too few pieces."""
     return F.get(F.split(name, rf"\Q{separator}\E"), index)
 
 
-def _decompose(texts: pa.Array) -> pa.Array:
-    return pc.utf8_normalize(texts, form="NFD")
-
-
 def fold_spelling(name: str) -> Column:
     """Text without surrounding spaces, upper case or accents, for comparing names."""
-    ship_library()
-    decomposed = F.arrow_udf(_decompose, "string")(F.lower(F.trim(name)))
-    return F.regexp_replace(decomposed, r"\p{M}", "")
+    letters = _plain_letters()
+    plain = F.translate(F.lower(F.trim(name)), "".join(letters), "".join(letters.values()))
+    return F.regexp_replace(plain, r"\p{M}", "")
+
+
+@cache
+def _plain_letters() -> dict[str, str]:
+    """Each character that Unicode decomposes into one letter plus marks, with that letter."""
+    letters = {}
+    for character in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode))):
+        parts = unicodedata.normalize("NFD", character)
+        plain = "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
+        if len(plain) == 1 and plain != character:
+            letters[character] = plain
+    return letters

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.measures import pearson
-from landfall.functions.sql import quoted
-from landfall.operators.profiles import count_by
+from landfall.functions.sql import literal, quoted
 from landfall.operators.records import all_present
 from landfall.runtime import materialize
 
@@ -28,46 +27,61 @@ def assemble_features(rows: DataFrame, labels: Sequence[str], features: Sequence
     return numeric_rows(rows, features).select(*labels, F.array(*features).alias("features"))
 
 
-def correlation_matrix(
-    rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()
-) -> DataFrame:
+def correlation_matrix(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Pearson's ``r`` for every ordered pair ``feature_x``, ``feature_y``, in one aggregation.
 
     Rows lacking any feature are left out, and ``n_rows`` counts the rest. The diagonal is 1; off
     it, an undefined correlation is null. With ``keys`` there is one matrix per group.
     """
-    pairs = list(combinations(range(len(features)), 2))
-    coefficients = [pearson(features[i], features[j]).alias(f"r_{i}_{j}") for i, j in pairs]
-    wide = numeric_rows(rows, features).groupBy(*keys).agg(F.expr("count(*) AS n_rows"), *coefficients)
-    cells = [
-        f"'{x}', '{y}', " + ("1D" if i == j else f"r_{min(i, j)}_{max(i, j)}")
-        for i, x in enumerate(features)
-        for j, y in enumerate(features)
-    ]
-    long = F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (feature_x, feature_y, r)")
-    return wide.select(*keys, long, "n_rows")
+    return _matrix(numeric_rows(rows, features), features, keys=keys)
 
 
-def as_square(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Lay a long matrix out for reading, with one row and one column per feature."""
-    square = matrix.groupBy(F.col("feature_x").alias("feature")).pivot("feature_y", list(features))
-    return square.max("r").orderBy(F.array_position(F.lit(list(features)), F.col("feature")))
+def weighted_correlation_matrix(rows: DataFrame, features: Sequence[str], weight: str) -> DataFrame:
+    """``correlation_matrix`` of rows that each stand for a whole number ``weight`` of copies."""
+    complete = materialize(numeric_rows(rows, features).select(*features, weight))
+    w, names = quoted(weight), [quoted(name) for name in features]
+    means = complete.selectExpr([f"sum({w} * {name}) / sum({w})" for name in names]).first()
+    centred = [f"{name} - {literal(mean)} AS {name}" for name, mean in zip(names, means)]
+    return _matrix(complete.selectExpr(*centred, w), features, weight=weight)
 
 
 def rank_correlation_matrix(
-    rows: DataFrame, features: Sequence[str], decimals: int = 9
+    rows: DataFrame, features: Sequence[str], weight: str, decimals: int = 9
 ) -> DataFrame:
-    """Spearman's matrix, laid out like ``correlation_matrix``.
+    """Spearman's counterpart of ``weighted_correlation_matrix``.
 
     Values that agree to ``decimals`` places share the mean of their ranks. Only distinct values are
-    sorted; their ranks are then joined back to the rows.
+    sorted; their ranks, counted from the middle one, are then joined back to the rows.
     """
     rounded = [F.round(name, decimals).alias(name) for name in features]
-    ranked = materialize(numeric_rows(rows, features).select(rounded))
-    values = count_by(ranked.unpivot([], list(features), "feature", "value"), "feature", "value")
-    last_rank = F.sum("n").over(Window.partitionBy("feature").orderBy("value"))
-    ranks = materialize(values.withColumn("rank", last_rank - (F.col("n") - 1) / 2))
+    ranked = materialize(numeric_rows(rows, features).select(*rounded, weight))
+    values = ranked.unpivot(weight, list(features), "feature", "value").groupBy("feature", "value")
+    below, above = (f"sum(n) OVER (PARTITION BY feature ORDER BY value {way})" for way in ("ASC", "DESC"))
+    counts = values.agg(F.sum(weight).alias("n"))
+    ranks = materialize(counts.selectExpr("feature", "value", f"({below} - {above}) / 2 AS rank"))
     for name in features:
         lookup = ranks.where(F.col("feature") == name).select(F.col("value").alias(name), "rank")
         ranked = ranked.join(lookup, name).drop(name).withColumnRenamed("rank", name)
-    return correlation_matrix(ranked, features)
+    return _matrix(ranked, features, weight=weight)
+
+
+def as_square(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Lay a long matrix out for reading, with one row and one column per feature."""
+    square = matrix.groupBy(F.col("feature_x").alias("feature")).pivot("feature_y", list(features))
+    return square.max("r").orderBy(F.array_position(F.lit(list(features)), F.col("feature")))
+
+
+def _matrix(
+    rows: DataFrame, features: Sequence[str], keys: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    pairs = combinations(range(len(features)), 2)
+    coefficients = [pearson(features[i], features[j], weight).alias(f"r_{i}_{j}") for i, j in pairs]
+    size = f"coalesce(sum({quoted(weight)}), 0)" if weight else "count(*)"
+    wide = rows.groupBy(*keys).agg(F.expr(f"{size} AS n_rows"), *coefficients)
+    cells = [
+        f"{literal(x)}, {literal(y)}, " + ("1D" if i == j else f"r_{min(i, j)}_{max(i, j)}")
+        for i, x in enumerate(features)
+        for j, y in enumerate(features)
+    ]
+    long = F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (feature_x, feature_y, r)")
+    return wide.select(*keys, long, "n_rows")

@@ -9,6 +9,9 @@ from landfall.functions.values import parse_decimal, parse_whole, present_text
 from landfall.operators.records import all_present
 from landfall.schemas import AIRPORTS, CITIES
 
+# An airport belongs to a city only if both names are exactly equal.
+SAME_PLACE = "region = state AND municipality = city"
+
 _PARSERS = {"double": parse_decimal, "bigint": parse_whole}
 
 

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.correlation import correlation_matrix, rank_correlation_matrix
+from landfall.operators.correlation import rank_correlation_matrix, weighted_correlation_matrix
 from landfall.operators.records import all_present
 from landfall.operators.regression import least_squares
 from landfall.operators.resampling import permutation_test
 from landfall.plans.cleaning.inputs import Inputs
-from landfall.plans.diversity.profiles import CITY_FEATURES, FEATURES, analysis_table
+from landfall.plans.diversity.profiles import CITY_FEATURES, FEATURES, weighted_analysis_table
 from landfall.settings import Settings
 from landfall.sources.lake import Lake
 
 
 def analyse_lake(spark: SparkSession, settings: Settings, one_row_per_city: bool = False) -> DataFrame:
     """The whole analysis: from the stored lake to the Pearson matrix of the five features."""
-    tables = Lake(spark, settings.output_root).read()
-    return correlation_matrix(analysis_table(tables, one_row_per_city), FEATURES)
+    linked = weighted_analysis_table(Lake(spark, settings.output_root).read(), one_row_per_city)
+    return weighted_correlation_matrix(linked, FEATURES, "weight")
 
 
 def diversity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,27 +29,28 @@ def diversity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diversity_correlation_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix without weighting a city by its number of race rows."""
-    tables = Inputs(spark, data_dir).lake_tables()
-    return correlation_matrix(analysis_table(tables, one_row_per_city=True), FEATURES)
+    linked = weighted_analysis_table(Inputs(spark, data_dir).lake_tables(), one_row_per_city=True)
+    return weighted_correlation_matrix(linked, FEATURES, "weight")
 
 
 def diversity_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of ranks, which a few huge ports cannot dominate."""
-    return rank_correlation_matrix(analysis_table(Inputs(spark, data_dir).lake_tables()), FEATURES)
+    linked = weighted_analysis_table(Inputs(spark, data_dir).lake_tables())
+    return rank_correlation_matrix(linked, FEATURES, "weight")
 
 
 def correlation_permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the correlations among the two indices and traveller volume could be chance."""
     features = ["race_diversity", "origins_diversity", "total_immigrants"]
-    linked = analysis_table(Inputs(spark, data_dir).lake_tables(), one_row_per_city=True)
+    linked = weighted_analysis_table(Inputs(spark, data_dir).lake_tables(), one_row_per_city=True)
     observations = linked.select("port", "city", "state", *features).where(all_present(features))
-    return permutation_test(observations.distinct(), features)
+    return permutation_test(observations, features)
 
 
 def diversity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin concentration regressed on race concentration, holding ages and port size equal."""
-    linked = analysis_table(Inputs(spark, data_dir).lake_tables())
-    rows = linked.where(all_present(CITY_FEATURES)).distinct()
+    linked = weighted_analysis_table(Inputs(spark, data_dir).lake_tables())
+    rows = linked.where(all_present(CITY_FEATURES))
     rows = rows.withColumn("log_total_immigrants", F.log("total_immigrants"))
     terms = [*CITY_FEATURES, "immigrants_median_age", "log_total_immigrants"]
     return least_squares(rows, "origins_diversity", terms)

@@ -18,11 +18,13 @@ from landfall.operators.custom import reduce_groups
 from landfall.operators.profiles import count_by, histograms, profile_histograms, sketch_median
 from landfall.operators.records import stack
 from landfall.plans.cleaning.arrivals import flag_invalid, with_valid_origin
+from landfall.plans.cleaning.dimensions import SAME_PLACE
 from landfall.plans.cleaning.inputs import Inputs
 
 CITY_FEATURES = ["race_diversity", "residents_median_age"]
 PORT_FEATURES = ["total_immigrants", "origins_diversity", "immigrants_median_age"]
 FEATURES = CITY_FEATURES + PORT_FEATURES
+_LABELS = ["port", "region", "municipality", "city", "state"]
 
 
 def port_histograms(travellers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -60,19 +62,31 @@ def profile_cities(cities: DataFrame, one_row_per_city: bool = False) -> DataFra
 def link_ports_to_cities(ports: DataFrame, airports: DataFrame, cities: DataFrame) -> DataFrame:
     """Join port and city profiles through every airport row that matches both exactly."""
     located = airports.withColumnRenamed("iata_code", "port").join(ports, "port")
-    linked = located.join(cities, F.expr("region = state AND municipality = city"))
-    return linked.select("port", "region", "municipality", "city", "state", *FEATURES)
+    return located.join(cities, F.expr(SAME_PLACE))
 
 
 def analysis_table(tables: Mapping[str, DataFrame], one_row_per_city: bool = False) -> DataFrame:
-    """The table that the analyses run on, from the three lake tables."""
+    """The table that the analyses are about, from the three lake tables."""
     cities = profile_cities(tables["cities"], one_row_per_city)
-    return link_ports_to_cities(profile_ports(tables["immigrants"]), tables["airports"], cities)
+    linked = link_ports_to_cities(profile_ports(tables["immigrants"]), tables["airports"], cities)
+    return linked.select(*_LABELS, *FEATURES)
+
+
+def weighted_analysis_table(tables: Mapping[str, DataFrame], one_row_per_city: bool = False) -> DataFrame:
+    """The distinct rows of ``analysis_table``, each with its number of copies as ``weight``.
+
+    Repeated airport and city rows are counted before the join, so they never multiply each other.
+    """
+    airports = count_by(tables["airports"], *tables["airports"].columns, name="airport_rows")
+    profiles = profile_cities(tables["cities"], one_row_per_city)
+    cities = count_by(profiles, *profiles.columns, name="city_rows")
+    linked = link_ports_to_cities(profile_ports(tables["immigrants"]), airports, cities)
+    return linked.selectExpr(*_LABELS, *FEATURES, "airport_rows * city_rows AS weight")
 
 
 def home_cities(airports: DataFrame, cities: DataFrame) -> DataFrame:
     """One ``state`` and ``city`` per ``port``: the lowest that one of its airport rows matches."""
-    matching = airports.join(cities, F.expr("region = state AND municipality = city"), "left_semi")
+    matching = airports.join(cities, F.expr(SAME_PLACE), "left_semi")
     lowest = matching.groupBy("iata_code").agg(F.expr("min((region, municipality)) AS home"))
     return lowest.select("iata_code", "home.*").toDF("port", "state", "city")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.text import token
 from landfall.operators.profiles import count_by
 from landfall.operators.spelling import closest_spelling
-from landfall.plans.cleaning.dimensions import airport_text
+from landfall.plans.cleaning.dimensions import SAME_PLACE, airport_text
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.runtime import materialize
 
@@ -16,7 +16,6 @@ CITY_WIDE_COLUMNS = [
     "median_age", "male_population", "female_population", "total_population", "foreign_born",
 ]
 HOME_COUNTRY = "US"
-_SAME_PLACE = "region = state AND municipality = city"
 
 
 def check_cities(cities: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def check_cities(cities: DataFrame) -> DataFrame:
 def trace_bridge(travellers: DataFrame, airports: DataFrame, cities: DataFrame) -> DataFrame:
     """For each port, how many rows it matches on its way to a city. Counts are joined, not rows."""
     towns = count_by(airports, "iata_code", "region", "municipality", name="airport_rows")
-    matched = towns.join(count_by(cities, "city", "state"), F.expr(_SAME_PLACE), "left")
+    matched = towns.join(count_by(cities, "city", "state"), F.expr(SAME_PLACE), "left")
     codes = matched.groupBy(F.col("iata_code").alias("port")).agg(
         F.expr("sum(airport_rows) AS n_airport_rows"),
         F.expr("count(city) AS n_cities"),
@@ -59,7 +58,7 @@ def suggest_cities(
     """For each port's airport town that matches no city, the city of its state that it resembles."""
     towns = airports.withColumnRenamed("iata_code", "port").distinct()
     in_use = towns.join(travellers.select("port").distinct(), "port")
-    unmatched = materialize(in_use.join(cities, F.expr(_SAME_PLACE), "left_anti"))
+    unmatched = materialize(in_use.join(cities, F.expr(SAME_PLACE), "left_anti"))
     suggestions = closest_spelling(
         unmatched.selectExpr("region AS area", "municipality AS name"),
         cities.selectExpr("state AS area", "city AS name"),
@@ -77,7 +76,7 @@ def find_foreign_links(travellers: DataFrame, raw_airports: DataFrame, cities: D
     airports = airport_text(raw_airports).withColumn("country", token("iso_region", "-", 0))
     abroad = airports.where(F.col("country") != HOME_COUNTRY).withColumnRenamed("iata_code", "port")
     towns = count_by(abroad, "port", "country", "region", "municipality", name="airport_rows")
-    linked = towns.join(count_by(cities, "city", "state"), F.expr(_SAME_PLACE))
+    linked = towns.join(count_by(cities, "city", "state"), F.expr(SAME_PLACE))
     return linked.join(count_by(travellers, "port", name="n_travellers"), "port").selectExpr(
         "port", "country", "city", "state", "n_travellers", "airport_rows * n AS n_analysis_rows"
     )

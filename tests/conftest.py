@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -58,6 +60,21 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def on_all_data(spark, sample_data, odd_data, empty_data):
+    """Run a check on the three data folders side by side, as small queries leave most cores idle."""
+
+    def run(check: Callable[[str], None]) -> None:
+        with ThreadPoolExecutor() as pool:
+            runs = {folder: pool.submit(check, folder) for folder in (sample_data, odd_data, empty_data)}
+        for folder, finished in runs.items():
+            if error := finished.exception():
+                error.add_note(f"in {folder}")
+                raise error
+
+    return run
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -11,7 +11,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import functions as F
 
 from landfall.operators.components import connected_components
-from landfall.operators.correlation import assemble_features, correlation_matrix
+from landfall.operators.correlation import assemble_features, correlation_matrix, weighted_correlation_matrix
 from landfall.operators.custom import apply_to_values, reduce_groups
 from landfall.operators.neighbours import nearest_neighbours
 from landfall.operators.ordering import with_position
@@ -45,6 +45,13 @@ def test_correlations_agree_with_mllib_on_complete_rows(spark):
     assert_rows(correlation_matrix(rows, "abc"), expected)
 
 
+def test_weights_act_like_copies_even_far_from_zero(spark):
+    rows = spark.range(20).selectExpr("1e9 + id AS a", "0.5 + sin(id) / 1e6 AS b", "1 + id % 4 AS copies")
+    repeated = rows.selectExpr("a", "b", "explode(sequence(1, copies))")
+    expected = rows_of(correlation_matrix(repeated, "ab"))
+    assert_rows(weighted_correlation_matrix(rows, "ab", "copies"), expected, tolerance=1e-7)
+
+
 @pytest.mark.parametrize("n", [0, 1, 1000])
 def test_correlation_with_a_constant_is_null(spark, n):
     rows = spark.range(0, n, 1, 7).selectExpr("id AS a", "0.1D AS b")

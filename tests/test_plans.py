@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from landfall.operators.ordering import with_position
 from landfall.plans.cleaning.arrivals import of_year
 from landfall.plans.cleaning.inputs import Inputs
-from landfall.plans.diversity import correlations, origins, profiles
+from landfall.plans.diversity import origins, profiles
 from landfall.plans.flows import daily, patterns
 from landfall.plans.longitudinal import effects
 from landfall.plans.persons import records
@@ -17,12 +17,18 @@ from landfall.plans.quality import arrival_checks, links
 from landfall.runtime import default_options, materialize
 from tests.comparing import data_files
 
+
+def weighted_port_city_table(spark, data_dir) -> DataFrame:
+    """What the correlation queries compute before they store an intermediate table."""
+    return profiles.weighted_analysis_table(Inputs(spark, data_dir).lake_tables())
+
+
 ONE_SCAN = [
     profiles.port_profile,
     profiles.port_city_table,
     profiles.state_diversity_rollup,
     profiles.diversity_by_visa_class,
-    correlations.diversity_correlation_per_city,
+    weighted_port_city_table,
     origins.origin_profile,
     origins.origin_mix_drift,
     origins.top_origins_per_port,

@@ -85,5 +85,6 @@ STATEMENTS = {query: query.__name__ for query in SAME_NAME} | {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_returns_what_its_statement_does(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), statement(STATEMENTS[query]), data_dir)
+def test_query_returns_what_its_statement_does(spark, on_all_data, query):
+    sql = statement(STATEMENTS[query])
+    on_all_data(lambda folder: assert_matches_sql(query(spark, folder), sql, folder))
