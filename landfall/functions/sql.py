@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 
@@ -22,3 +24,25 @@ def literal(value: str | int | float | date | None) -> str:
         case date():
             return f"DATE '{value}'"
     return str(int(value))
+
+
+def array_of(expressions: Iterable[str]) -> str:
+    return f"array({', '.join(expressions)})"
+
+
+def one_of(columns: Sequence[str], tuples: Iterable[Sequence]) -> str:
+    """Whether the columns hold one of the tuples. Null equals null, and the answer is never null.
+
+    Tuples that differ only in their first value share one ``IN`` list, which keeps the test short.
+    """
+    first, *others = map(quoted, columns)
+    groups = defaultdict(list)
+    for head, *rest in tuples:
+        groups[tuple(rest)].append(head)
+    clauses = []
+    for rest, heads in groups.items():
+        listed = f"{first} IN ({', '.join(map(literal, heads))})"
+        matches = f"if({first} IS NULL, {None in heads}, ({listed}) IS TRUE)"
+        equal = [f"{name} <=> {literal(value)}" for name, value in zip(others, rest)]
+        clauses.append(" AND ".join([matches, *equal]))
+    return f"({' OR '.join(clauses) or 'false'})"

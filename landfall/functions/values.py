@@ -6,21 +6,22 @@ text. Each function takes a column name and returns the value that the column st
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions.sql import quoted
+from landfall.functions.sql import literal, quoted
 
 SAS_EPOCH = date(1960, 1, 1)
 
 
 def _cut_within(name: str, lowest: int, highest: int, kind: str) -> Column:
     # Testing the range first keeps NaN and overflow off the slow exception path of try_cast.
-    value = quoted(name)
-    above = f"({value} >= {lowest}D OR {value} > {lowest - 1}D)"
-    return F.expr(f"if({above} AND {value} < {highest + 1}D, try_cast({value} AS {kind}), NULL)")
+    value, too_low = quoted(name), min(float(lowest - 1), math.nextafter(lowest, -math.inf))
+    in_range = f"{value} > {literal(too_low)} AND {value} < {highest + 1}D"
+    return F.expr(f"if({in_range}, try_cast({value} AS {kind}), NULL)")
 
 
 def whole_number(name: str) -> Column:

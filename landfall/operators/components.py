@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
         merges.append(merged)
 
     ship_library()
-    labels = graph.groupBy().applyInPandas(_label_small_graph, graph.toDF("node", "component").schema)
+    labels = graph.groupBy().applyInArrow(_label_small_graph, graph.toDF("node", "component").schema)
     for merged in reversed(merges):
         labels = _relabel(merged, "component", materialize(labels))
     return labels.select("node", "component")
@@ -54,14 +54,15 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return rows.join(lookup, column, "left").withColumn(column, F.nvl("label", column)).drop("label")
 
 
-def _label_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
+def _label_small_graph(edges: pa.Table) -> pa.Table:
     """Hook each tree under its lowest neighbouring tree and flatten, until no edge joins two."""
-    ends, nodes = pd.factorize(edges[["a", "b"]].to_numpy().ravel())
-    ends, parent = ends.reshape(-1, 2), np.arange(len(nodes))
+    numbered = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    nodes, ends = numbered.dictionary, numbered.indices.to_numpy().reshape(2, -1).T
+    parent = np.arange(len(nodes))
     while len(ends):
         np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
         while (parent != parent[parent]).any():
             parent = parent[parent]
         ends = parent[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    return pd.DataFrame({"node": nodes, "component": nodes[parent]})
+    return pa.table({"node": nodes, "component": nodes.take(parent)})

@@ -1,19 +1,19 @@
 """Linear and logistic models. Spark sums over the rows; only term-by-term matrices are collected.
 
-Each fit tells apart the cases in which no unique answer exists, such as dependent terms or
-separated classes, and gives nulls for them instead of an error or an arbitrary number.
+Unlike MLlib's solvers, each fit recognises the cases in which no unique answer exists, such as
+dependent terms or separated classes, and gives nulls for them instead of an arbitrary number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.sql import literal, quoted
+from landfall.functions.sql import array_of, literal, quoted
+from landfall.operators.moments import Moments, moments
 from landfall.runtime import materialize, small_table
 
 # A direction that carries less than this share of the variance counts as absent.
@@ -22,37 +22,6 @@ _CONVERGED = 1e-7
 _MAX_NEWTON_STEPS = 100
 
 
-@dataclass(frozen=True)
-class Moments:
-    """Row count, means and population covariances. A constant column has covariances of zero."""
-
-    n: int
-    mean: np.ndarray
-    covariance: np.ndarray
-
-    @property
-    def deviation(self) -> np.ndarray:
-        return np.sqrt(np.diag(self.covariance))
-
-    @property
-    def correlation(self) -> np.ndarray:
-        scale = np.where(self.deviation > 0, self.deviation, 1)
-        return np.clip(self.covariance / np.outer(scale, scale), -1, 1)
-
-
-def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of columns that hold no nulls, from one aggregation."""
-    names = [quoted(name) for name in columns]
-    n, mean, varies, covariance = rows.selectExpr(
-        "count(*)",
-        _array(f"coalesce(avg({x}), 0)" for x in names),
-        _array(f"coalesce(min({x}) < max({x}), false)" for x in names),
-        _array(f"coalesce(covar_pop({min(x, y)}, {max(x, y)}), 0)" for x in names for y in names),
-    ).first()
-    square = np.reshape(covariance, (len(names), len(names)))
-    return Moments(n, np.array(mean), square * np.outer(varies, varies))
-
-
 def least_squares(rows: DataFrame, outcome: str, predictors: Sequence[str]) -> DataFrame:
     """Ordinary least squares with an intercept, one row per ``term``.
 
@@ -61,17 +30,11 @@ def least_squares(rows: DataFrame, outcome: str, predictors: Sequence[str]) -> D
     """
     terms = ["intercept", *predictors]
     found = moments(rows, [*predictors, outcome])
-    among, with_outcome = found.correlation[:-1, :-1], found.correlation[:-1, -1]
-    coefficients, errors, r_squared = [None] * len(terms), [None] * len(terms), None
-    if found.n > len(terms) and found.deviation[-1] and np.linalg.eigvalsh(among)[0] > _NEGLIGIBLE:
-        mean, scale = found.mean[:-1], found.deviation[-1] / found.deviation[:-1]
-        standardized = np.linalg.solve(among, with_outcome)
-        r_squared = min(standardized @ with_outcome, 1.0)
-        slopes = standardized * scale
-        noise = (1 - r_squared) / (found.n - len(terms))
-        spread = noise * np.linalg.inv(among) * np.outer(scale, scale)
-        coefficients = [found.mean[-1] - slopes @ mean, *slopes]
-        errors = np.sqrt([noise * found.covariance[-1, -1] + mean @ spread @ mean, *np.diag(spread)])
+    independent = np.linalg.eigvalsh(found.correlation[:-1, :-1])[0] > _NEGLIGIBLE
+    if found.n > len(terms) and independent and found.deviation[-1] > 0:
+        coefficients, errors, r_squared = _solve_least_squares(found)
+    else:
+        coefficients, errors, r_squared = [None] * len(terms), [None] * len(terms), None
     return small_table(
         rows.sparkSession,
         [(*estimate, found.n, r_squared) for estimate in zip(terms, coefficients, errors)],
@@ -79,6 +42,22 @@ def least_squares(rows: DataFrame, outcome: str, predictors: Sequence[str]) -> D
     )
 
 
+def _solve_least_squares(found: Moments) -> tuple[np.ndarray, np.ndarray, float]:
+    """Regress the last column on the others in standard units, then convert to their own units."""
+    among, with_outcome = found.correlation[:-1, :-1], found.correlation[:-1, -1]
+    means, units = found.mean[:-1], found.deviation[-1] / found.deviation[:-1]
+    standardized = np.linalg.solve(among, with_outcome)
+    slopes = standardized * units
+    intercept = found.mean[-1] - slopes @ means
+
+    r_squared = min(standardized @ with_outcome, 1.0)
+    noise = (1 - r_squared) / (found.n - len(slopes) - 1)
+    slope_covariance = noise * np.linalg.inv(among) * np.outer(units, units)
+    intercept_variance = noise * found.covariance[-1, -1] + means @ slope_covariance @ means
+    errors = np.sqrt([intercept_variance, *np.diag(slope_covariance)])
+    return np.array([intercept, *slopes]), errors, r_squared
+
+
 def logistic_probability(rows: DataFrame, label: str, predictors: Sequence[str]) -> Column:
     """Fit a boolean label by unpenalized maximum likelihood; return the fitted probability.
 
@@ -86,17 +65,12 @@ def logistic_probability(rows: DataFrame, label: str, predictors: Sequence[str])
     predictors do no harm. If the classes can be separated there is no maximum, which shows as the
     likelihood flattening out while the steps stay long; the probability is then null.
     """
-    no_maximum = F.lit(None).cast("double")
     found = moments(rows, predictors)
     terms = ["1D"] + [
-        f"(({quoted(name)} - {literal(mean)}) / {literal(deviation or 1)})"
-        for name, mean, deviation in zip(predictors, found.mean, found.deviation)
+        f"(({quoted(name)} - {literal(mean)}) / {literal(scale)})"
+        for name, mean, scale in zip(predictors, found.mean, found.scale)
     ]
-    variances, directions = np.linalg.eigh(found.correlation)
-    kept = variances > _NEGLIGIBLE
-    basis = np.zeros((len(terms), kept.sum() + 1))
-    basis[0, 0], basis[1:, 1:] = 1, directions[:, kept] / np.sqrt(variances[kept])
-
+    basis = _independent_directions(found)
     weights, step, best = np.zeros(len(terms)), np.zeros(len(terms)), -np.inf
     for _ in range(_MAX_NEWTON_STEPS if found.n else 0):
         likelihood, gradient, curvature = _logistic_sums(rows, label, terms, weights + step)
@@ -106,12 +80,22 @@ def logistic_probability(rows: DataFrame, label: str, predictors: Sequence[str])
         weights, best = weights + step, likelihood
         curvature = basis.T @ curvature @ basis
         if np.linalg.eigvalsh(curvature)[0] < _NEGLIGIBLE * found.n:
-            return no_maximum
+            break
         move = np.linalg.solve(curvature, basis.T @ gradient)
         step = basis @ move
         if np.linalg.norm(move) < _CONVERGED:
             return F.expr(f"1 / (1 + exp(-({_weighted_sum(terms, weights + step)})))")
-    return no_maximum
+    return F.lit(None).cast("double")
+
+
+def _independent_directions(found: Moments) -> np.ndarray:
+    """Columns that combine an intercept and standardized predictors into uncorrelated terms."""
+    variances, directions = np.linalg.eigh(found.correlation)
+    kept = variances > _NEGLIGIBLE
+    basis = np.zeros((len(variances) + 1, kept.sum() + 1))
+    basis[0, 0] = 1
+    basis[1:, 1:] = directions[:, kept] / np.sqrt(variances[kept])
+    return basis
 
 
 def _logistic_sums(
@@ -126,12 +110,16 @@ def _logistic_sums(
     )
     likelihood, gradient, curvature = scored.selectExpr(
         "sum(least(margin, 0) - log1p(exp(-abs(margin))))",
-        _array(f"sum(residual * {x})" for x in names),
-        _array(f"sum(variance * {min(x, y)} * {max(x, y)})" for x in names for y in names),
+        array_of(f"sum(residual * {x})" for x in names),
+        array_of(f"sum(variance * {min(x, y)} * {max(x, y)})" for x in names for y in names),
     ).first()
     return likelihood, np.array(gradient), np.reshape(curvature, (len(names), len(names)))
 
 
+def _weighted_sum(terms: Sequence[str], weights: np.ndarray) -> str:
+    return " + ".join(f"{literal(weight)} * {term}" for term, weight in zip(terms, weights))
+
+
 def two_way_slopes(
     panel: DataFrame, unit: str, period: str, predictor: str, outcomes: Sequence[str]
 ) -> DataFrame:
@@ -141,48 +129,49 @@ def two_way_slopes(
     Spark, so there may be any number of units; what remains is a system with one equation per
     period. The slope is null if the constants alone reproduce the predictor.
     """
-    columns = [predictor, *outcomes]
+    periods = _period_sums(panel, unit, period, [predictor, *outcomes])
+    slopes = [None] * len(outcomes)
+    if periods:
+        # Take out of each product what the period constants explain (the Frisch-Waugh theorem).
+        dummies = np.diag([row.n_rows for row in periods]) - np.array([row.overlap for row in periods])
+        totals = np.array([row.totals for row in periods])
+        products = np.sum([row.products for row in periods], axis=0)
+        net = products - totals[:, 0] @ np.linalg.pinv(dummies, 1e-10, hermitian=True) @ totals
+        rounding_noise = _NEGLIGIBLE * sum(row.magnitude for row in periods)
+        if net[0] > _NEGLIGIBLE * max(products[0], rounding_noise):
+            slopes = net[1:] / net[0]
+    sizes = sum(row.n_rows for row in periods), sum(row.n_new_units for row in periods), len(periods)
+    return small_table(
+        panel.sparkSession,
+        [(*estimate, *sizes) for estimate in zip(outcomes, slopes)],
+        "outcome STRING, slope DOUBLE, n_rows BIGINT, n_units BIGINT, n_periods BIGINT",
+    )
+
+
+def _period_sums(panel: DataFrame, unit: str, period: str, columns: Sequence[str]) -> list[Row]:
+    """One row per period, in order, of sums over the columns less their unit means.
+
+    ``totals`` sums each column and ``products`` its product with the first. ``overlap`` counts the
+    units shared with each period, a unit seen in ``k`` periods counting ``1 / k``.
+    """
     by_unit = Window.partitionBy(unit)
     within = materialize(
         panel.select(
             F.col(period).alias("period"),
             F.collect_list(period).over(by_unit).alias("periods"),
             F.array([F.col(name) - F.avg(name).over(by_unit) for name in columns]).alias("centred"),
-            F.col(predictor).alias("level"),
+            F.col(columns[0]).alias("level"),
         )
     )
     periods = sorted(row.period for row in within.select("period").distinct().collect())
-    shared = [F.sum(F.array_contains("periods", p).cast("int") / F.size("periods")) for p in periods]
+    overlap = (f"sum(int(array_contains(periods, {literal(other)})) / size(periods))" for other in periods)
+    indices = range(len(columns))
     sums = within.groupBy("period").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(period = array_min(periods)) AS n_new_units"),
         F.expr("sum(level * level) AS magnitude"),
-        F.array(shared).alias("shared"),
-        F.expr(_array(f"sum(centred[{i}])" for i in range(len(columns))) + " AS totals"),
-        F.expr(_array(f"sum(centred[0] * centred[{i}])" for i in range(len(columns))) + " AS products"),
+        F.expr(array_of(overlap)).alias("overlap"),
+        F.expr(array_of(f"sum(centred[{i}])" for i in indices)).alias("totals"),
+        F.expr(array_of(f"sum(centred[0] * centred[{i}])" for i in indices)).alias("products"),
     )
-    sums = sorted(sums.collect())
-
-    slopes = [None] * len(outcomes)
-    if sums:
-        dummies = np.diag([row.n_rows for row in sums]) - np.array([row.shared for row in sums])
-        totals = np.array([row.totals for row in sums])
-        products = np.sum([row.products for row in sums], axis=0)
-        net = products - totals[:, 0] @ np.linalg.pinv(dummies, 1e-10, hermitian=True) @ totals
-        magnitude = sum(row.magnitude for row in sums)
-        if net[0] > _NEGLIGIBLE * max(products[0], _NEGLIGIBLE * magnitude):
-            slopes = net[1:] / net[0]
-    sizes = sum(row.n_rows for row in sums), sum(row.n_new_units for row in sums), len(periods)
-    return small_table(
-        panel.sparkSession,
-        [(*estimate, *sizes) for estimate in zip(outcomes, slopes)],
-        "outcome STRING, slope DOUBLE, n_rows BIGINT, n_units BIGINT, n_periods BIGINT",
-    )
-
-
-def _array(items) -> str:
-    return f"array({', '.join(items)})"
-
-
-def _weighted_sum(terms: Sequence[str], weights: np.ndarray) -> str:
-    return " + ".join(f"{literal(weight)} * {term}" for term, weight in zip(terms, weights))
+    return sorted(sums.collect())

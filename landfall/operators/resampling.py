@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.measures import herfindahl
-from landfall.operators.regression import moments
+from landfall.operators.moments import Moments, moments
 from landfall.runtime import materialize, ship_library, small_table
 
 _DRAWS_AT_ONCE = 1_000_000
@@ -72,37 +72,41 @@ def permutation_test(
     observations = materialize(observations)
     found = moments(observations, features)
     pairs = list(combinations(range(len(features)), 2))
-    testable = {(i, j): f"pair_{i}_{j}" for i, j in pairs if found.deviation[[i, j]].all()}
-
-    def shuffle_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        first = int(key[1])
-        numbers = np.arange(first, min(first + _TRIALS_PER_TASK, trials))
-        centred = (block.sort_values(list(features))[list(features)].to_numpy(float) - found.mean).T
-        unmoved = np.tile(np.arange(len(block)), (len(numbers), 1))
-        orders = np.random.default_rng(key).permuted(unmoved, axis=1)
-        products = {name: centred[j][orders] @ centred[i] for (i, j), name in testable.items()}
-        return pd.DataFrame({"trial": numbers, **products})
-
     results = {}
-    if testable:
-        ship_library()
-        dealt = observations.select(
-            *features,
-            F.pmod(F.xxhash64(*observations.columns), ceil(found.n / block_rows)).alias("block"),
-            F.expr(f"explode(sequence(0, {trials - 1}, {_TRIALS_PER_TASK})) AS first_trial"),
-        )
-        schema = ", ".join(["trial BIGINT", *(f"{name} DOUBLE" for name in testable.values())])
-        parts = dealt.groupBy("block", "first_trial").applyInPandas(shuffle_block, schema)
-        as_large = [
-            F.abs(F.sum(name)) / float(found.n * found.deviation[[i, j]].prod())
-            >= float(abs(found.correlation[i, j]) - _TIE)
-            for (i, j), name in testable.items()
-        ]
-        outcomes = parts.groupBy("trial").agg(*as_large).toDF("trial", *testable.values())
-        shares = outcomes.selectExpr([f"avg(int({name}))" for name in testable.values()]).first()
-        results = {pair: (found.correlation[pair], share) for pair, share in zip(testable, shares)}
+    if testable := [(i, j) for i, j in pairs if found.deviation[i] and found.deviation[j]]:
+        block = F.pmod(F.xxhash64(*observations.columns), ceil(found.n / block_rows)).alias("block")
+        shuffled = _shuffled_correlations(observations.select(*features, block), found, testable, trials)
+        observed = [float(found.correlation[pair]) for pair in testable]
+        as_large = F.abs("r") >= F.abs(F.get(F.lit(observed), "pair")) - _TIE
+        shares = shuffled.groupBy("pair").agg(F.avg(as_large.cast("int"))).collect()
+        results = {testable[pair]: (observed[pair], share) for pair, share in shares}
     return small_table(
         observations.sparkSession,
         [(features[i], features[j], found.n, *results.get((i, j), (None, None))) for i, j in pairs],
         "feature_x STRING, feature_y STRING, n_rows BIGINT, r DOUBLE, p_value DOUBLE",
     )
+
+
+def _shuffled_correlations(
+    blocks: DataFrame, found: Moments, pairs: Sequence[tuple[int, int]], trials: int
+) -> DataFrame:
+    """``r`` for each ``trial`` and numbered ``pair``, from the features followed by their ``block``."""
+    features = blocks.columns[:-1]
+
+    def shuffle_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        _, first_trial = key
+        numbers = np.arange(first_trial, min(first_trial + _TRIALS_PER_TASK, trials))
+        scores = found.standardize(block[features].sort_values(features).to_numpy(float)).T
+        unmoved = np.tile(np.arange(len(block)), (len(numbers), 1))
+        orders = np.random.default_rng(key).permuted(unmoved, axis=1)
+        return pd.concat(
+            pd.DataFrame({"trial": numbers, "pair": pair, "part": scores[j][orders] @ scores[i] / found.n})
+            for pair, (i, j) in enumerate(pairs)
+        )
+
+    ship_library()
+    tasks = blocks.selectExpr("*", f"explode(sequence(0, {trials - 1}, {_TRIALS_PER_TASK})) AS first_trial")
+    parts = tasks.groupBy("block", "first_trial").applyInPandas(
+        shuffle_block, "trial BIGINT, pair INT, part DOUBLE"
+    )
+    return parts.groupBy("trial", "pair").agg(F.sum("part").alias("r"))

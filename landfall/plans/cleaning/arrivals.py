@@ -73,6 +73,11 @@ def of_year(raw: DataFrame, year: int | None) -> DataFrame:
     return raw.where(values.whole_number_is("i94yr", year))
 
 
+def before_year(raw: DataFrame, year: int) -> DataFrame:
+    """Keep the raw records that are known to be of an earlier year."""
+    return raw.where((F.col("i94yr") < year) & values.whole_number("i94yr").isNotNull())
+
+
 def with_valid_origin(entries: DataFrame, invalid_origins: DataFrame) -> DataFrame:
     """Keep the entries whose origin is neither null nor a ``code`` of ``invalid_origins``."""
     known = entries.where("origin IS NOT NULL")

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.sql import literal
+from landfall.functions.sql import array_of, literal
+from landfall.operators.moments import moments
 from landfall.operators.neighbours import nearest_neighbours
 from landfall.operators.records import all_present
-from landfall.operators.regression import logistic_probability, moments, two_way_slopes
+from landfall.operators.regression import logistic_probability, two_way_slopes
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.plans.longitudinal.panel import port_year_panel, profile_city_years
 from landfall.runtime import materialize
@@ -67,13 +68,9 @@ def difference_in_differences(changes: DataFrame) -> DataFrame:
 def match_controls(changes: DataFrame) -> DataFrame:
     """Pair each treated port with the control nearest in standardized baseline traits."""
     ports = materialize(changes)
-    deviations = moments(ports, BASELINE_TRAITS).deviation
-    # A constant trait adds nothing to any distance, whatever it is divided by.
-    scaled = [
-        f"({index}, {name} / {literal(deviations[index] or 1.0)})"
-        for index, name in enumerate(BASELINE_TRAITS)
-    ]
-    vectors = ports.selectExpr("*", "port AS id", f"array({', '.join(scaled)}) AS vector")
+    scales = moments(ports, BASELINE_TRAITS).scale
+    scaled = (f"({index}, {name} / {literal(scales[index])})" for index, name in enumerate(BASELINE_TRAITS))
+    vectors = ports.selectExpr("*", "port AS id", f"{array_of(scaled)} AS vector")
     treated, controls = vectors.where("treated"), vectors.where("NOT treated")
     pairs = nearest_neighbours(treated, controls, k=1, metric="euclidean").selectExpr(
         "id AS port", "neighbour AS control_port", "round(score, 9) AS distance"

@@ -12,12 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.sql import one_of
 from landfall.operators.records import all_present, greatest_per_key, stack
 from landfall.plans.cleaning.arrivals import keep_travellers, to_entries
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.plans.diversity.profiles import port_histograms, profile_port_histograms
 from landfall.runtime import materialize
-from landfall.schemas import PORT_PROFILES, RECORD_KEY, TRAVELLERS, schema
+from landfall.schemas import PORT_PROFILES, RECORD_KEY, TRAVELLER_PARTITIONS, TRAVELLERS, schema
 from landfall.sources.lake import Lake
 from landfall.sources.table import Table
 
@@ -61,10 +62,8 @@ class Revision(NamedTuple):
     rows: DataFrame
 
 
-def revise(
-    table: Table, travellers: DataFrame, decisions: DataFrame, invalid_origins: DataFrame
-) -> Revision:
-    """Work out what the deciding messages do to travellers that are partitioned like ``table``."""
+def revise(travellers: DataFrame, decisions: DataFrame, invalid_origins: DataFrame) -> Revision:
+    """Work out what the deciding messages do to the travellers, reading only the years they name."""
     columns = TRAVELLERS.names
     years = [row.year for row in decisions.select("year").distinct().collect()]
     stored = travellers.select(columns).where(F.col("year").isin(years))
@@ -73,34 +72,35 @@ def revise(
     outgoing = stored.join(decisions, RECORD_KEY, "left_semi")
     staying = stored.join(decisions, RECORD_KEY, "left_anti")
 
+    # A row that goes out and comes in again unchanged cancels, and causes no rewrite.
     steps = stack([incoming.selectExpr("*", "1 AS step"), outgoing.selectExpr("*", "-1 AS step")])
     changes = steps.groupBy(columns).agg(F.sum("step").alias("net")).where("net <> 0")
-    partitions = table.partitions_of(changes)
-    return Revision(partitions, stack([incoming, staying]).where(table.within(partitions)))
+    partitions = set(changes.select(TRAVELLER_PARTITIONS).distinct().collect())
+    return Revision(partitions, stack([incoming, staying]).where(one_of(TRAVELLER_PARTITIONS, partitions)))
 
 
 class ProfileStore:
     """Port profiles, stored with the yearly histograms from which they can be rebuilt in part."""
 
     def __init__(self, lake: Lake):
-        self._travellers = lake.immigrants
         self.histograms = lake.table("profiles/port_histograms.parquet", _HISTOGRAMS)
         self.profiles = lake.table("profiles/ports.parquet", PORT_PROFILES)
 
     def build(self, travellers: DataFrame) -> None:
-        """Profile all travellers afresh."""
+        """Profile all travellers afresh, as is needed at first and after every load."""
         self._store(port_histograms(travellers, ["year"]))
 
     def refresh(self, revision: Revision) -> None:
         """Count the changed ports and years again, and take all others from the store."""
-        changed = self._travellers.within(revision.partitions)
-        unchanged = self.histograms.read_for_update().where(~changed)
+        changed = one_of(TRAVELLER_PARTITIONS, revision.partitions)
+        unchanged = self.histograms.read_for_update().where(f"NOT {changed}")
         self._store(stack([unchanged, port_histograms(revision.rows, ["year"])]))
 
     def _store(self, histograms: DataFrame) -> None:
-        self.histograms.replace(histograms)
+        self.histograms.replace(histograms, arranged=True)
         years_pooled = self.histograms.read().groupBy("port", "origin", "age", "by_category")
-        self.profiles.replace(profile_port_histograms(years_pooled.agg(F.sum("n").alias("n"))))
+        profiles = profile_port_histograms(years_pooled.agg(F.sum("n").alias("n")))
+        self.profiles.replace(profiles, arranged=True)
 
 
 def newest_messages(feed: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def merge_feed(lake: Lake, feed: DataFrame, invalid_origins: DataFrame) -> None:
     earlier = applied.read_for_update().alias("old")
     decisions = materialize(newest_messages(feed).alias("new").join(earlier, superseded, "left_anti"))
 
-    revision = revise(lake.immigrants, lake.immigrants.read_for_update(), decisions, invalid_origins)
+    revision = revise(lake.immigrants.read_for_update(), decisions, invalid_origins)
     store = ProfileStore(lake)
     store.histograms.recover()
     if store.histograms.exists():
@@ -150,6 +150,6 @@ def refresh_port_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     store.build(inputs.travellers)
     before = materialize(store.profiles.read().selectExpr("port", "total_immigrants AS total_before"))
     decisions = materialize(newest_messages(inputs.raw("arrival_feed")))
-    store.refresh(revise(lake.immigrants, inputs.travellers, decisions, inputs.invalid_origins))
+    store.refresh(revise(inputs.travellers, decisions, inputs.invalid_origins))
     both = before.join(store.profiles.read(), "port", "full")
     return both.fillna(0, ["total_before", "total_immigrants"])

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.learning import predict_number, predict_probability
-from landfall.plans.cleaning.arrivals import BUSINESS_VISA, OLDEST_PLAUSIBLE_AGE, with_valid_origin
+from landfall.plans.cleaning.arrivals import (
+    BUSINESS_VISA,
+    OLDEST_PLAUSIBLE_AGE,
+    before_year,
+    business_only,
+    to_entries,
+    with_valid_origin,
+)
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.runtime import materialize
 from landfall.schemas import TRAVELLERS
@@ -57,13 +64,14 @@ def impute_missing_age(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     entries = with_valid_origin(inputs.business_entries, inputs.invalid_origins)
     wanted = entries.where(f"year = {REPORTING_YEAR} OR age IS NULL")
-    predicted = predict_ages(entries.where(f"year < {REPORTING_YEAR}"), wanted)
+    earlier = to_entries(before_year(business_only(inputs.raw("arrivals")), REPORTING_YEAR))
+    predicted = predict_ages(with_valid_origin(earlier, inputs.invalid_origins), wanted)
     return predicted.select(*TRAVELLERS.names, "predicted_age")
 
 
 def classify_business_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a business trip for entries without a visa class, and for the reporting year."""
-    entries = Inputs(spark, data_dir).entries
-    wanted = entries.where(f"year = {REPORTING_YEAR} OR visa IS NULL")
-    predicted = predict_business(entries.where(f"year < {REPORTING_YEAR}"), wanted)
+    raw = Inputs(spark, data_dir).raw("arrivals")
+    wanted = to_entries(raw).where(f"year = {REPORTING_YEAR} OR visa IS NULL")
+    predicted = predict_business(to_entries(before_year(raw, REPORTING_YEAR)), wanted)
     return predicted.select("cicid", "year", "month", "port", "origin", "visa", "p_business")

@@ -108,6 +108,7 @@ RAW_TABLES = {
 TRAVELLERS = schema(
     cicid="bigint", year="int", month="int", port="string", origin="int", age="int", gender="string"
 )
+TRAVELLER_PARTITIONS = ["port", "year"]
 
 CITIES = schema(
     city="string",

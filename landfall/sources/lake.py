@@ -20,7 +20,7 @@ class Lake:
         self.spark = spark
         self.root = str(root)
         self.immigrants = self.table(
-            "immigrants/business_travellers.parquet", schemas.TRAVELLERS, ["port", "year"]
+            "immigrants/business_travellers.parquet", schemas.TRAVELLERS, schemas.TRAVELLER_PARTITIONS
         )
         self.cities = self.table("cities/demographics.parquet", schemas.CITIES)
         self.airports = self.table("airports/codes.parquet", schemas.AIRPORTS)

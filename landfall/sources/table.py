@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.sql import literal, quoted
+from landfall.functions.sql import one_of
 from landfall.runtime import default_options
 from landfall.sources.storage import Storage, join_path
 
@@ -38,6 +37,13 @@ _PARALLEL_MOVES = 8
 Scope = Callable[[Row], bool]
 
 
+class UnfinishedSwapError(OSError):
+    """A table may lack partitions, because its writer is swapping them or died doing so."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path} is being replaced; read it again later, or rerun its failed writer")
+
+
 class Table:
     """A folder of Parquet files, optionally split into Hive-style partitions.
 
@@ -64,6 +70,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """Read the table. The declared schema keeps a partition value like ``007`` as text."""
+        if self._storage.exists(self._pending):
+            raise UnfinishedSwapError(self.path)
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with default_options(self.spark, listing):
@@ -87,17 +95,7 @@ class Table:
 
     def within(self, partitions: Collection[Sequence]) -> Column:
         """Whether a row is in one of the partitions; never null. As a filter, it prunes the scan."""
-        first, *others = map(quoted, self.partition_by)
-        groups = defaultdict(list)
-        for head, *rest in partitions:
-            groups[tuple(rest)].append(head)
-        clauses = []
-        for rest, heads in groups.items():
-            listed = f"{first} IN ({', '.join(map(literal, heads))})"
-            matches = f"if({first} IS NULL, {None in heads}, ({listed}) IS TRUE)"
-            equal = [f"{name} <=> {literal(value)}" for name, value in zip(others, rest)]
-            clauses.append(" AND ".join([matches, *equal]))
-        return F.expr(" OR ".join(clauses) or "false")
+        return F.expr(one_of(self.partition_by, partitions))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather rows by partition into files of a good size; Spark splits a hot partition."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.plans.cleaning.arrivals import to_travellers
 from landfall.plans.diversity.profiles import port_histograms, profile_port_histograms
-from landfall.schemas import PORT_PROFILES, TRAVELLERS
+from landfall.schemas import PORT_PROFILES, TRAVELLER_PARTITIONS, TRAVELLERS
 from landfall.sources.lake import Lake
 from landfall.sources.table import WRITER_OPTIONS, Table
 from landfall.streaming.streams import start
@@ -15,7 +15,7 @@ from landfall.streaming.streams import start
 
 def live_travellers(lake: Lake) -> Table:
     """The streamed travellers. Only files in the stream's log count, so batch jobs keep out."""
-    return lake.table("live/business_travellers.parquet", TRAVELLERS, ["port", "year"])
+    return lake.table("live/business_travellers.parquet", TRAVELLERS, TRAVELLER_PARTITIONS)
 
 
 def live_port_profiles(lake: Lake) -> Table:

@@ -60,25 +60,23 @@ def stream_flows(
 ) -> StreamingQuery:
     """Keep rolling seven-day counts of business arrivals and departures per state.
 
-    The stream counts single days; only those counts are spread over their seven windows.
+    The stream counts single days and ports; only those counts are joined to their states and spread
+    over their seven windows.
     """
     table = live_state_flows(lake)
     states = airports.groupBy(F.col("iata_code").alias("port")).agg(F.min("region").alias("state"))
     messages = business_movements(feed).selectExpr("msg_id", "msg_type", "port", "date(event_time) AS day")
-    days = (
-        _once_per_message(messages)
-        .join(states, "port", "left")
-        .groupBy("day", "state")
-        .agg(
-            F.expr("count_if(msg_type = 'arrival') AS n_arrivals"),
-            F.expr("count_if(msg_type = 'departure') AS n_departures"),
-        )
-    )
+    days = _once_per_message(messages).groupBy("day", "port", "msg_type").count()
 
     def publish(counts: DataFrame, _batch: int) -> None:
         starts = f"explode(sequence(date_sub(day, {WINDOW_DAYS - 1}), day)) AS window_start"
-        windows = counts.selectExpr("*", starts).groupBy("window_start", "state")
-        table.replace(windows.sum("n_arrivals", "n_departures").toDF(*_FLOWS.names))
+        windows = counts.join(states, "port", "left").selectExpr("*", starts)
+        table.replace(
+            windows.groupBy("window_start", "state").agg(
+                F.expr("sum(if(msg_type = 'arrival', count, 0)) AS n_arrivals"),
+                F.expr("sum(if(msg_type = 'departure', count, 0)) AS n_departures"),
+            )
+        )
 
     writer = days.writeStream.outputMode("complete").foreachBatch(publish)
     return start(writer, lake, "state_flows", every, large_state=True)

@@ -10,7 +10,7 @@ from landfall import runtime
 from landfall.runtime import small_table
 from landfall.schemas import schema
 from landfall.sources.storage import Storage
-from landfall.sources.table import Table
+from landfall.sources.table import Table, UnfinishedSwapError
 from tests.comparing import assert_rows, data_files
 
 ODD_PORTS = ["007", "4E2", " A", "a", "A", "a/b=c", "%41", "{x}*", "É😀", "null", None]
@@ -82,6 +82,8 @@ def test_an_interrupted_swap_ends_as_the_old_table_or_the_new(table, monkeypatch
     with monkeypatch.context() as patch, suppress(ConnectionError):
         patch.setattr(Storage, "move", failing_move)
         table.replace(_rows(table, *new), scope)
+    with suppress(UnfinishedSwapError):
+        assert_rows(table.read(), new if moves else old)
     assert_rows(table.read_for_update(), new if moves else old)
 
 

@@ -136,8 +136,8 @@ def test_a_failed_merge_is_finished_by_running_it_again(
     store.build(stored.immigrants.read())
     replace, calls = Table.replace, count(1)
 
-    def fail_after_replacing(table, *arguments):
-        replace(table, *arguments)
+    def fail_after_replacing(table, *arguments, **options):
+        replace(table, *arguments, **options)
         if next(calls) == replacements:
             raise ConnectionError
 
