@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import json
 from math import ceil
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from landfall.runtime import materialize
+from landfall.operators.ordering import with_position
+from landfall.runtime import materialize, small_table
 
 _POINTS_PER_TASK = 20_000
 _MAX_STARTS = 50
@@ -18,36 +20,43 @@ _MAX_ITERATIONS = 10_000
 
 
 def cluster_vectors(cells: DataFrame, key: str, dimension: str, value: str, k: int) -> DataFrame:
-    """Split vectors, given as one row per ``key`` and ``dimension``, into ``k`` clusters.
+    """Split sparse vectors, given as one row per ``key`` and ``dimension``, into ``k`` clusters.
 
     Returns each key with its ``cluster``, named after the lowest key in it, and its Euclidean
     ``distance`` from the cluster's mean. With ``k`` or fewer distinct vectors, each is a cluster.
-    The dimensions should be a code list: the centres, which every task needs, span all of them.
+    ``cells`` holds no zeros and is read more than once. Only the ``k`` centres are collected.
     """
-    found = F.map_from_entries(F.collect_list(F.struct(dimension, value))).alias("found")
-    sparse = materialize(cells.groupBy(key).agg(found))
-    used = sparse.select(F.explode("found")).selectExpr("sort_array(collect_set(key))")
-    vectors = sparse.select("*", used.scalar().alias("used")).selectExpr(
-        key, "transform(used, at -> coalesce(found[at], 0D)) AS vector"
+    axes = with_position(cells.select(dimension).distinct(), [dimension])
+    entry = F.struct(F.expr("int(position - 1) AS index"), F.col(value).cast("double").alias("value"))
+    vectors = materialize(
+        cells.join(axes, dimension).groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("vector"))
     )
-    points = materialize(
-        vectors.groupBy("vector").agg(F.count("*").alias("weight"), F.min(key).alias("cluster"))
-    )
-    n_points = points.count()
+    points = vectors.groupBy("vector").agg(F.count("*").alias("weight"), F.min(key).alias("cluster"))
+    n_points, size = points.selectExpr("count(*)", "max(array_max(vector.index)) + 1").first()
     if n_points <= k:
         return vectors.join(points, "vector").selectExpr(key, "cluster", "0D AS distance")
 
     # A layout that follows from the data alone makes the random start repeatable.
     laid_out = points.repartition(ceil(n_points / _POINTS_PER_TASK), "cluster")
-    features = array_to_vector(F.col("vector"))
-    model = _fit(laid_out.sortWithinPartitions("cluster").withColumn("features", features), k)
-    assigned = model.transform(vectors.withColumn("features", features))
+    model = _fit(laid_out.sortWithinPartitions("cluster").withColumn("features", _features(size)), k)
+    assigned = model.transform(vectors.withColumn("features", _features(size)))
     names = assigned.groupBy("prediction").agg(F.min(key).alias("cluster"))
-    centres = F.lit(json.dumps([centre.tolist() for centre in model.clusterCenters()]))
-    centre = F.get(F.from_json(centres, "ARRAY<ARRAY<DOUBLE>>"), "prediction")
-    squares = F.zip_with("vector", centre, lambda own, mean: F.pow(own - mean, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(names, "prediction").select(key, "cluster", distance.alias("distance"))
+    centres = small_table(
+        cells.sparkSession,
+        [(number, mean, np.cumsum(mean**2)[-1]) for number, mean in enumerate(model.clusterCenters())],
+        "prediction INT, centre ARRAY<DOUBLE>, squared_length DOUBLE",
+    )
+    on_own_axes = "aggregate(vector, 0D, (total, at) -> total + pow(at.value - centre[at.index], 2))"
+    elsewhere = "squared_length - aggregate(vector, 0D, (total, at) -> total + pow(centre[at.index], 2))"
+    located = assigned.join(names.join(centres, "prediction"), "prediction")
+    return located.selectExpr(key, "cluster", f"sqrt({on_own_axes} + greatest({elsewhere}, 0)) AS distance")
+
+
+def _features(size: int) -> Column:
+    """The column ``vector`` as a sparse MLlib vector, built in the JVM from its JSON form."""
+    fields = f"(0 AS type, {size} AS size, vector.index AS indices, vector.value AS values)"
+    text = F.expr(f"to_json(named_struct('sparse', {fields}))")
+    return F.from_json(text, StructType().add("sparse", VectorUDT()))["sparse"]
 
 
 def _fit(points: DataFrame, k: int) -> KMeansModel:

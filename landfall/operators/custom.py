@@ -30,19 +30,16 @@ def reduce_groups(
 ) -> DataFrame:
     """One row per group: the keys, ``n_values`` and ``name``, the rule's result for its values.
 
-    The rule sees a whole group at once, so pass it summaries, such as counts per category, rather
-    than the rows of a fact table.
+    The rule gets all of a group's non-null values at once, in ascending order, so pass it summaries,
+    such as counts per category, rather than the rows of a fact table.
     """
 
     @F.pandas_udf("double")
-    def reduced(values: pd.Series) -> float:
-        return rule(values)
-
-    @F.pandas_udf("long")
-    def size(values: pd.Series) -> int:
-        return len(values)
+    def reduced(groups: pd.Series) -> pd.Series:
+        return pd.Series([rule(pd.Series(values)) for values in groups], dtype=float)
 
+    # Sending many groups per Arrow batch is several times faster than a grouped aggregate UDF.
     ship_library()
-    return rows.groupBy(key_list(keys)).agg(
-        size(column).alias("n_values"), reduced(column).alias(name)
-    )
+    keys = key_list(keys)
+    groups = rows.groupBy(keys).agg(F.sort_array(F.collect_list(column)).alias("values"))
+    return groups.select(*keys, F.expr("bigint(size(values)) AS n_values"), reduced("values").alias(name))

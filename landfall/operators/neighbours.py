@@ -65,7 +65,7 @@ def _best_matches(
     candidates = candidates.sort_values("name")
     ids, others = queries["name"].to_numpy(), candidates["name"].to_numpy()
     left, right = np.split(_dense(pd.concat([queries, candidates])), [len(queries)])
-    shared = (left != 0).astype(float) @ (right != 0).T
+    shared = (left != 0).astype(np.float32) @ (right != 0).astype(np.float32).T
     if metric == "cosine":
         scores = left @ right.T / np.sqrt(np.outer((left**2).sum(axis=1), (right**2).sum(axis=1)))
         costs = np.where(shared > 0, -scores.round(decimals), np.inf)

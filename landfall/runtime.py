@@ -19,7 +19,9 @@ from landfall.sources.storage import Storage, join_path
 
 def get_session(app_name: str = "landfall") -> SparkSession:
     """Return the session of a command-line job. Master and resources come from spark-submit."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    # Recording the Python call site of every column expression slows the building of plans.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return builder.appName(app_name).getOrCreate()
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from landfall.runtime import materialize, spread
 from landfall.sources.csv_files import CsvFormat, parse_csv, read_csv
 from landfall.sources.raw import has_raw, read_raw
 from landfall.sources.sas_files import decode_sas, read_sas
-from landfall.sources.storage import Storage, join_path
+from landfall.sources.storage import Storage, join_path, list_files
 
 # Monthly files are named i94_<month><two-digit year>_sub.<format>, with English month names.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -42,7 +42,7 @@ def read_monthly_files(
     if missing := [path for path in paths if not storage.exists(path)]:
         raise FileNotFoundError(f"Monthly files are missing: {', '.join(missing)}")
     if file_format == SAS_FORMAT:
-        return read_sas(_stored_files(spark, paths), schema)
+        return read_sas(list_files(spark, paths), schema)
     if file_format == "csv":
         form = CsvFormat("", ",", {name: name for name in schema.names})
         text = reduce(DataFrame.unionByName, [read_csv(spark, path, form) for path in paths])
@@ -90,9 +90,7 @@ class StoredDeliveries:
         return parse_csv(files.selectExpr("file_path", "cast(content AS STRING) AS content"), form)
 
     def _named(self, pattern: str) -> DataFrame:
-        return _stored_files(
-            self._spark, [self._root], pathGlobFilter=pattern, recursiveFileLookup="true"
-        )
+        return list_files(self._spark, [self._root], pathGlobFilter=pattern, recursiveFileLookup="true")
 
 
 class PackedDeliveries:
@@ -118,7 +116,3 @@ class PackedDeliveries:
 def open_deliveries(spark: SparkSession, root: str) -> StoredDeliveries | PackedDeliveries:
     packed = has_raw(spark, root, "sas_files")
     return PackedDeliveries(spark, root) if packed else StoredDeliveries(spark, root)
-
-
-def _stored_files(spark: SparkSession, paths: list[str], **options: str) -> DataFrame:
-    return spark.read.load(paths, "binaryFile", **options).withColumnRenamed("path", "file_path")

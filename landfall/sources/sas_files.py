@@ -15,13 +15,15 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from landfall import schemas
 from landfall.runtime import ship_library
 from landfall.sources.sas_decoding import Chunk, SasFile, chunks_between, to_batches
+from landfall.sources.storage import list_files
 
 SPLIT_BYTES = 64 * 1024 * 1024
 
@@ -71,6 +73,17 @@ def read_sas(listing: DataFrame, schema: StructType, split_bytes: int = SPLIT_BY
     return splits.mapInArrow(lambda batches: to_batches(chunks(batches), wanted), schema)
 
 
+def open_sas(spark: SparkSession, path: str) -> DataFrame:
+    """Read any SAS file, folder or glob, with the columns that its first file declares."""
+    listing = list_files(spark, [path])
+    first = listing.agg(F.min("file_path")).first()[0]
+    if first is None:
+        raise FileNotFoundError(f"{path} holds no file")
+    with _naming_failures(first), _open_stored(first) as file:
+        columns = dict(column.rsplit(":", 1) for column in SasFile(file).layout())
+    return read_sas(listing, schemas.schema(**columns))
+
+
 def describe_sas(files: DataFrame) -> DataFrame:
     """Return each held file's ``columns`` (``name:type``, in order) and its ``n_records``."""
     output = pa.schema(

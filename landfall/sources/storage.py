@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -12,6 +12,11 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *filter(None, parts)])
 
 
+def list_files(spark: SparkSession, paths: list[str], **options: str) -> DataFrame:
+    """Files as rows of ``file_path``, ``length`` and ``content``, which is read only if it is used."""
+    return spark.read.load(paths, "binaryFile", **options).withColumnRenamed("path", "file_path")
+
+
 class Storage:
     """The file system of ``root``, reached with the session's Hadoop settings and credentials."""
 

@@ -32,6 +32,7 @@ WRITER_OPTIONS = {
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_VALUES = {"string": str, "int": int, "bigint": int, "date": date.fromisoformat}
 _PARALLEL_MOVES = 8
+_SMALLEST_TASK, _LARGEST_TASK = 4 * 2**20, 256 * 2**20
 
 # Says of a partition, given its values, whether a replacement covers it.
 Scope = Callable[[Row], bool]
@@ -169,7 +170,7 @@ class Table:
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         writer = rows.to(self.schema).write.mode(mode).partitionBy(self.partition_by)
-        with default_options(rows.sparkSession, PARALLEL_WRITE if self.partition_by else {}):
+        with default_options(rows.sparkSession, _task_sizes(rows) if self.partition_by else {}):
             writer.options(**WRITER_OPTIONS).parquet(path)
 
     def _partitions_under(self, root: str) -> dict[str, Row]:
@@ -184,3 +185,14 @@ class Table:
         name, _, text = folder_name.partition("=")
         parse = _PARTITION_VALUES[self.schema[name].dataType.simpleString()]
         return name, None if text == _NULL_PARTITION else parse(unquote(text))
+
+
+def _task_sizes(rows: DataFrame) -> dict[str, str]:
+    """Options that give each writing task one core's share of the estimated bytes, within limits.
+
+    A hot partition is then split even in a modest load, while a huge load still gets large files.
+    """
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    share = estimate // rows.sparkSession.sparkContext.defaultParallelism
+    size = min(max(share, _SMALLEST_TASK), _LARGEST_TASK)
+    return PARALLEL_WRITE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size)}

@@ -13,7 +13,7 @@ from landfall.runtime import small_table
 from landfall.schemas import LOADED_COLUMNS, RAW_ARRIVALS, schema
 from landfall.sources.csv_files import CsvFormat, MissingHeaderError, parse_csv, read_csv
 from landfall.sources.deliveries import monthly_file_names, read_monthly_files
-from landfall.sources.sas_files import decode_sas, read_sas
+from landfall.sources.sas_files import decode_sas, open_sas, read_sas
 from tests.comparing import assert_rows
 from tests.datasets import SAS_COLUMNS, arrival, as_arrow, raw_rows, write_folder
 from tests.sas_writer import PAGE, sas_file
@@ -70,6 +70,14 @@ def test_a_stored_sas_file_is_read_whole_however_it_is_split(spark, tmp_path, mi
     assert_rows(read_sas(listing, WANTED, split_bytes).drop("absent"), records)
 
 
+def test_any_sas_file_opens_with_its_own_schema(spark, tmp_path):
+    (tmp_path / "a.sas7bdat").write_bytes(sas_file({"Height": float, "Tree": str}, [(2.5, "oak")]))
+    (tmp_path / "b.sas7bdat").write_bytes(sas_file({"tree": str}, [("elm",)]))
+    trees = open_sas(spark, f"{tmp_path}/*.sas7bdat")
+    assert trees.dtypes == [("height", "double"), ("tree", "string")]
+    assert_rows(trees, [(2.5, "oak"), (None, "elm")])
+
+
 def test_a_stored_sas_file_that_lost_whole_pages_is_refused(spark, tmp_path):
     path = tmp_path / "short.sas7bdat"
     length = path.write_bytes(sas_file({"id": float}, [(1,)] * 9000)[:-PAGE])

@@ -3,6 +3,7 @@
 from contextlib import suppress
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -93,6 +94,12 @@ def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(shared)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_default_options_yield_to_the_session_and_do_not_outlast_their_block(spark):
     own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     before = spark.conf.get(own)
