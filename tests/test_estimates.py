@@ -148,12 +148,13 @@ def test_fixed_effects_on_two_unconnected_unbalanced_panels(spark, predictor, sl
     assert_rows(two_way_slopes(panel, "u", "t", "x", ["y"]), [("y", slope, 21, 8, 6)])
 
 
-def test_propensities_solve_the_likelihood_equations(spark, sample_data):
-    years = expected_frame("city_year_profile", sample_data).set_index(["city", "state"])
+@pytest.mark.parametrize("data_dir", ["sample_data", "odd_data"], indirect=True)
+def test_propensities_solve_the_likelihood_equations(spark, data_dir):
+    years = expected_frame("city_year_profile", data_dir).set_index(["city", "state"])
     first = years[years.year == 2013].drop(columns="previous_race_diversity")
     first = first.assign(drop=first.race_diversity - years[years.year == 2016].race_diversity)
     first = first.dropna().query("total_population > 0")
-    found = to_pandas(effects.city_propensity_scores(spark, sample_data)).set_index(["city", "state"])
+    found = to_pandas(effects.city_propensity_scores(spark, data_dir)).set_index(["city", "state"])
     assert sorted(found.index) == sorted(first.index)
     found = found.loc[first.index]
     assert (found.treated == (first["drop"] > 0.05)).all()
@@ -165,6 +166,10 @@ def test_propensities_solve_the_likelihood_equations(spark, sample_data):
     assert np.linalg.lstsq(design, np.log(odds))[1] == pytest.approx(0, abs=1e-16)
 
 
+def test_no_cities_give_no_propensities(spark, empty_data):
+    assert effects.city_propensity_scores(spark, empty_data).isEmpty()
+
+
 @pytest.mark.parametrize(
     "labels, expected",
     [

@@ -1,6 +1,8 @@
 """SAS and CSV readers. All file contents here, the damaged ones included, are made up."""
 
+import csv
 import io
+import random
 from collections import defaultdict
 
 import pandas as pd
@@ -159,6 +161,15 @@ def test_csv_fields_are_picked_by_header_and_kept_as_text(read_places, start, li
     assert_rows(read_places(start + line_end.join(lines)), filter(None, lines.values()))
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_random_awkward_fields_survive_a_round_trip(read_places, quoting):
+    chance, alphabet = random.Random(7), ' \t"";,\\#\'aé😀\x01\x85\u2028\ufeff'
+    records = [["".join(chance.choices(alphabet, k=chance.randrange(5))) for _ in "ab"] for _ in range(5000)]
+    text = io.StringIO()
+    csv.writer(text, delimiter=";", quoting=quoting).writerows([list(PLACES.columns), *records])
+    assert_rows(read_places(text.getvalue()), [[field or None for field in record] for record in records])
+
+
 @pytest.mark.parametrize("text", ["Name;state code\nA;B\n", "Name; State Code\n"])
 def test_an_absent_header_is_named_with_its_file(read_places, text):
     with pytest.raises(MissingHeaderError, match="places.csv has no column headed 'State Code'"):
