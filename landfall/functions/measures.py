@@ -18,6 +18,15 @@ def herfindahl(weight: str, where: str = "true") -> Column:
     return F.expr(f"try_divide(sum({size} * {size}), sum({size}) * sum({size}))")
 
 
+def unbiased_herfindahl(count: str) -> Column:
+    """The chance that two different members share a category; null for fewer than two members.
+
+    The plain index of a sample of ``n`` is too high by up to ``1 / n``. This one, Simpson's, is not.
+    """
+    n = f"cast({quoted(count)} AS DOUBLE)"
+    return F.expr(f"try_divide(sum({n} * ({n} - 1)), sum({n}) * (sum({n}) - 1))")
+
+
 def pearson(x_name: str, y_name: str, weight: str | None = None) -> Column:
     """The correlation of two columns without nulls; null if either is constant.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.measures import herfindahl, unbiased_herfindahl
 from landfall.operators.clustering import cluster_vectors
 from landfall.operators.neighbours import nearest_neighbours
 from landfall.operators.ordering import top_per_group
@@ -116,6 +117,19 @@ def origin_diversity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.toDF("port", "n_travellers", "origins_diversity", "ci_low", "ci_high")
 
 
+def size_corrected_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each port's concentration without the bias that makes small ports look less diverse.
+
+    That bias alone gives concentration a negative correlation with volume.
+    """
+    ports = count_origins(Inputs(spark, data_dir).travellers).groupBy("port")
+    return ports.agg(
+        F.sum("n").alias("total_immigrants"),
+        herfindahl("n").alias("origins_diversity"),
+        unbiased_herfindahl("n").alias("corrected_diversity"),
+    )
+
+
 def similar_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each port, the five others whose mix of origins is closest by cosine."""
     counts = count_origins(Inputs(spark, data_dir).travellers).withColumnRenamed("port", "id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 from functools import partial
 from math import ceil
@@ -45,6 +47,15 @@ class BuildRecord:
         self._storage = Storage(lake.spark, lake.root)
         self._folder = join_path(lake.root, "_builds", build)
 
+    def years(self, travellers: DataFrame) -> list[int | None]:
+        """The years to build. The first run looks them up, so a restart need not scan the source."""
+        saved = join_path(self._folder, "years.json")
+        if not self._storage.exists(saved):
+            draft = f"{saved}.{uuid.uuid4().hex}"
+            self._storage.write_text(draft, json.dumps(years_of(travellers)))
+            self._storage.move(draft, saved)
+        return json.loads(self._storage.read_text(saved))
+
     def is_finished(self, unit: str) -> bool:
         return self._storage.exists(join_path(self._folder, unit))
 
@@ -59,9 +70,10 @@ def build_in_units(lake: Lake, inputs: Inputs, record: BuildRecord) -> list[str]
     an earlier attempt wrote, so a build can be stopped and restarted at any point.
     """
     raw = inputs.raw("arrivals")
+    # Without any travellers one empty unit still runs, so that the table exists.
     units: dict[str, Callable[[], None]] = {
         f"immigrants-{year}": partial(reload_year, lake, raw, inputs.invalid_origins, year)
-        for year in years_of(inputs.travellers) or [None]
+        for year in record.years(inputs.travellers) or [None]
     }
     units["cities"] = partial(lake.cities.replace, inputs.cities)
     units["airports"] = partial(lake.airports.replace, inputs.airports)

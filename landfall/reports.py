@@ -60,6 +60,7 @@ REPORTS = {
         origins.frequent_port_origin_pairs,
         origins.origin_profile,
         origins.origin_mix_drift,
+        origins.size_corrected_diversity,
         origins.origin_diversity_intervals,
         origins.similar_ports,
         origins.cluster_ports_by_origin,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -170,6 +171,8 @@ class Table:
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         writer = rows.to(self.schema).write.mode(mode).partitionBy(self.partition_by)
+        # Under the default attempt number, this job would also commit the tasks of one that was killed.
+        writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
         with default_options(rows.sparkSession, _task_sizes(rows) if self.partition_by else {}):
             writer.options(**WRITER_OPTIONS).parquet(path)
 

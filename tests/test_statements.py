@@ -53,6 +53,7 @@ SAME_NAME = [
     origins.frequent_port_origin_pairs,
     origins.origin_profile,
     origins.origin_mix_drift,
+    origins.size_corrected_diversity,
     origins.similar_ports,
     daily.daily_port_flows,
     daily.travellers_present_by_day,

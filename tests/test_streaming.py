@@ -29,8 +29,9 @@ class Inbox:
 
     def deliver(self, *records: dict) -> Path:
         path = self.folder / f"{next(self.numbers)}.parquet"
-        pq.write_table(as_arrow(self.table, records), path)
-        return path
+        hidden = path.with_name(f".{path.name}")
+        pq.write_table(as_arrow(self.table, records), hidden)
+        return hidden.rename(path)
 
     def run(self, job, *arguments) -> None:
         rows = watch_folder(self.spark, str(self.folder), RAW_TABLES[self.table], files_per_batch=1)
@@ -82,6 +83,19 @@ def test_profiles_are_current_after_each_run(records, lake, invalid_origins):
     assert_rows(arrivals.live_port_profiles(lake).read(), [("AAA", 4, 0.375, 20), ("B", 1, 1.0, 30)])
 
 
+def test_a_paced_stream_keeps_publishing_until_stopped(spark, records, lake, invalid_origins):
+    rows = watch_folder(spark, str(records.folder), RAW_TABLES["arrivals"])
+    query = arrivals.stream_port_profiles(rows, invalid_origins, lake, every="100 milliseconds")
+    try:
+        for total in (1, 2):
+            records.deliver(arrival(total))
+            while sum(batch.numInputRows for batch in query.recentProgress) < total:
+                query.processAllAvailable()
+            assert_rows(arrivals.live_port_profiles(lake).read(), [("AAA", total, 1.0, 30)])
+    finally:
+        query.stop()
+
+
 def test_late_messages_update_their_windows_and_repeats_do_not(spark, feed, lake):
     airports = spark.sql("SELECT 'AAA' AS iata_code, explode(array('TX', 'CA')) AS region")
     first = message(1, "arrival", 1, event_time=NOON)

@@ -49,6 +49,15 @@ def test_a_table_is_created_only_once(table, tmp_path, rows):
     assert_rows(table.read(), rows)
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(table):
+    table.create(_rows(table, ("A", 1, 1)))
+    # Where Hadoop keeps a finished task's files until the whole job commits.
+    left_behind = f"{table.path}/_temporary/0/task_202001010000_0000_m_000000"
+    _rows(table, ("B", 1, 1)).write.partitionBy("port", "year").parquet(left_behind)
+    table.append(_rows(table, ("B", 1, 1)))
+    assert_rows(table.read(), [("A", 1, 1), ("B", 1, 1)])
+
+
 def test_replacing_empties_stale_partitions_and_keeps_their_files(table, tmp_path):
     table.create(_rows(table, ("A", 1, 1), ("A", 2, 1), ("B", 2, 1)))
     before = data_files(tmp_path)
