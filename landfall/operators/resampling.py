@@ -76,7 +76,8 @@ def permutation_test(
     if testable := [(i, j) for i, j in pairs if found.deviation[i] and found.deviation[j]]:
         block = F.pmod(F.xxhash64(*observations.columns), ceil(found.n / block_rows)).alias("block")
         shuffled = _shuffled_correlations(observations.select(*features, block), found, testable, trials)
-        observed = [float(found.correlation[pair]) for pair in testable]
+        # The last digits depend on the order in which Spark added up the rows.
+        observed = [round(float(found.correlation[pair]), 12) for pair in testable]
         as_large = F.abs("r") >= F.abs(F.get(F.lit(observed), "pair")) - _TIE
         shares = shuffled.groupBy("pair").agg(F.avg(as_large.cast("int"))).collect()
         results = {testable[pair]: (observed[pair], share) for pair, share in shares}

@@ -29,7 +29,8 @@ def _in_year(expression: str, year: int) -> str:
 
 
 _DROP = f"{_in_year('race_diversity', FIRST_YEAR)} - {_in_year('race_diversity', LAST_YEAR)}"
-_TREATED = f"{_DROP} > {MIN_DROP}D AS treated"
+# Rounding keeps a drop of exactly the minimum, such as 0.55 - 0.5, from counting as more.
+_TREATED = f"round({_DROP}, 12) > {MIN_DROP}D AS treated"
 
 
 def observed_years(panel: DataFrame) -> DataFrame:

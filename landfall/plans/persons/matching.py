@@ -37,8 +37,8 @@ def guess_persons(
     """Give every entry an ``entry_id``, which its exact copies share, and a ``person_id``.
 
     A person is named after their first entry. Each later trip has a ``score``: the chance that no
-    stranger with the same traits would have arrived since the trip before. Departures are often
-    recorded late, so only a trip that lies wholly within the one before counts as someone else's;
+    stranger with the same traits would have arrived since the trip before. One person's recorded stays
+    can overlap, so only a trip that lies wholly within the one before counts as someone else's;
     ``contested`` marks the traits that such a trip proves to be shared. An entry with common or
     unknown traits stays a person of its own, and is not shuffled at all.
     """

@@ -1,4 +1,4 @@
-"""Writes the smallest SAS7BDAT files that a reader accepts: 64-bit, little-endian, uncompressed."""
+"""Writes the smallest SAS7BDAT files that a reader accepts: 64-bit and little-endian."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ import math
 import struct
 from collections.abc import Mapping, Sequence
 
-from pandas.io.sas.sas_constants import magic
+from pandas.io.sas.sas_constants import magic, rle_compression
 
 PAGE = 8192
 TEXT_WIDTH = 16
 _PAGE_HEADER = 40
 _META, _DATA, _MIXED = 0x000, 0x100, 0x200
+_COMPRESSED_ROW = b"\x04\x01"
 
 
 def sas_file(columns: Mapping[str, type], records: Sequence[Sequence], mixed: bool = False) -> bytes:
@@ -24,7 +25,19 @@ def sas_file(columns: Mapping[str, type], records: Sequence[Sequence], mixed: bo
     subheaders = _subheaders(columns, widths, len(rows), len(on_first_page))
     pages = [_page(_MIXED if mixed else _META, subheaders, on_first_page)]
     pages += [_page(_DATA, [], rest[at : at + per_page]) for at in range(0, len(rest), per_page)]
+    return _with_header(pages)
 
+
+def compressed_sas_file(name: str, texts: Sequence[str]) -> bytes:
+    """A run-length encoded file of one text column, whose values have 6 to 13 characters."""
+    copy, blanks = 0x80 - 1, 0xE0 - 2
+    rows = [bytes([copy + len(text), *text.encode(), blanks + TEXT_WIDTH - len(text)]) for text in texts]
+    subheaders = _subheaders({name: str}, [TEXT_WIDTH], len(rows), 0, rle_compression)
+    pages = [_page(_META, rows[at : at + 100], [], _COMPRESSED_ROW) for at in range(0, len(rows), 100)]
+    return _with_header([_page(_META, subheaders, []), *pages])
+
+
+def _with_header(pages: Sequence[bytes]) -> bytes:
     header = bytearray(1024)
     header[:38] = magic + b"3\0\0" + b"3\0" + b"\x01"
     struct.pack_into("<IIQ", header, 200, len(header), PAGE, len(pages))
@@ -37,10 +50,10 @@ def _cell(value, kind: type) -> bytes:
     return (value or "").encode("latin-1").ljust(TEXT_WIDTH)
 
 
-def _subheaders(columns, widths, n_rows: int, n_mixed: int) -> list[bytes]:
+def _subheaders(columns, widths, n_rows: int, n_mixed: int, compression: bytes = b"") -> list[bytes]:
     row_size = bytearray(b"\xf7" * 4 + bytes(804))
     struct.pack_into("<QQ16xQ40xQ", row_size, 40, sum(widths), n_rows, len(columns), n_mixed)
-    text, names, attributes = bytes(40), b"", b""
+    text, names, attributes = bytes(40) + compression, b"", b""
     for index, (name, kind) in enumerate(columns.items()):
         names += struct.pack("<HHH2x", 0, len(text), len(name))
         attributes += struct.pack("<QI2xBx", sum(widths[:index]), widths[index], 1 + (kind is str))
@@ -55,10 +68,10 @@ def _subheaders(columns, widths, n_rows: int, n_mixed: int) -> list[bytes]:
     ]
 
 
-def _page(kind: int, subheaders: Sequence[bytes], rows: Sequence[bytes]) -> bytes:
+def _page(kind: int, subheaders: Sequence[bytes], rows: Sequence[bytes], flags: bytes = b"") -> bytes:
     front = struct.pack("<32xHHH2x", kind, len(subheaders) + len(rows), len(subheaders))
     back = b""
     for subheader in subheaders:
         back = subheader + back
-        front += struct.pack("<QQ8x", PAGE - len(back), len(subheader))
+        front += struct.pack("<QQ8s", PAGE - len(back), len(subheader), flags)
     return (front + b"".join(rows)).ljust(PAGE - len(back), b"\0") + back

@@ -68,7 +68,7 @@ def test_permutation_test_matches_all_orderings(spark):
     found = rows_of(permutation_test(rows, ["x", "y", "z"]))
     assert found[0] == ("x", "y", 6, pytest.approx(r), pytest.approx(share, abs=0.015))
     assert found[1:] == [("x", "z", 6, None, None), ("y", "z", 6, None, None)]
-    assert permutation_test(rows.repartition(3), ["x", "y", "z"]).first().p_value == found[0][4]
+    assert rows_of(permutation_test(rows.repartition(3), ["x", "y", "z"])) == found
 
 
 def _share_as_correlated(x: np.ndarray, y: np.ndarray) -> float:
@@ -166,6 +166,20 @@ def test_propensities_solve_the_likelihood_equations(spark, data_dir):
     assert np.linalg.lstsq(design, np.log(odds))[1] == pytest.approx(0, abs=1e-16)
 
 
+def test_a_drop_of_exactly_the_minimum_is_no_treatment(spark):
+    first_years = {"exact": 0.55, "more": 0.5501}
+    rows = [
+        (port, year, first if year == 2013 else 0.5, 0.3, 10)
+        for port, first in first_years.items()
+        for year in range(2013, 2017)
+    ]
+    columns = "port STRING, year INT, race_diversity DOUBLE, origins_diversity DOUBLE, total_immigrants LONG"
+    changes = effects.port_changes(small_table(spark, rows, columns))
+    assert_rows(changes.select("port", "treated"), [("exact", False), ("more", True)])
+    assert_rows(effects.match_controls(changes), [("more", "exact", 2.0, 0.0, 0.0)])
+    assert_rows(effects.match_controls(changes.where("treated")), [("more", None, None, 0.0, None)])
+
+
 def test_no_cities_give_no_propensities(spark, empty_data):
     assert effects.city_propensity_scores(spark, empty_data).isEmpty()
 

@@ -57,6 +57,7 @@ def test_correlation_with_a_constant_is_null(spark, n):
     rows = spark.range(0, n, 1, 7).selectExpr("id AS a", "0.1D AS b")
     expected = [(x, y, 1.0 if x == y else None, n) for x in "ab" for y in "ab"]
     assert_rows(correlation_matrix(rows, "ab"), expected)
+    assert_rows(weighted_correlation_matrix(rows.selectExpr("*", "1L AS copies"), "ab", "copies"), expected)
 
 
 def test_null_is_one_value_of_a_key(spark):

@@ -18,7 +18,7 @@ from landfall.sources.deliveries import monthly_file_names, read_monthly_files
 from landfall.sources.sas_files import decode_sas, open_sas, read_sas
 from tests.comparing import assert_rows
 from tests.datasets import SAS_COLUMNS, arrival, as_arrow, raw_rows, write_folder
-from tests.sas_writer import PAGE, sas_file
+from tests.sas_writer import PAGE, compressed_sas_file, sas_file
 
 WANTED = schema(id="double", name="string", absent="string")
 PLACES = CsvFormat("places.csv", ";", {"Name": "name", "State Code": "state"})
@@ -44,6 +44,11 @@ def test_sas_values_survive_a_round_trip(spark):
     assert_rows(decode_sas(_held(spark, content), WANTED).drop("file_path"), expected)
 
 
+def test_sas_columns_without_any_value_are_null(spark):
+    content = sas_file({"id": float, "name": str}, [(None, "")] * 2)
+    assert_rows(decode_sas(_held(spark, content), WANTED).select(WANTED.names), [(None,) * 3] * 2)
+
+
 def test_a_sas_column_of_the_other_kind_is_converted(spark):
     content = sas_file({"id": str, "name": float}, [("12", 20160401), ("x", None)])
     found = decode_sas(_held(spark, content), WANTED).select("id", "name")
@@ -72,6 +77,13 @@ def test_a_stored_sas_file_is_read_whole_however_it_is_split(spark, tmp_path, mi
     assert_rows(read_sas(listing, WANTED, split_bytes).drop("absent"), records)
 
 
+def test_a_compressed_sas_file_is_read_once_although_it_cannot_be_split(spark, tmp_path):
+    names, path = [f"name {number}" for number in range(1000)], tmp_path / "packed.sas7bdat"
+    length = path.write_bytes(compressed_sas_file("name", names))
+    listing = small_table(spark, [(str(path), length)], "file_path STRING, length BIGINT")
+    assert_rows(read_sas(listing, WANTED, split_bytes=20_000).select("name"), zip(names))
+
+
 def test_any_sas_file_opens_with_its_own_schema(spark, tmp_path):
     (tmp_path / "a.sas7bdat").write_bytes(sas_file({"Height": float, "Tree": str}, [(2.5, "oak")]))
     (tmp_path / "b.sas7bdat").write_bytes(sas_file({"tree": str}, [("elm",)]))
