@@ -100,6 +100,7 @@ class Commands:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per method of ``Commands``, whose docstring is its help."""
     parser = argparse.ArgumentParser(prog="landfall", description="Build, check and analyse a lake.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
@@ -146,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a command, and print or store the report that it returns."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     report = options.method(Commands(get_session(), options))

@@ -27,6 +27,7 @@ def literal(value: str | int | float | date | None) -> str:
 
 
 def array_of(expressions: Iterable[str]) -> str:
+    """An array of the expressions."""
     return f"array({', '.join(expressions)})"
 
 

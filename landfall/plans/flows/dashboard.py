@@ -26,6 +26,7 @@ FIGURES = schema(
 
 
 def dashboard_table(lake: Lake) -> Table:
+    """The published figures, one partition per day."""
     return lake.table("dashboard/daily_figures.parquet", FIGURES, ["day"])
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.runtime import spread
 from landfall.schemas import LOADED_COLUMNS, RAW_ARRIVALS, schema
 from landfall.sources.csv_files import AIRPORT_CSV, CITY_CSV
 from landfall.sources.deliveries import (
@@ -17,7 +16,7 @@ from landfall.sources.deliveries import (
 )
 from landfall.sources.lake import Lake
 from landfall.sources.raw import read_raw
-from landfall.sources.sas_files import decode_sas, describe_sas
+from landfall.sources.sas_files import decode_sas, describe_sas, share_out
 from landfall.sources.table import Table
 
 LANDED_ARRIVALS = StructType([*schema(file_path="string", record_no="bigint"), *RAW_ARRIVALS])
@@ -47,9 +46,9 @@ def report_layouts(files: DataFrame) -> DataFrame:
 
 
 def land_sas_files(lake: Lake, files: DataFrame) -> Table:
-    """Decode SAS files once into the lake's table of raw records, without a shuffle."""
+    """Decode SAS files once into the lake's table of raw records. The records are not shuffled."""
     table = lake.table("raw/arrivals.parquet", LANDED_ARRIVALS)
-    table.append(decode_sas(files, RAW_ARRIVALS), arranged=True)
+    table.append(decode_sas(share_out(files), RAW_ARRIVALS), arranged=True)
     return table
 
 
@@ -65,8 +64,7 @@ def sas_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_sas_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every delivered SAS file, as read back from Parquet."""
-    files = spread(read_raw(spark, data_dir, "sas_files"))
-    return land_sas_files(Lake.temporary(spark), files).read()
+    return land_sas_files(Lake.temporary(spark), read_raw(spark, data_dir, "sas_files")).read()
 
 
 def scan_city_csv(spark: SparkSession, data_dir: str) -> DataFrame:

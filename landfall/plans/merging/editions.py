@@ -34,6 +34,7 @@ def to_revisions(raw: DataFrame) -> DataFrame:
 
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:
+    """Each key's highest revision, complete or not."""
     return greatest_per_key(revisions, CITY_YEAR_KEY, ["revision_id"])
 
 
@@ -43,6 +44,7 @@ def current_city_years(newest: DataFrame) -> DataFrame:
 
 
 def city_year_table(lake: Lake) -> Table:
+    """The newest revisions merged so far; read it through ``current_city_years``."""
     return lake.table("cities/yearly_demographics.parquet", REVISIONS, ["year"])
 
 

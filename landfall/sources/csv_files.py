@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.runtime import spread
 from landfall.schemas import RAW_AIRPORTS
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -87,7 +86,8 @@ def parse_csv(files: DataFrame, form: CsvFormat) -> DataFrame:
     )
     # As a generator's output, a line is parsed once, however many filters follow on its fields.
     parsed = F.from_csv("line", ", ".join(f"{field} STRING" for field in fields), form.options)
-    records = spread(lines.where("line <> ''")).select("*", F.inline(F.array(parsed)))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    records = lines.where("line <> ''").repartition(cores).select("*", F.inline(F.array(parsed)))
     return records.selectExpr(
         "file_path",
         *(

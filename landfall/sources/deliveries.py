@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.runtime import materialize, spread
+from landfall.runtime import materialize
 from landfall.sources.csv_files import CsvFormat, parse_csv, read_csv
 from landfall.sources.raw import has_raw, read_raw
-from landfall.sources.sas_files import decode_sas, read_sas
+from landfall.sources.sas_files import decode_sas, read_sas, share_out
 from landfall.sources.storage import Storage, join_path, list_files
 
 # Monthly files are named i94_<month><two-digit year>_sub.<format>, with English month names.
@@ -26,6 +26,7 @@ SAS_FORMAT = "sas7bdat"
 
 
 def monthly_file_names(year: int, file_format: str = SAS_FORMAT) -> list[str]:
+    """A year's twelve file names, in calendar order."""
     return [_MONTHLY_NAME % (month, year % 100, file_format) for month in MONTHS]
 
 
@@ -105,7 +106,7 @@ class PackedDeliveries:
         return files.selectExpr("file_path", "cast(length(content) AS BIGINT) AS length")
 
     def sas_records(self, listing: DataFrame, schema: StructType) -> DataFrame:
-        files = spread(read_raw(self._spark, self._root, "sas_files"))
+        files = share_out(read_raw(self._spark, self._root, "sas_files"))
         wanted = files.join(materialize(listing.select("file_path")), "file_path", "left_semi")
         return decode_sas(wanted, schema).select(schema.names)
 
@@ -114,5 +115,6 @@ class PackedDeliveries:
 
 
 def open_deliveries(spark: SparkSession, root: str) -> StoredDeliveries | PackedDeliveries:
+    """The packed deliveries if the root has a ``sas_files`` table, else the files below it."""
     packed = has_raw(spark, root, "sas_files")
     return PackedDeliveries(spark, root) if packed else StoredDeliveries(spark, root)

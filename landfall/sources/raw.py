@@ -14,4 +14,5 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def has_raw(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the raw table ``name``."""
     return Storage(spark, data_dir).exists(join_path(data_dir, f"{name}.parquet"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import struct
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,15 +27,6 @@ class SasFile(SAS7BDATReader):
         kinds = ["double" if kind == b"d" else "string" for kind in self.column_types()]
         return [f"{name.lower()}:{kind}" for name, kind in zip(self.column_names, kinds)]
 
-    def chunks(self, wanted: pa.Schema, count: int | None = None) -> Iterator[Chunk]:
-        """Yield the wanted columns and the ``record_no`` of all records, or the next ``count``."""
-        count = self.row_count if count is None else count
-        for done in range(0, count, _BATCH_RECORDS):
-            numbers = np.arange(done, min(done + _BATCH_RECORDS, count)) + 1
-            found, absent = self.read(len(numbers)), np.full(len(numbers), None)
-            chunk = {field.name: _as(found.get(field.name, absent), field.type) for field in wanted}
-            yield chunk | {"record_no": numbers}
-
     def count_records(self, pages: bytes) -> int:
         """Count the records of whole uncompressed pages from their page headers."""
         count = 0
@@ -60,7 +51,7 @@ class SasFile(SAS7BDATReader):
         return self._page_length
 
     def _chunk_to_dataframe(self) -> Chunk:
-        # Assembling a DataFrame would take several times as long as decoding a small file.
+        # Replaces pandas' last step: a DataFrame would take several times as long as decoding a small file.
         if self._current_row_in_chunk_index < self._string_chunk.shape[1]:
             raise ValueError("the file ends before its last record")
         doubles = iter(self._byte_chunk.view(f"{self.byte_order}d").astype(float, copy=False))
@@ -69,25 +60,44 @@ class SasFile(SAS7BDATReader):
         return {name.lower(): next(doubles if kind == b"d" else texts) for name, kind in columns}
 
 
-def chunks_between(file: pa.NativeFile, start: int, end: int, wanted: pa.Schema) -> Iterator[Chunk]:
-    """Yield the records of the pages that begin between two byte offsets.
+class Piece(NamedTuple):
+    """A readable file, of whose records ``count`` are wanted after the first ``skip``; None is all."""
+
+    file: pa.NativeFile
+    skip: int = 0
+    count: int | None = None
+
+    def chunks(self, wanted: pa.Schema, first_record: int = 1) -> Iterator[Chunk]:
+        """Yield the wanted columns and a ``record_no`` that counts from ``first_record``."""
+        reader = SasFile(self.file)
+        count = reader.row_count if self.count is None else self.count
+        if self.skip:
+            reader.read(self.skip)
+        for done in range(0, count, _BATCH_RECORDS):
+            numbers = np.arange(done, min(done + _BATCH_RECORDS, count)) + first_record
+            found, absent = reader.read(len(numbers)), np.full(len(numbers), None)
+            chunk = {field.name: _as(found.get(field.name, absent), field.type) for field in wanted}
+            yield chunk | {"record_no": numbers}
+
+
+def cut(file: pa.NativeFile, start: int, end: int) -> Piece | None:
+    """The records of the pages that begin between two byte offsets.
 
     The file's head, which runs through its first page of records, followed by any run of later
-    pages is itself a readable file. The head's own records belong to the range that starts at zero.
+    pages is itself a readable file. The head's own records belong to the range that starts at zero,
+    and so do all records of a compressed file.
     """
-    whole = SasFile(file)
-    if whole.compression or file.size() <= end - start:
-        return whole.chunks(wanted, 0 if start else None)
+    if file.size() <= end - start or (whole := SasFile(file)).compression:
+        return None if start else Piece(file)
     page, head_size = whole.page_bytes, file.tell()
     head = file.read_at(head_size, 0)
     if file.size() < whole.declared_bytes(head):
         raise ValueError("the file is shorter than its header says")
     first, last = (max(offset + (head_size - offset) % page, head_size) for offset in (start, end))
     body = file.read_at(last - first, first) if first < file.size() else b""
-    piece, in_head = SasFile(io.BytesIO(head + body)), whole.count_records(head[-page:])
-    if start and in_head:
-        piece.read(in_head)
-    return piece.chunks(wanted, whole.count_records(body) + (0 if start else in_head))
+    in_head = whole.count_records(head[-page:])
+    skip = in_head if start else 0
+    return Piece(pa.BufferReader(head + body), skip, in_head + whole.count_records(body) - skip)
 
 
 def to_batches(chunks: Iterable[Chunk], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

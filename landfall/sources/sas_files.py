@@ -7,13 +7,13 @@ Text is ISO-8859-1 without its trailing blanks, and SAS missing values are null.
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,31 +22,74 @@ from pyspark.sql.types import StructType
 
 from landfall import schemas
 from landfall.runtime import ship_library
-from landfall.sources.sas_decoding import Chunk, SasFile, chunks_between, to_batches
+from landfall.sources.sas_decoding import Chunk, Piece, SasFile, cut, to_batches
 from landfall.sources.storage import list_files
 
-SPLIT_BYTES = 64 * 1024 * 1024
+SPLIT_BYTES = 64 * 2**20
+PIECE_BYTES = 2 * 2**20
+_MANY_SPLITS_PER_CORE = 4
+_PIECES = to_arrow_schema(
+    schemas.schema(file_path="string", content="binary", skip="bigint", count="bigint", first_record="bigint")
+)
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def share_out(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Prepare held files for ``decode_sas`` so that no task is left with a large part of the work.
+
+    A table of many splits per core is left as it is: Spark limits one value to 2 GB, so no file can
+    dominate it. A smaller one is measured, and if a file outweighs half a core's share, the files
+    are cut into page ranges before they are dealt out.
+    """
+    cores, splits = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
+    if splits > _MANY_SPLITS_PER_CORE * cores:
+        return files
+    limit = f"greatest({piece_bytes}, sum(length(content)) / {2 * cores})"
+    if files.selectExpr(f"max(length(content)) > {limit}").first()[0]:
+        return _cut_up(files, piece_bytes).repartition(cores)
+    return files.repartition(cores) if splits < cores else files
+
+
+def _cut_up(files: DataFrame, piece_bytes: int) -> DataFrame:
+    def pieces(path: str, file: pa.NativeFile) -> Batches:
+        first_record = 1
+        for start in range(0, file.size(), piece_bytes):
+            if piece := cut(file, start, start + piece_bytes):
+                content = piece.file.read_at(piece.file.size(), 0)
+                row = path, content, piece.skip, piece.count, first_record
+                yield pa.record_batch([[value] for value in row], schema=_PIECES)
+                first_record += piece.count or 0
+
+    def cut_large_files(batches: Batches) -> Batches:
+        for batch in batches:
+            large = pc.greater(pc.binary_length(batch["content"]), piece_bytes)
+            yield batch.filter(pc.invert(large)).cast(_PIECES)
+            for path, file in _held_files(batch.filter(large)):
+                with _naming_failures(path):
+                    yield from pieces(path, file)
+
+    ship_library()
+    return _as_pieces(files).mapInArrow(cut_large_files, from_arrow_schema(_PIECES)).repartition(cores)
+
+
 def decode_sas(files: DataFrame, schema: StructType) -> DataFrame:
-    """Decode files held as rows of ``file_path`` and ``content``.
+    """Decode files held as rows of ``file_path`` and ``content``, or the pieces from ``share_out``.
 
-    Returns ``file_path``, ``record_no`` (from 1) and the columns of ``schema``. A file is decoded
-    where it is read; Spark limits one value, and so one task's file, to 2 GB.
+    Returns ``file_path``, ``record_no`` (from 1 in each file) and the columns of ``schema``.
     """
     wanted = to_arrow_schema(schema)
     output = pa.schema([("file_path", pa.string()), ("record_no", pa.int64()), *wanted])
 
     def chunks(batches: Batches) -> Iterator[Chunk]:
-        for path, content in (file for batch in batches for file in _held_files(batch)):
-            with _naming_failures(path):
-                for chunk in SasFile(content).chunks(wanted):
-                    yield chunk | {"file_path": np.full(len(chunk["record_no"]), path, object)}
+        for batch in batches:
+            for (path, file), at in zip(_held_files(batch), batch.drop_columns("content").to_pylist()):
+                with _naming_failures(path):
+                    for chunk in Piece(file, at["skip"], at["count"]).chunks(wanted, at["first_record"]):
+                        yield chunk | {"file_path": np.array([path], object).repeat(len(chunk["record_no"]))}
 
     ship_library()
-    return files.select("file_path", "content").mapInArrow(
+    return _as_pieces(files).mapInArrow(
         lambda batches: to_batches(chunks(batches), output), from_arrow_schema(output)
     )
 
@@ -63,7 +106,8 @@ def read_sas(listing: DataFrame, schema: StructType, split_bytes: int = SPLIT_BY
         for split in (row for batch in batches for row in batch.to_pylist()):
             path, start = split["file_path"], split["start"]
             with _naming_failures(path), _open_stored(path) as file:
-                yield from chunks_between(file, start, start + split_bytes, wanted)
+                if piece := cut(file, start, start + split_bytes):
+                    yield from piece.chunks(wanted)
 
     ship_library()
     starts = F.expr(f"explode(sequence(0L, greatest(length - 1, 0), {split_bytes}L)) AS start")
@@ -90,7 +134,7 @@ def describe_sas(files: DataFrame) -> DataFrame:
         [("file_path", pa.string()), ("columns", pa.list_(pa.string())), ("n_records", pa.int64())]
     )
 
-    def describe(path: str, content: io.BytesIO) -> dict:
+    def describe(path: str, content: pa.NativeFile) -> dict:
         with _naming_failures(path):
             file = SasFile(content)
             return {"file_path": path, "columns": file.layout(), "n_records": file.row_count}
@@ -103,9 +147,17 @@ def describe_sas(files: DataFrame) -> DataFrame:
     return files.select("file_path", "content").mapInArrow(describe_all, from_arrow_schema(output))
 
 
-def _held_files(batch: pa.RecordBatch) -> Iterator[tuple[str, io.BytesIO]]:
+def _as_pieces(files: DataFrame) -> DataFrame:
+    """Pieces as they are, and whole files as one piece each."""
+    if "first_record" in files.columns:
+        return files.select(_PIECES.names)
+    whole = "0L AS skip", "bigint(NULL) AS count", "1L AS first_record"
+    return files.selectExpr("file_path", "content", *whole)
+
+
+def _held_files(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.NativeFile]]:
     for path, content in zip(batch["file_path"], batch["content"]):
-        yield path.as_py(), io.BytesIO(content.as_py())
+        yield path.as_py(), pa.BufferReader(content.as_buffer())
 
 
 @contextmanager

@@ -19,6 +19,7 @@ def live_travellers(lake: Lake) -> Table:
 
 
 def live_port_profiles(lake: Lake) -> Table:
+    """What ``stream_port_profiles`` publishes: one row per port."""
     return lake.table("live/port_profiles.parquet", PORT_PROFILES)
 
 

@@ -33,10 +33,12 @@ _FLOWS = schema(window_start="date", state="string", n_arrivals="bigint", n_depa
 
 
 def live_state_flows(lake: Lake) -> Table:
+    """What ``stream_flows`` publishes: one row per window and state."""
     return lake.table("live/state_flows.parquet", _FLOWS)
 
 
 def live_feed_quality(lake: Lake) -> Table:
+    """What ``stream_quality`` publishes: one row per day of receipt."""
     return lake.table("live/feed_quality.parquet", _QUALITY)
 
 

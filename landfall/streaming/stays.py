@@ -36,6 +36,7 @@ _STAYS = schema(
 
 
 def live_stays(lake: Lake) -> Table:
+    """One row per record, with the ids of the messages that its two ends come from."""
     return lake.table("live/stays.parquet", _STAYS, ["year", "month"])
 
 

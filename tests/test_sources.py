@@ -15,7 +15,7 @@ from landfall.runtime import small_table
 from landfall.schemas import LOADED_COLUMNS, RAW_ARRIVALS, schema
 from landfall.sources.csv_files import CsvFormat, MissingHeaderError, parse_csv, read_csv
 from landfall.sources.deliveries import monthly_file_names, read_monthly_files
-from landfall.sources.sas_files import decode_sas, open_sas, read_sas
+from landfall.sources.sas_files import decode_sas, open_sas, read_sas, share_out
 from tests.comparing import assert_rows
 from tests.datasets import SAS_COLUMNS, arrival, as_arrow, raw_rows, write_folder
 from tests.sas_writer import PAGE, compressed_sas_file, sas_file
@@ -77,11 +77,27 @@ def test_a_stored_sas_file_is_read_whole_however_it_is_split(spark, tmp_path, mi
     assert_rows(read_sas(listing, WANTED, split_bytes).drop("absent"), records)
 
 
+@pytest.mark.parametrize("mixed", [False, True])
+@pytest.mark.parametrize("piece_bytes", [3000, 20_000])
+def test_a_large_held_file_is_shared_out_and_keeps_its_record_numbers(spark, mixed, piece_bytes):
+    sizes = {"large": 20_000, "small": 1}
+    files = [
+        {"file_path": path, "content": sas_file({"id": float}, list(zip(range(1, size + 1))), mixed)}
+        for path, size in sizes.items()
+    ]
+    decoded = decode_sas(share_out(raw_rows(spark, "sas_files", files).coalesce(1), piece_bytes), WANTED)
+    expected = [(path, number, number) for path, size in sizes.items() for number in range(1, size + 1)]
+    assert_rows(decoded.select("file_path", "record_no", "id"), expected)
+    assert decoded.where("file_path = 'large'").selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_a_compressed_sas_file_is_read_once_although_it_cannot_be_split(spark, tmp_path):
     names, path = [f"name {number}" for number in range(1000)], tmp_path / "packed.sas7bdat"
     length = path.write_bytes(compressed_sas_file("name", names))
     listing = small_table(spark, [(str(path), length)], "file_path STRING, length BIGINT")
     assert_rows(read_sas(listing, WANTED, split_bytes=20_000).select("name"), zip(names))
+    pieces = share_out(_held(spark, path.read_bytes()), piece_bytes=20_000)
+    assert_rows(decode_sas(pieces, WANTED).select("name"), zip(names))
 
 
 def test_any_sas_file_opens_with_its_own_schema(spark, tmp_path):
