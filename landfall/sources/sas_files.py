@@ -70,7 +70,7 @@ def _cut_up(files: DataFrame, piece_bytes: int) -> DataFrame:
                     yield from pieces(path, file)
 
     ship_library()
-    return _as_pieces(files).mapInArrow(cut_large_files, from_arrow_schema(_PIECES)).repartition(cores)
+    return _as_pieces(files).mapInArrow(cut_large_files, from_arrow_schema(_PIECES))
 
 
 def decode_sas(files: DataFrame, schema: StructType) -> DataFrame:
