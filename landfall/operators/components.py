@@ -2,38 +2,32 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.runtime import materialize, ship_library
+from landfall.runtime import materialize
 
-# Some tens of megabytes: little enough for one task, which saves the many last passes.
-FINISH_EDGES = 1_000_000
 
-
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges ``a``, ``b`` with one node of its ``component``.
 
     Each pass merges every node into its neighbour of lowest hash, which removes a constant share of
     the nodes whatever the shape of the graph (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). A pass is one aggregation and two joins between stored tables, so no
-    node's neighbours are ever gathered in one place. Once the counted remainder is no more than
-    ``finish_edges``, it is solved in one step. Nodes linked only to themselves are left out.
+    component analysis", 2020), until no edge is left. A pass is one aggregation and two joins between
+    stored tables, so no node's neighbours are ever gathered in one place. Nodes linked only to
+    themselves are left out.
     """
     graph = materialize(_simple(edges))
     merges = []
-    while graph.count() > finish_edges:
+    while not graph.isEmpty():
         # Using each hash twice lets a hub, once it bears the lowest label, take in all its spokes.
         merged = materialize(_lowest_neighbours(graph, seed=len(merges) // 2))
         graph = materialize(_simple(_relabel(_relabel(graph, "a", merged), "b", merged)))
         merges.append(merged)
 
-    ship_library()
-    labels = graph.groupBy().applyInArrow(_label_small_graph, graph.toDF("node", "component").schema)
+    labels = merges.pop() if merges else graph.toDF("node", "component")
     for merged in reversed(merges):
-        labels = _relabel(merged, "component", materialize(labels))
+        labels = materialize(_relabel(merged, "component", labels))
     return labels.select("node", "component")
 
 
@@ -52,17 +46,3 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
     lookup = labels.selectExpr(f"node AS {column}", "component AS label")
     return rows.join(lookup, column, "left").withColumn(column, F.nvl("label", column)).drop("label")
-
-
-def _label_small_graph(edges: pa.Table) -> pa.Table:
-    """Hook each tree under its lowest neighbouring tree and flatten, until no edge joins two."""
-    numbered = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-    nodes, ends = numbered.dictionary, numbered.indices.to_numpy().reshape(2, -1).T
-    parent = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        ends = parent[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    return pa.table({"node": nodes, "component": nodes.take(parent)})
