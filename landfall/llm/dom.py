@@ -45,6 +45,7 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"(?<![^\W_])[^\W_]*?\d[^\W\d_][^\W_]*")
+_HUGE_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -65,11 +66,14 @@ class Element:
 
 
 def parse(html: str) -> list[Element]:
-    """The elements that a reader can see, in page order; the first is the body."""
+    """The elements that a reader can see, in page order; the first is the body.
+
+    As in a browser, a tag or comment that is still open at the end of the page is dropped.
+    """
+    # Python's parser fails on "<![" and on huge numbers, where the standard sees a comment and U+FFFD.
+    tamed = _HUGE_REFERENCE.sub(r"&#\1", html.replace("<![", "<!"))
     builder = _TreeBuilder()
-    # The standard treats "<![" as the start of a comment, but some Python versions raise an error.
-    builder.feed(html.replace("<![", "<!"))
-    builder.close()
+    builder.feed(f"{tamed} ")
     return builder.elements
 
 
