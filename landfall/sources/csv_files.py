@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.sql import quoted
+from landfall.runtime import materialize
 from landfall.schemas import RAW_AIRPORTS
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -53,18 +55,43 @@ class MissingHeaderError(ValueError):
         super().__init__(f"{path} has no column headed {header!r}")
 
 
-def read_csv(spark: SparkSession, path: str, form: CsvFormat) -> DataFrame:
-    """Read one file, or a folder of parts with equal headers. Quoted fields may span lines."""
-    text = spark.read.csv(path, header=True, multiLine=True, **form.options)
+def read_csv(spark: SparkSession, path: str, form: CsvFormat, multi_line: bool = False) -> DataFrame:
+    """Read one file, or a folder of parts with equal headers.
+
+    A record is one line, so many tasks can share a large file. With ``multi_line``, quoted fields may
+    span lines, and each file is read by one task.
+    """
+    text = spark.read.csv(path, header=True, multiLine=multi_line, **form.options)
     headers = [name.removeprefix(_BYTE_ORDER_MARK).strip('"') for name in text.columns]
     for header in form.columns:
         if header not in headers:
             raise MissingHeaderError(path, header)
-    numbered = text.toDF(*(f"field_{index}" for index in range(len(headers))))
-    picked = numbered.select([f"field_{headers.index(header)}" for header in form.columns])
+    numbered = text.toDF(*_fields(len(headers)))
+    picked = numbered.select([numbered[headers.index(header)] for header in form.columns])
     return picked.toDF(*form.columns.values())
 
 
+def may_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether any line has an odd number of quotes, as one does that ends inside a quoted field."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def read_csv_files(spark: SparkSession, paths: list[str], form: CsvFormat, **listing: str) -> DataFrame:
+    """Like ``parse_csv``, for files on storage. Many tasks share a large file, which may have any size.
+
+    ``listing`` holds Spark's options for choosing files, such as ``pathGlobFilter``.
+    """
+    lines = spark.read.text(paths, **listing).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+    numbered = lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line_no")
+    first_lines = numbered.groupBy("file_path").agg(F.expr("min_by(value, line_no) AS content"))
+    files = materialize(first_lines.select("file_path", _headers(form.separator).alias("headers")))
+    fields = _fields(_check_headers(files, form))
+
+    records = spark.read.csv(paths, _as_strings(fields), header=True, **form.options, **listing)
+    layouts = files.select("file_path", _positions(form))
+    return _pick(records.select("_metadata.file_path", *fields).join(layouts, "file_path"), fields, form)
+
+
 def parse_csv(files: DataFrame, form: CsvFormat) -> DataFrame:
     """Parse the files of one kind among rows of ``file_path`` and ``content``.
 
@@ -74,24 +101,40 @@ def parse_csv(files: DataFrame, form: CsvFormat) -> DataFrame:
     """
     files = files.where(F.substring_index("file_path", "/", -1) == form.file_name)
     files = files.withColumn("headers", _headers(form.separator))
-    width = _check_headers(files, form)
-    fields = [f"field_{index}" for index in range(width)]
+    fields = _fields(_check_headers(files, form))
 
-    positions = F.array([F.array_position("headers", header) for header in form.columns])
     text = F.regexp_replace("content", rf"^{_BYTE_ORDER_MARK}?[\r\n]*[^\n]*", "")
-    lines = files.select(
-        "file_path",
-        positions.cast("array<int>").alias("positions"),
-        F.explode(F.split(text, r"\r?\n")).alias("line"),
-    )
-    # As a generator's output, a line is parsed once, however many filters follow on its fields.
-    parsed = F.from_csv("line", ", ".join(f"{field} STRING" for field in fields), form.options)
+    lines = files.select("file_path", _positions(form), F.explode(F.split(text, r"\r?\n")).alias("line"))
+    # from_csv stops at U+FFFF but not at a line feed, which no line holds, so one stands in for the other.
+    stop, stand_in = F.lit("\uffff"), F.lit("\n")
+    parsed = F.from_csv(F.replace("line", stop, stand_in), _as_strings(fields), form.options)
     cores = files.sparkSession.sparkContext.defaultParallelism
+    # As a generator's output, a line is parsed once, however many filters follow on its fields.
     records = lines.where("line <> ''").repartition(cores).select("*", F.inline(F.array(parsed)))
+    restored = {name: F.replace(quoted(name), stand_in, stop) for name in form.columns.values()}
+    return _pick(records, fields, form).withColumns(restored)
+
+
+def _fields(width: int) -> list[str]:
+    return [f"field_{index}" for index in range(width)]
+
+
+def _as_strings(fields: list[str]) -> str:
+    return ", ".join(f"{field} STRING" for field in fields)
+
+
+def _positions(form: CsvFormat) -> Column:
+    """Where each needed header stands among a file's ``headers``."""
+    found = F.array([F.array_position("headers", header) for header in form.columns])
+    return found.cast("array<int>").alias("positions")
+
+
+def _pick(records: DataFrame, fields: list[str], form: CsvFormat) -> DataFrame:
+    """Take the format's columns from the fields at each record's ``positions``."""
     return records.selectExpr(
         "file_path",
         *(
-            f"nullif(elt(positions[{index}], {', '.join(fields)}), '') AS `{name}`"
+            f"nullif(elt(positions[{index}], {', '.join(fields)}), '') AS {quoted(name)}"
             for index, name in enumerate(form.columns.values())
         ),
     )

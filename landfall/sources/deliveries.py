@@ -6,14 +6,11 @@ which pack many small files together. ``open_deliveries`` offers both in the sam
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.runtime import materialize
-from landfall.sources.csv_files import CsvFormat, parse_csv, read_csv
+from landfall.sources.csv_files import CsvFormat, parse_csv, read_csv_files
 from landfall.sources.raw import has_raw, read_raw
 from landfall.sources.sas_files import decode_sas, read_sas, share_out
 from landfall.sources.storage import Storage, join_path, list_files
@@ -46,7 +43,7 @@ def read_monthly_files(
         return read_sas(list_files(spark, paths), schema)
     if file_format == "csv":
         form = CsvFormat("", ",", {name: name for name in schema.names})
-        text = reduce(DataFrame.unionByName, [read_csv(spark, path, form) for path in paths])
+        text = read_csv_files(spark, paths, form)
         return text.select([F.col(field.name).try_cast(field.dataType) for field in schema])
     return spark.read.schema(schema).format(file_format).load(paths)
 
@@ -70,6 +67,10 @@ def absent_file_names(month_names: Column, year: Column) -> Column:
     )
 
 
+def _anywhere_named(pattern: str) -> dict[str, str]:
+    return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+
+
 class StoredDeliveries:
     """Delivered files anywhere below a root folder."""
 
@@ -77,9 +78,13 @@ class StoredDeliveries:
         self._spark = spark
         self._root = root
 
+    def sas_files(self) -> DataFrame:
+        """``file_path`` and ``content`` of every SAS file."""
+        return list_files(self._spark, [self._root], **_anywhere_named(f"*.{SAS_FORMAT}"))
+
     def sas_listing(self) -> DataFrame:
         """``file_path`` and ``length`` of every SAS file."""
-        return self._named(f"*.{SAS_FORMAT}").select("file_path", "length")
+        return self.sas_files().select("file_path", "length")
 
     def sas_records(self, listing: DataFrame, schema: StructType) -> DataFrame:
         """The records of the files in a part of ``sas_listing``."""
@@ -87,11 +92,7 @@ class StoredDeliveries:
 
     def csv_rows(self, form: CsvFormat) -> DataFrame:
         """The rows of all CSV files of one kind."""
-        files = self._named(form.file_name)
-        return parse_csv(files.selectExpr("file_path", "cast(content AS STRING) AS content"), form)
-
-    def _named(self, pattern: str) -> DataFrame:
-        return list_files(self._spark, [self._root], pathGlobFilter=pattern, recursiveFileLookup="true")
+        return read_csv_files(self._spark, [self._root], form, **_anywhere_named(form.file_name))
 
 
 class PackedDeliveries:
@@ -101,14 +102,14 @@ class PackedDeliveries:
         self._spark = spark
         self._root = root
 
+    def sas_files(self) -> DataFrame:
+        return read_raw(self._spark, self._root, "sas_files")
+
     def sas_listing(self) -> DataFrame:
-        files = read_raw(self._spark, self._root, "sas_files")
-        return files.selectExpr("file_path", "cast(length(content) AS BIGINT) AS length")
+        return self.sas_files().selectExpr("file_path", "cast(length(content) AS BIGINT) AS length")
 
     def sas_records(self, listing: DataFrame, schema: StructType) -> DataFrame:
-        files = share_out(read_raw(self._spark, self._root, "sas_files"))
-        wanted = files.join(materialize(listing.select("file_path")), "file_path", "left_semi")
-        return decode_sas(wanted, schema).select(schema.names)
+        return decode_sas(share_out(self.sas_files(), wanted=listing), schema).select(schema.names)
 
     def csv_rows(self, form: CsvFormat) -> DataFrame:
         return parse_csv(read_raw(self._spark, self._root, "csv_files"), form)

@@ -30,22 +30,14 @@ class SasFile(SAS7BDATReader):
     def count_records(self, pages: bytes) -> int:
         """Count the records of whole uncompressed pages from their page headers."""
         count = 0
-        for offset in range(self._page_bit_offset, len(pages), self.page_bytes):
+        for page in range(len(pages) // self.page_bytes):
+            offset = page * self.page_bytes + self._page_bit_offset
             kind, blocks, subheaders = struct.unpack_from(f"{self.byte_order}3H", pages, offset)
             kind &= sas_constants.page_type_mask2
             if kind in (sas_constants.page_data_type, sas_constants.page_mix_type):
                 count += blocks - subheaders
         return count
 
-    def declared_bytes(self, header: bytes) -> int:
-        """How long the file should be."""
-        padded = header.startswith(sas_constants.align_1_checker_value, sas_constants.align_2_offset)
-        offset = sas_constants.page_count_offset + padded * sas_constants.align_2_value
-        # The page count takes eight bytes in a 64-bit file, of which the lower four are enough.
-        offset += 4 * (self.U64 and self.byte_order == ">")
-        (n_pages,) = struct.unpack_from(f"{self.byte_order}I", header, offset)
-        return self.header_length + n_pages * self.page_bytes
-
     @property
     def page_bytes(self) -> int:
         return self._page_length
@@ -71,7 +63,7 @@ class Piece(NamedTuple):
         """Yield the wanted columns and a ``record_no`` that counts from ``first_record``."""
         reader = SasFile(self.file)
         count = reader.row_count if self.count is None else self.count
-        if self.skip:
+        if self.skip and count:
             reader.read(self.skip)
         for done in range(0, count, _BATCH_RECORDS):
             numbers = np.arange(done, min(done + _BATCH_RECORDS, count)) + first_record
@@ -80,24 +72,31 @@ class Piece(NamedTuple):
             yield chunk | {"record_no": numbers}
 
 
-def cut(file: pa.NativeFile, start: int, end: int) -> Piece | None:
-    """The records of the pages that begin between two byte offsets.
+def cut(file: pa.NativeFile, start: int, end: int, n_before: int = 0) -> Piece | None:
+    """The records of the pages that begin between two byte offsets, after ``n_before`` earlier ones.
 
     The file's head, which runs through its first page of records, followed by any run of later
     pages is itself a readable file. The head's own records belong to the range that starts at zero,
     and so do all records of a compressed file.
+
+    A file has as many records as its header declares, however it is cut: no range goes beyond that
+    number, and the last one asks for all that are still owed, so it fails if they are not there.
     """
     if file.size() <= end - start or (whole := SasFile(file)).compression:
         return None if start else Piece(file)
     page, head_size = whole.page_bytes, file.tell()
     head = file.read_at(head_size, 0)
-    if file.size() < whole.declared_bytes(head):
-        raise ValueError("the file is shorter than its header says")
     first, last = (max(offset + (head_size - offset) % page, head_size) for offset in (start, end))
     body = file.read_at(last - first, first) if first < file.size() else b""
     in_head = whole.count_records(head[-page:])
     skip = in_head if start else 0
-    return Piece(pa.BufferReader(head + body), skip, in_head + whole.count_records(body) - skip)
+    stored, owed = in_head + whole.count_records(body) - skip, max(whole.row_count - n_before, 0)
+    return Piece(pa.BufferReader(head + body), skip, min(stored, owed) if end < file.size() else owed)
+
+
+def blank_record(wanted: pa.Schema) -> Chunk:
+    """A record numbered 0 in which every wanted value is missing."""
+    return {field.name: _as(np.full(1, None), field.type) for field in wanted} | {"record_no": np.array([0])}
 
 
 def to_batches(chunks: Iterable[Chunk], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

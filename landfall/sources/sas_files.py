@@ -7,7 +7,7 @@ Text is ISO-8859-1 without its trailing blanks, and SAS missing values are null.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -21,8 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall import schemas
-from landfall.runtime import ship_library
-from landfall.sources.sas_decoding import Chunk, Piece, SasFile, cut, to_batches
+from landfall.runtime import materialize, ship_library
+from landfall.sources.sas_decoding import Chunk, Piece, SasFile, blank_record, cut, to_batches
 from landfall.sources.storage import list_files
 
 SPLIT_BYTES = 64 * 2**20
@@ -35,14 +35,17 @@ _PIECES = to_arrow_schema(
 Batches = Iterator[pa.RecordBatch]
 
 
-def share_out(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def share_out(files: DataFrame, piece_bytes: int = PIECE_BYTES, wanted: DataFrame | None = None) -> DataFrame:
     """Prepare held files for ``decode_sas`` so that no task is left with a large part of the work.
 
     A table of many splits per core is left as it is: Spark limits one value to 2 GB, so no file can
     dominate it. A smaller one is measured, and if a file outweighs half a core's share, the files
-    are cut into page ranges before they are dealt out.
+    are cut into page ranges before they are dealt out. The records are the same either way. Given a
+    table of ``wanted`` paths, no other file is measured or opened.
     """
     cores, splits = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
+    if wanted is not None:
+        files = files.join(materialize(wanted.select("file_path")), "file_path", "left_semi")
     if splits > _MANY_SPLITS_PER_CORE * cores:
         return files
     limit = f"greatest({piece_bytes}, sum(length(content)) / {2 * cores})"
@@ -53,21 +56,21 @@ def share_out(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
 
 def _cut_up(files: DataFrame, piece_bytes: int) -> DataFrame:
     def pieces(path: str, file: pa.NativeFile) -> Batches:
-        first_record = 1
-        for start in range(0, file.size(), piece_bytes):
-            if piece := cut(file, start, start + piece_bytes):
+        # A file whose head cannot be read stays whole, and fails where a small one would.
+        step, n_before = piece_bytes if _has_readable_head(file) else file.size(), 0
+        for start in range(0, file.size(), step):
+            if piece := cut(file, start, start + step, n_before):
                 content = piece.file.read_at(piece.file.size(), 0)
-                row = path, content, piece.skip, piece.count, first_record
+                row = path, content, piece.skip, piece.count, n_before + 1
                 yield pa.record_batch([[value] for value in row], schema=_PIECES)
-                first_record += piece.count or 0
+                n_before += piece.count or 0
 
     def cut_large_files(batches: Batches) -> Batches:
         for batch in batches:
             large = pc.greater(pc.binary_length(batch["content"]), piece_bytes)
             yield batch.filter(pc.invert(large)).cast(_PIECES)
             for path, file in _held_files(batch.filter(large)):
-                with _naming_failures(path):
-                    yield from pieces(path, file)
+                yield from pieces(path, file)
 
     ship_library()
     return _as_pieces(files).mapInArrow(cut_large_files, from_arrow_schema(_PIECES))
@@ -79,42 +82,74 @@ def decode_sas(files: DataFrame, schema: StructType) -> DataFrame:
     Returns ``file_path``, ``record_no`` (from 1 in each file) and the columns of ``schema``.
     """
     wanted = to_arrow_schema(schema)
-    output = pa.schema([("file_path", pa.string()), ("record_no", pa.int64()), *wanted])
 
-    def chunks(batches: Batches) -> Iterator[Chunk]:
-        for batch in batches:
-            for (path, file), at in zip(_held_files(batch), batch.drop_columns("content").to_pylist()):
-                with _naming_failures(path):
-                    for chunk in Piece(file, at["skip"], at["count"]).chunks(wanted, at["first_record"]):
-                        yield chunk | {"file_path": np.array([path], object).repeat(len(chunk["record_no"]))}
+    def chunks(path: str, piece: Piece, first_record: int) -> Iterator[Chunk]:
+        with _naming_failures(path):
+            yield from piece.chunks(wanted, first_record)
+
+    return _map_pieces(files, chunks, wanted)
 
-    ship_library()
-    return _as_pieces(files).mapInArrow(
-        lambda batches: to_batches(chunks(batches), output), from_arrow_schema(output)
-    )
+
+def try_decode_sas(files: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``decode_sas``, but no content stops the job.
+
+    Each file or piece ends in a receipt: a row with ``record_no`` 0 and either the file's ``layout``
+    (``name:type`` of its columns, joined by commas) or the ``error`` that voids its records.
+    """
+    wanted = to_arrow_schema(schema)
+
+    def notes(n_rows: int, **known: str) -> Chunk:
+        return {name: np.full(n_rows, known.get(name), object) for name in ("layout", "error")}
+
+    def chunks(_: str, piece: Piece, first_record: int) -> Iterator[Chunk]:
+        try:
+            receipt = notes(1, layout=",".join(SasFile(piece.file).layout()))
+            for chunk in piece.chunks(wanted, first_record):
+                yield chunk | notes(len(chunk["record_no"]))
+        except MemoryError:
+            raise
+        except Exception as error:
+            receipt = notes(1, error=f"{type(error).__name__}: {error}")
+        yield blank_record(wanted) | receipt
+
+    return _map_pieces(files, chunks, pa.schema([*wanted, ("layout", pa.string()), ("error", pa.string())]))
 
 
 def read_sas(listing: DataFrame, schema: StructType, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read the files on storage that ``listing`` names by ``file_path`` and ``length``.
 
     An uncompressed file of any size is read by many tasks, each taking the pages that begin in its
-    byte range. A file that SAS compressed cannot be entered midway and is streamed by one task.
+    byte range. The page headers of all ranges but the last are counted first, to tell each how many
+    records precede it. A file that SAS compressed cannot be entered midway and is streamed by one task.
     """
     wanted = to_arrow_schema(schema)
 
+    def n_records(path: str, start: int) -> int:
+        with _naming_failures(path), _open_stored(path) as file:
+            piece = cut(file, start, start + split_bytes)
+            return piece and piece.count or 0
+
+    def count_splits(batches: Batches) -> Batches:
+        for batch in batches:
+            splits = zip(*batch.to_pydict().values())
+            counts = [n_records(path, at) if at + split_bytes < size else 0 for path, size, at in splits]
+            yield batch.append_column("n", pa.array(counts, pa.int64()))
+
     def chunks(batches: Batches) -> Iterator[Chunk]:
-        for split in (row for batch in batches for row in batch.to_pylist()):
-            path, start = split["file_path"], split["start"]
+        for path, start, n_before in (row for batch in batches for row in zip(*batch.to_pydict().values())):
             with _naming_failures(path), _open_stored(path) as file:
-                if piece := cut(file, start, start + split_bytes):
+                if piece := cut(file, start, start + split_bytes, n_before):
                     yield from piece.chunks(wanted)
 
     ship_library()
     starts = F.expr(f"explode(sequence(0L, greatest(length - 1, 0), {split_bytes}L)) AS start")
     n_bytes = listing.agg(F.sum("length")).first()[0] or 0
     n_tasks = max(n_bytes // split_bytes + 1, listing.sparkSession.sparkContext.defaultParallelism)
-    splits = listing.select("file_path", starts).repartition(n_tasks)
-    return splits.mapInArrow(lambda batches: to_batches(chunks(batches), wanted), schema)
+    splits = listing.select("file_path", "length", starts).repartition(n_tasks)
+    counted = splits.mapInArrow(count_splits, "file_path STRING, length BIGINT, start BIGINT, n BIGINT")
+    before = "sum(n) OVER (PARTITION BY file_path ORDER BY start) - n AS n_before"
+    tasks = counted.selectExpr("file_path", "start", before).repartition(n_tasks)
+    return tasks.mapInArrow(lambda batches: to_batches(chunks(batches), wanted), schema)
 
 
 def open_sas(spark: SparkSession, path: str) -> DataFrame:
@@ -147,6 +182,31 @@ def describe_sas(files: DataFrame) -> DataFrame:
     return files.select("file_path", "content").mapInArrow(describe_all, from_arrow_schema(output))
 
 
+def _map_pieces(
+    files: DataFrame, read: Callable[[str, Piece, int], Iterator[Chunk]], columns: pa.Schema
+) -> DataFrame:
+    """The chunks that ``read`` makes of each piece, given its path and first record, under that path."""
+    output = pa.schema([("file_path", pa.string()), ("record_no", pa.int64()), *columns])
+
+    def chunks(batches: Batches) -> Iterator[Chunk]:
+        for batch in batches:
+            for (path, file), at in zip(_held_files(batch), batch.drop_columns("content").to_pylist()):
+                for chunk in read(path, Piece(file, at["skip"], at["count"]), at["first_record"]):
+                    yield chunk | {"file_path": np.array([path], object).repeat(len(chunk["record_no"]))}
+
+    ship_library()
+    return _as_pieces(files).mapInArrow(
+        lambda batches: to_batches(chunks(batches), output), from_arrow_schema(output)
+    )
+
+
+def _has_readable_head(file: pa.NativeFile) -> bool:
+    try:
+        return SasFile(file).page_bytes > 0
+    except Exception:
+        return False
+
+
 def _as_pieces(files: DataFrame) -> DataFrame:
     """Pieces as they are, and whole files as one piece each."""
     if "first_record" in files.columns:

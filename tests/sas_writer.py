@@ -15,14 +15,19 @@ _META, _DATA, _MIXED = 0x000, 0x100, 0x200
 _COMPRESSED_ROW = b"\x04\x01"
 
 
-def sas_file(columns: Mapping[str, type], records: Sequence[Sequence], mixed: bool = False) -> bytes:
-    """A file of ``float`` and ``str`` columns. If ``mixed``, records begin on the metadata page."""
+def sas_file(
+    columns: Mapping[str, type], records: Sequence[Sequence], mixed: bool = False, miscount: int = 0
+) -> bytes:
+    """A file of ``float`` and ``str`` columns. If ``mixed``, records begin on the metadata page.
+
+    The header declares ``miscount`` more records than there are.
+    """
     rows = [b"".join(map(_cell, record, columns.values())) for record in records]
     widths = [8 if kind is float else TEXT_WIDTH for kind in columns.values()]
     on_first_page = rows[:5] if mixed else []
     rest, per_page = rows[len(on_first_page) :], (PAGE - _PAGE_HEADER) // sum(widths)
 
-    subheaders = _subheaders(columns, widths, len(rows), len(on_first_page))
+    subheaders = _subheaders(columns, widths, len(rows) + miscount, len(on_first_page))
     pages = [_page(_MIXED if mixed else _META, subheaders, on_first_page)]
     pages += [_page(_DATA, [], rest[at : at + per_page]) for at in range(0, len(rest), per_page)]
     return _with_header(pages)

@@ -11,10 +11,10 @@ import pytest
 from pyspark.errors import PythonException
 
 from landfall.plans.loading.deliveries import ingest_sas_files, sas_schema_drift
-from landfall.runtime import small_table
+from landfall.runtime import default_options, small_table
 from landfall.schemas import LOADED_COLUMNS, RAW_ARRIVALS, schema
 from landfall.sources.csv_files import CsvFormat, MissingHeaderError, parse_csv, read_csv
-from landfall.sources.deliveries import monthly_file_names, read_monthly_files
+from landfall.sources.deliveries import StoredDeliveries, monthly_file_names, read_monthly_files
 from landfall.sources.sas_files import decode_sas, open_sas, read_sas, share_out
 from tests.comparing import assert_rows
 from tests.datasets import SAS_COLUMNS, arrival, as_arrow, raw_rows, write_folder
@@ -116,6 +116,24 @@ def test_a_stored_sas_file_that_lost_whole_pages_is_refused(spark, tmp_path):
         read_sas(listing, WANTED, split_bytes=20_000).collect()
 
 
+@pytest.mark.parametrize("way", ["whole", "cut", "stored"])
+@pytest.mark.parametrize("miscount", [-19_998, -3000, -10, 10])
+def test_a_wrong_record_count_has_one_outcome_however_the_file_is_read(spark, tmp_path, way, miscount):
+    content = sas_file({"id": float}, list(zip(range(20_000))), mixed=True, miscount=miscount)
+    if way == "stored":
+        path = tmp_path / "one.sas7bdat"
+        listing = [(str(path), path.write_bytes(content))]
+        records = read_sas(small_table(spark, listing, "file_path STRING, length BIGINT"), WANTED, 20_000)
+    else:
+        files = _held(spark, content)
+        records = decode_sas(share_out(files, 20_000) if way == "cut" else files, WANTED)
+    if miscount < 0:
+        assert_rows(records.select("id"), zip(range(20_000 + miscount)))
+    else:
+        with pytest.raises(PythonException, match="one.sas7bdat: the file ends before its last record"):
+            records.collect()
+
+
 def test_ingest_returns_every_record_of_every_file(spark, data_dir):
     expected = []
     for path, frame in _delivered(data_dir).items():
@@ -159,15 +177,17 @@ def test_twelve_months_are_stacked_and_a_missing_one_is_named(spark, tmp_path, f
     assert_rows(found, [(n, 2016, 1, "007", 101, 30, 1, "F") for n in range(1, 13) if n != 2])
 
 
-@pytest.fixture(params=["stored", "held"])
+@pytest.fixture(params=["stored", "delivered", "held"])
 def read_places(request, spark, tmp_path):
-    """Read CSV text as a file on storage, or as a row of a table."""
+    """Read CSV text as a named file, as a file found below a folder, or as a row of a table."""
 
     def read(text: str):
         path = tmp_path / PLACES.file_name
+        path.write_bytes(text.encode("utf-8"))
         if request.param == "stored":
-            path.write_bytes(text.encode("utf-8"))
             return read_csv(spark, str(path), PLACES)
+        if request.param == "delivered":
+            return StoredDeliveries(spark, str(tmp_path)).csv_rows(PLACES).drop("file_path")
         files = raw_rows(spark, "csv_files", [{"file_path": str(path), "content": text}])
         return parse_csv(files, PLACES).drop("file_path")
 
@@ -191,13 +211,22 @@ def test_csv_fields_are_picked_by_header_and_kept_as_text(read_places, start, li
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_random_awkward_fields_survive_a_round_trip(read_places, quoting):
-    chance, alphabet = random.Random(7), ' \t"";,\\#\'aé😀\x01\x85\u2028\ufeff'
+    chance, alphabet = random.Random(7), ' \t"";,\\#\'aé😀\x01\x85\u2028\ufeff\uffff'
     records = [["".join(chance.choices(alphabet, k=chance.randrange(5))) for _ in "ab"] for _ in range(5000)]
     text = io.StringIO()
     csv.writer(text, delimiter=";", quoting=quoting).writerows([list(PLACES.columns), *records])
     assert_rows(read_places(text.getvalue()), [[field or None for field in record] for record in records])
 
 
+def test_a_large_csv_file_is_shared_by_several_tasks(spark, read_places):
+    records = [(f"a; {number}", str(number % 50)) for number in range(20_000)]
+    text = "State Code;Name\n" + "".join(f'{state};"{name}"\n' for name, state in records)
+    with default_options(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        places = read_places(text)
+        assert_rows(places, records)
+        assert places.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 @pytest.mark.parametrize("text", ["Name;state code\nA;B\n", "Name; State Code\n"])
 def test_an_absent_header_is_named_with_its_file(read_places, text):
     with pytest.raises(MissingHeaderError, match="places.csv has no column headed 'State Code'"):
