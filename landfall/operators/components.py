@@ -31,6 +31,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", "component")
 
 
+def chain_heads(links: DataFrame) -> DataFrame:
+    """Follow the links from each ``node`` to its ``head`` for as far as they go. They must hold no cycle.
+
+    Every pass doubles the length of all links, so a chain of n nodes takes about log2(n) joins.
+    """
+    while True:
+        onward = links.selectExpr("node AS head", "head AS further")
+        followed = materialize(links.join(onward, "head", "left"))
+        links = followed.selectExpr("node", "nvl(further, head) AS head")
+        if followed.where("further IS NOT NULL").isEmpty():
+            return links
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

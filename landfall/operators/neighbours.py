@@ -1,18 +1,29 @@
-"""Exact nearest neighbours by block matrix products, without a table of pairs."""
+"""Exact nearest neighbours, searching only the cells of space that can hold one.
+
+Candidates are filed under the nearest of some pivots. A query first searches its own cell, which
+bounds how far its last neighbour can be, and then only the cells that the triangle inequality
+cannot rule out. The cosine is treated as a distance between vectors of length one. How much is
+skipped depends on the data, and with evenly spread vectors of many dimensions it is little; the
+result never does.
+"""
 
 from __future__ import annotations
 
-from math import ceil
+from math import isqrt
 from typing import Literal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from landfall.operators.ordering import top_per_group
-from landfall.runtime import ship_library
+from landfall.runtime import materialize, ship_library
 
 _MATCH = "id STRING, neighbour STRING, score DOUBLE, cost DOUBLE, n_shared BIGINT"
+_VECTOR = ["name", "dimensions", "numbers"]
+_MAX_PIVOTS = 1_024
+_SLACK = 1e-6
 
 
 def nearest_neighbours(
@@ -26,35 +37,89 @@ def nearest_neighbours(
     """For each query ``id``, its ``k`` best other candidates: ``position``, ``neighbour``, ``score``.
 
     Both inputs hold sparse vectors as a unique text ``id`` and an array ``vector`` of (integer
-    dimension, value) structs; each is read twice. Scores that agree to ``decimals`` places are a
-    tie, which goes to the lower id. ``n_shared`` counts the dimensions that are non-zero in both
-    vectors; under the cosine, a candidate that shares none is no neighbour.
+    dimension, value) structs. Scores that agree to ``decimals`` places are a tie, which goes to the
+    lower id. ``n_shared`` counts the dimensions that are non-zero in both vectors; under the cosine,
+    a candidate that shares none is no neighbour.
 
-    Each task scores one block of queries against one block of candidates and keeps only the best
-    ``k`` per query, so its memory and its output are bounded by the block size.
+    Each task scores one block of queries against one block of a cell and keeps only the best ``k``
+    per query, so its memory and its output are bounded by the block size.
     """
-    n_blocks = [max(ceil(side.count() / block_rows), 1) for side in (queries, candidates)]
 
-    def best_in_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return _best_matches(left, right, k, metric, decimals)
+    def search(visits: DataFrame) -> DataFrame:
+        def best_in_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+            return _best_matches(left, right, k, metric, decimals)
+
+        rows, columns = _tiles(visits.select("cell", *_VECTOR), filed.select("cell", *_VECTOR), block_rows)
+        return rows.groupBy("tile").cogroup(columns.groupBy("tile")).applyInPandas(best_in_tile, _MATCH)
 
     ship_library()
-    rows = _tiles(queries, *n_blocks).groupBy("own_block", "other_block")
-    columns = _tiles(candidates, *reversed(n_blocks)).groupBy("other_block", "own_block")
-    matches = rows.cogroup(columns).applyInPandas(best_in_tile, _MATCH)
-    best = top_per_group(matches, ["id"], ["cost", "neighbour"], k)
+    # Of equal vectors only the lowest ids can be chosen, and one of those may be the query itself.
+    eligible = materialize(top_per_group(_vectors(candidates), _VECTOR[1:], ["name"], k + 1))
+    distances = _distances_to_pivots(eligible, metric)
+    filed = materialize(_locate(eligible, distances).drop("distances"))
+    located = materialize(_locate(_vectors(queries), distances))
+
+    at_home = materialize(top_per_group(search(located), ["id"], ["cost", "neighbour"], k))
+    tied = F.col("cost") + 10.0**-decimals
+    reach = F.sqrt(2 + 2 * tied) if metric == "cosine" else tied
+    bounds = at_home.where(F.col("position") == k).select(F.col("id").alias("name"), reach.alias("reach"))
+    elsewhere = search(materialize(_cells_in_reach(located.join(bounds, "name", "left"), filed)))
+    best = top_per_group(at_home.drop("position").union(elsewhere), ["id"], ["cost", "neighbour"], k)
     return best.select("id", "position", "neighbour", "score", "n_shared")
 
 
-def _tiles(vectors: DataFrame, own_blocks: int, other_blocks: int) -> DataFrame:
+def _vectors(rows: DataFrame) -> DataFrame:
     entries = "cast(vector AS ARRAY<STRUCT<dimension: BIGINT, value: DOUBLE>>)"
-    return vectors.selectExpr(
-        "id AS name",
-        f"{entries}.dimension AS dimensions",
-        f"{entries}.value AS numbers",
-        f"pmod(xxhash64(id), {own_blocks}) AS own_block",
-        f"explode(sequence(0L, {other_blocks - 1})) AS other_block",
-    )
+    return rows.selectExpr("id", f"{entries}.dimension", f"{entries}.value").toDF(*_VECTOR)
+
+
+def _distances_to_pivots(candidates: DataFrame, metric: str) -> Column:
+    """A vector's distance to each pivot. The pivots are a bounded sample of the candidates."""
+    n_pivots = min(isqrt(candidates.count()), _MAX_PIVOTS)
+    pivots = candidates.orderBy(F.xxhash64("name")).limit(n_pivots).toArrow().to_pandas()
+
+    @F.pandas_udf("array<double>")
+    def distances(vectors: pd.DataFrame) -> pd.Series:
+        points = _dense(pd.concat([pivots, vectors]))
+        if metric == "cosine":
+            points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), np.finfo(float).tiny)
+        found = [np.linalg.norm(points[n_pivots:] - pivot, axis=1) for pivot in points[:n_pivots]]
+        return pd.Series(list(np.reshape(found, (n_pivots, len(vectors))).T))
+
+    return distances(F.struct(*_VECTOR))
+
+
+def _locate(vectors: DataFrame, distances: Column) -> DataFrame:
+    """Add the ``distances``, the ``cell`` of the nearest pivot, and the ``radius`` at which that lies."""
+    measured = vectors.withColumn("distances", distances).withColumn("radius", F.array_min("distances"))
+    return measured.withColumn("cell", F.expr("int(array_position(distances, radius)) - 1"))
+
+
+def _cells_in_reach(queries: DataFrame, filed: DataFrame) -> DataFrame:
+    """Each query with every other ``cell`` that may hold a candidate within its ``reach``, if it has one.
+
+    A cell lies within its largest radius of its pivot, and on that pivot's side of the halfway line
+    to the query's own.
+    """
+    extents = filed.groupBy(F.col("cell").alias("other")).agg(F.max("radius").alias("extent"))
+    cells = queries.select("*", F.posexplode("distances").alias("other", "distance")).join(extents, "other")
+    least = f"greatest(distance - extent, (distance - radius) / 2) - {_SLACK} * (1 + distance)"
+    return cells.where(f"other <> cell AND ({least} > reach) IS NOT TRUE").selectExpr("other cell", *_VECTOR)
+
+
+def _tiles(visits: DataFrame, members: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each cell's visits and members into blocks, and list both under every ``tile`` they are in."""
+
+    def n_blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
+
+    def listed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = f"pmod(xxhash64(name), n_{own}) AS {own}", f"explode(sequence(0, n_{other} - 1)) AS {other}"
+        paired = rows.join(shapes, "cell").selectExpr("*", *blocks)
+        return paired.selectExpr("concat_ws(',', cell, i, j) AS tile", *_VECTOR)
+
+    shapes = n_blocks(visits, "n_i").join(n_blocks(members, "n_j"), "cell")
+    return listed(visits, "i", "j"), listed(members, "j", "i")
 
 
 def _best_matches(

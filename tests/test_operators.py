@@ -10,7 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import functions as F
 
-from landfall.operators.components import connected_components
+from landfall.operators import neighbours
+from landfall.operators.components import chain_heads, connected_components
 from landfall.operators.correlation import assemble_features, correlation_matrix, weighted_correlation_matrix
 from landfall.operators.custom import apply_to_values, reduce_groups
 from landfall.operators.neighbours import nearest_neighbours
@@ -97,15 +98,25 @@ def test_positions_run_through_many_ranges_and_masses_of_equal_rows(spark):
     assert_rows(numbered, enumerate(in_order, start=1))
 
 
-@pytest.mark.parametrize("finish_edges", [0, 150, 10_000])
-def test_components_of_a_chain_a_hub_and_a_ring(spark, finish_edges):
-    chain = random.Random(1).sample(range(-(2**62), 2**62, 2**40), 40)
+@pytest.mark.parametrize("kind, name", [("BIGINT", int), ("STRING", str)])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, kind, name):
+    chain = random.Random(1).sample(range(-(2**62), 2**62, 2**40), 400)
     hub, ring = list(range(1, 300)), [1001, 1002, 1003]
     edges = [*zip(chain, chain[1:]), *((spoke, 7) for spoke in hub), *zip(ring, ring[1:] + ring[:1])]
     graph = small_table(spark, [*edges, edges[0], (5000, 5000), (6000, None)], "a BIGINT, b BIGINT")
-    labels = connected_components(graph, finish_edges)
+    labels = connected_components(graph.selectExpr(f"{kind}(a) AS a", f"{kind}(b) AS b"))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
-    assert_rows(groups, [(sorted(chain),), (hub,), (ring,)])
+    assert_rows(groups, [(sorted(map(name, nodes)),) for nodes in (chain, hub, ring)])
+
+
+def test_every_link_of_a_chain_leads_to_its_head(spark):
+    links = spark.range(1, 200).where("id <> 100").selectExpr("id AS node", "id - 1 AS head")
+    assert_rows(chain_heads(links), [(node, node // 100 * 100) for node in range(200) if node % 100])
+
+
+def _vectors(spark, points):
+    sparse = [(name, [(i, x) for i, x in enumerate(point) if x]) for name, point in points.items()]
+    return small_table(spark, sparse, "id STRING, vector ARRAY<STRUCT<i: INT, x: INT>>")
 
 
 @pytest.mark.parametrize("metric", ["cosine", "euclidean"])
@@ -123,11 +134,40 @@ def test_neighbours_across_blocks_match_brute_force(spark, metric):
             if other != name and (shared or metric == "euclidean"):
                 scored.append((round(cost, 9), other, abs(cost), shared))
         expected += [(name, rank, *match[1:]) for rank, match in enumerate(sorted(scored)[:3], 1)]
-    sparse = [(name, [(i, x) for i, x in enumerate(point) if x]) for name, point in points.items()]
-    vectors = small_table(spark, sparse, "id STRING, vector ARRAY<STRUCT<i: INT, x: INT>>")
+    vectors = _vectors(spark, points)
     assert_rows(nearest_neighbours(vectors, vectors, 3, metric, block_rows=5), expected)
 
 
+@pytest.mark.parametrize("metric", ["cosine", "euclidean"])
+def test_thousands_of_vectors_are_searched_exactly_in_a_tenth_of_all_pairs(spark, monkeypatch, metric):
+    chance, n = np.random.default_rng(4), 3000
+    if metric == "cosine":
+        points = chance.multinomial(300, chance.dirichlet([0.1] * 40, 60)[chance.integers(60, size=n)])
+    else:
+        points = chance.integers(30, size=(n, 3))
+    points[::3] = points[0]
+    products, squares = points @ points.T, (points**2).sum(axis=1)
+    if metric == "cosine":
+        costs = -products / np.sqrt(np.outer(squares, squares))
+    else:
+        costs = np.sqrt(squares[:, None] + squares - 2 * products)
+    np.fill_diagonal(costs, np.inf)
+    best = costs.round(9).argsort(axis=1, kind="stable")[:, :5]
+
+    tiles, n_pairs = neighbours._tiles, []
+
+    def counted_tiles(visits, members, block_rows):
+        n_pairs.append(visits.select("cell").join(members.select("cell"), "cell").count())
+        return tiles(visits, members, block_rows)
+
+    monkeypatch.setattr(neighbours, "_tiles", counted_tiles)
+    vectors = _vectors(spark, {f"{number:04}": point for number, point in enumerate(points.tolist())})
+    found = nearest_neighbours(vectors, vectors, 5, metric)
+    expected = [(own, place + 1, other) for (own, place), other in np.ndenumerate(best)]
+    assert_rows(found.selectExpr("int(id)", "position", "int(neighbour)"), expected)
+    assert sum(n_pairs) < n * n / 10
+
+
 @cache
 def _edits(a: str, b: str) -> int:
     if not a or not b:
