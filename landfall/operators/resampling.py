@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
-from math import ceil
+from itertools import combinations, count, product
+from math import ceil, gcd
 
 import numpy as np
 import pandas as pd
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.measures import herfindahl
+from landfall.functions.sql import array_of
 from landfall.operators.moments import Moments, moments
+from landfall.operators.ordering import with_position
 from landfall.runtime import materialize, ship_library, small_table
 
 _DRAWS_AT_ONCE = 1_000_000
-_TRIALS_PER_TASK = 2_500
+_TRIALS_PER_DEAL = 500
 _TIE = 1e-10
 
 
@@ -63,19 +65,18 @@ def permutation_test(
 ) -> DataFrame:
     """Pearson's ``r`` of each pair of features, with its two-sided permutation ``p_value``.
 
-    Observations are distinct rows without null features. They are dealt by hash into blocks of
-    about ``block_rows``; a trial shuffles every block and adds up the blocks' cross products. With
-    one block that is a full permutation, and with more it differs from one by the order of
-    ``1 / block_rows``, while every row still takes part in every trial. Both numbers are null for a
-    constant feature.
+    Observations are distinct rows without null features. A trial permutes all of them in two
+    steps: the two sides of a pair are dealt independently into equal blocks of at most
+    ``block_rows``, and one side is shuffled within each block. The blocks are dealt afresh every few
+    hundred trials, so any row can meet any other. Both numbers are null for a constant feature.
     """
     observations = materialize(observations)
     found = moments(observations, features)
     pairs = list(combinations(range(len(features)), 2))
     results = {}
     if testable := [(i, j) for i, j in pairs if found.deviation[i] and found.deviation[j]]:
-        block = F.pmod(F.xxhash64(*observations.columns), ceil(found.n / block_rows)).alias("block")
-        shuffled = _shuffled_correlations(observations.select(*features, block), found, testable, trials)
+        blocks = _deal(observations, features, found.n, ceil(found.n / block_rows), trials)
+        shuffled = _shuffled_correlations(blocks, features, found, testable, trials)
         # The last digits depend on the order in which Spark added up the rows.
         observed = [round(float(found.correlation[pair]), 12) for pair in testable]
         as_large = F.abs("r") >= F.abs(F.get(F.lit(observed), "pair")) - _TIE
@@ -88,26 +89,46 @@ def permutation_test(
     )
 
 
+def _deal(observations: DataFrame, features: Sequence[str], n: int, n_blocks: int, trials: int) -> DataFrame:
+    """The ``block`` of each row, as ``moved`` and as unmoved, in the deal that begins at ``first_trial``.
+
+    The rows are numbered in a random order once, and a deal maps those numbers onto themselves with a
+    stride and a shift of its own. Both sides of a block thus have the same number of rows.
+    """
+    random = np.random.default_rng(n)
+
+    def bijection(first_trial: int, moved: bool) -> str:
+        stride = next(step for step in count(int(random.integers(min(n, 2**62 // n)))) if gcd(step, n) == 1)
+        return f"({first_trial} AS first_trial, {moved} AS moved, {stride}L AS a, {random.integers(n)}L AS b)"
+
+    deals = [bijection(*side) for side in product(range(0, trials, _TRIALS_PER_DEAL), (False, True))]
+    drawn = observations.select(*features, F.xxhash64(*observations.columns).alias("_draw"))
+    numbered = with_position(drawn, ["_draw", *features]).select("position", F.struct(*features).alias("row"))
+    dealt = numbered.selectExpr("*", f"inline({array_of(deals)})")
+    block = f"(a * position + b) % {n} % {n_blocks} AS block"
+    return dealt.selectExpr("row.*", "first_trial", "moved", block)
+
+
 def _shuffled_correlations(
-    blocks: DataFrame, found: Moments, pairs: Sequence[tuple[int, int]], trials: int
+    blocks: DataFrame, features: Sequence[str], found: Moments, pairs: Sequence[tuple[int, int]], trials: int
 ) -> DataFrame:
-    """``r`` for each ``trial`` and numbered ``pair``, from the features followed by their ``block``."""
-    features = blocks.columns[:-1]
+    """``r`` for each ``trial`` and numbered ``pair``, added up over the blocks of the trial's deal."""
 
     def shuffle_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         _, first_trial = key
-        numbers = np.arange(first_trial, min(first_trial + _TRIALS_PER_TASK, trials))
-        scores = found.standardize(block[features].sort_values(features).to_numpy(float)).T
-        unmoved = np.tile(np.arange(len(block)), (len(numbers), 1))
-        orders = np.random.default_rng(key).permuted(unmoved, axis=1)
+        numbers = np.arange(first_trial, min(first_trial + _TRIALS_PER_DEAL, trials))
+        scores = found.standardize(block.sort_values(["moved", *features])[list(features)].to_numpy(float))
+        unmoved, moved = np.split(scores.T, 2, axis=1)
+        in_order = np.tile(np.arange(len(block) // 2), (len(numbers), 1))
+        orders = np.random.default_rng(key).permuted(in_order, axis=1)
         return pd.concat(
-            pd.DataFrame({"trial": numbers, "pair": pair, "part": scores[j][orders] @ scores[i] / found.n})
+            pd.DataFrame({"trial": numbers, "pair": pair, "part": moved[j][orders] @ unmoved[i] / found.n})
             for pair, (i, j) in enumerate(pairs)
         )
 
     ship_library()
-    tasks = blocks.selectExpr("*", f"explode(sequence(0, {trials - 1}, {_TRIALS_PER_TASK})) AS first_trial")
-    parts = tasks.groupBy("block", "first_trial").applyInPandas(
-        shuffle_block, "trial BIGINT, pair INT, part DOUBLE"
-    )
+    # The rows are small but slow to process, so they are spread by number instead of by size.
+    n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = blocks.repartition(n_tasks, "block", "first_trial").groupBy("block", "first_trial")
+    parts = tasks.applyInPandas(shuffle_block, "trial BIGINT, pair INT, part DOUBLE")
     return parts.groupBy("trial", "pair").agg(F.sum("part").alias("r"))

@@ -84,6 +84,15 @@ def test_permutation_in_many_blocks_agrees_with_full_permutation(spark):
     assert found.p_value == pytest.approx(_share_as_correlated(x, y), abs=0.02)
 
 
+@pytest.mark.parametrize("labelling", range(3))
+def test_one_dominant_value_meets_rows_of_all_blocks(spark, labelling):
+    y = np.random.default_rng(labelling).permutation(10_000) - 4999.5
+    x = (y == 2750.5) * 1e6
+    rows = small_table(spark, zip(range(10_000), x, y), "label INT, x DOUBLE, y DOUBLE")
+    share = np.mean(np.abs(y) >= 2750.5)
+    assert permutation_test(rows, ["x", "y"]).first().p_value == pytest.approx(share, abs=0.012)
+
+
 def test_permutation_test_of_the_analysis_table(spark, data_dir):
     table = expected_frame("port_city_table", data_dir).dropna(subset="race_diversity")
     table = table.drop_duplicates(["port", "city", "state"])
