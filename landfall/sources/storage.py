@@ -56,6 +56,10 @@ class Storage:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        """Delete a folder that the caller has made, with all that it holds."""
+        self._fs.delete(self._path(path), True)
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small text file that does not exist yet."""
         stream = self._fs.create(self._path(path), False)

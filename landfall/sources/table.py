@@ -134,6 +134,7 @@ class Table:
         self._storage.write_text(swap, json.dumps({"change": change, "in": incoming, "out": emptied}))
         self._storage.move(swap, self._pending)
         self.recover()
+        self._swapped(join_path(self.history, change), incoming)
 
     def recover(self) -> None:
         """Complete the pending swap, if there is one. Every step of it can be repeated."""
@@ -146,6 +147,9 @@ class Table:
             list(pool.map(partial(self._retire, change), swap["out"]))
         self._storage.move(self._pending, join_path(change, "swap.json"))
 
+    def _swapped(self, change: str, incoming: list[str]) -> None:
+        """Called after a replacement, with its folder in the history and the folders that it brought."""
+
     def _folders_to_swap(self, staged: str, scope: Scope | None) -> tuple[list[str], list[str]]:
         """The folders that get new files and those that are just emptied; "" is the whole table."""
         if scope is None:

@@ -10,6 +10,7 @@ from landfall.plans.diversity.profiles import port_histograms, profile_port_hist
 from landfall.schemas import PORT_PROFILES, TRAVELLER_PARTITIONS, TRAVELLERS
 from landfall.sources.lake import Lake
 from landfall.sources.table import WRITER_OPTIONS, Table
+from landfall.streaming.live_table import LiveTable
 from landfall.streaming.streams import start
 
 
@@ -20,7 +21,7 @@ def live_travellers(lake: Lake) -> Table:
 
 def live_port_profiles(lake: Lake) -> Table:
     """What ``stream_port_profiles`` publishes: one row per port."""
-    return lake.table("live/port_profiles.parquet", PORT_PROFILES)
+    return LiveTable(lake, "port_profiles.parquet", PORT_PROFILES)
 
 
 def stream_travellers(

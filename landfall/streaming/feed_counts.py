@@ -18,6 +18,7 @@ from landfall.plans.cleaning.arrivals import business_movements, flag_invalid, t
 from landfall.schemas import schema
 from landfall.sources.lake import Lake
 from landfall.sources.table import Table
+from landfall.streaming.live_table import LiveTable
 from landfall.streaming.streams import start
 
 WINDOW_DAYS = 7
@@ -34,12 +35,12 @@ _FLOWS = schema(window_start="date", state="string", n_arrivals="bigint", n_depa
 
 def live_state_flows(lake: Lake) -> Table:
     """What ``stream_flows`` publishes: one row per window and state."""
-    return lake.table("live/state_flows.parquet", _FLOWS)
+    return LiveTable(lake, "state_flows.parquet", _FLOWS)
 
 
 def live_feed_quality(lake: Lake) -> Table:
     """What ``stream_quality`` publishes: one row per day of receipt."""
-    return lake.table("live/feed_quality.parquet", _QUALITY)
+    return LiveTable(lake, "feed_quality.parquet", _QUALITY)
 
 
 def _once_per_message(deliveries: DataFrame) -> DataFrame:

@@ -1,22 +1,21 @@
 """Pairing the feed's arrival and departure messages into stays.
 
 A partner may come at any time, so unpaired messages could never leave a state store. They wait in
-the stored table instead, as open or unmatched stays, and each batch is merged into the months that
-it names.
+the stored table instead, as open or unmatched stays. A batch only appends what it knows, and readers
+combine the rows of each record; now and then the months written to are compacted to one row a record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.records import all_present
 from landfall.plans.cleaning.arrivals import business_movements
-from landfall.plans.merging.upserts import upsert
 from landfall.schemas import RECORD_KEY, schema
 from landfall.sources.lake import Lake
-from landfall.sources.table import Table
+from landfall.streaming.live_table import LiveTable
 from landfall.streaming.streams import start
 
 MESSAGE_IDS = ["arrival_id", "departure_id"]
@@ -35,9 +34,29 @@ _STAYS = schema(
 )
 
 
-def live_stays(lake: Lake) -> Table:
-    """One row per record, with the ids of the messages that its two ends come from."""
-    return lake.table("live/stays.parquet", _STAYS, ["year", "month"])
+class Stays(LiveTable):
+    """Reads as one row per record, with the ids of the messages that its two ends come from."""
+
+    def __init__(self, lake: Lake, compact_every: int):
+        super().__init__(lake, "stays.parquet", _STAYS, ["year", "month"])
+        self._compact_every = compact_every
+        self._appended_to: set[Row] = set()
+
+    def read(self) -> DataFrame:
+        return combine_stays(super().read())
+
+    def add(self, halves: DataFrame, batch: int) -> None:
+        """Take in a numbered batch of half stays. Taking it in twice changes nothing."""
+        self._appended_to |= self.partitions_of(halves)
+        self.append(combine_stays(halves))
+        if (batch + 1) % self._compact_every == 0:
+            self.replace(self.read().where(self.within(self._appended_to)), self._appended_to.__contains__)
+            self._appended_to.clear()
+
+
+def live_stays(lake: Lake, compact_every: int = 100) -> Stays:
+    """The table of stays, which is compacted once in so many batches."""
+    return Stays(lake, compact_every)
 
 
 def half_stays(feed: DataFrame) -> DataFrame:
@@ -72,10 +91,5 @@ def combine_stays(stays: DataFrame) -> DataFrame:
 
 
 def stream_stays(feed: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep the table of stays current. Merging a batch twice changes nothing."""
-    table = live_stays(lake)
-
-    def merge(halves: DataFrame, _batch: int) -> None:
-        upsert(table, halves, combine_stays)
-
-    return start(half_stays(feed).writeStream.foreachBatch(merge), lake, "stays", every)
+    """Keep the table of stays current."""
+    return start(half_stays(feed).writeStream.foreachBatch(live_stays(lake).add), lake, "stays", every)

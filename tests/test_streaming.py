@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from landfall.cli import main
-from landfall.schemas import RAW_TABLES
+from landfall.schemas import RAW_TABLES, schema
 from landfall.sources.table import Table
 from landfall.streaming import arrivals, feed_counts, stays
+from landfall.streaming.live_table import KEPT_VERSIONS, LiveTable
 from landfall.streaming.streams import watch_folder
-from tests.comparing import assert_rows
-from tests.datasets import arrival, as_arrow, message
+from tests.comparing import assert_rows, data_files
+from tests.datasets import arrival, as_arrow, message, raw_rows
 
 NOON = datetime(2017, 3, 11, 12)
 
@@ -37,16 +38,16 @@ class Inbox:
         rows = watch_folder(self.spark, str(self.folder), RAW_TABLES[self.table], files_per_batch=1)
         job(rows, *arguments).awaitTermination()
 
-    def crash_and_resume(self, job, *arguments) -> None:
+    def crash_and_resume(self, job, *arguments, write: str = "replace") -> None:
         """Fail a batch after it has published but before it is recorded, then run again."""
-        replace = Table.replace
+        publish = getattr(Table, write)
 
         def fail_afterwards(table, *rest):
-            replace(table, *rest)
+            publish(table, *rest)
             raise ConnectionError
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Table, "replace", fail_afterwards)
+            patch.setattr(Table, write, fail_afterwards)
             self.run(job, *arguments)
         self.run(job, *arguments)
 
@@ -142,7 +143,7 @@ def test_unpaired_messages_wait_across_restarts(feed, lake):
         message(3, "arrival", 4, i94mon=2, event_time=NOON),
         message(4, "arrival", None),
     )
-    feed.crash_and_resume(stays.stream_stays, lake)
+    feed.crash_and_resume(stays.stream_stays, lake, write="append")
     assert_rows(
         stays.live_stays(lake).read().drop("year", "month", *stays.MESSAGE_IDS),
         [
@@ -154,6 +155,36 @@ def test_unpaired_messages_wait_across_restarts(feed, lake):
     )
 
 
+def test_a_batch_of_stays_rewrites_nothing_until_the_month_is_compacted(spark, lake):
+    table, folder = stays.live_stays(lake, compact_every=4), Path(lake.root, "live/stays.parquet")
+
+    def add(batch: int, *messages: dict) -> set[Path]:
+        table.add(stays.half_stays(raw_rows(spark, "arrival_feed", messages)), batch)
+        return data_files(folder)
+
+    first = add(0, *(message(number, "arrival", number) for number in range(50)))
+    assert first < add(1, message(60, "departure", 7)) <= add(2)
+    assert spark.read.parquet(str(folder)).count() == 51
+    assert_rows(table.read().groupBy("status").count(), [("open", 49), ("closed", 1)])
+
+    assert len(add(3, message(60, "departure", 7))) == 1
+    assert_rows(spark.read.parquet(str(folder)).groupBy("status").count(), [("open", 49), ("closed", 1)])
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_live_table_keeps_few_of_its_own_versions_and_all_that_it_found(spark, lake, partition_by):
+    def publish(versions: range) -> None:
+        table = LiveTable(lake, "t.parquet", schema(version="int", part="int"), partition_by)
+        for version in versions:
+            rows = spark.range(1).selectExpr(f"{version} AS version", "1 AS part")
+            table.replace(rows, (lambda _: True) if partition_by else None)
+
+    publish(range(1))
+    publish(range(1, 10))
+    versions = {pq.read_table(path)["version"][0].as_py() for path in data_files(Path(lake.root))}
+    assert versions == {0, *range(9 - KEPT_VERSIONS, 10)}
+
+
 def test_command_line_works_off_a_folder(feed, lake, tmp_path):
     settings = tmp_path / "landfall.ini"
     settings.write_text(f"[lake]\ninput_root = {tmp_path}\noutput_root = {lake.root}\n")
