@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from landfall.plans.cleaning.arrivals import to_travellers
 from landfall.plans.cleaning.dimensions import clean_airports, clean_cities
 from landfall.plans.cleaning.inputs import Inputs
+from landfall.plans.loading.delivered_years import append_delivery, replace_delivery
 from landfall.plans.quality.lake_checks import check_lake
 from landfall.runtime import materialize, scratch_folder
 from landfall.schemas import LOADED_COLUMNS
 from landfall.settings import Settings
-from landfall.sources.csv_files import AIRPORT_CSV, CITY_CSV, read_csv
+from landfall.sources.csv_files import AIRPORT_CSV, CITY_CSV, CsvFormat, may_span_lines, read_csv
 from landfall.sources.deliveries import (
     SAS_FORMAT,
     absent_file_names,
@@ -44,14 +45,18 @@ def load_travellers(
 
 def load_cities(lake: Lake, folder: str) -> None:
     """Append the complete rows of a folder's city list."""
-    rows = read_csv(lake.spark, join_path(folder, CITY_CSV.file_name), CITY_CSV)
-    lake.cities.append(clean_cities(rows))
+    lake.cities.append(clean_cities(_read_list(lake.spark, folder, CITY_CSV)))
 
 
 def load_airports(lake: Lake, folder: str) -> None:
     """Append the usable rows of a folder's airport list."""
-    rows = read_csv(lake.spark, join_path(folder, AIRPORT_CSV.file_name), _AIRPORT_CODES)
-    lake.airports.append(clean_airports(rows))
+    lake.airports.append(clean_airports(_read_list(lake.spark, folder, _AIRPORT_CODES)))
+
+
+def _read_list(spark: SparkSession, folder: str, form: CsvFormat) -> DataFrame:
+    """Read a list by line, in many tasks, unless one of its quoted fields may hold a line break."""
+    path = join_path(folder, form.file_name)
+    return read_csv(spark, path, form, multi_line=may_span_lines(spark, path))
 
 
 def complete_deliveries(listing: DataFrame, year: int) -> DataFrame:
@@ -70,7 +75,7 @@ def run_load(spark: SparkSession, settings: Settings, reload: bool = False) -> D
     """Load a year from all deliveries under the input root, and check what was written.
 
     By default every table is appended to, so loading twice stores the rows twice. ``reload``
-    instead replaces the year's travellers and both dimensions.
+    instead replaces what earlier loads of the year stored, misdated records too, and both dimensions.
     """
     deliveries = open_deliveries(spark, settings.input_root)
     files = complete_deliveries(deliveries.sas_listing(), settings.year)
@@ -83,24 +88,16 @@ def run_load(spark: SparkSession, settings: Settings, reload: bool = False) -> D
     if reload:
         if files.isEmpty() or cities.isEmpty() or airports.isEmpty():
             raise ValueError(f"{settings.input_root} has nothing to replace one of the tables with")
-        _replace_year(lake, travellers, settings.year)
+        replace_delivery(lake, travellers, settings.year)
         lake.cities.replace(cities)
         lake.airports.replace(airports)
     else:
-        lake.immigrants.append(travellers)
+        append_delivery(lake, travellers, settings.year)
         lake.cities.append(cities)
         lake.airports.append(airports)
     return check_lake(lake.read())
 
 
-def _replace_year(lake: Lake, travellers: DataFrame, year: int) -> None:
-    """Replace one year. Records dated otherwise are left out, since every rerun would add them anew."""
-    decoded, of_year = materialize(travellers), F.col("year").eqNullSafe(year)
-    if strays := decoded.where(~of_year).count():
-        log.warning("Not reloaded: %d travellers whose own year is not %d", strays, year)
-    lake.immigrants.replace(decoded.where(of_year), lambda partition: partition.year == year)
-
-
 def build_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the reporting year into an empty lake and report its completeness and uniqueness."""
     return run_load(spark, Settings(input_root=data_dir, output_root=scratch_folder(spark, "lake")))

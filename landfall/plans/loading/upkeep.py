@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from landfall.operators.profiles import count_by
 from landfall.plans.cleaning.arrivals import of_year, to_travellers
 from landfall.plans.cleaning.inputs import Inputs
+from landfall.plans.merging.feed import ProfileStore, forget_messages
 from landfall.runtime import materialize
 from landfall.sources.lake import Lake
 from landfall.sources.storage import Storage, join_path
@@ -26,12 +27,22 @@ ROWS_PER_FILE = 10_000_000
 def append_year(lake: Lake, raw: DataFrame, invalid_origins: DataFrame, year: int) -> None:
     """Add a year's travellers to whatever is stored, even if the year was loaded before."""
     lake.immigrants.append(to_travellers(of_year(raw, year), invalid_origins))
+    _recount_profiles(lake, year)
 
 
 def reload_year(lake: Lake, raw: DataFrame, invalid_origins: DataFrame, year: int | None) -> None:
-    """Replace a year at every port, also where it now has no rows. Other years are not touched."""
+    """Replace a year at every port, also where it now has no rows. Other years are not touched.
+
+    The feed's changes to the year are lost with its old rows, so its messages count as not yet applied.
+    """
     travellers = to_travellers(of_year(raw, year), invalid_origins)
+    forget_messages(lake, year)
     lake.immigrants.replace(travellers, lambda partition: partition.year == year)
+    _recount_profiles(lake, year)
+
+
+def _recount_profiles(lake: Lake, year: int | None) -> None:
+    ProfileStore(lake).recount(lambda: {part for part in lake.immigrants.partitions() if part.year == year})
 
 
 def years_of(travellers: DataFrame) -> list[int | None]:

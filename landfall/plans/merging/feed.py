@@ -7,6 +7,7 @@ change are rewritten, so a feed that has been applied before rewrites none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,6 +18,7 @@ from landfall.operators.records import all_present, greatest_per_key, stack
 from landfall.plans.cleaning.arrivals import keep_travellers, to_entries
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.plans.diversity.profiles import port_histograms, profile_port_histograms
+from landfall.plans.merging.upserts import upsert
 from landfall.runtime import materialize
 from landfall.schemas import PORT_PROFILES, RECORD_KEY, TRAVELLER_PARTITIONS, TRAVELLERS, schema
 from landfall.sources.lake import Lake
@@ -51,8 +53,26 @@ def keyless_messages(lake: Lake) -> Table:
 
 
 def applied_messages(lake: Lake) -> Table:
-    """The deciding messages of earlier merges, which keep a late, older message from winning."""
-    return lake.table("feed/applied_messages.parquet", _APPLIED, ["year"])
+    """The message that last decided each record, which keeps a late, older message from winning."""
+    return lake.table("feed/applied_messages.parquet", _APPLIED, ["year", "month"])
+
+
+def forget_messages(lake: Lake, year: int | None, other_records: DataFrame | None = None) -> None:
+    """Let the feed act again on the records of a year, and on some others, that are loaded anew."""
+    applied = applied_messages(lake)
+    remembered = applied.read_for_update().where(~F.col("year").eqNullSafe(year))
+    months = {month for month in applied.partitions() if month.year == year}
+    if other_records is not None:
+        remembered = remembered.join(other_records, RECORD_KEY, "left_anti")
+        months |= applied.partitions_of(other_records) & set(applied.partitions())
+    if months:
+        applied.replace(remembered.where(applied.within(months)), months.__contains__)
+
+
+def standing_travellers(decisions: DataFrame, invalid_origins: DataFrame) -> DataFrame:
+    """The travellers that the deciding messages leave under their keys."""
+    standing = decisions.where("msg_type <> 'withdrawal'")
+    return keep_travellers(standing, invalid_origins).select(TRAVELLERS.names)
 
 
 class Revision(NamedTuple):
@@ -67,8 +87,7 @@ def revise(travellers: DataFrame, decisions: DataFrame, invalid_origins: DataFra
     columns = TRAVELLERS.names
     years = [row.year for row in decisions.select("year").distinct().collect()]
     stored = travellers.select(columns).where(F.col("year").isin(years))
-    standing = decisions.where("msg_type <> 'withdrawal'")
-    incoming = keep_travellers(standing, invalid_origins).select(columns)
+    incoming = standing_travellers(decisions, invalid_origins)
     outgoing = stored.join(decisions, RECORD_KEY, "left_semi")
     staying = stored.join(decisions, RECORD_KEY, "left_anti")
 
@@ -85,11 +104,23 @@ class ProfileStore:
     def __init__(self, lake: Lake):
         self.histograms = lake.table("profiles/port_histograms.parquet", _HISTOGRAMS)
         self.profiles = lake.table("profiles/ports.parquet", PORT_PROFILES)
+        self._travellers = lake.immigrants
+
+    def exists(self) -> bool:
+        self.histograms.recover()
+        return self.histograms.exists()
 
     def build(self, travellers: DataFrame) -> None:
-        """Profile all travellers afresh, as is needed at first and after every load."""
+        """Profile all travellers afresh. From then on, loads and merges keep the store current."""
         self._store(port_histograms(travellers, ["year"]))
 
+    def recount(self, written: Callable[[], set[Row]]) -> None:
+        """If there is a store, count the ``written`` partitions again, and drop those that have gone."""
+        if self.exists():
+            table = self._travellers
+            stale = written() | table.partitions_of(self.histograms.read()) - set(table.partitions())
+            self.refresh(Revision(stale, table.read().where(table.within(stale))))
+
     def refresh(self, revision: Revision) -> None:
         """Count the changed ports and years again, and take all others from the store."""
         changed = one_of(TRAVELLER_PARTITIONS, revision.partitions)
@@ -123,16 +154,16 @@ def merge_feed(lake: Lake, feed: DataFrame, invalid_origins: DataFrame) -> None:
 
     same_key = " AND ".join(f"new.{name} = old.{name}" for name in RECORD_KEY)
     superseded = F.expr(f"{same_key} AND old.msg_id >= new.msg_id")
-    earlier = applied.read_for_update().alias("old")
-    decisions = materialize(newest_messages(feed).alias("new").join(earlier, superseded, "left_anti"))
+    newest = materialize(newest_messages(feed))
+    earlier = applied.read_for_update().where(applied.within(applied.partitions_of(newest)))
+    decisions = materialize(newest.alias("new").join(earlier.alias("old"), superseded, "left_anti"))
 
     revision = revise(lake.immigrants.read_for_update(), decisions, invalid_origins)
     store = ProfileStore(lake)
-    store.histograms.recover()
-    if store.histograms.exists():
+    if store.exists():
         store.refresh(revision)
     lake.immigrants.replace(revision.rows, revision.partitions.__contains__)
-    applied.append(decisions)
+    upsert(applied, decisions.select(_APPLIED.names), lambda rows: greatest_per_key(rows, RECORD_KEY))
 
 
 def merge_arrival_feed(spark: SparkSession, data_dir: str) -> DataFrame:

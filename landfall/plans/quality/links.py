@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import token
+from landfall.functions.values import present_text
 from landfall.operators.profiles import count_by
 from landfall.operators.spelling import closest_spelling
 from landfall.plans.cleaning.dimensions import SAME_PLACE, airport_text
@@ -71,9 +72,11 @@ def suggest_cities(
 def find_foreign_links(travellers: DataFrame, raw_airports: DataFrame, cities: DataFrame) -> DataFrame:
     """Links from a port to a city that rest on an airport in another country.
 
-    Cleaning keeps only the second piece of a region, so ``ES-CA`` passes for the state ``CA``.
+    Cleaning keeps only the second piece of a region, so ``ES-CA`` passes for the state ``CA``. An
+    airport's country is its ``iso_country``, or the first piece of its region if that is missing.
     """
-    airports = airport_text(raw_airports).withColumn("country", token("iso_region", "-", 0))
+    country = F.coalesce(present_text("iso_country"), token("iso_region", "-", 0))
+    airports = airport_text(raw_airports).withColumn("country", country)
     abroad = airports.where(F.col("country") != HOME_COUNTRY).withColumnRenamed("iata_code", "port")
     towns = count_by(abroad, "port", "country", "region", "municipality", name="airport_rows")
     linked = towns.join(count_by(cities, "city", "state"), F.expr(SAME_PLACE))

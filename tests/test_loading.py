@@ -19,12 +19,13 @@ from landfall.plans.loading.load import (
     run_load,
 )
 from landfall.plans.quality.lake_checks import check_cardinalities, check_lake
+from landfall.plans.quality.links import find_foreign_links
 from landfall.settings import Settings
 from landfall.sources.deliveries import monthly_file_names
 from landfall.sources.lake import Lake
 from landfall.statements import statement
 from tests.comparing import assert_matches_sql, assert_rows, expected_frame, rows_of
-from tests.datasets import SAS_COLUMNS, write_folder
+from tests.datasets import SAS_COLUMNS, raw_rows, write_folder
 from tests.sas_writer import sas_file
 
 # Made-up deliveries. Each of the last five records is rejected for a different reason.
@@ -150,15 +151,47 @@ def test_loading_again_doubles_rows_and_reloading_does_not(spark, lake, delivere
     assert "resent, which lacks i94_feb16_sub.sas7bdat, i94_dec16_sub.sas7bdat" in caplog.text
 
 
-@pytest.mark.parametrize("of_2016", [0, 1])
-def test_reloading_reports_records_of_other_years(spark, lake, delivered, tmp_path, caplog, of_2016):
+def test_a_reload_stores_what_a_first_load_does_misdated_records_included(spark, lake, delivered, tmp_path):
     folder = Path(copytree(delivered, tmp_path / "in"))
-    misdated = [(9, year, *ARRIVALS[0][2:]) for year in (2015, None)]
-    (folder / "i94_jan16_sub.sas7bdat").write_bytes(sas_file(SAS_COLUMNS, misdated))
-    (folder / "i94_feb16_sub.sas7bdat").write_bytes(sas_file(SAS_COLUMNS, ARRIVALS[:of_2016]))
-    run_load(spark, Settings(str(folder), lake.root), reload=True)
-    assert _sizes(lake) == [of_2016, 6, 6]
-    assert "2 travellers whose own year is not 2016" in caplog.text
+
+    def deliver(file_year: int, *records: tuple) -> Settings:
+        for name in monthly_file_names(file_year):
+            held = [(*record, *ARRIVALS[0][2:]) for record in records if "jan" in name]
+            (folder / name).write_bytes(sas_file(SAS_COLUMNS, held))
+        return Settings(str(folder), lake.root, file_year)
+
+    of_2015 = [(1, 2015), (2, 2016), (3, None)]
+    run_load(spark, deliver(2015, *of_2015))
+    run_load(spark, deliver(2016, (1, 2015), (4, 2016), (5, 2014), (6, None)))
+    of_2016 = [(1, 2015), (6, None), (6, None), (7, 2016)]
+    for _ in range(2):
+        run_load(spark, deliver(2016, *of_2016), reload=True)
+        assert_rows(lake.immigrants.read().select("cicid", "year"), of_2015 + of_2016)
+
+
+def test_large_damaged_files_that_are_not_wanted_do_not_affect_a_load(spark, tmp_path):
+    names, content = monthly_file_names(2016), sas_file(SAS_COLUMNS, ARRIVALS[:1])
+    files = [{"file_path": f"whole/{name}", "content": content} for name in names]
+    # Made-up junk, in an incomplete folder and in a file of another year.
+    for path in (f"partial/{names[0]}", "whole/i94_jan17_sub.sas7bdat"):
+        files.append({"file_path": path, "content": b"junk" * 800_000})
+    report = build_lake(spark, write_folder(tmp_path, sas_files=files))
+    assert report.where("table_name = 'immigrants'").first().n_rows == 12
+
+
+def test_a_quoted_line_break_survives_loading(lake, tmp_path):
+    (tmp_path / "airport-codes_csv.csv").write_text(AIRPORTS + 'HHH,US-CA,"Two\nlines"\n')
+    load_airports(lake, str(tmp_path))
+    assert_rows(lake.airports.read().where("iata_code > 'GGG'"), [("HHH", "CA", "Two\nlines")])
+
+
+def test_an_airport_is_foreign_by_its_country_or_else_by_its_region(spark, loaded):
+    tables = Lake(spark, loaded.output_root).read()
+    places = [("AAA", "US", "us-NY"), ("BBB", "MX", "US-NY"), ("CCC", None, "ES-NY"), ("ZZZ", "", "US-NY")]
+    columns = ["iata_code", "iso_country", "iso_region"]
+    airports = raw_rows(spark, "airports", [dict(zip(columns, row), municipality="Beta") for row in places])
+    links = find_foreign_links(tables["immigrants"], airports, tables["cities"])
+    assert_rows(links, [("BBB", "MX", "Beta", "NY", 2, 2), ("CCC", "ES", "Beta", "NY", 1, 2)])
 
 
 def test_reloading_from_incomplete_deliveries_does_not_empty_the_lake(spark, loaded):

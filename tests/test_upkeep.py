@@ -13,9 +13,11 @@ from landfall.plans.cleaning.inputs import Inputs
 from landfall.plans.diversity.profiles import profile_ports
 from landfall.plans.flows.dashboard import dashboard_table, load_dashboard
 from landfall.plans.loading import upkeep
+from landfall.plans.loading.delivered_years import replace_delivery
 from landfall.plans.loading.extracts import travellers_in_state
 from landfall.plans.merging import editions
-from landfall.plans.merging.feed import ProfileStore, keyless_messages, merge_feed
+from landfall.plans.merging.feed import ProfileStore, applied_messages, keyless_messages, merge_feed
+from landfall.plans.merging.reconciling import expected_travellers, reconcile, traveller_differences
 from landfall.sources.table import Table
 from landfall.statements import statement
 from tests.comparing import assert_matches_sql, assert_rows, data_files, rows_of
@@ -149,6 +151,51 @@ def test_a_failed_merge_is_finished_by_running_it_again(
     assert_rows(store.profiles.read(), rows_of(profile_ports(stored.immigrants.read())))
 
 
+@pytest.mark.parametrize("from_deliveries", [False, True])
+def test_merge_reload_merge_equals_one_merge(spark, stored, invalid_origins, from_deliveries):
+    feed, raw = raw_rows(spark, "arrival_feed", FEED), raw_rows(spark, "arrivals", RECORDS[:3])
+    store, unmerged = ProfileStore(stored), rows_of(_ids(stored))
+    store.build(stored.immigrants.read())
+
+    def assert_holds(expected):
+        assert_rows(_ids(stored), expected)
+        assert_rows(store.profiles.read(), rows_of(profile_ports(stored.immigrants.read())))
+
+    merge_feed(stored, feed, invalid_origins)
+    if from_deliveries:
+        replace_delivery(stored, to_travellers(raw, invalid_origins), 2016)
+    else:
+        upkeep.reload_year(stored, raw, invalid_origins, 2016)
+    assert_holds(unmerged)
+    merge_feed(stored, feed, invalid_origins)
+    assert_holds(MERGED)
+
+
+def test_a_merge_keeps_one_message_per_key_and_opens_no_other_year(spark, stored, invalid_origins):
+    applied = applied_messages(stored)
+    first = [message(1, "arrival", 7, i94yr=2015), message(2, "arrival", 8)]
+    merge_feed(stored, raw_rows(spark, "arrival_feed", first), invalid_origins)
+    # Spoilt on purpose, so that opening it would fail.
+    (of_2015,) = _files(applied, "year=2015")
+    of_2015.write_bytes(b"no Parquet")
+    merge_feed(stored, raw_rows(spark, "arrival_feed", [message(3, "withdrawal", 8)]), invalid_origins)
+    assert_rows(applied.read().where("year = 2016").select("cicid", "msg_id"), [(8, 3)])
+
+
+def test_reconciling_lists_the_differences_and_repairs_only_their_partitions(spark, stored, tmp_path):
+    expected = expected_travellers(Inputs(spark, write_folder(tmp_path, arrivals=RECORDS, arrival_feed=FEED)))
+    sound = _files(stored.immigrants) - _files(stored.immigrants, "year=2016")
+    report = reconcile(stored, expected).where("year = 2016").drop("year")
+    assert_rows(report, [("AAA", 1, 2, 1, 2, 1), ("BBB", 0, 1, 0, 1, 0), ("CCC", 1, 0, 1, 0, 1)])
+    listed = traveller_differences(stored).read().select("cicid", "port", "n_missing", "n_surplus")
+    assert_rows(listed, [(1, "AAA", 0, 2), (2, "BBB", 0, 1), (1, "CCC", 1, 0), (5, "AAA", 1, 0)])
+    assert_rows(_ids(stored), MERGED)
+
+    repaired = _files(stored.immigrants)
+    assert reconcile(stored, expected).where("n_missing + n_surplus > 0").isEmpty()
+    assert sound < repaired == _files(stored.immigrants)
+
+
 def test_city_revisions_can_come_in_any_order_and_twice(spark, lake, odd_data):
     published = Inputs(spark, odd_data).raw("city_years")
     for batch in ("revision_id >= 200", "revision_id < 100", "revision_id BETWEEN 50 AND 250"):
