@@ -15,14 +15,17 @@ from landfall.plans.cleaning.inputs import Inputs
 from landfall.plans.diversity.correlations import analyse_lake
 from landfall.plans.diversity.profiles import FEATURES
 from landfall.plans.flows.dashboard import load_dashboard
+from landfall.plans.loading.inbox import Extraction
 from landfall.plans.loading.load import run_load
 from landfall.plans.loading.upkeep import BuildRecord, build_in_units, compact
 from landfall.plans.merging.feed import merge_feed
+from landfall.plans.merging.reconciling import expected_travellers, reconcile
 from landfall.plans.quality.lake_checks import check_lake
 from landfall.reports import REPORTS
 from landfall.runtime import get_session
 from landfall.schemas import LOADED_COLUMNS, RAW_FEED
 from landfall.settings import Settings
+from landfall.sources.deliveries import open_deliveries
 from landfall.sources.lake import Lake
 from landfall.streaming.arrivals import stream_port_profiles, stream_travellers
 from landfall.streaming.feed_counts import stream_flows, stream_quality
@@ -46,6 +49,12 @@ class Commands:
         """Load the year's deliveries into the lake and check it."""
         return run_load(self.spark, self.settings, self.options.reload)
 
+    def extract(self) -> DataFrame:
+        """Load the SAS files that are new or changed since the last run, and account for every file."""
+        extraction, inbox = Extraction(self.lake), open_deliveries(self.spark, self.settings.input_root)
+        extraction.run(inbox.sas_files(), self.inputs.invalid_origins)
+        return extraction.report()
+
     def build(self) -> None:
         """Build the lake from raw tables year by year, resuming where a run stopped."""
         build_in_units(self.lake, self.inputs, BuildRecord(self.lake, self.options.name))
@@ -66,6 +75,10 @@ class Commands:
         """Merge the arrival feed into the stored travellers."""
         merge_feed(self.lake, self.inputs.raw("arrival_feed"), self.inputs.invalid_origins)
 
+    def reconcile(self) -> DataFrame:
+        """Compare the stored travellers with the arrivals and the feed, and repair them."""
+        return reconcile(self.lake, expected_travellers(self.inputs))
+
     def compact(self) -> DataFrame:
         """Merge the traveller table's small files."""
         return compact(self.lake.immigrants)
@@ -115,6 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.load, reports=True).add_argument(
         "--reload", action="store_true", help="replace the year and the dimensions; do not append"
     )
+    command(Commands.extract, reports=True)
     command(Commands.build).add_argument("--name", default="initial", help="a new name starts over")
     command(Commands.check, reports=True).add_argument(
         "--require-unique",
@@ -128,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--one-row-per-city", action="store_true", help="do not weight cities by their race rows"
     )
     command(Commands.merge_feed)
+    command(Commands.reconcile, reports=True)
     command(Commands.compact, reports=True)
 
     dashboard = command(Commands.dashboard)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,15 +33,20 @@ def report_deliveries(listing: DataFrame) -> DataFrame:
     ).selectExpr("*", "missing_files = '' AS complete")
 
 
+def lacking_columns(columns: Column) -> Column:
+    """What a load needs but does not find in an array of ``name:type``."""
+    needed = [f"{field.name}:{field.dataType.simpleString()}" for field in LOADED_COLUMNS]
+    return F.array_except(F.lit(needed), columns)
+
+
 def report_layouts(files: DataFrame) -> DataFrame:
     """The distinct column layouts of SAS files, and whether each has what a load needs."""
-    needed = [f"{field.name}:{field.dataType.simpleString()}" for field in LOADED_COLUMNS]
     layouts = describe_sas(files).groupBy(F.array_join("columns", ",").alias("layout"))
     return layouts.agg(
         F.expr("count(*) AS n_files"),
         F.expr("sum(n_records) AS n_records"),
         F.expr("min(file_path) AS first_file"),
-        F.every(F.size(F.array_except(F.lit(needed), "columns")) == 0).alias("loadable"),
+        F.every(F.size(lacking_columns(F.col("columns"))) == 0).alias("loadable"),
     )
 
 
