@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from landfall.sources.storage import Storage, join_path
 
+_OPTIONS_LOCK = threading.Lock()
+_OPTION_USERS: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def get_session(app_name: str = "landfall") -> SparkSession:
     """Return the session of a command-line job. Master and resources come from spark-submit."""
@@ -26,15 +31,26 @@ def get_session(app_name: str = "landfall") -> SparkSession:
 
 @contextmanager
 def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL options for the length of a block, except those that the session sets itself."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
+    """Apply SQL options for the length of a block, except those that the session sets itself.
+
+    Jobs may share a session from several threads. The first block to ask for an option sets it, and
+    it holds until the last block that asked for it ends.
+    """
+    with _OPTIONS_LOCK:
+        held = [name for name in options if _OPTION_USERS[spark, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            if not _OPTION_USERS[spark, name]:
+                spark.conf.set(name, options[name])
+            _OPTION_USERS[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _OPTIONS_LOCK:
+            for name in held:
+                _OPTION_USERS[spark, name] -= 1
+                if not _OPTION_USERS[spark, name]:
+                    del _OPTION_USERS[spark, name]
+                    spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
