@@ -1,8 +1,8 @@
 """Forecasting each port's daily arrivals.
 
 A forecast is the port's daily mean over the last year, times two national factors: one for the
-weekday, and one for how the same calendar week compared with the preceding year in earlier years,
-which covers both season and growth. Ports are too small to show these patterns one by one.
+weekday, and one for how the same calendar week compared with the preceding year in all earlier
+years, which covers both season and growth. Ports are too small to show these patterns one by one.
 """
 
 from __future__ import annotations
@@ -19,28 +19,26 @@ from landfall.runtime import materialize
 from landfall.settings import REPORTING_YEAR
 
 _DAYS_PER_YEAR = 365.25
-_LEVEL_DAYS = 364
-_EARLIER_YEARS = 3
-_HISTORY_DAYS = round(_EARLIER_YEARS * _DAYS_PER_YEAR) + _LEVEL_DAYS
 
 # A factor is drawn towards 1 as if this many further travellers had shown no pattern.
 _PRIOR_TRAVELLERS = 20
 
 
-def forecast_arrivals(travellers: DataFrame, last_known: date, weeks: int = 4) -> DataFrame:
-    """The ``forecast`` for every known port and day after ``last_known``, next to the ``actual``."""
+def forecast_arrivals(
+    travellers: DataFrame, last_known: date, weeks: int = 4, level_days: int = 364
+) -> DataFrame:
+    """The ``forecast`` for every known port and day after ``last_known``, next to the ``actual``.
+
+    A port's level is its mean over the last ``level_days``. The factors come from all history.
+    """
     dated = travellers.selectExpr("port", "arrived_on AS day").dropna()
     daily = materialize(count_by(dated, "port", "day"))
     past = daily.withColumn("days_ago", F.datediff(F.lit(last_known), "day")).where("days_ago >= 0")
+    known_days = (past.agg(F.max("days_ago")).first()[0] or 0) + 1
 
-    national = np.zeros(_HISTORY_DAYS)
-    recent = past.where(F.col("days_ago") < _HISTORY_DAYS).groupBy("days_ago").sum("n")
-    totals = recent.toArrow()
-    national[totals[0].to_numpy()] = totals[1].to_numpy()
-    national = np.trim_zeros(national, "b")
-
-    levels = _port_levels(past, n_days=min(max(len(national), 1), _LEVEL_DAYS))
-    factors = F.posexplode(F.lit(_daily_factors(national, weeks).tolist())).alias("ahead", "factor")
+    levels = _port_levels(past, min(known_days, level_days))
+    by_day = np.outer(_week_factors(past, weeks, level_days), _weekday_factors(past, known_days)).ravel()
+    factors = F.posexplode(F.lit(by_day.tolist())).alias("ahead", "factor")
     forecasts = levels.select("*", factors).selectExpr(
         "port", f"date_add(DATE '{last_known}', ahead + 1) AS day", "level * factor AS forecast"
     )
@@ -56,17 +54,32 @@ def _port_levels(past: DataFrame, n_days: int) -> DataFrame:
     return means.groupBy("port").agg(F.expr(level))
 
 
-def _daily_factors(national: np.ndarray, weeks: int) -> np.ndarray:
-    """One factor per coming day, from national counts that run backwards from the last known day."""
-    seen, usual = np.zeros(weeks), 0.0
-    for years in range(1, _EARLIER_YEARS + 1):
-        then = round(years * _DAYS_PER_YEAR)
-        year_before = national[then : then + _LEVEL_DAYS]
-        if len(year_before) >= _LEVEL_DAYS / 2 and then >= 7 * weeks:
-            seen += national[then - 7 * weeks : then][::-1].reshape(weeks, 7).sum(axis=1)
-            usual += 7 * year_before.mean()
-    by_weekday = national[: len(national) // 7 * 7].reshape(-1, 7).sum(axis=0)[::-1]
-    return np.outer(_factor(seen, usual), _factor(by_weekday, by_weekday.mean())).ravel()
+def _week_factors(past: DataFrame, weeks: int, level_days: int) -> np.ndarray:
+    """How each coming week compared with the level before it, over all years in which both are known."""
+    nearest = f"floor((days_ago - {level_days}) / {_DAYS_PER_YEAR}D)"
+    furthest = f"ceil((days_ago + {7 * weeks}) / {_DAYS_PER_YEAR}D)"
+    national = past.groupBy("days_ago").agg(F.sum("n").alias("n"))
+    by_year = national.selectExpr("*", f"explode(sequence({nearest}, {furthest})) AS years_ago")
+    shifted = by_year.withColumn("anniversary", F.expr(f"int(bround(years_ago * {_DAYS_PER_YEAR}))"))
+    days = shifted.where(f"anniversary >= {7 * weeks}").withColumn("back", F.expr("days_ago - anniversary"))
+
+    in_level = f"FILTER (WHERE back BETWEEN 0 AND {level_days - 1})"
+    years = days.groupBy("anniversary").agg(
+        F.expr(f"sum(n) {in_level} AS level_total"),
+        F.expr(f"max(back + 1) {in_level} AS known_days"),
+        *(F.expr(f"sum(n) FILTER (WHERE floor(back / 7) = {-1 - n}) AS week_{n}") for n in range(weeks)),
+    )
+    sums = ["7 * level_total / known_days", *(f"week_{n}" for n in range(weeks))]
+    usable = years.where(f"2 * known_days >= {level_days}")
+    usual, *seen = usable.selectExpr(*(f"nvl(sum({term}), 0)" for term in sums)).first()
+    return _factor(np.array(seen), usual)
+
+
+def _weekday_factors(past: DataFrame, known_days: int) -> np.ndarray:
+    """How each of the next seven weekdays compared with the mean of them, over all whole weeks."""
+    sums = [f"nvl(sum(n) FILTER (WHERE days_ago % 7 = {6 - ahead}), 0)" for ahead in range(7)]
+    totals = np.array(past.where(f"days_ago < {known_days // 7 * 7}").selectExpr(*sums).first())
+    return _factor(totals, totals.mean())
 
 
 def _factor(seen: np.ndarray, usual: float) -> np.ndarray:

@@ -1,101 +1,126 @@
 """Guessing persons from their traits and travel dates, without using any number.
 
-Two entries with the same traits are likely one person only if few strangers share those traits. So
-each entry gets its expected number of such *lookalikes* from the frequencies of its traits: origin,
-residence, year of birth and visa class, or, where those are too common, the port as well. Entries
-with the same rare traits are put in order of arrival, and each continues the person of the one
-before it if their dates and genders fit. Only neighbours in that order are compared.
-
-A group of ``n`` out of ``N`` entries has at least ``n * n / N`` lookalikes, so a group that is rare
-enough to be sorted holds no more than a few times the square root of all entries.
+Entries are sorted by arrival within blocks of equal traits, and each is compared with the one before
+it. That is done for a broad block and for narrower ones, so a traveller with common traits still
+meets their last trip through the same port and airline. How common the traits are weighs the score
+of a comparison; it never decides whether one is made. The sort is by ranges, so a large block is
+spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.records import stack
+from landfall.operators.components import chain_heads
+from landfall.operators.ordering import with_position
+from landfall.operators.records import greatest_per_key
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.runtime import materialize
 
-_RECORD = [
-    "cicid", "year", "month", "port", "origin", "residence", "age", "gender", "arrived_on",
-    "departed_on", "visa", "admnum", "insnum",
-]
-_BORN = "year(arrived_on) - bigint(age) AS born"
+_COHORT = ["origin", "residence", "born", "visa"]
+_BLOCKS = [_COHORT, [*_COHORT, "port"], [*_COHORT, "port", "airline"]]
+
+# Traits that may change between trips: how often a person keeps one out of habit, and among whom its
+# values are counted to tell how often two strangers share it.
+_HABITS = {
+    "gender": (0.99, "visa"),
+    "port": (0.5, "origin"),
+    "airline": (0.3, "origin"),
+    "destination": (0.1, "port"),
+}
 _FREQUENCIES = {
-    "n_cohort": ["born", "visa"],
-    "n_home": ["origin", "residence"],
-    "n_route": ["origin", "residence", "port"],
+    "n_home": ("origin", "residence"),
+    "n_cohort": ("born", "visa"),
+    **{f"n_{trait}": (among, trait) for trait, (_, among) in _HABITS.items()},
+    **{f"n_of_{among}": (among,) for _, among in _HABITS.values()},
 }
+# A trip that lies within another of equal traits shows that several persons share them.
+_CLASH_ODDS = 0.1
 
 
-def guess_persons(
-    entries: DataFrame, max_lookalikes: float = 3, max_gap_days: int = 540, min_score: float = 0.6
-) -> DataFrame:
-    """Give every entry an ``entry_id``, which its exact copies share, and a ``person_id``.
-
-    A person is named after their first entry. Each later trip has a ``score``: the chance that no
-    stranger with the same traits would have arrived since the trip before. One person's recorded stays
-    can overlap, so only a trip that lies wholly within the one before counts as someone else's;
-    ``contested`` marks the traits that such a trip proves to be shared. An entry with common or
-    unknown traits stays a person of its own, and is not shuffled at all.
-    """
-    records = entries.select(*_RECORD, F.expr(_BORN), F.xxhash64(*_RECORD).alias("entry_id"))
-    rated = _with_rare_traits(records, max_lookalikes)
-    common = rated.where("traits IS NULL").selectExpr("*", "entry_id AS person_id", "false AS contested")
-    rare = _chain_trips(rated.where("traits IS NOT NULL"), max_gap_days, min_score)
-    return stack([rare, common]).select(*_RECORD, "entry_id", "person_id", "score", "contested")
-
-
-def _with_rare_traits(records: DataFrame, max_lookalikes: float) -> DataFrame:
-    """Add a hash of the fewest ``traits`` that are rare, if any, and their ``lookalikes_per_day``.
+def guess_persons(entries: DataFrame, typical_gap_days: float = 140, min_score: float = 0.5) -> DataFrame:
+    """Give every entry an ``entry_id``, which only its exact copies share, and a ``person_id``.
 
-    Lookalikes are estimated as if year of birth and visa were independent of the other traits.
+    ``best_score`` is the probability that the entry continues the likeliest of the earlier trips it was
+    compared with. It is null only without a date of arrival or an earlier entry of the same origin,
+    residence, year of birth and visa. From ``min_score`` on, the entry claims that trip. The strongest
+    claim links the two and is repeated as ``score``; ``contested`` marks the entries of a trip that
+    several claimed. A person is named after their first entry.
     """
-    columns = ["origin", "residence", "port", "born", "visa", "arrived_on"]
-    counted_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in columns))
-    groups = records.groupingSets([*_FREQUENCIES.values(), ["arrived_on"]], *columns)
-    counts = materialize(groups.agg(F.expr("count(*) AS n"), counted_by.alias("counted_by")))
-    for name, keys in _FREQUENCIES.items():
-        lookup = counts.where(F.col("counted_by") == ",".join(keys))
-        records = records.join(lookup.selectExpr(*keys, f"n AS {name}"), keys, "left")
-    days = counts.where("counted_by = 'arrived_on'")
-    n_entries, n_days = days.selectExpr("greatest(sum(n), 1)", "greatest(count(*), 1)").first()
-
-    anywhere, at_port = (f"({place} / {n_entries} * n_cohort)" for place in ("n_home", "n_route"))
-    traits = "origin, residence, born, visa"
+    # JSON names each value's column, so values cannot shift into a neighbouring null.
+    identity = F.expr("left(sha2(to_json(struct(*)), 256), 32) AS entry_id")
+    records = materialize(entries.select("*", identity))
+    best = materialize(_likeliest_previous(_neighbouring_trips(_trips(records)), typical_gap_days))
+
+    claims = best.where(F.col("best_score") >= min_score)
+    links = materialize(greatest_per_key(claims, "previous", ["best_score"], count_as="n_claims"))
+    heads = chain_heads(links.select("entry_id", "previous").toDF("node", "head")).toDF("entry_id", "head")
+    disputes = claims.join(links.where("n_claims > 1"), "previous", "left_semi")
+    disputed = disputes.selectExpr("explode(array(entry_id, previous)) AS entry_id", "true AS disputed")
+
+    for facts in (best, heads, disputed.distinct()):
+        records = records.join(facts, "entry_id", "left")
     return records.selectExpr(
-        "*",
-        f"""CASE WHEN {anywhere} <= {max_lookalikes} THEN xxhash64({traits})
-                 WHEN {at_port} <= {max_lookalikes} THEN xxhash64({traits}, port) END AS traits""",
-        f"if({anywhere} <= {max_lookalikes}, {anywhere}, {at_port}) / {n_days} AS lookalikes_per_day",
+        *entries.columns,
+        "entry_id",
+        "nvl(head, entry_id) AS person_id",
+        "best_score",
+        "nvl2(head, best_score, NULL) AS score",
+        "disputed IS TRUE AS contested",
     )
 
 
-def _chain_trips(rare: DataFrame, max_gap_days: int, min_score: float) -> DataFrame:
-    """Compare each entry with the one before it under the same traits, and name the chains."""
-    in_order = Window.partitionBy("traits").orderBy("arrived_on", "entry_id")
-    previous = F.lag(F.struct("entry_id", "arrived_on", "departed_on", "gender")).over(in_order)
-    gap = "datediff(arrived_on, previous.arrived_on)"
-    compared = rare.withColumn("previous", previous).selectExpr(
-        "*",
-        "entry_id <=> previous.entry_id AS copy",
-        f"({gap} = 0 OR departed_on <= previous.departed_on) IS TRUE AS clash",
-        f"exp(-lookalikes_per_day * {gap}) AS chance",
-    )
-    fits = f"NOT clash AND {gap} <= {max_gap_days} AND (gender <> previous.gender) IS NOT TRUE"
-    scored = compared.selectExpr("*", f"if({fits} AND chance >= {min_score}, chance, NULL) AS score")
-
-    first_trip = F.expr("if(score IS NULL AND NOT copy, entry_id, NULL)")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return scored.withColumns(
-        {
-            "person_id": F.last(first_trip, ignorenulls=True).over(in_order),
-            "contested": F.expr("any(clash AND NOT copy)").over(whole_group),
-        }
+def _trips(records: DataFrame) -> DataFrame:
+    """Each dated entry once, with how many ``strangers`` of its cohort arrive a day, and its traits' shares.
+
+    Strangers are estimated as if year of birth and visa were independent of origin and residence.
+    """
+    born = F.expr("year(arrived_on) - bigint(age)")
+    dated = records.where("arrived_on IS NOT NULL").withColumn("born", born)
+    traits = [*_COHORT, *_HABITS]
+    trips = materialize(dated.select("entry_id", "arrived_on", "departed_on", *traits).distinct())
+
+    keys = {name: f"xxhash64(to_json(struct({', '.join(by)})))" for name, by in _FREQUENCIES.items()}
+    listed = ", ".join(f"'{name}', {key}" for name, key in keys.items())
+    counts = materialize(trips.selectExpr(f"explode(map({listed}))").groupBy("key", "value").count())
+    n_trips, n_days = trips.selectExpr("count(*)", "count(DISTINCT arrived_on)").first()
+    for name, key in keys.items():
+        lookup = counts.where(F.col("key") == name).selectExpr("value", f"count AS {name}")
+        trips = trips.withColumn("value", F.expr(key)).join(lookup, "value")
+    shares = {f"{trait}_share": F.expr(f"n_{trait} / n_of_{among}") for trait, (_, among) in _HABITS.items()}
+    return trips.withColumns(shares | {"strangers": F.expr(f"n_home / {n_trips} * n_cohort / {n_days}")})
+
+
+def _neighbouring_trips(trips: DataFrame) -> DataFrame:
+    """Each trip, as ``later``, with the one before it in each of its blocks, as ``earlier``."""
+    blocks = ", ".join(f"xxhash64({n}, to_json(struct({', '.join(by)})))" for n, by in enumerate(_BLOCKS))
+    compared = ["entry_id", "arrived_on", "departed_on", *_HABITS]
+    weights = ["strangers", *(f"{trait}_share" for trait in _HABITS)]
+    listed = trips.selectExpr(f"explode(array({blocks})) AS block", *compared, *weights)
+    placed = with_position(listed, ["block", "arrived_on", "entry_id"])
+    later = placed.select("block", "position", F.struct(*compared, *weights).alias("later"))
+    earlier = placed.select("block", F.expr("position + 1 AS position"), F.struct(*compared).alias("earlier"))
+    return later.join(earlier, ["position", "block"])
+
+
+def _likeliest_previous(pairs: DataFrame, typical_gap_days: float) -> DataFrame:
+    """Set the rate at which the earlier traveller returns after such a gap against that of strangers."""
+    gap = "datediff(later.arrived_on, earlier.arrived_on)"
+    factors = [
+        f"exp(-{gap} / {typical_gap_days}) / {typical_gap_days} / later.strangers",
+        *(
+            f"nvl(1 - {kept} + {kept} * int(later.{trait} = earlier.{trait}) / later.{trait}_share, 1)"
+            for trait, (kept, _) in _HABITS.items()
+        ),
+    ]
+    odds = " * ".join(factors)
+    compared = pairs.groupBy("later.entry_id").agg(
+        F.expr(f"max(struct({odds} AS odds, earlier.entry_id AS previous)) AS best"),
+        F.expr(f"any({gap} = 0 OR later.departed_on <= earlier.departed_on) AS clash"),
     )
+    score = f"1 - 1 / (1 + best.odds * if(clash, {_CLASH_ODDS}, 1)) AS best_score"
+    return compared.selectExpr("entry_id", "best.previous", score)
 
 
 def score_guesses(guesses: DataFrame) -> DataFrame:

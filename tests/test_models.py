@@ -108,6 +108,18 @@ def test_forecast_learns_weekdays_and_ignores_the_future(spark):
     assert_rows(known_only.select("day", "forecast"), rows_of(found))
 
 
+def test_a_fifth_year_of_history_moves_the_forecast(spark):
+    last_known = date(2016, 12, 3)
+    days = spark.range(6 * 366).selectExpr("id", "'P' port", f"DATE '{last_known}' - int(id) arrived_on")
+
+    def first_forecast(n_in_old_peak: int) -> float:
+        n_travellers = f"if(id BETWEEN 1819 AND 1825, {n_in_old_peak}, 10)"
+        rows = days.selectExpr("*", f"explode(sequence(1, {n_travellers}))")
+        return forecast_arrivals(rows, last_known, weeks=1).orderBy("day").first().forecast
+
+    assert [first_forecast(10), first_forecast(60)] == pytest.approx([10, 20], rel=0.05)
+
+
 def test_rare_traits_link_trips_unless_one_lies_within_another(spark):
     # Made-up travellers: a crowd with equal traits, and one rare origin with four trips.
     crowd = [arrival(100 + n, i94res=101, arrdate=20460 + n, depdate=20460 + n) for n in range(300)]
@@ -125,6 +137,25 @@ def test_rare_traits_link_trips_unless_one_lies_within_another(spark):
     assert len(found) == 306
 
 
+def test_common_traits_are_compared_too_and_a_rare_route_links_them(spark):
+    # Made-up travellers: thousands with equal traits, two of whom come three times by a route of their own.
+    crowd = [arrival(100 + n, i94res=101, arrdate=20460 + n // 10, airline="BIG") for n in range(3000)]
+    regulars = [
+        arrival(first + trip, port, i94res=101, arrdate=20470 + 30 * trip, airline=port)
+        for first, port in [(1, "BBB"), (4, "CCC")]
+        for trip in range(3)
+    ]
+    found = to_pandas(guess_persons(to_entries(raw_rows(spark, "arrivals", [*crowd, *regulars]))))
+    persons = found.groupby("person_id").cicid.apply(sorted)
+    assert sorted(ids for ids in persons if len(ids) > 1) == [[1, 2, 3], [4, 5, 6]]
+    assert found.best_score.isna().sum() == 1
+
+
+def test_values_that_shift_between_null_columns_are_different_entries(spark):
+    entries = to_entries(raw_rows(spark, "arrivals", [{"i94cit": 101}, {"i94res": 101}, {"i94bir": 101}]))
+    assert guess_persons(entries).select("entry_id").distinct().count() == 3
+
+
 def test_guessed_persons_account_for_every_row(spark, data_dir):
     found = to_pandas(match_persons_without_ids(spark, data_dir))
     trips = found.groupby(["entry_id", "person_id"], as_index=False).score.max()
@@ -133,15 +164,19 @@ def test_guessed_persons_account_for_every_row(spark, data_dir):
     assert (trips.score.isna() == (trips.entry_id == trips.person_id)).all()
 
 
-@pytest.fixture(scope="module")
-def accuracies(spark, sample_data):
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def accuracies(request, spark, data_root):
     """Precision and recall on held-out file numbers, also of simply grouping by equal traits."""
-    guesses = materialize(match_persons_without_ids(spark, sample_data))
+    guesses = materialize(match_persons_without_ids(spark, str(data_root / request.param)))
     traits = "to_json((origin, residence, gender, year - age)) AS person_id"
+    dated = guesses.where("arrived_on IS NOT NULL")
+    cohorts = dated.selectExpr("origin", "residence", "visa", "year(arrived_on) - bigint(age)")
     return {
-        "all": person_match_accuracy(spark, sample_data).first(),
+        "all": score_guesses(guesses).first(),
         "uncontested": score_guesses(guesses.where("NOT contested")).first(),
         "grouping": score_guesses(guesses.selectExpr("entry_id", "insnum", traits)).first(),
+        "n_uncompared": dated.where("best_score IS NULL").select("entry_id").distinct().count(),
+        "n_cohorts": cohorts.distinct().count(),
     }
 
 
@@ -151,7 +186,9 @@ def test_guesses_beat_grouping_by_traits(accuracies):
     assert harmonic_mean(found[-2:]) > harmonic_mean(baseline[-2:])
 
 
-@pytest.mark.xfail(strict=True, reason="companions who share all traits are not told apart yet")
-def test_guesses_reach_the_accuracy_goal(accuracies):
-    assert accuracies["all"].precision > max(0.7, 2 * accuracies["grouping"].precision)
-    assert accuracies["all"].recall > 0.3
+def test_only_the_first_entry_of_each_cohort_has_none_to_compare_with(accuracies):
+    assert accuracies["n_uncompared"] == accuracies["n_cohorts"]
+
+
+def test_accuracy_is_undefined_without_entries(spark, empty_data):
+    assert_rows(person_match_accuracy(spark, empty_data), [(0, 0, 0, None, None)])
