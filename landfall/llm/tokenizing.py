@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,11 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from landfall.llm.batches import offsets_of, spans, text_slices
+from landfall.llm.batches import text_slices
 
 _REMEMBERED_BYTES = 32 << 20
-_WORD_BYTES_PER_CALL = 1 << 15
-_SPACING_SAMPLE = " It's  3.5\tkm -\n\nto the café, \r\n(or so) "
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_CLOSING_MARKS = '.,;:!?")#$%&*'
+_CLOSED_WORD = f"^([{_LATIN_LETTERS}]+)([{_CLOSING_MARKS}]+)$"
 
 
 @dataclass(frozen=True)
@@ -30,19 +31,17 @@ class Vocabulary:
     def from_file(cls, path: str, end_id: int, word_wise: bool = False) -> Vocabulary:
         """Load a JSON file of the ``tokenizers`` library. Nothing is ever truncated or padded.
 
-        Set ``word_wise`` for a tokenizer that splits at white space and drops it. Each task then
-        encodes a distinct word once, which gives the same ids many times faster. A tokenizer that
-        plainly does not work that way is refused.
+        Set ``word_wise`` for a tokenizer that drops white space and takes runs of letters apart from
+        punctuation. Each task then encodes a distinct word once, which gives the same ids several
+        times faster. A tokenizer that gives other ids that way on a trial text is refused.
         """
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole = tokenizer.encode(_SPACING_SAMPLE, add_special_tokens=False)
-        in_words = tokenizer.encode(_SPACING_SAMPLE.split(), is_pretokenized=True, add_special_tokens=False)
-        if word_wise and whole.ids != in_words.ids:
+        dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
+        if word_wise and not _works_word_wise(tokenizer, dtype):
             raise ValueError(f"The tokens of {path} depend on white space, so it cannot work word by word")
-        largest = max(end_id, *tokenizer.get_vocab().values())
-        return cls(tokenizer.to_str(), end_id, np.dtype("<u2" if largest < 2**16 else "<u4"), word_wise)
+        return cls(tokenizer.to_str(), end_id, dtype, word_wise)
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
@@ -67,26 +66,31 @@ class _TextEncoder:
         self._type = pa.list_(pa.from_numpy_dtype(dtype))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([encoding.ids for encoding in encodings], self._type)
+        return pa.array([self._encode(text) for text in texts.to_numpy(zero_copy_only=False)], self._type)
 
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-class _WordEncoder:
-    """Hands each new word to the tokenizer, and remembers a bounded number of the answers."""
+
+class _WordEncoder(_TextEncoder):
+    """Hands each new word to the tokenizer, and remembers a bounded number of the answers.
+
+    Normalising and splitting take two thirds of the tokenizer's time. For Latin letters they are
+    therefore done once a letter, and a word of those goes straight to the tokenizer's model.
+    """
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
-        self._tokenizer, self._dtype = tokenizer, dtype
+        super().__init__(tokenizer, dtype)
+        self._model, self._letters = tokenizer.model, frozenset(_LATIN_LETTERS)
+        self._spelling = {ord(letter): _as_model_input(tokenizer, letter) for letter in _LATIN_LETTERS}
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        numbered = words.flatten().dictionary_encode()
-        ids = self._look_up(numbered.dictionary).take(numbered.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        return _word_by_word(texts.cast(pa.string()), self._apart_from_closing_marks)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(self._dtype)))
+    def _apart_from_closing_marks(self, words: pa.Array) -> pa.ListArray:
+        detached = pc.replace_substring_regex(words, _CLOSED_WORD, r"\1 \2")
+        return _word_by_word(detached, self._look_up)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
@@ -94,12 +98,41 @@ class _WordEncoder:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = spans(pc.binary_length(new).to_numpy(), _WORD_BYTES_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *(self._encode(new[span].to_pylist()) for span in calls)])
+        self._ids = pa.concat_arrays([self._ids, super().__call__(new)])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 
-    def _encode(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(offsets_of(sizes), np.array(encoding.ids, self._dtype))
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], self._type)
+
+    def _encode(self, text: str) -> list[int]:
+        if text and self._letters.issuperset(text):
+            return [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        return super()._encode(text)
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text, with every distinct word among them encoded once."""
+    words = pc.ascii_split_whitespace(texts)
+    numbered = words.flatten().dictionary_encode()
+    ids = encode(numbered.dictionary).take(numbered.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+def _as_model_input(tokenizer: Tokenizer, text: str) -> str:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
+
+
+def _works_word_wise(tokenizer: Tokenizer, dtype: np.dtype) -> bool:
+    trials = [
+        " It's  3.5\tkm -\n\nto the café, \r\n(or\vso\f) ",
+        f"{_LATIN_LETTERS} {_LATIN_LETTERS[::-1]}",
+        *(f"Yes{mark} no{mark * 3}" for mark in _CLOSING_MARKS),
+        *(token.content for token in tokenizer.get_added_tokens_decoder().values()),
+    ]
+    texts = pa.array(trials)
+    return _WordEncoder(tokenizer, dtype)(texts) == _TextEncoder(tokenizer, dtype)(texts)
