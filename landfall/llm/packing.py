@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,9 +49,9 @@ def pack_documents(
     ends in the end id, so a null or empty text is one token. Null ids and repeated rows are packed
     like any other, other columns are ignored, and no rows give no rows.
 
-    The pieces are dealt in turn to shards worth about ``shard_bytes`` of text, so no id, source or
-    long document can overload one. Each shard is packed by `fit_bins`, with ties in order of id, and
-    its sequences come in a seeded random order.
+    The pieces are dealt to shards worth about ``shard_bytes`` of text, in such a way that no source,
+    mass of copies or long document can overload one. Each shard is packed by `fit_bins`, with ties in
+    order of id, and its sequences come in a seeded random order.
     """
     if not capacities or min(capacities) < 1:
         raise ValueError("capacities must hold at least one length, and only positive ones")
@@ -60,28 +60,38 @@ def pack_documents(
     n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
     cut = partial(_cut_and_deal, vocabulary, max(capacities), n_bytes // shard_bytes + 1)
     costs, dtype = {capacity: cost(capacity) for capacity in capacities}, vocabulary.dtype
-    shards = rows.mapInArrow(cut, _PIECE_SCHEMA).groupBy("shard")
+    drawn = rows.withColumn("draw", F.xxhash64("doc_id", "text", F.spark_partition_id()))
+    shards = drawn.mapInArrow(cut, _PIECE_SCHEMA).groupBy("shard")
     return shards.applyInArrow(lambda pieces: _pack_shard(pieces, costs, dtype), _SEQUENCE_SCHEMA)
 
 
 def _cut_and_deal(
     vocabulary: Vocabulary, longest: int, n_shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    next_shard = np.random.default_rng(TaskContext.get().partitionId()).integers(n_shards)
+    """Cut texts into pieces. A row's draw names a shard, and its further pieces and repeats take the next.
+
+    The order of a task's rows thus has no bearing on the deal, and a task that is run again repeats it.
+    """
+    repeats: Counter[int] = Counter()
+
+    def first_shard(draw: int) -> int:
+        repeats[draw] += 1
+        return (draw + repeats[draw]) % n_shards
+
     for batch, ids, sizes in vocabulary.encode(batches):
+        first_shards = np.array([first_shard(draw) for draw in batch["draw"].to_pylist()])
         n_pieces = -(-sizes // longest)
         owners = owners_of(n_pieces)
         starts = ranges(np.zeros_like(n_pieces), n_pieces) * longest
         pieces = np.split(ids, (offsets_of(sizes)[owners] + starts)[1:])
         yield pa.record_batch(
             {
-                "shard": (next_shard + np.arange(len(pieces))) % n_shards,
+                "shard": (first_shards[owners] + starts // longest) % n_shards,
                 "doc_id": batch["doc_id"].take(owners),
                 "start": starts,
                 "ids": pa.array([piece.tobytes() for piece in pieces]),
             }
         )
-        next_shard += len(pieces)
 
 
 def _pack_shard(pieces: pa.Table, costs: Mapping[int, float], dtype: np.dtype) -> pa.Table:

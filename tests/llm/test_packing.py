@@ -51,6 +51,17 @@ def test_every_token_is_packed_exactly_once(docs, tokenize):
     assert sum(sequence[2] for sequence in sequences) >= 0.97 * sum(sequence[1] for sequence in sequences)
 
 
+def test_a_mass_of_copies_is_spread_and_the_order_of_rows_does_not_matter(spark):
+    rows = spark.range(0, 3000, 1, 2).selectExpr("id", "if(id % 3 = 0, 0, id) AS doc_id", "'a text' AS text")
+    one, other = (
+        rows_of(pack_documents(docs, recipe.vocabulary(), (64,), shard_bytes=21_001))
+        for docs in (rows, rows.sortWithinPartitions("id", ascending=False))
+    )
+    assert sorted(one) == sorted(other)
+    per_shard = Counter(sequence[0] >> 32 for sequence in one for _ in sequence[3])
+    assert len(per_shard) == 10 and max(per_shard.values()) < 360
+
+
 def test_capacities_must_be_positive(no_docs):
     with pytest.raises(ValueError, match="positive"):
         pack_documents(no_docs, recipe.vocabulary(), (0, 512))
