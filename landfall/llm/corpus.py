@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.sql import quoted
 from landfall.sources.storage import join_path
 
 TABLES = {
@@ -28,6 +29,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spare_names(rows: DataFrame, *wanted: str) -> list[str]:
+    """Names for working columns: the wanted ones, behind more underscores than any column of ``rows``."""
+    n_underscores = 1 + max(len(name) - len(name.lstrip("_")) for name in rows.columns)
+    return ["_" * n_underscores + name for name in wanted]
+
+
 def or_empty(name: str) -> Column:
     """A text column with null as the empty text."""
     return F.coalesce(name, F.lit(""))
@@ -49,7 +56,10 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     Of rows with the same id and text, the one whose other columns come first as JSON stays. Spark
     trims those before it shuffles, and the join reuses that shuffle, so the texts move once.
     """
-    packed = docs.select(document_key().alias("doc_key"), F.struct("*").alias("doc"))
-    repeats = Window.partitionBy("doc_key").orderBy(F.to_json(F.col("doc").dropFields("text")))
-    single = packed.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return single.join(keys.select("doc_key"), "doc_key", "semi").select("doc.*")
+    key, repeat = spare_names(docs, "doc_key", "repeat")
+    others = F.to_json(F.struct(*map(quoted, docs.drop("text").columns)))
+    numbered = docs.withColumn(key, document_key()).withColumn(
+        repeat, F.row_number().over(Window.partitionBy(key).orderBy(others))
+    )
+    single = numbered.where(F.col(repeat) == 1)
+    return single.join(keys.select(F.col("doc_key").alias(key)), key, "semi").drop(key, repeat)

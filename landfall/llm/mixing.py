@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.corpus import spare_names
 from landfall.runtime import materialize
 
 # The random bits that a double can hold.
@@ -62,15 +63,18 @@ def mix_sources(
     All columns are kept. ``copy`` numbers a document's copies from 0 and ``shuffle_key`` is what the
     result is sorted by; columns of those names are replaced.
     """
-    rates = repetition_rates(docs, weight, epochs, size)
-    packed = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), F.struct("*").alias("doc"))
-    rated = packed.join(rates, F.col("doc.source").eqNullSafe(F.col("source")))
-    uniform = F.shiftrightunsigned("draw", 64 - _UNIFORM_BITS) / float(2**_UNIFORM_BITS)
-    n_copies = poisson_quantile(uniform, F.col("rate"))
-    copies = rated.select("doc", F.posexplode(F.array_repeat("draw", n_copies)).alias("copy", "draw"))
-    shuffle_key = F.xxhash64("draw", "copy")
-    marked = F.col("doc").withField("copy", F.col("copy")).withField("shuffle_key", shuffle_key)
-    return copies.select(marked.alias("doc")).select("doc.*").orderBy("shuffle_key")
+    rated_source, rate, draw, task = spare_names(docs, "source", "rate", "draw", "task")
+    rates = repetition_rates(docs, weight, epochs, size).select("source", "rate").toDF(rated_source, rate)
+    rated = docs.join(rates, F.col("source").eqNullSafe(F.col(rated_source)))
+    drawn = rated.withColumn(draw, F.xxhash64(F.lit(seed), "doc_id", "text"))
+
+    uniform = F.shiftrightunsigned(draw, 64 - _UNIFORM_BITS) / float(2**_UNIFORM_BITS)
+    n_copies = poisson_quantile(uniform, F.col(rate))
+    numbers = F.transform(F.array_repeat(F.lit(0), n_copies), lambda _, number: number)
+    copies = drawn.withColumn("copy", F.explode(numbers))
+    # The task is the last sort key, so that a mass of repeated rows is cut into several ranges too.
+    keyed = copies.withColumns({"shuffle_key": F.xxhash64(draw, "copy"), task: F.spark_partition_id()})
+    return keyed.drop(rated_source, rate, draw).orderBy("shuffle_key", task).drop(task)
 
 
 def poisson_quantile(uniform: Column, mean: Column) -> Column:

@@ -15,7 +15,7 @@ from landfall.runtime import small_table
 # Names that the operators use for columns of their own.
 CLASHING = """address bucket code component copy digest doc doc_key draw group_size hashes host keep_id kept
 path rate repeat row row_id rule score shard size split start terms toxic variant verdict votes
-words""".split()
+words _doc_key _draw _rate _repeat _source _task a.b""".split()
 
 
 def prose(seed: int, n_words: int) -> str:
