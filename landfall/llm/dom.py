@@ -41,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
     popup promo recommended related replies reply share sharing side sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
+# Beside one of these, "header" means the article's own.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class such as "has-sidebar" or "tag-social" describes its element's page or subject instead.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -132,12 +134,12 @@ class _TreeBuilder(HTMLParser):
         """A heading's id repeats its words and classes in code name syntax, so neither is evidence."""
         if self._innermost(("pre", "code")):
             return False
-        words = {tag} & _FURNITURE_TAGS
-        for name in attributes.keys() & ({"class"} if tag in HEADINGS else {"class", "id"}):
-            words |= _FURNITURE_WORDS & _name_words(attributes[name])
-        if "header" in words and self._depths["article"]:
-            words.remove("header")
-        return bool(words) or attributes.get("role") in _FURNITURE_ROLES
+        names = [attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", "")]
+        words = _name_words(" ".join(names)) if any(names) else set()
+        hints = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+        if "header" in hints and (words & _ARTICLE_WORDS or self._innermost(("article", "main"))):
+            hints.remove("header")
+        return bool(hints) or attributes.get("role") in _FURNITURE_ROLES
 
 
 def _is_unseen(tag: str, attributes: dict[str, str]) -> bool:

@@ -118,16 +118,19 @@ class _Page:
             waiting += edge if self._is_clutter(item) else [*edge, *reversed(item.content), *edge]
 
     def _densest(self, elements: Sequence[Element]) -> Element:
-        """The container of the largest density sum; within a ``main`` or a titled ``article``, if any."""
-        declared: set[Element] = set()
+        """The container of the largest density sum, within the part that the page declares, if any.
+
+        That is a ``main``, or better an ``article`` that has the headline.
+        """
+        landmarks = [item for item in elements if item.tag in ("main", "article") and self._density[item]]
+        standing = {item: 1 for item in landmarks if item.tag == "main"}
+        standing |= {item: 2 for item in landmarks if item.tag == "article" and self._holds_headline(item)}
         for element in elements:
-            is_landmark = element.tag == "main" or element.tag == "article" and self._holds_headline(element)
-            if is_landmark and self._density[element] or element.parent in declared:
-                declared.add(element)
+            standing[element] = max(standing.get(element, 0), standing.get(element.parent, 0))
 
-        def score(element: Element) -> tuple[bool, float]:
+        def score(element: Element) -> tuple[int, float]:
             bonus = _HEADLINE_BONUS if self._holds_headline(element) else 1
-            return element in declared, bonus * self._density_sum(element)
+            return standing[element], bonus * self._density_sum(element)
 
         return max((element for element in elements if element.tag in _CONTAINERS), key=score)
 

@@ -35,6 +35,8 @@ LAYOUTS = {
     "headline apart": f"<div>{LINKS}</div><div><div>{TITLE}</div><div><div>{BODY}</div></div></div><p>Legal",
     "split in two": f"""<div>{LINKS}</div><div>{TITLE}<div class=text>{FIRST_HALF}</div>
         <div><a href=/buy>Buy now</a></div><div class=text>{SECOND_HALF}</div></div>""",
+    "own header": f"<div class=header>Site</div><div><div class=post-header>{TITLE}</div>{BODY}</div>",
+    "unnamed comments": f"<main><article>{TITLE}{BODY}</article><div>{CHATTER * 200}</div></main>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{'<br>'.join(LINES)}<tr><td>Small print</table>",
     "all in one form": f"<form><nav>{LINKS}</nav><div>{TITLE}{BODY}</div></form>",
 }
