@@ -25,6 +25,18 @@ def completeness(rows: DataFrame) -> DataFrame:
     )
 
 
+def completeness_and_distinct(rows: DataFrame, column: str) -> DataFrame:
+    """``column_name``, ``n_rows`` and ``n_valid`` of all columns and ``n_distinct`` of one, in one scan."""
+    names = [quoted(name) for name in rows.columns]
+    counts = ["count(*) AS _rows", *(f"count({name}) AS {name}" for name in names)]
+    by_value = rows.groupBy(F.col(quoted(column)).alias("_value")).agg(*map(F.expr, counts))
+    sums = [f"nvl(sum({name}), 0) AS {name}" for name in ["_rows", *names]]
+    totals = by_value.selectExpr("count(*) AS _values", *sums)
+    distinct = F.when(F.col("column_name") == column, F.col("_values")).alias("n_distinct")
+    listed = totals.unpivot(["_rows", "_values"], names, "column_name", "n_valid")
+    return listed.select("column_name", F.col("_rows").alias("n_rows"), "n_valid", distinct)
+
+
 def uniqueness(rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """One row: exact ``n_distinct``, ``n_duplicates`` (the surplus rows) and ``n_repeated_keys``.
 

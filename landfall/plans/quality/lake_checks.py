@@ -7,7 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.quality import compare_cardinality, completeness, uniqueness
+from landfall.operators.quality import (
+    compare_cardinality,
+    completeness,
+    completeness_and_distinct,
+    uniqueness,
+)
 from landfall.operators.records import key_list, stack, stack_labelled
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.schemas import RECORD_KEY
@@ -53,10 +58,17 @@ def check_cardinalities(tables: Tables) -> DataFrame:
 
 
 def check_lake(tables: Tables) -> DataFrame:
-    """The report after a load: completeness of all columns, uniqueness of the watched ones."""
-    repeats = check_uniqueness(tables, WATCHED_COLUMNS)
-    report = check_completeness(tables).join(repeats, ["table_name", "column_name"], "left")
-    return report.drop("n_null", "n_repeated_keys")
+    """The report after a load: completeness of all columns, uniqueness of the watched ones.
+
+    Each table's first watched column is counted in the scan that checks its completeness.
+    """
+    first = dict(reversed(WATCHED_COLUMNS))
+    scans = {name: completeness_and_distinct(rows, first[name]) for name, rows in tables.items()}
+    others = check_uniqueness(tables, [pair for pair in WATCHED_COLUMNS if pair not in first.items()])
+    keys = ["table_name", "column_name"]
+    report = stack_labelled(scans, "table_name").join(others.selectExpr(*keys, "n_distinct n"), keys, "left")
+    counted = report.selectExpr(*keys, "n_rows", "n_valid", "nvl(n_distinct, n) AS n_distinct")
+    return counted.selectExpr("*", "n_rows - n_distinct AS n_duplicates")
 
 
 def lake_completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
