@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, takewhile
+from itertools import groupby, islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,8 @@ _BOXES = frozenset("body center div dl ol section table ul".split())
 _SEQUEL_SHARE = 0.1
 # The density sum of the element that holds the headline counts this many times.
 _HEADLINE_BONUS = 2
+# More than a headline with its summary and byline.
+_SHORT_ARTICLE_CHARS = 500
 
 
 def main_text(html: Column) -> Column:
@@ -68,14 +70,17 @@ class Tally:
     tags: int = 0
     link_tags: int = 0
 
+    @property
+    def plain_chars(self) -> int:
+        return self.chars - self.link_chars
+
     def density(self, body: Tally) -> float:
         """Characters per tag, times a logarithm that grows as links get rarer than they are in the body."""
-        plain_chars = self.chars - self.link_chars
-        if not plain_chars:
+        if not self.plain_chars:
             return 0.0
         tags = max(self.tags, 1)
         expected_link_chars = max(body.link_chars, 1) / body.chars * self.chars
-        base = math.log(self.chars / plain_chars * self.link_chars + expected_link_chars + math.e)
+        base = math.log(self.chars / self.plain_chars * self.link_chars + expected_link_chars + math.e)
         plainness = self.chars / max(self.link_chars, 1) * tags / max(self.link_tags, 1)
         return self.chars / tags * math.log(plainness, base)
 
@@ -92,19 +97,15 @@ class _Page:
         self._threshold = min(self._density[step] for step in _lineage(self._best))
 
     def article(self) -> list[Element]:
-        """The best subtree with the headlines above it and its sequels, or the ``article`` around it."""
+        """The best subtree with its sequels and its headline, or the ``article`` around it."""
         if articles := [step for step in _lineage(self._best) if step.tag == "article"]:
             return articles[:1]
-        roots = [self._best]
-        for step in takewhile(lambda step: step.tag not in ("main", "body"), _lineage(self._best)):
-            siblings = step.parent.children
-            headlines = [other for other in siblings[: siblings.index(step)] if self._is_headline(other)]
-            if step is self._best:
-                chosen = {step, *headlines, *self._sequels(siblings)}
-                roots = [other for other in siblings if other in chosen]
-            elif not any(self._is_headline(root) or self._holds_headline(root) for root in roots):
-                roots = headlines[-1:] + roots
-        return roots
+        path = list(takewhile(lambda step: step.tag not in ("main", "body"), _lineage(self._best)))
+        roots = {self._best, *self._sequels(self._best.parent.children if path else [])}
+        if not any(self._is_headline(root) or self._holds_headline(root) for root in roots):
+            above = (other for step in path for other in _earlier_siblings(step))
+            roots.update(islice(filter(self._is_headline, above), 1))
+        return [element for element in self._tally if element in roots]
 
     def pieces(self, root: Element) -> Iterator[str | None]:
         """The texts under ``root`` in page order, without clutter, and None at the edges of blocks."""
@@ -120,24 +121,27 @@ class _Page:
     def _densest(self, elements: Sequence[Element]) -> Element:
         """The container of the largest density sum, within the part that the page declares, if any.
 
-        That is a ``main``, or better an ``article`` that has the headline.
+        Such a part is a ``main``, or what holds the headline if it is an ``article`` or as long as one.
         """
-        landmarks = [item for item in elements if item.tag in ("main", "article") and self._density[item]]
-        standing = {item: 1 for item in landmarks if item.tag == "main"}
-        standing |= {item: 2 for item in landmarks if item.tag == "article" and self._holds_headline(item)}
+        containers = [element for element in elements if element.tag in _CONTAINERS]
+        titled = set(filter(self._holds_headline, containers))
+        standing: dict[Element | None, int] = {None: 0}
         for element in elements:
-            standing[element] = max(standing.get(element, 0), standing.get(element.parent, 0))
+            plain_chars = self._tally[element].plain_chars
+            is_main = element.tag == "main" and plain_chars > 0
+            is_story = element in titled and (element.tag == "article" or plain_chars >= _SHORT_ARTICLE_CHARS)
+            standing[element] = standing[element.parent] + (is_main or is_story)
 
         def score(element: Element) -> tuple[int, float]:
-            bonus = _HEADLINE_BONUS if self._holds_headline(element) else 1
+            bonus = _HEADLINE_BONUS if element in titled else 1
             return standing[element], bonus * self._density_sum(element)
 
-        return max((element for element in elements if element.tag in _CONTAINERS), key=score)
+        return max(containers, key=score)
 
     def _density_sum(self, element: Element) -> float:
         """The densities of the children, with the element's own loose text as one more child."""
         tally, children = self._tally[element], element.children
-        if tally.chars == tally.link_chars:
+        if not tally.plain_chars:
             return 0.0
         loose = Tally(tally.chars - sum(self._tally[child].chars for child in children))
         return sum(self._density[child] for child in children) + loose.density(self._whole)
@@ -155,7 +159,7 @@ class _Page:
     def _is_headline(self, element: Element) -> bool:
         """Whether the element is an ``h1``, or a wrapper whose text is mostly one."""
         tallies = [self._tally[line] for line in (element, *element.children) if line.tag == "h1"]
-        return 2 * sum(tally.chars - tally.link_chars for tally in tallies) > self._tally[element].chars
+        return 2 * sum(tally.plain_chars for tally in tallies) > self._tally[element].chars
 
     def _holds_headline(self, element: Element) -> bool:
         return any(map(self._is_headline, element.children))
@@ -165,7 +169,7 @@ class _Page:
         if element.is_furniture:
             return True
         tally = self._tally[element]
-        is_sparse = self._density[element] < self._threshold or tally.link_chars == tally.chars
+        is_sparse = self._density[element] < self._threshold or not tally.plain_chars
         return element.tag in _BOXES and 2 * tally.link_chars > tally.chars and is_sparse
 
 
@@ -209,6 +213,11 @@ def _lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _earlier_siblings(element: Element) -> Iterator[Element]:
+    siblings = element.parent.children
+    return reversed(siblings[: siblings.index(element)])
+
+
 def _is_break(piece: str | None) -> bool:
     return piece is None
 

@@ -47,6 +47,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract(LAYOUTS[layout]).split("\n") == ["A title", *LINES]
 
 
+def test_a_headline_over_a_full_text_outweighs_any_number_of_unnamed_comments():
+    page = f"<div><h1>Site</h1></div><div>{TITLE}{BODY * 2}</div><div>{CHATTER * 200}</div>"
+    assert extract(page).split("\n") == ["A title", *LINES * 2]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
