@@ -16,6 +16,8 @@ from landfall.llm.factorization import TermSets
 _TERM_SIGNIFICANCE = 10.83
 # The same, in standard errors, for about one in two million pairs.
 _PAIR_SIGNIFICANCE = 5.0
+# Among many examples even everyday words differ significantly, but by less than this log odds ratio.
+_LEAST_STRENGTH = 0.2
 _PAIRED_TERMS = 1024
 _SETS_PER_BLOCK = 1024
 
@@ -30,16 +32,21 @@ def relevant_terms(sets: TermSets, labels: np.ndarray) -> pd.Series:
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
 
     statistic = 2 * (counts * np.log(np.maximum(counts, 1) / (n_sets * shares))).sum(axis=0)
-    common = terms[np.argsort(-n_sets, kind="stable")[:_PAIRED_TERMS]]
-    chosen = (statistic > _TERM_SIGNIFICANCE) | np.isin(terms, _interacting(sets, labels, common))
-
     in_positive, in_negative = np.log((counts + 0.5) / shares)
     strength = np.abs(in_positive - in_negative) - np.sqrt((1 / (counts + 0.5)).sum(axis=0))
+    telling = (statistic > _TERM_SIGNIFICANCE) & (strength > _LEAST_STRENGTH)
+
+    common = terms[np.argsort(-n_sets, kind="stable")[:_PAIRED_TERMS]]
+    chosen = telling | np.isin(terms, _interacting(sets, labels, common))
     return pd.Series(np.maximum(strength, 0), terms)[chosen]
 
 
 def _interacting(sets: TermSets, labels: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Those of ``terms`` whose covariance with another of them depends on the label."""
+    """Those of ``terms`` whose covariance with another of them depends on the label.
+
+    If the classes differ in length or language, that holds a little for nearly every pair. A pair must
+    therefore stand out from what is typical for both of its terms.
+    """
     known = sets.numbered_by(terms)
     means = np.bincount(known.terms, minlength=len(terms)) / max(sets.n_sets, 1)
     surprise = labels - labels.sum() / max(sets.n_sets, 1)
@@ -52,4 +59,6 @@ def _interacting(sets: TermSets, labels: np.ndarray, terms: np.ndarray) -> np.nd
         effect += centred.T @ (weights * centred)
         variance += (centred**2).T @ (weights * centred) ** 2
     np.fill_diagonal(effect, 0)
-    return terms[(effect**2 > _PAIR_SIGNIFICANCE**2 * variance).any(axis=0)]
+    squares = effect**2 / np.maximum(variance, np.finfo(np.float32).tiny)
+    typical = np.maximum(squares.sum(axis=0) / max(len(terms), 1), 1)
+    return terms[(squares > _PAIR_SIGNIFICANCE**2 * np.maximum.outer(typical, typical)).any(axis=0)]

@@ -11,27 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.batches import list_slices
+from landfall.llm.batches import offsets_of
 from landfall.llm.factorization import FactorizationMachine, TermSets, Training
 from landfall.llm.term_selection import relevant_terms
+from landfall.llm.terms import term_sets
 from landfall.runtime import materialize, ship_library
 
-# Scripts that put no space between words are taken character by character.
-_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{L}\p{M}\p{N}]+"
-_STEM_LENGTHS = (4, 5, 6, 7)
-
-
-def hashed_terms(text: Column) -> Column:
-    """The distinct hashes of a text's lower-cased words and of their stems, which inflections share."""
-
-    def terms_of(word: Column) -> Column:
-        stems = F.array(*(F.hash(F.substring(word, 1, n), F.lit(n)) for n in _STEM_LENGTHS))
-        n_stems = F.greatest(F.length(word) - _STEM_LENGTHS[0], F.lit(0))
-        return F.array_append(F.slice(stems, 1, n_stems), F.hash(word))
-
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0))
-    return F.array_distinct(F.flatten(F.transform(words, terms_of)))
-
 
 def train_toxicity(
     docs: DataFrame,
@@ -47,15 +32,16 @@ def train_toxicity(
     ids and labels are ignored, an id with both labels is toxic, and a repeated row counts once. Without
     any example, every score is 0.5.
     """
+    ship_library()
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = verdicts.join(docs.select("doc_id"), "doc_id", "semi").withColumn("draw", F.xxhash64("doc_id"))
     per_class = max_examples // 2
     clean, toxic = (drawn.where(f"toxic = {label}").orderBy("draw").limit(per_class) for label in (0, 1))
     # The limits bound the broadcast, which spares the texts a shuffle.
     texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    examples = texts.select("draw", "toxic", hashed_terms(F.col("text")).alias("terms")).distinct()
+    examples = texts.select("draw", "toxic", F.arrow_udf(_term_lists, "array<int>")("text").alias("terms"))
 
-    sample = _first_examples(materialize(examples), max_examples, max_terms)
+    sample = _first_examples(materialize(examples.distinct()), max_examples, max_terms)
     terms = sample["terms"].combine_chunks()
     sets = TermSets.of(terms.flatten().to_numpy(), terms.value_lengths().to_numpy())
     targets = sample["toxic"].to_numpy()
@@ -65,12 +51,11 @@ def train_toxicity(
 def toxicity(text: Column, model: FactorizationMachine) -> Column:
     """The probability that a text is toxic, from all of it. A null or empty one scores the model's bias."""
 
-    def score(term_lists: pa.Array) -> pa.Array:
-        scores = (model.probabilities(TermSets.of(*part)) for part in list_slices(term_lists))
-        return pa.array(np.concatenate([[], *scores]))
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([model.probabilities(sets) for sets in term_sets(texts)]))
 
     ship_library()
-    return F.arrow_udf(score, "double")(hashed_terms(text))
+    return F.arrow_udf(score, "double")(text)
 
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float) -> DataFrame:
@@ -78,6 +63,14 @@ def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float) -
     return docs.where(toxicity(F.col("text"), model) < threshold)
 
 
+def _term_lists(texts: pa.Array) -> pa.Array:
+    def as_lists(sets: TermSets) -> pa.Array:
+        sizes = np.bincount(sets.owners, minlength=sets.n_sets)
+        return pa.ListArray.from_arrays(offsets_of(sizes), sets.terms)
+
+    return pa.concat_arrays([as_lists(sets) for sets in term_sets(texts)])
+
+
 def _first_examples(examples: DataFrame, max_examples: int, max_terms: int) -> pa.Table:
     """Collect the examples of the lowest draws. Their sizes come first, to see how many of them fit."""
     ranked = examples.withColumn("rank", F.xxhash64("draw", "terms"))

@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.llm import recipe, reports
 from landfall.llm.corpus import read_table
 from landfall.llm.factorization import FactorizationMachine, TermSets, Training
+from landfall.llm.terms import term_sets
 from landfall.llm.toxicity import drop_toxic, toxicity, train_toxicity
 from landfall.runtime import small_table
 from tests.comparing import assert_rows, rows_of, to_pandas
@@ -93,3 +95,11 @@ def test_the_bounds_limit_the_sample(paired, bound):
 def test_without_documents_every_score_is_one_half(paired, no_docs):
     score = toxicity(F.col("text"), train_toxicity(no_docs, paired[1]))
     assert rows_of(no_docs.select(score)) == [] and rows_of(paired[0].select(score).distinct()) == [(0.5,)]
+
+
+def test_terms_are_words_and_their_stems_whatever_the_case_and_punctuation():
+    texts = ["Stupid, STUPID!", "stupid", "stupidly", "diputs", "漢字 and", None]
+    (sets,) = term_sets(pa.array(texts))
+    loud, plain, inflected, backwards, unspaced, empty = (set(sets.terms[sets.owners == n]) for n in range(6))
+    assert loud == plain and len(plain) == 3 and len(plain & inflected) == 2
+    assert not plain & backwards and len(unspaced) == 3 and not empty
