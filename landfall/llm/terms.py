@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pandas.util import hash_array
 
-from landfall.llm.batches import SLICE_ITEMS, owners_of, spans
+from landfall.llm.batches import SLICE_ITEMS, spans
 from landfall.llm.factorization import TermSets
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -19,18 +20,30 @@ _IN_WORD = r"[\p{L}\p{M}\p{N}]"
 # Scripts that put no space between words are taken character by character.
 _STANDALONE = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 _CODE_POINT_BITS = 21
+# A long text is hashed in passages that end between words, which bounds the working arrays.
+_PASSAGE = re.compile(rf".{{1,{SLICE_ITEMS}}}\S*", re.DOTALL)
 
 
 def term_sets(texts: pa.Array) -> Iterator[TermSets]:
     """Slice by slice, the hashes of each text's lower-cased words and of the stems that inflections share."""
     texts = texts.fill_null("")
     for span in spans(pc.binary_length(texts).to_numpy(), SLICE_ITEMS):
-        yield _hash_terms([f"{text} ".lower() for text in texts[span].to_pylist()])
+        lowered = [f"{text} ".lower() for text in texts[span].to_pylist()]
+        ends, found = np.cumsum([len(text) for text in lowered]), []
+        for passage in _PASSAGE.finditer("".join(lowered)):
+            starts, hashes = _hash_terms(passage[0])
+            owners = ends.searchsorted(passage.start() + starts, "right")
+            found.append(_distinct(owners << HASH_BITS | hashes))
+        owners, terms = np.divmod(_distinct(np.concatenate(found)), 1 << HASH_BITS)
+        yield TermSets(terms.astype(np.int32), owners, len(lowered))
 
 
-def _hash_terms(texts: list[str]) -> TermSets:
-    """A term's hash is the sum of one hash per character and place, so a running sum gives every stem."""
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+def _hash_terms(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each term starts, and its hash.
+
+    That is the sum of one hash per character and place, so one running sum gives every word and stem.
+    """
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
     in_word, standalone = _classify(points)
     starts = np.flatnonzero((np.diff(in_word + 2 * standalone, prepend=-1) != 0) | standalone)
     lengths = np.diff(starts, append=len(points))
@@ -41,11 +54,12 @@ def _hash_terms(texts: list[str]) -> TermSets:
     stemmed = [starts[lengths > n] for n in STEM_LENGTHS]
     stems = [~(sums[first + n] - sums[first]) for n, first in zip(STEM_LENGTHS, stemmed)]
     hashes = np.concatenate([sums[starts + lengths] - sums[starts], *stems]) >> (64 - HASH_BITS)
-    owners = owners_of([len(text) for text in texts])[np.concatenate([starts, *stemmed])]
+    return np.concatenate([starts, *stemmed]), hashes.astype(np.int64)
+
 
-    keys = np.sort(owners << HASH_BITS | hashes.astype(np.int64))
-    owners, terms = np.divmod(keys[np.diff(keys, prepend=-1) != 0], 1 << HASH_BITS)
-    return TermSets(terms.astype(np.int32), owners, len(texts))
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=-1) != 0]
 
 
 def _classify(points: np.ndarray) -> list[np.ndarray]:

@@ -45,24 +45,24 @@ def _resolve_batch(urls: pa.Array, tag_lists: pa.Array) -> pa.Array:
 
 
 def _resolve(url: str, tags: list[str]) -> list[str]:
-    base, references = "", []
+    base, hrefs = "", []
     for tag in tags:
         attributes = {name.lower(): _decode("".join(value)) for name, *value in _ATTRIBUTE.findall(tag)}
         match tag[:4].lower():
             case "base":
                 base = base or attributes.get("href", "")
             case "link" if "canonical" in attributes.get("rel", "").lower().split():
-                references.append(attributes.get("href", ""))
+                hrefs.append(attributes.get("href", ""))
             case "meta" if attributes.get("http-equiv", "").lower() == "refresh":
                 if redirect := _REFRESH_TARGET.match(attributes.get("content", "")):
-                    references.append(redirect[1].strip())
+                    hrefs.append(redirect[1].strip())
     targets = []
-    for reference in filter(None, references):
+    for href in filter(None, hrefs):
         with suppress(ValueError):
-            targets.append(urljoin(urljoin(url, base), reference))
+            targets.append(urljoin(urljoin(url, base), href))
     return targets
 
 
 def _decode(value: str) -> str:
     """Decode only references that end in a semicolon, so that ``?a=1&copy=2`` stays as it is."""
-    return _CHARACTER_REFERENCE.sub(lambda reference: unescape(reference[0]), value).strip()
+    return _CHARACTER_REFERENCE.sub(lambda found: unescape(found[0]), value).strip()
