@@ -59,7 +59,11 @@ def toxicity(text: Column, model: FactorizationMachine) -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float) -> DataFrame:
-    """The rows that score below ``threshold``, unchanged, each judged by its text alone and in place."""
+    """The rows that score below ``threshold``; one that ties with it is dropped. Nothing is shuffled.
+
+    Each row is judged by its whole text alone, so null ids, repeated rows and all other columns pass
+    through unchanged, and no rows give no rows.
+    """
     return docs.where(toxicity(F.col("text"), model) < threshold)
 
 

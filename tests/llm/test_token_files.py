@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from landfall.llm import recipe, tokenizing
+from landfall.llm import recipe, reports, tokenizing
 from landfall.llm.framing import CorruptRecordError, frame, scan, unframe
 from landfall.llm.token_files import read_token_files, write_token_files
 from landfall.llm.tokenizing import Vocabulary
@@ -88,6 +89,17 @@ def test_files_hold_every_row_in_order_of_id(spark, docs, tokenize, tmp_path):
     assert scanned == sequences
 
 
+def test_the_report_gives_the_start_length_and_checksum_of_each_document(spark, tokenize, tmp_path):
+    texts = [(number, prose(number, number) or None) for number in range(30)]
+    documents(spark, reversed(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected, start = [], 0
+    for number, text in texts:
+        ids = np.array(tokenize(text), "<u4")
+        expected.append((number, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert rows_of(reports.token_records(spark, str(tmp_path))) == expected
+
+
 def test_shuffled_reads_damage_and_a_second_write(spark, tmp_path):
     docs, folder = documents(spark, [(number, prose(number, 20)) for number in range(60)]), str(tmp_path)
     write_token_files(docs, folder, recipe.vocabulary())
