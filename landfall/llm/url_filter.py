@@ -25,7 +25,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias`` for every page.
 
     A rule fits its host and all subdomains if the url's path starts with the rule's. The longest rule
-    decides; of equally long ones, one that allows. ``rules`` is a table as made by `url_rules`, of any size.
+    decides; of equally long ones, one that allows. ``rules`` is a table as made by `url_rules`. It may name
+    any number of hosts, but the rules of one host must fit in one row.
 
     Addresses are aliases if a chain of canonical links, refresh redirects or ``redirects`` (a crawler's
     table of ``url`` and ``target``) joins them, in either direction; scheme and fragment do not matter.
@@ -42,16 +43,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     edges = links.select(_address("url").alias("a"), _address("target").alias("b"))
     aliases = connected_components(edges).withColumnRenamed("node", "address")
 
-    located = pages.select("page_id", _address("url").alias("address")).select("*", *_host_and_path())
-    aliases = aliases.select("*", *_host_and_path())
-    places = located.select("host", "path").union(aliases.select("host", "path"))
-    rulings = materialize(_longest_rules(places, rules))
-
-    blocked = aliases.join(rulings.where("verdict = 'block'"), ["host", "path"])
+    by_domain = materialize(_rules_by_domain(rules))
+    blocked = _with_rulings(aliases, by_domain).where("verdict = 'block'")
     culprits = materialize(blocked.groupBy("component").agg(F.min("address").alias("blocked_alias")))
     inherited = materialize(aliases.join(culprits, "component").select("address", "blocked_alias"))
 
-    judged = located.join(rulings, ["host", "path"], "left").join(inherited, "address", "left")
+    located = pages.select("page_id", _address("url").alias("address"))
+    judged = _with_rulings(located, by_domain).join(inherited, "address", "left")
     verdict = F.expr("nvl(verdict, if(blocked_alias IS NULL, 'allow', 'block')) AS verdict")
     return judged.select("page_id", "host", "path", "rule", verdict, "blocked_alias")
 
@@ -62,25 +60,33 @@ def _address(url: str) -> Column:
     return F.when(F.col(url).contains("://"), F.concat(ascii_lower(host), path, query))
 
 
-def _host_and_path(address: str = "address") -> list[Column]:
+def _host_and_path(address: str) -> list[Column]:
     parts = (F.regexp_extract(or_empty(address), r"([^/?]*)([^?]*)", group) for group in (1, 2))
     return [part.alias(name) for part, name in zip(parts, ("host", "path"))]
 
 
-def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """The deciding ``rule`` and ``verdict`` of each ``host`` and ``path`` that has one.
+def _rules_by_domain(rules: DataFrame) -> DataFrame:
+    """Each ``domain`` with its ``rules``, as structs of which the least is the one that should decide."""
+    host, prefix = _host_and_path("rule")
+    domain = ascii_lower(host)
+    known = F.when(F.col("verdict").isin("allow", "block"), F.col("verdict"))
+    verdict = known.otherwise(F.raise_error("The verdict of a rule must be allow or block")).alias("verdict")
+    rule = F.concat(domain, prefix)
+    ranked = F.struct((-F.length(rule)).alias("brevity"), verdict, rule.alias("rule"), prefix)
+    return rules.where(host != "").groupBy(domain.alias("domain")).agg(F.collect_set(ranked).alias("rules"))
+
+
+def _with_rulings(addressed: DataFrame, by_domain: DataFrame) -> DataFrame:
+    """Add ``host``, ``path`` and the deciding ``rule`` and ``verdict``, if any, of each ``address``.
 
     A host is looked up under each of its parent domains, up to the most labels that any rule has.
+    Rules that Spark finds small enough to broadcast thus cost no shuffle.
     """
-    host, path = _host_and_path("rule")
-    known = F.when(F.col("verdict").isin("allow", "block"), F.col("verdict"))
-    verdict = known.otherwise(F.raise_error("The verdict of a rule must be allow or block")).alias("verdict")
-    split = rules.where(host != "").select(ascii_lower(host).alias("domain"), path.alias("prefix"), verdict)
-    most_labels = split.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-
-    domains = F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)))
-    candidates = places.withColumn("domain", F.explode(F.array_distinct(domains)))
-    fitting = candidates.join(split, "domain").where(F.startswith("path", "prefix"))
-    rule = F.concat("domain", "prefix")
-    winner = F.min(F.struct(-F.length(rule), "verdict", rule.alias("rule"))).alias("winner")
-    return fitting.groupBy("host", "path").agg(winner).select("host", "path", "winner.rule", "winner.verdict")
+    most_labels = by_domain.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    fitting = F.array_min(F.filter("rules", lambda rule: F.startswith("path", rule["path"])))
+    rows = addressed.select("*", *_host_and_path("address"), F.lit(None).alias("ruling"))
+    for n_labels in range(1, most_labels + 1):
+        rows = rows.withColumn("domain", F.substring_index("host", ".", -n_labels))
+        rows = rows.join(by_domain, "domain", "left").withColumn("ruling", F.least("ruling", fitting))
+        rows = rows.drop("domain", "rules")
+    return rows.select("*", "ruling.rule", "ruling.verdict")

@@ -11,7 +11,7 @@ from landfall.llm.url_aliases import declared_aliases
 from landfall.llm.url_filter import judge_urls, url_rules
 from landfall.runtime import small_table
 from tests.comparing import assert_rows, rows_of
-from tests.llm.samples import fold, with_clashing_columns
+from tests.llm.samples import fold, plan_of, with_clashing_columns
 
 RULES = dict.fromkeys(recipe.ALLOWED_URLS, "allow") | dict.fromkeys(recipe.BLOCKED_URLS, "block")
 ODD_URLS = [
@@ -45,7 +45,9 @@ def rules(spark):
 
 def test_sample_pages_match_brute_force(spark, sample_data):
     urls = rows_of(read_table(spark, sample_data, "pages").select("page_id", "url"))
-    assert_rows(reports.url_verdicts(spark, sample_data), [by_rule(*row) for row in urls])
+    verdicts = reports.url_verdicts(spark, sample_data)
+    assert "hashpartitioning" not in plan_of(verdicts) and "html" not in plan_of(verdicts)
+    assert_rows(verdicts, [by_rule(*row) for row in urls])
 
 
 @pytest.mark.parametrize("urls", [[*enumerate(ODD_URLS), *[(None, "http://a.net/es/")] * 2], []])
