@@ -72,15 +72,15 @@ def expand_prefixes(
 
     An example has its ``conv_id``, its ``n_turns`` and its formatted ``text``, which ends with the reply.
     Only the reply's own text is trainable: the code points from ``loss_start`` up to ``loss_end``,
-    counted from 0. With ``keep_unanswered``, a conversation that does not end in a reply gets one more
-    example, of all its turns and with an empty loss span.
+    counted from 0. ``is_last`` marks each conversation's longest example. With ``keep_unanswered``, one
+    that does not end in a reply gets one more example, of all its turns and with an empty loss span.
 
     A null role or text is empty, and rows with a null id form one conversation. Null turn numbers come
     last, ties go by role and text, and a repeated row is a repeated turn. Nothing is truncated. Other
     columns are ignored, and no rows give no rows.
 
     The last example is the whole conversation, so that must fit in one value; but no task holds more.
-    Each conversation is formatted once, and its examples are cut from that text by many tasks.
+    Each conversation is shuffled and formatted once, and the examples of a long one are cut by many tasks.
     """
     role = or_empty("role")
     written = turns.select(
@@ -103,9 +103,11 @@ def expand_prefixes(
         F.array_join(F.sort_array(F.collect_list("turn"))["piece"], "").alias("text"),
         F.sort_array(F.collect_list("cut")).alias("cuts"),
     )
-    examples = _spread(conversations).select("conv_id", "text", F.inline("cuts"))
+    lots = _spread(conversations.withColumn("most_turns", F.array_max("cuts.n_turns")))
+    examples = lots.select("conv_id", "text", "most_turns", F.inline("cuts"))
     prefix = F.left("text", (F.col("loss_end") + len(template.turn_end)).cast("int"))
-    return examples.select("conv_id", "n_turns", prefix.alias("text"), "loss_start", "loss_end")
+    is_last = F.expr("n_turns = most_turns AS is_last")
+    return examples.select("conv_id", "n_turns", prefix.alias("text"), "loss_start", "loss_end", is_last)
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -117,26 +119,30 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     """
     start, end = F.col("loss_start").cast("int"), F.col("loss_end").cast("int")
     trainable = template.unescape(F.substring("text", start + 1, end - start))
-    gathered = examples.groupBy("conv_id").agg(
-        template.parse(F.max_by("text", "loss_end")).alias("turns"),
-        F.sort_array(F.collect_list(F.struct("loss_end", trainable.alias("text")))).alias("replies"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
+    parsed = examples.withColumn("turns", F.when(F.col("is_last"), template.parse(F.col("text"))))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    loss = F.array_join("replies.text", "")
-    return gathered.select(
+    summaries = parsed.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
+        F.array_size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.struct("loss_end", trainable.alias("text")).alias("reply"),
+        F.length("text").alias("n_chars"),
+    )
+    loss = F.array_join(F.sort_array(F.collect_list("reply"))["text"], "")
+    return summaries.groupBy("conv_id").agg(
+        F.max("n_turns").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.sum("n_chars").alias("formatted_chars"),
     )
 
 
 def _spread(conversations: DataFrame) -> DataFrame:
-    """Deal the ``cuts`` of each conversation over the tasks, in lots that each carry its text."""
-    firsts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("cuts"), F.lit(1)), F.lit(_EXAMPLES_PER_LOT)))
-    lots = conversations.withColumn("first", firsts)
+    """Deal the ``cuts`` of long conversations over the tasks, in lots that each carry the text."""
+    is_long = F.size("cuts") > _EXAMPLES_PER_LOT
+    firsts = F.explode(F.sequence(F.lit(1), F.size("cuts"), F.lit(_EXAMPLES_PER_LOT)))
+    lots = conversations.where(is_long).withColumn("first", firsts)
     lots = lots.withColumn("cuts", F.slice("cuts", F.col("first"), _EXAMPLES_PER_LOT))
-    return lots.repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "first")
+    dealt = lots.repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "first")
+    return conversations.where(~is_long).union(dealt.drop("first"))

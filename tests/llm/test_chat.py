@@ -48,8 +48,9 @@ def test_each_reply_is_an_example_in_which_only_it_is_trainable(spark):
     turns = conversations(spark, [(9, turn, *said) for turn, said in enumerate(roles_and_texts)])
     first = "<s>user<|text|>a</s><s>assistant<|text|><\\/s></s>"
     second = first + "<s>user<|text|>c</s><s>assistant<|text|>é</s>"
-    found = [(n, text, text[start:end]) for _, n, text, start, end in sorted(rows_of(expand_prefixes(turns)))]
-    assert found == [(2, first, "<\\/s>"), (4, second, "é")]
+    examples = sorted(rows_of(expand_prefixes(turns)))
+    found = [(n_turns, text, text[start:end], is_last) for _, n_turns, text, start, end, is_last in examples]
+    assert found == [(2, first, "<\\/s>", False), (4, second, "é", True)]
     assert audit_examples(expand_prefixes(turns)).first().formatted_chars == len(first + second)
 
 
