@@ -12,8 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from landfall.llm.batches import owners_of
-
 _BIAS_SCALE = 3.0
 
 
@@ -28,12 +26,13 @@ class TermSets:
     @classmethod
     def of(cls, terms: np.ndarray, sizes: np.ndarray) -> TermSets:
         """The sets whose terms follow one another in ``terms``."""
-        return cls(terms, owners_of(sizes), len(sizes))
+        return cls(terms, np.arange(len(sizes), dtype=np.int32).repeat(sizes), len(sizes))
 
     def numbered_by(self, vocabulary: np.ndarray) -> TermSets:
         """The same sets with each term replaced by its place in ``vocabulary``, or left out."""
-        places = pd.Index(vocabulary).get_indexer(self.terms)
-        return TermSets(places[places >= 0], self.owners[places >= 0], self.n_sets)
+        known = pd.Index(self.terms).isin(vocabulary)
+        places = pd.Index(vocabulary).get_indexer(self.terms[known])
+        return TermSets(places, self.owners[known].astype(np.intp), self.n_sets)
 
     def total(self, per_term: np.ndarray) -> np.ndarray:
         """For each set, the sum of a value that is given for each term number."""

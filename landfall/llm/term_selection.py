@@ -24,12 +24,15 @@ _SETS_PER_BLOCK = 1024
 
 def relevant_terms(sets: TermSets, labels: np.ndarray) -> pd.Series:
     """The chosen terms, in ascending order, with the size of their log odds ratio less its standard error."""
-    numbers, terms = pd.factorize(sets.terms, sort=True)
-    n_sets = np.bincount(numbers)
-    n_positive = np.bincount(numbers, labels[sets.owners])
-    counts = np.array([n_positive, n_sets - n_positive], float)
+    of_positive = (labels == 1)[sets.owners]
     # A term is likelier to turn up in a long text, so each class is measured in terms, not in texts.
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    shares = (np.array([[of_positive.sum()], [(~of_positive).sum()]]) + 1) / (len(sets.terms) + 2)
+
+    terms, n_sets = np.unique(sets.terms, return_counts=True)
+    terms, n_sets = terms[n_sets > 1], n_sets[n_sets > 1]
+    positive = np.sort(sets.terms[of_positive])
+    n_positive = positive.searchsorted(terms, "right") - positive.searchsorted(terms, "left")
+    counts = np.array([n_positive, n_sets - n_positive], float)
 
     statistic = 2 * (counts * np.log(np.maximum(counts, 1) / (n_sets * shares))).sum(axis=0)
     in_positive, in_negative = np.log((counts + 0.5) / shares)
