@@ -1,25 +1,29 @@
 """Guessing persons from their traits and travel dates, without using any number.
 
-Entries are sorted by arrival within blocks of equal traits, and each is compared with the one before
-it. That is done for a broad block and for narrower ones, so a traveller with common traits still
-meets their last trip through the same port and airline. How common the traits are weighs the score
-of a comparison; it never decides whether one is made. The sort is by ranges, so a large block is
-spread over many tasks.
+Each entry is matched with the likeliest of all earlier trips of its cohort, without listing all pairs.
+The odds fall with the gap, and otherwise depend only on whether each habit of the earlier trip is the
+same, unknown or, worst of all, different. An entry therefore looks into one block for each way of asking
+that its habits be the same, unknown or anything. The latest trip of a block is at least as likely as any
+that differs in all that the block leaves open, so the likeliest trip of all is the latest of some block.
+The other trips that are likely enough to be claimed are found by a join on block and date, as far back
+as the block's odds allow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.components import chain_heads
 from landfall.operators.ordering import with_position
-from landfall.operators.records import greatest_per_key
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.runtime import materialize
 
 _COHORT = ["origin", "residence", "born", "visa"]
-_BLOCKS = [_COHORT, [*_COHORT, "port"], [*_COHORT, "port", "airline"]]
+# Trips are dealt to tasks in spans of this many, which spreads a large cohort. No result depends on it.
+_SPAN_TRIPS = 2048
 
 # Traits that may change between trips: how often a person keeps one out of habit, and among whom its
 # values are counted to tell how often two strangers share it.
@@ -37,36 +41,46 @@ _FREQUENCIES = {
 }
 # A trip that lies within another of equal traits shows that several persons share them.
 _CLASH_ODDS = 0.1
+_SCORE = "1 - 1 / (1 + odds)"
 
 
 def guess_persons(entries: DataFrame, typical_gap_days: float = 140, min_score: float = 0.5) -> DataFrame:
     """Give every entry an ``entry_id``, which only its exact copies share, and a ``person_id``.
 
-    ``best_score`` is the probability that the entry continues the likeliest of the earlier trips it was
-    compared with. It is null only without a date of arrival or an earlier entry of the same origin,
-    residence, year of birth and visa. From ``min_score`` on, the entry claims that trip. The strongest
-    claim links the two and is repeated as ``score``; ``contested`` marks the entries of a trip that
-    several claimed. A person is named after their first entry.
+    ``best_score`` is the probability that the entry continues the likeliest of all earlier trips of the
+    same origin, residence, year of birth and visa. It is null only without a date of arrival or such a
+    trip. The entry claims that trip and, if a stronger claim takes it, the next likeliest that it neither
+    starts with nor lies within, and so on down to ``min_score``. The claim that holds links the two and
+    gives the ``score``; ``contested`` marks the entries of a trip that several claimed. A person is named
+    after their first entry.
     """
     # JSON names each value's column, so values cannot shift into a neighbouring null.
     identity = F.expr("left(sha2(to_json(struct(*)), 256), 32) AS entry_id")
     records = materialize(entries.select("*", identity))
-    best = materialize(_likeliest_previous(_neighbouring_trips(_trips(records)), typical_gap_days))
+    trips = _in_order(_trips(records))
+    latest = _latest_in_blocks(trips, _earliest_day(typical_gap_days, min_score))
+    best = materialize(_likeliest(_scored(latest, trips, typical_gap_days)))
 
-    claims = best.where(F.col("best_score") >= min_score)
-    links = materialize(greatest_per_key(claims, "previous", ["best_score"], count_as="n_claims"))
-    heads = chain_heads(links.select("entry_id", "previous").toDF("node", "head")).toDF("entry_id", "head")
-    disputes = claims.join(links.where("n_claims > 1"), "previous", "left_semi")
-    disputed = disputes.selectExpr("explode(array(entry_id, previous)) AS entry_id", "true AS disputed")
+    others = _scored(_within_reach(latest, trips, typical_gap_days), trips, typical_gap_days)
+    options = best.union(others.where("overlapping IS NOT TRUE").select(*best.columns))
+    options = materialize(options.where(F.expr(_SCORE) >= min_score).distinct())
+    links = _strongest_links(options)
+    heads = chain_heads(links.select("position", "previous").toDF("node", "head")).toDF("position", "head")
 
-    for facts in (best, heads, disputed.distinct()):
-        records = records.join(facts, "entry_id", "left")
-    return records.selectExpr(
+    guesses = trips.select("position", "entry_id")
+    for facts in (
+        best.selectExpr("position", f"{_SCORE} AS best_score"),
+        links.selectExpr("position", f"{_SCORE} AS score"),
+        heads.join(trips.selectExpr("position AS head", "entry_id AS first_entry"), "head"),
+        _disputed(options, links),
+    ):
+        guesses = guesses.join(facts, "position", "left")
+    return records.join(guesses.drop("position", "head"), "entry_id", "left").selectExpr(
         *entries.columns,
         "entry_id",
-        "nvl(head, entry_id) AS person_id",
+        "nvl(first_entry, entry_id) AS person_id",
         "best_score",
-        "nvl2(head, best_score, NULL) AS score",
+        "score",
         "disputed IS TRUE AS contested",
     )
 
@@ -92,35 +106,148 @@ def _trips(records: DataFrame) -> DataFrame:
     return trips.withColumns(shares | {"strangers": F.expr(f"n_home / {n_trips} * n_cohort / {n_days}")})
 
 
-def _neighbouring_trips(trips: DataFrame) -> DataFrame:
-    """Each trip, as ``later``, with the one before it in each of its blocks, as ``earlier``."""
-    blocks = ", ".join(f"xxhash64({n}, to_json(struct({', '.join(by)})))" for n, by in enumerate(_BLOCKS))
-    compared = ["entry_id", "arrived_on", "departed_on", *_HABITS]
-    weights = ["strangers", *(f"{trait}_share" for trait in _HABITS)]
-    listed = trips.selectExpr(f"explode(array({blocks})) AS block", *compared, *weights)
-    placed = with_position(listed, ["block", "arrived_on", "entry_id"])
-    later = placed.select("block", "position", F.struct(*compared, *weights).alias("later"))
-    earlier = placed.select("block", F.expr("position + 1 AS position"), F.struct(*compared).alias("earlier"))
-    return later.join(earlier, ["position", "block"])
+def _in_order(trips: DataFrame) -> DataFrame:
+    """Each trip with its ``position`` by cohort and arrival, and any ``clash`` with an earlier one."""
+    cohort = f"to_json(struct({', '.join(_COHORT)})) AS cohort"
+    kept = ["entry_id", "departed_on", *_HABITS, "strangers", *(f"{trait}_share" for trait in _HABITS)]
+    listed = materialize(trips.selectExpr(cohort, "unix_date(arrived_on) AS day", *kept))
+    placed = with_position(listed, ["cohort", "day", "entry_id"])
+    placed = placed.withColumn("span", F.expr(f"position DIV {_SPAN_TRIPS}"))
+    dates = {"last_day": "day", "last_departure": "departed_on"}
+    clash = F.expr("day = last_day OR departed_on <= last_departure AS clash")
+    return materialize(_greatest_before(placed, placed, "cohort", dates).select(*placed.columns, clash))
+
+
+def _earliest_day(typical_gap_days: float, min_score: float) -> Column:
+    """The day before which a trip with only a block's ``likeness`` cannot reach ``min_score``."""
+    least = math.log(min_score / max(1 - min_score, 1e-15)) if min_score > 0 else -math.inf
+    at_no_gap = F.expr(f"ln(likeness * if(clash, {_CLASH_ODDS}, 1) / {typical_gap_days} / strangers)")
+    return F.floor(F.greatest("first_day", F.col("day") - typical_gap_days * (at_no_gap - least)))
+
+
+def _latest_in_blocks(trips: DataFrame, earliest_day: Column) -> DataFrame:
+    """The ``position`` of each trip with that of the latest ``previous`` one in each of its blocks.
+
+    The ``block`` and its ``earliest`` day are kept only if that trip came no earlier than this.
+    """
+    cohorts = trips.groupBy("cohort").agg(
+        F.expr("min(span) < max(span) AS is_split"),
+        F.expr("min(day) AS first_day"),
+        *(F.expr(f"min(position) FILTER (WHERE {trait} IS NULL) AS first_no_{trait}") for trait in _HABITS),
+    )
+    listed = trips.join(materialize(cohorts), "cohort")
+    blocks, split = (_blocks_asked(rows.repartition("span")) for rows in (listed, listed.where("is_split")))
+    blocks = blocks.select("span", "block", "position", "day", "is_member", earliest_day.alias("earliest"))
+    values = {"previous": "if(is_member, position, NULL)", "last_day": "if(is_member, day, NULL)"}
+    latest = _greatest_before(blocks, split, "block", values).where("previous IS NOT NULL")
+    in_reach = (f"if(last_day >= earliest, {name}, NULL) AS {name}" for name in ("block", "earliest"))
+    return materialize(latest.selectExpr("span", "position", "day", "previous", *in_reach).distinct())
+
+
+def _blocks_asked(trips: DataFrame) -> DataFrame:
+    """Each trip once for each ``block`` that it looks into, and whether it belongs there itself.
+
+    ``likeness`` is the least that the habits of a trip in the block multiply the odds by. Blocks that ask
+    for an unknown habit begin with the cohort's first trip that lacks it.
+    """
+    rows = trips.selectExpr("*", "xxhash64(cohort) AS block", "true AS is_member", "1D AS likeness")
+    for trait, (kept, _) in _HABITS.items():
+        ways = f"array('any', '=' || {trait}, if(first_no_{trait} <= position, 'unknown', NULL))"
+        factor = f"1 - {kept} + {kept} * int(asked <> 'any') / {trait}_share"
+        narrowed = {
+            "block": F.xxhash64("block", "asked"),
+            "is_member": F.expr(f"is_member AND (asked <> 'unknown' OR {trait} IS NULL)"),
+            "likeness": F.expr(f"likeness * if(asked = 'unknown' OR {trait} IS NULL, 1, {factor})"),
+        }
+        rows = rows.withColumn("asked", F.explode(F.expr(ways))).dropna(subset="asked").withColumns(narrowed)
+    return rows
+
+
+def _within_reach(latest: DataFrame, trips: DataFrame, bucket_days: float) -> DataFrame:
+    """The ``position`` of each trip with every ``previous`` one in its blocks since their earliest days."""
+    members = trips.withColumn("block", F.xxhash64("cohort"))
+    for trait in _HABITS:
+        asked = F.expr(f"explode(array('any', nvl('=' || {trait}, 'unknown')))")
+        members = members.withColumn("asked", asked).withColumn("block", F.xxhash64("block", "asked"))
+    first, last = (f"floor({day} / {max(bucket_days, 1)}D)" for day in ("earliest", "day"))
+    members = members.selectExpr("block", f"{last} AS bucket", "position AS previous", "day")
+    buckets = f"explode(sequence({first}, {last})) AS bucket"
+    asking = latest.where("block IS NOT NULL").selectExpr("block", buckets, "position", "earliest")
+    # Spark sizes exploded rows like the table they come from, and would broadcast them.
+    pairs = members.hint("merge").join(materialize(asking), ["block", "bucket"])
+    return pairs.where("previous < position AND day >= earliest").select("position", "previous").distinct()
+
 
+def _greatest_before(rows: DataFrame, split: DataFrame, key: str, values: dict[str, str]) -> DataFrame:
+    """Add the greatest of each of ``values`` among the rows of the same ``key`` and a lower position.
 
-def _likeliest_previous(pairs: DataFrame, typical_gap_days: float) -> DataFrame:
+    Each span is searched by itself and hands one row per key on to the later spans. That is needed only
+    for the keys that lie in several spans, all of whose rows must be in ``split``.
+    """
+    before = (Window.unboundedPreceding, -1)
+    across = Window.partitionBy(key).orderBy("span").rowsBetween(*before)
+    within = Window.partitionBy("span", key).orderBy("position").rowsBetween(*before)
+    greatest = {name: F.max(F.expr(value)) for name, value in values.items()}
+    totals = split.groupBy("span", key).agg(*(most.alias(name) for name, most in greatest.items()))
+    handed = {f"handed_{name}": F.max(name).over(across) for name in values}
+    carried = materialize(totals.withColumns(handed).drop(*values).dropna("all", subset=list(handed)))
+    found = rows.withColumns({name: most.over(within) for name, most in greatest.items()})
+    merged = {name: F.greatest(name, f"handed_{name}") for name in values}
+    return found.join(carried, ["span", key], "left").withColumns(merged).drop(*handed)
+
+
+def _scored(pairs: DataFrame, trips: DataFrame, typical_gap_days: float) -> DataFrame:
     """Set the rate at which the earlier traveller returns after such a gap against that of strangers."""
-    gap = "datediff(later.arrived_on, earlier.arrived_on)"
+    gap = "(later.day - earlier.day)"
     factors = [
         f"exp(-{gap} / {typical_gap_days}) / {typical_gap_days} / later.strangers",
         *(
             f"nvl(1 - {kept} + {kept} * int(later.{trait} = earlier.{trait}) / later.{trait}_share, 1)"
             for trait, (kept, _) in _HABITS.items()
         ),
+        f"if(later.clash, {_CLASH_ODDS}, 1)",
     ]
-    odds = " * ".join(factors)
-    compared = pairs.groupBy("later.entry_id").agg(
-        F.expr(f"max(struct({odds} AS odds, earlier.entry_id AS previous)) AS best"),
-        F.expr(f"any({gap} = 0 OR later.departed_on <= earlier.departed_on) AS clash"),
-    )
-    score = f"1 - 1 / (1 + best.odds * if(clash, {_CLASH_ODDS}, 1)) AS best_score"
-    return compared.selectExpr("entry_id", "best.previous", score)
+    overlaps = f"{gap} = 0 OR later.departed_on <= earlier.departed_on AS overlapping"
+    # Stored pairs compress so well that Spark would take millions of them for a small table.
+    trips = trips.hint("merge")
+    earlier = trips.withColumnRenamed("position", "previous").alias("earlier")
+    both = pairs.select("position", "previous").join(earlier, "previous")
+    # Blocks are hashes, which two cohorts may share.
+    both = both.join(trips.alias("later"), "position").where("later.cohort = earlier.cohort")
+    return both.selectExpr("position", "previous", f"{' * '.join(factors)} AS odds", overlaps)
+
+
+def _strength() -> Column:
+    """Orders claims by their odds. A hash breaks ties, so that many equal claims settle in few passes."""
+    return F.struct("odds", F.xxhash64("position", "previous").alias("lot"), "position", "previous")
+
+
+def _likeliest(pairs: DataFrame, end: str = "position") -> DataFrame:
+    strongest = pairs.groupBy(end).agg(F.max(_strength()).alias("best"))
+    return strongest.select("best.position", "best.previous", "best.odds")
+
+
+def _strongest_links(options: DataFrame) -> DataFrame:
+    """Take pairs strongest first, for as long as no trip gets a second predecessor or successor.
+
+    Each pass takes all pairs that are the strongest at both of their ends, until none is left.
+    """
+    links = options.limit(0)
+    while not options.isEmpty():
+        mutual = _likeliest(options).join(_likeliest(options, "previous"), ["position", "previous"], "semi")
+        taken = materialize(mutual)
+        links = links.unionByName(taken)
+        options = materialize(options.join(taken, "previous", "anti").join(taken, "position", "anti"))
+    return materialize(links)
+
+
+def _disputed(options: DataFrame, links: DataFrame) -> DataFrame:
+    """The trips that several claimed, and those. A trip has claimed all its options down to its link."""
+    held = options.join(links.select("position", _strength().alias("held")), "position", "left")
+    claims = held.where(F.col("held").isNull() | (_strength() >= F.col("held")))
+    disputes = claims.join(claims.groupBy("previous").count().where("count > 1"), "previous", "semi")
+    ends = disputes.selectExpr("explode(array(position, previous)) AS position", "true AS disputed")
+    return ends.distinct()
 
 
 def score_guesses(guesses: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Predictions, judged on held-out rows against simple baselines."""
 
+import random
 from datetime import date, timedelta
 from statistics import harmonic_mean
 
@@ -10,6 +11,7 @@ import pytest
 from landfall.plans.cleaning.arrivals import to_entries
 from landfall.plans.models.forecast import forecast_arrivals, forecast_daily_arrivals
 from landfall.plans.models.missing_values import classify_business_visa, impute_missing_age
+from landfall.plans.persons import matching
 from landfall.plans.persons.matching import (
     guess_persons,
     match_persons_without_ids,
@@ -151,6 +153,61 @@ def test_common_traits_are_compared_too_and_a_rare_route_links_them(spark):
     assert found.best_score.isna().sum() == 1
 
 
+def test_strangers_on_the_same_route_do_not_hide_an_earlier_trip(spark):
+    # Made-up travellers: a crowd, and a woman between whose two trips five men come by her route.
+    crowd = [arrival(100 + n, i94res=101, arrdate=20460 + n, gender="MF"[n % 2]) for n in range(300)]
+    rare = {"i94cit": 555, "i94res": 555, "i94bir": 71}
+    trips = [
+        arrival(n, arrdate=20460 + 5 * n, depdate=20461 + 5 * n, gender=gender, **rare)
+        for n, gender in enumerate("FMMMMMF")
+    ]
+    entries = to_entries(raw_rows(spark, "arrivals", [*crowd, *trips]))
+    persons = to_pandas(guess_persons(entries)).groupby("person_id").cicid.apply(sorted)
+    assert sorted(ids for ids in persons if len(ids) > 1) == [[0, 6], [1, 2, 3, 4, 5]]
+
+
+def test_scores_and_links_equal_those_of_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(matching, "_SPAN_TRIPS", 37)
+    # Made-up travellers: three cohorts with random dates and habits, some of them unknown.
+    chance = random.Random(0)
+    habits = {"gender": "MF", "i94port": "ABC", "airline": "DEFG", "i94addr": "HIJKL"}
+    rows = [
+        arrival(n, arrdate=day, depdate=chance.choice([None, day + 1, day + 9]), i94res=101 + n % 3)
+        | {name: chance.choice([None, *values]) for name, values in habits.items()}
+        for n, day in enumerate(chance.choices(range(20460, 20800), k=400))
+    ]
+    guesses = materialize(guess_persons(to_entries(raw_rows(spark, "arrivals", rows)), min_score=0.01))
+    trips = sorted(matching._trips(guesses).collect(), key=lambda trip: (trip.arrived_on, trip.entry_id))
+
+    def odds(later, earlier) -> float:
+        product = np.exp(-(later.arrived_on - earlier.arrived_on).days / 140) / 140 / later.strangers
+        for trait, (kept, _) in matching._HABITS.items():
+            if None not in (later[trait], earlier[trait]):
+                product *= 1 - kept + kept * (later[trait] == earlier[trait]) / later[f"{trait}_share"]
+        return product
+
+    def clash(later, earlier) -> bool:
+        within = (later.departed_on or date.max) <= (earlier.departed_on or date.min)
+        return within or later.arrived_on == earlier.arrived_on
+
+    best, options, linked, taken = {}, [], {}, set()
+    for place, later in enumerate(trips):
+        cohort = [trip for trip in trips[:place] if trip.residence == later.residence]
+        doubt = 0.1 if any(clash(later, trip) for trip in cohort) else 1
+        scores = [1 - 1 / (1 + doubt * odds(later, trip)) for trip in cohort]
+        best[later.entry_id] = max(scores, default=None)
+        for score, trip in zip(scores, cohort):
+            if score >= 0.01 and (score == max(scores) or not clash(later, trip)):
+                options.append((score, later.entry_id, trip.entry_id))
+    for score, entry, previous in sorted(options, reverse=True):
+        if entry not in linked and previous not in taken:
+            linked[entry] = score
+            taken.add(previous)
+    assert any(score < best[entry] for entry, score in linked.items())
+    expected = [(entry, score, linked.get(entry)) for entry, score in best.items()]
+    assert_rows(guesses.select("entry_id", "best_score", "score"), expected)
+
+
 def test_values_that_shift_between_null_columns_are_different_entries(spark):
     entries = to_entries(raw_rows(spark, "arrivals", [{"i94cit": 101}, {"i94res": 101}, {"i94bir": 101}]))
     assert guess_persons(entries).select("entry_id").distinct().count() == 3
