@@ -7,6 +7,8 @@ on the label, alone or together with another.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
@@ -18,8 +20,10 @@ _TERM_SIGNIFICANCE = 10.83
 _PAIR_SIGNIFICANCE = 5.0
 # Among many examples even everyday words differ significantly, but by less than this log odds ratio.
 _LEAST_STRENGTH = 0.2
-_PAIRED_TERMS = 1024
-_SETS_PER_BLOCK = 1024
+# n texts give at most sqrt(n) standard errors, so a pair must be found in, or missing from, more than these.
+_PAIR_SUPPORT = _PAIR_SIGNIFICANCE**2
+# What is typical for a term is measured on its pairs with this many of the commonest terms.
+_YARDSTICK_TERMS = 1024
 
 
 def relevant_terms(sets: TermSets, labels: np.ndarray) -> pd.Series:
@@ -39,29 +43,73 @@ def relevant_terms(sets: TermSets, labels: np.ndarray) -> pd.Series:
     strength = np.abs(in_positive - in_negative) - np.sqrt((1 / (counts + 0.5)).sum(axis=0))
     telling = (statistic > _TERM_SIGNIFICANCE) & (strength > _LEAST_STRENGTH)
 
-    common = terms[np.argsort(-n_sets, kind="stable")[:_PAIRED_TERMS]]
-    chosen = telling | np.isin(terms, _interacting(sets, labels, common))
+    supported = terms[np.argsort(-n_sets, kind="stable")[: np.count_nonzero(n_sets > _PAIR_SUPPORT)]]
+    chosen = telling | np.isin(terms, _interacting(sets, labels, supported))
     return pd.Series(np.maximum(strength, 0), terms)[chosen]
 
 
 def _interacting(sets: TermSets, labels: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Those of ``terms`` whose covariance with another of them depends on the label.
+    """Those of ``terms``, given commonest first, whose covariance with any other depends on the label.
 
     If the classes differ in length or language, that holds a little for nearly every pair. A pair must
     therefore stand out from what is typical for both of its terms.
     """
-    known = sets.numbered_by(terms)
-    means = np.bincount(known.terms, minlength=len(terms)) / max(sets.n_sets, 1)
-    surprise = labels - labels.sum() / max(sets.n_sets, 1)
-    effect, variance = np.zeros((2, len(terms), len(terms)), np.float32)
-    for first in range(0, sets.n_sets, _SETS_PER_BLOCK):
-        weights = surprise[first : first + _SETS_PER_BLOCK, None].astype(np.float32)
-        entries = slice(*np.searchsorted(known.owners, [first, first + len(weights)]))
-        centred = np.tile(-means.astype(np.float32), (len(weights), 1))
-        centred[known.owners[entries] - first, known.terms[entries]] += 1
-        effect += centred.T @ (weights * centred)
-        variance += (centred**2).T @ (weights * centred) ** 2
-    np.fill_diagonal(effect, 0)
-    squares = effect**2 / np.maximum(variance, np.finfo(np.float32).tiny)
-    typical = np.maximum(squares.sum(axis=0) / max(len(terms), 1), 1)
-    return terms[(squares > _PAIR_SIGNIFICANCE**2 * np.maximum.outer(typical, typical)).any(axis=0)]
+    sizes = np.bincount(labels == 1, minlength=2)
+    surprise = np.arange(2) - sizes[1] / max(sets.n_sets, 1)
+    # A few texts are often all of the larger class by chance, and then show too little variance. It is
+    # therefore taken both as observed and as it would be with random labels, and the greater one counts.
+    spreads = surprise**2, np.full(2, -surprise.prod())
+    texts = _ranked_texts(sets, terms)
+    counts = np.zeros((2, len(terms)))
+    for text, label in zip(texts, labels):
+        counts[int(label), text] += 1
+    means = counts.sum(axis=0) / max(sets.n_sets, 1)
+
+    def summed(weights, step, base, term, others, shared) -> np.ndarray:
+        """Sum a class's weight times the values of two terms: ``base``, plus ``step`` where it is present."""
+        with_term = step[1:] * (weights @ shared) + base[1:] * (weights @ counts[:, term])
+        in_all = step[1:] * (weights @ counts[:, others]) + base[1:] * (weights @ sizes)
+        return step[0] * with_term + base[0] * in_all
+
+    n_common = min(_YARDSTICK_TERMS, len(terms))
+    typical, chosen = np.ones(len(terms)), np.zeros(len(terms), bool)
+    for term, shared in enumerate(_shared_texts(texts, labels, len(terms), n_common)):
+        expected = means[: shared.shape[1]] * counts[:, term].sum()
+        supported = np.maximum(shared[0] + shared[1], expected) > _PAIR_SUPPORT
+        others = np.r_[:n_common, n_common + np.flatnonzero(supported[n_common:])]
+        mean, pairs = means[np.r_[term, others]], (term, others, shared[:, others])
+        effect = summed(surprise, np.ones_like(mean), -mean, *pairs) * (others != term)
+        variance = np.maximum(*(summed(spread, 1 - 2 * mean, mean**2, *pairs) for spread in spreads))
+        squares = effect**2 / np.maximum(variance, np.finfo(np.float32).eps)
+        typical[term] = max(squares[:n_common].mean(), 1)
+        outstanding = squares > _PAIR_SIGNIFICANCE**2 * np.maximum(typical[term], typical[others])
+        partners = others[outstanding & supported[others] & (others < term)]
+        chosen[partners], chosen[term] = True, len(partners) > 0
+    return terms[chosen]
+
+
+def _ranked_texts(sets: TermSets, terms: np.ndarray) -> list[np.ndarray]:
+    """For each set, the places in ``terms`` of those that it holds, in ascending order."""
+    texts = np.split(sets.terms, sets.owners.searchsorted(np.arange(1, sets.n_sets, dtype=np.int32)))
+    return [np.sort(ranks[ranks >= 0]).astype(np.int32) for ranks in map(pd.Index(terms).get_indexer, texts)]
+
+
+def _shared_texts(
+    texts: list[np.ndarray], labels: np.ndarray, n_terms: int, n_common: int
+) -> Iterator[np.ndarray]:
+    """Term by term, the texts of each class that it shares with all commoner and the ``n_common`` first.
+
+    Only one term's counts are held at a time, so memory does not grow with the number of pairs.
+    """
+    lengths = np.array([len(text) for text in texts])
+    starts, ranks = lengths.cumsum() - lengths, np.concatenate(texts)
+    common_ends = starts + [text.searchsorted(n_common) for text in texts]
+    places = np.split(ranks.argsort(kind="stable"), np.bincount(ranks).cumsum())[:n_terms]
+    for start, length, label in zip(starts, lengths, labels):
+        # The lowest bit holds the class, so that one count serves both.
+        ranks[start : start + length] = 2 * ranks[start : start + length] + label
+    for term, found in enumerate(places):
+        owners = starts.searchsorted(found, "right") - 1
+        spans = zip(starts[owners].tolist(), np.maximum(found, common_ends[owners]).tolist())
+        beside = np.concatenate([ranks[start:end] for start, end in spans], dtype=np.intp)
+        yield np.bincount(beside, minlength=2 * max(term, n_common)).reshape(-1, 2).T

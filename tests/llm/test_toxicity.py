@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landfall.llm import recipe, reports
 from landfall.llm.corpus import read_table
 from landfall.llm.factorization import FactorizationMachine, TermSets, Training
+from landfall.llm.term_selection import relevant_terms
 from landfall.llm.terms import term_sets
 from landfall.llm.toxicity import drop_toxic, toxicity, train_toxicity
 from landfall.runtime import small_table
@@ -64,6 +65,25 @@ def test_factors_learn_pairs_that_weights_cannot(paired, model):
     assert accuracy(train_toxicity(*paired, training=Training(n_factors=0))) < 0.8
 
 
+def test_pairs_are_learnt_among_rare_terms_that_say_nothing_alone():
+    # Made up for the test: 1,500 everyday terms, and four rarer ones that are as often toxic as clean.
+    chance = np.random.default_rng(0)
+    pairs = [[2000, 2002], [2000, 2001], [2001, 2003], [2002, 2003]]
+    planted = pairs * 50 + [[]] * 1000
+    texts = [[*np.flatnonzero(chance.random(1500) < 0.2), *pair] for pair in planted]
+    sets = TermSets.of(np.concatenate(texts), np.array([len(text) for text in texts]))
+    toxic = np.arange(len(texts)) % 2
+    fitted = FactorizationMachine.fit(sets, toxic, relevant_terms(sets, toxic))
+    scores = fitted.probabilities(TermSets.of(np.concatenate(pairs), np.full(4, 2)))
+    assert scores == pytest.approx([0, 1, 0, 1], abs=0.2)
+    assert len(fitted.vocabulary) < 20
+
+
+def test_a_pair_in_a_few_clean_texts_is_no_evidence_if_most_texts_are_clean():
+    sets = TermSets.of(np.tile([1, 2], 40), np.repeat([2, 0], [40, 960]))
+    assert relevant_terms(sets, np.repeat([0, 1], [980, 20])).empty
+
+
 def test_the_linear_time_sum_equals_the_sum_over_pairs():
     numbers = np.random.default_rng(1).normal(size=(3, 4))
     machine = FactorizationMachine(np.array([10, 20, 30, 40]), 0.3, numbers[0], numbers[1:])
