@@ -7,23 +7,38 @@ that its habits be the same, unknown or anything. The latest trip of a block is
 that differs in all that the block leaves open, so the likeliest trip of all is the latest of some block.
 The other trips that are likely enough to be claimed are found by a join on block and date, as far back
 as the block's odds allow.
+
+No link leaves a cohort, so the entries are shuffled by cohort and each task searches its own, which keeps
+blocks and pairs off the disk. A cohort too large for one task is split, and searched by windows and joins.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.operators.components import chain_heads
 from landfall.operators.ordering import with_position
 from landfall.plans.cleaning.inputs import Inputs
-from landfall.runtime import materialize
+from landfall.plans.persons.cohort_search import CohortSearch, score, whole_cohorts
+from landfall.runtime import materialize, ship_library, small_table
+from landfall.schemas import schema
 
 _COHORT = ["origin", "residence", "born", "visa"]
 # Trips are dealt to tasks in spans of this many, which spreads a large cohort. No result depends on it.
 _SPAN_TRIPS = 2048
+# How many entries a task gets on average, and above how many a cohort is split. No result depends on these.
+_TASK_ENTRIES = 150_000
+_LARGE_COHORT_ENTRIES = 500_000
+# Up to this many counts of one kind are sent to every executor; more are joined by a shuffle.
+_BROADCAST_COUNTS = 500_000
 
 # Traits that may change between trips: how often a person keeps one out of habit, and among whom its
 # values are counted to tell how often two strangers share it.
@@ -42,6 +57,12 @@ _FREQUENCIES = {
 # A trip that lies within another of equal traits shows that several persons share them.
 _CLASH_ODDS = 0.1
 _SCORE = "1 - 1 / (1 + odds)"
+_GUESSES = schema(
+    entry_id="string", person_id="string", best_score="double", score="double", contested="boolean"
+)
+
+# Adds to some trips how common their traits are among all.
+Census = Callable[[DataFrame], DataFrame]
 
 
 def guess_persons(entries: DataFrame, typical_gap_days: float = 140, min_score: float = 0.5) -> DataFrame:
@@ -55,9 +76,131 @@ def guess_persons(entries: DataFrame, typical_gap_days: float = 140, min_score:
     after their first entry.
     """
     # JSON names each value's column, so values cannot shift into a neighbouring null.
-    identity = F.expr("left(sha2(to_json(struct(*)), 256), 32) AS entry_id")
-    records = materialize(entries.select("*", identity))
-    trips = _in_order(_trips(records))
+    identity = F.sha2(F.to_json(F.struct(*entries.columns)), 256).substr(1, 32)
+    # The ids take more room than the entries, so they are computed where they are needed and not stored.
+    records = materialize(entries)
+    named = records.withColumn("entry_id", identity)
+    traits = _dated(named).select(F.unhex("entry_id").alias("entry_id"), "arrived_on", *_COHORT, *_HABITS)
+    traits = materialize(traits.groupBy(*traits.columns).agg(F.expr("count(*) AS copies")).drop("entry_id"))
+    census, cohorts = _census(traits), _cohorts(traits)
+
+    n_tasks = max(records.count() // _TASK_ENTRIES, entries.sparkSession.sparkContext.defaultParallelism)
+    large = materialize(cohorts.where(f"n_entries > {_LARGE_COHORT_ENTRIES}"))
+    dated = _dated(records).withColumn("cohort", _cohort()).join(F.broadcast(large), "cohort", "anti")
+    starts = cohorts.select("cohort", "first_position").repartition(n_tasks, "cohort").hint("shuffle_hash")
+    dealt = dated.repartition(n_tasks, "cohort").join(starts, "cohort").withColumn("entry_id", identity)
+    guesses = _match_whole(census(dealt), entries.columns, typical_gap_days, min_score)
+    if not large.isEmpty():
+        rest = _dated(named).withColumn("cohort", _cohort()).join(F.broadcast(large), "cohort", "semi")
+        found = _match_split(_in_order(_trips(rest, census), large), typical_gap_days, min_score)
+        guesses = guesses.union(rest.join(found, "entry_id").select(*guesses.columns))
+
+    alone = {"person_id": F.col("entry_id"), "contested": F.lit(False)}
+    return guesses.unionByName(named.where("arrived_on IS NULL").withColumns(alone), allowMissingColumns=True)
+
+
+def _dated(records: DataFrame) -> DataFrame:
+    born = F.expr("year(arrived_on) - bigint(age)")
+    return records.where("arrived_on IS NOT NULL").withColumn("born", born)
+
+
+def _cohort() -> Column:
+    return F.to_json(F.struct(*_COHORT)).alias("cohort")
+
+
+def _trips(records: DataFrame, census: Census | None = None) -> DataFrame:
+    """Each dated entry once, with what the ``census`` says of it; by default, that of these entries."""
+    kept = ["entry_id", "arrived_on", "departed_on", *_COHORT, *_HABITS]
+    trips = materialize(_dated(records).select(*kept).distinct())
+    return (census or _census(trips))(trips)
+
+
+def _census(trips: DataFrame) -> Census:
+    """Count what tells how many ``strangers`` of a trip's cohort arrive a day, and its traits' shares.
+
+    Strangers are estimated as if year of birth and visa were independent of origin and residence.
+    """
+    # A hash skips nulls, so each value comes with a mark that keeps it in its place.
+    marked = {name: ", ".join(f"{key}, {key} IS NULL" for key in by) for name, by in _FREQUENCIES.items()}
+    listed = ", ".join(f"'{name}', xxhash64({values})" for name, values in marked.items())
+    stacked = trips.selectExpr(f"stack({len(marked)}, {listed}) AS (key, value)")
+    counts = materialize(stacked.groupBy("key", "value").count())
+    sizes = dict(counts.groupBy("key").count().collect())
+    n_trips, n_days = trips.selectExpr("count(*)", "count(DISTINCT arrived_on)").first()
+    shares = {f"{trait}_share": F.expr(f"n_{trait} / n_of_{among}") for trait, (_, among) in _HABITS.items()}
+
+    def describe(rows: DataFrame) -> DataFrame:
+        for name, values in marked.items():
+            lookup = counts.where(F.col("key") == name).selectExpr("value AS _value", f"count AS {name}")
+            lookup = F.broadcast(lookup) if sizes.get(name, 0) <= _BROADCAST_COUNTS else lookup
+            rows = rows.withColumn("_value", F.expr(f"xxhash64({values})")).join(lookup, "_value")
+        return rows.withColumns(shares | {"strangers": F.expr(f"n_home / {n_trips} * n_cohort / {n_days}")})
+
+    return describe
+
+
+def _cohorts(trips: DataFrame) -> DataFrame:
+    """Each cohort's ``n_entries`` and ``n_trips``, and the ``first_position`` of these among all trips."""
+    sizes = trips.groupBy(_cohort()).agg(F.expr("sum(copies) AS n_entries"), F.expr("count(*) AS n_trips"))
+    placed = with_position(materialize(sizes), ["cohort"])
+    placed = placed.withColumn("span", F.expr(f"position DIV {_SPAN_TRIPS}"))
+    totals = dict(sorted(placed.groupBy("span").sum("n_trips").collect()))
+    firsts = zip(totals, accumulate(totals.values(), initial=1))
+    starts = small_table(trips.sparkSession, firsts, "span BIGINT, start BIGINT")
+    first = "start + sum(n_trips) OVER (PARTITION BY span ORDER BY position) - n_trips AS first_position"
+    return materialize(placed.join(starts, "span").selectExpr(*sizes.columns, first))
+
+
+def _match_whole(rows: DataFrame, columns: list[str], typical_gap_days: float, min_score: float) -> DataFrame:
+    """The ``columns`` and guesses of entries whose cohorts each fit one task."""
+    in_order = Window.partitionBy("cohort").orderBy("arrived_on", "entry_id")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_arrival, last_departure = (F.max(name).over(before) for name in ("arrived_on", "departed_on"))
+    clash = (F.col("arrived_on") == last_arrival) | (F.col("departed_on") <= last_departure)
+    position = F.col("first_position") + F.dense_rank().over(in_order) - 1
+    placed = rows.withColumns({"_position": position, "_doubt": F.when(clash, _CLASH_ODDS).otherwise(1.0)})
+    habits = {trait: kept for trait, (kept, _) in _HABITS.items()}
+    facts = [
+        "first_position AS cohort",
+        "_position AS position",
+        "datediff(arrived_on, DATE '0001-01-01') AS day",
+        "double(unix_date(departed_on)) AS departure",
+        "strangers",
+        "_doubt AS doubt",
+        *habits,
+        *(f"1 - {kept} + {kept} / {trait}_share AS if_same_{trait}" for trait, kept in habits.items()),
+    ]
+    reach = _reach(F.col("_doubt"), typical_gap_days, min_score).alias("reach")
+    listed = placed.sortWithinPartitions("cohort", "arrived_on", "entry_id").select(
+        F.struct(*columns).alias("entry"), "entry_id", reach, *map(F.expr, facts)
+    )
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_cohorts(batches):
+            is_first_copy = np.diff(table["position"].to_numpy(), prepend=0) != 0
+            trips, trip = table.drop_columns("entry").filter(is_first_copy), np.cumsum(is_first_copy) - 1
+            search = CohortSearch(trips, habits, typical_gap_days, min_score)
+            head, odds = search.links()
+            contested = search.disputed(head, odds)
+            while (head != head[head]).any():
+                head = head[head]
+            guesses = {
+                "entry": table["entry"],
+                "entry_id": table["entry_id"],
+                "person_id": trips["entry_id"].take(head[trip]),
+                "best_score": pa.array(score(search.best.odds[trip]), mask=search.best.partner[trip] < 0),
+                "score": pa.array(score(odds[trip]), from_pandas=True),
+                "contested": contested[trip],
+            }
+            yield from pa.table(guesses).to_batches()
+
+    ship_library()
+    matched = listed.mapInArrow(match, StructType([listed.schema["entry"], *_GUESSES]))
+    return matched.select("entry.*", *_GUESSES.names)
+
+
+def _match_split(trips: DataFrame, typical_gap_days: float, min_score: float) -> DataFrame:
+    """The guesses for each ``entry_id`` of cohorts that are spread over many tasks."""
     latest = _latest_in_blocks(trips, _earliest_day(typical_gap_days, min_score))
     best = materialize(_likeliest(_scored(latest, trips, typical_gap_days)))
 
@@ -75,8 +218,7 @@ def guess_persons(entries: DataFrame, typical_gap_days: float = 140, min_score:
         _disputed(options, links),
     ):
         guesses = guesses.join(facts, "position", "left")
-    return records.join(guesses.drop("position", "head"), "entry_id", "left").selectExpr(
-        *entries.columns,
+    return guesses.selectExpr(
         "entry_id",
         "nvl(first_entry, entry_id) AS person_id",
         "best_score",
@@ -85,44 +227,30 @@ def guess_persons(entries: DataFrame, typical_gap_days: float = 140, min_score:
     )
 
 
-def _trips(records: DataFrame) -> DataFrame:
-    """Each dated entry once, with how many ``strangers`` of its cohort arrive a day, and its traits' shares.
-
-    Strangers are estimated as if year of birth and visa were independent of origin and residence.
-    """
-    born = F.expr("year(arrived_on) - bigint(age)")
-    dated = records.where("arrived_on IS NOT NULL").withColumn("born", born)
-    traits = [*_COHORT, *_HABITS]
-    trips = materialize(dated.select("entry_id", "arrived_on", "departed_on", *traits).distinct())
-
-    keys = {name: f"xxhash64(to_json(struct({', '.join(by)})))" for name, by in _FREQUENCIES.items()}
-    listed = ", ".join(f"'{name}', {key}" for name, key in keys.items())
-    counts = materialize(trips.selectExpr(f"explode(map({listed}))").groupBy("key", "value").count())
-    n_trips, n_days = trips.selectExpr("count(*)", "count(DISTINCT arrived_on)").first()
-    for name, key in keys.items():
-        lookup = counts.where(F.col("key") == name).selectExpr("value", f"count AS {name}")
-        trips = trips.withColumn("value", F.expr(key)).join(lookup, "value")
-    shares = {f"{trait}_share": F.expr(f"n_{trait} / n_of_{among}") for trait, (_, among) in _HABITS.items()}
-    return trips.withColumns(shares | {"strangers": F.expr(f"n_home / {n_trips} * n_cohort / {n_days}")})
-
-
-def _in_order(trips: DataFrame) -> DataFrame:
-    """Each trip with its ``position`` by cohort and arrival, and any ``clash`` with an earlier one."""
-    cohort = f"to_json(struct({', '.join(_COHORT)})) AS cohort"
+def _in_order(trips: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """The trips of some ``cohorts``, with their ``position`` among all and any ``clash`` with one before."""
     kept = ["entry_id", "departed_on", *_HABITS, "strangers", *(f"{trait}_share" for trait in _HABITS)]
-    listed = materialize(trips.selectExpr(cohort, "unix_date(arrived_on) AS day", *kept))
+    listed = materialize(trips.select(_cohort(), F.expr("unix_date(arrived_on) AS day"), *kept))
     placed = with_position(listed, ["cohort", "day", "entry_id"])
-    placed = placed.withColumn("span", F.expr(f"position DIV {_SPAN_TRIPS}"))
+    firsts = placed.groupBy("cohort").agg(F.expr("min(position) AS first_here")).join(cohorts, "cohort")
+    shifts = materialize(firsts.selectExpr("cohort", "first_position - first_here AS shift"))
+    placed = placed.join(F.broadcast(shifts), "cohort").withColumn("position", F.expr("position + shift"))
+    placed = placed.drop("shift").withColumn("span", F.expr(f"position DIV {_SPAN_TRIPS}"))
     dates = {"last_day": "day", "last_departure": "departed_on"}
     clash = F.expr("day = last_day OR departed_on <= last_departure AS clash")
     return materialize(_greatest_before(placed, placed, "cohort", dates).select(*placed.columns, clash))
 
 
+def _reach(factor: Column, typical_gap_days: float, min_score: float) -> Column:
+    """The longest gap in days at which odds that are multiplied by ``factor`` still reach ``min_score``."""
+    least = math.log(min_score / max(1 - min_score, 1e-15)) if min_score > 0 else -math.inf
+    return typical_gap_days * (F.ln(factor / typical_gap_days / F.col("strangers")) - least)
+
+
 def _earliest_day(typical_gap_days: float, min_score: float) -> Column:
     """The day before which a trip with only a block's ``likeness`` cannot reach ``min_score``."""
-    least = math.log(min_score / max(1 - min_score, 1e-15)) if min_score > 0 else -math.inf
-    at_no_gap = F.expr(f"ln(likeness * if(clash, {_CLASH_ODDS}, 1) / {typical_gap_days} / strangers)")
-    return F.floor(F.greatest("first_day", F.col("day") - typical_gap_days * (at_no_gap - least)))
+    reach = _reach(F.expr(f"likeness * if(clash, {_CLASH_ODDS}, 1)"), typical_gap_days, min_score)
+    return F.floor(F.greatest("first_day", F.col("day") - reach))
 
 
 def _latest_in_blocks(trips: DataFrame, earliest_day: Column) -> DataFrame:

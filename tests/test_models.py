@@ -11,14 +11,14 @@ import pytest
 from landfall.plans.cleaning.arrivals import to_entries
 from landfall.plans.models.forecast import forecast_arrivals, forecast_daily_arrivals
 from landfall.plans.models.missing_values import classify_business_visa, impute_missing_age
-from landfall.plans.persons import matching
+from landfall.plans.persons import cohort_search, matching
 from landfall.plans.persons.matching import (
     guess_persons,
     match_persons_without_ids,
     person_match_accuracy,
     score_guesses,
 )
-from landfall.runtime import materialize
+from landfall.runtime import default_options, materialize
 from tests.comparing import assert_rows, expected_frame, rows_of, to_pandas
 from tests.datasets import arrival, raw_rows, write_folder
 
@@ -208,6 +208,45 @@ def test_scores_and_links_equal_those_of_comparing_all_pairs(spark, monkeypatch)
     assert_rows(guesses.select("entry_id", "best_score", "score"), expected)
 
 
+def _random_entries(spark, n_entries: int, n_days: int):
+    # Made-up travellers: cohorts of unequal size with random dates and habits, and some exact copies.
+    chance = random.Random(1)
+    habits = {"gender": "MF", "i94port": "ABC", "airline": "DE", "i94addr": "HIJ"}
+    rows = [
+        arrival(n, arrdate=day, depdate=chance.choice([None, day + 1, day + 9]))
+        | {"i94res": chance.choice([None, 101, 102, 102, 102, 103, 104, 104, 104])}
+        | {name: chance.choice([None, *values]) for name, values in habits.items()}
+        for n, day in enumerate(chance.choices(range(20460, 20460 + n_days), k=n_entries))
+    ]
+    return to_entries(raw_rows(spark, "arrivals", [*rows, *rows[:20], {}]))
+
+
+def test_splitting_large_cohorts_changes_no_guess_and_no_tie(spark, monkeypatch):
+    entries = _random_entries(spark, n_entries=360, n_days=30)
+    with default_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        monkeypatch.setattr(cohort_search, "_PAIRS_AT_ONCE", 50)
+        whole = guess_persons(entries, min_score=0.002).collect()
+    assert {row.contested for row in whole if row.score} == {False, True}
+    assert any(row.score < row.best_score for row in whole if row.score)
+
+    monkeypatch.setattr(matching, "_LARGE_COHORT_ENTRIES", 80)
+    monkeypatch.setattr(matching, "_SPAN_TRIPS", 37)
+    monkeypatch.setattr(matching, "_BROADCAST_COUNTS", 3)
+    assert_rows(guess_persons(entries, min_score=0.002), [tuple(row) for row in whole])
+
+
+def test_matching_stores_only_a_few_rows_for_each_entry(spark, monkeypatch):
+    stored = []
+
+    def counted(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(matching, "materialize", counted)
+    n_entries = len(guess_persons(_random_entries(spark, n_entries=1000, n_days=300)).collect())
+    assert sum(table.count() for table in stored) < 3 * n_entries
+
+
 def test_values_that_shift_between_null_columns_are_different_entries(spark):
     entries = to_entries(raw_rows(spark, "arrivals", [{"i94cit": 101}, {"i94res": 101}, {"i94bir": 101}]))
     assert guess_persons(entries).select("entry_id").distinct().count() == 3
