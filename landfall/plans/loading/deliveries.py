@@ -16,7 +16,7 @@ from landfall.sources.deliveries import (
 )
 from landfall.sources.lake import Lake
 from landfall.sources.raw import read_raw
-from landfall.sources.sas_files import decode_sas, describe_sas, share_out
+from landfall.sources.sas_files import decode_sas, describe_sas, few_files_at_once, share_out
 from landfall.sources.table import Table
 
 LANDED_ARRIVALS = StructType([*schema(file_path="string", record_no="bigint"), *RAW_ARRIVALS])
@@ -53,7 +53,8 @@ def report_layouts(files: DataFrame) -> DataFrame:
 def land_sas_files(lake: Lake, files: DataFrame) -> Table:
     """Decode SAS files once into the lake's table of raw records. The records are not shuffled."""
     table = lake.table("raw/arrivals.parquet", LANDED_ARRIVALS)
-    table.append(decode_sas(share_out(files), RAW_ARRIVALS), arranged=True)
+    with few_files_at_once(files.sparkSession):
+        table.append(decode_sas(share_out(files), RAW_ARRIVALS), arranged=True)
     return table
 
 

@@ -17,7 +17,7 @@ from landfall.plans.loading.deliveries import lacking_columns
 from landfall.runtime import materialize
 from landfall.schemas import LOADED_COLUMNS, TRAVELLER_PARTITIONS, TRAVELLERS, schema
 from landfall.sources.lake import Lake
-from landfall.sources.sas_files import share_out, try_decode_sas
+from landfall.sources.sas_files import few_files_at_once, share_out, try_decode_sas
 
 _TRACED = StructType([*TRAVELLERS, *schema(file_path="string")])
 _LEDGER = schema(
@@ -55,7 +55,8 @@ class Extraction:
         taken = materialize(offered.join(known, ["file_path", "checksum"], "left_anti"))
 
         if not taken.isEmpty() or not self.ledger.exists():
-            decoded = materialize(try_decode_sas(share_out(inbox, wanted=taken), LOADED_COLUMNS))
+            with few_files_at_once(inbox.sparkSession):
+                decoded = materialize(try_decode_sas(share_out(inbox, wanted=taken), LOADED_COLUMNS))
             checks = materialize(_check_files(decoded))
             good = checks.where("status = 'loaded'")
             travellers = to_travellers(decoded.join(good, "file_path", "left_semi"), invalid_origins)

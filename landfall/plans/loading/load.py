@@ -25,6 +25,7 @@ from landfall.sources.deliveries import (
     read_monthly_files,
 )
 from landfall.sources.lake import Lake
+from landfall.sources.sas_files import few_files_at_once
 from landfall.sources.storage import join_path
 
 log = logging.getLogger(__name__)
@@ -88,11 +89,13 @@ def run_load(spark: SparkSession, settings: Settings, reload: bool = False) -> D
     if reload:
         if files.isEmpty() or cities.isEmpty() or airports.isEmpty():
             raise ValueError(f"{settings.input_root} has nothing to replace one of the tables with")
-        replace_delivery(lake, travellers, settings.year)
+        with few_files_at_once(spark):
+            replace_delivery(lake, travellers, settings.year)
         lake.cities.replace(cities)
         lake.airports.replace(airports)
     else:
-        append_delivery(lake, travellers, settings.year)
+        with few_files_at_once(spark):
+            append_delivery(lake, travellers, settings.year)
         lake.cities.append(cities)
         lake.airports.append(airports)
     return check_lake(lake.read())

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import struct
+import weakref
 from collections.abc import Iterable, Iterator
+from types import MethodType
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +44,14 @@ class SasFile(SAS7BDATReader):
     def page_bytes(self) -> int:
         return self._page_length
 
+    def _get_properties(self) -> None:
+        # Precedes pandas' first step. It lists the reader's own bound methods, and that cycle would keep
+        # the file, with the whole Arrow batch that holds it, until Python next collects its garbage.
+        own = weakref.proxy(self)
+        steps = self._subheader_processors
+        self._subheader_processors = [step and MethodType(step.__func__, own) for step in steps]
+        super()._get_properties()
+
     def _chunk_to_dataframe(self) -> Chunk:
         # Replaces pandas' last step: a DataFrame would take several times as long as decoding a small file.
         if self._current_row_in_chunk_index < self._string_chunk.shape[1]:

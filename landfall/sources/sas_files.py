@@ -8,7 +8,7 @@ Text is ISO-8859-1 without its trailing blanks, and SAS missing values are null.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import quote
 
 import numpy as np
@@ -21,12 +21,13 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall import schemas
-from landfall.runtime import materialize, ship_library
+from landfall.runtime import default_options, materialize, ship_library
 from landfall.sources.sas_decoding import Chunk, Piece, SasFile, blank_record, cut, to_batches
 from landfall.sources.storage import list_files
 
 SPLIT_BYTES = 64 * 2**20
 PIECE_BYTES = 2 * 2**20
+_BATCH_BYTES = 4 * 2**20
 _MANY_SPLITS_PER_CORE = 4
 _PIECES = to_arrow_schema(
     schemas.schema(file_path="string", content="binary", skip="bigint", count="bigint", first_record="bigint")
@@ -35,6 +36,11 @@ _PIECES = to_arrow_schema(
 Batches = Iterator[pa.RecordBatch]
 
 
+def few_files_at_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs hand held files to Python a few megabytes at a time, as it decodes one by one."""
+    return default_options(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
+
+
 def share_out(files: DataFrame, piece_bytes: int = PIECE_BYTES, wanted: DataFrame | None = None) -> DataFrame:
     """Prepare held files for ``decode_sas`` so that no task is left with a large part of the work.
 

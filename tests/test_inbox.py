@@ -1,11 +1,19 @@
 """The scheduled extraction. All file contents here, the damaged ones included, are made up."""
 
+import gc
+import weakref
+from contextlib import suppress
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from landfall.cli import main
+from landfall.plans.loading import inbox
 from landfall.plans.loading.inbox import Extraction
+from landfall.sources.sas_decoding import Piece
+from landfall.sources.sas_files import try_decode_sas
 from landfall.sources.table import Table
 from tests.comparing import assert_rows, data_files
 from tests.datasets import SAS_COLUMNS, raw_rows
@@ -71,6 +79,36 @@ def test_a_run_that_dies_before_its_ledger_doubles_nothing(run, monkeypatch):
     assert_rows(run({"b": FIRST["b"]}).report(), [("b", 1, "loaded", 2, 0, 2)])
 
 
+@pytest.mark.parametrize("name", ["a", "cut short", "junk"])
+def test_a_decoded_file_is_freed_without_garbage_collection(name):
+    content = np.frombuffer(FIRST[name], np.uint8)
+    held = weakref.ref(content)
+    gc.disable()
+    try:
+        with suppress(ValueError):
+            list(Piece(pa.BufferReader(content)).chunks(pa.schema([("cicid", pa.float64())])))
+        del content
+        assert held() is None
+    finally:
+        gc.enable()
+
+
+def test_a_task_gets_its_files_a_few_at_a_time(run, monkeypatch):
+    sizes = []
+
+    def measured(files, schema):
+        def weigh(batches):
+            return (pa.record_batch({"n": [batch.nbytes]}) for batch in batches)
+
+        sizes.extend(row.n for row in files.coalesce(1).mapInArrow(weigh, "n BIGINT").collect())
+        return try_decode_sas(files, schema)
+
+    monkeypatch.setattr(inbox, "try_decode_sas", measured)
+    run({f"junk {n}": bytes([n]) * 2**20 for n in range(20)})
+    assert sum(sizes) > 20 * 2**20
+    assert max(sizes) < 8 * 2**20
+
+
 def test_an_empty_inbox_gives_an_empty_report(run):
     assert run({}).report().isEmpty()
 
