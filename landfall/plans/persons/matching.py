@@ -8,8 +8,9 @@ that differs in all that the block leaves open, so the likeliest trip of all is
 The other trips that are likely enough to be claimed are found by a join on block and date, as far back
 as the block's odds allow.
 
-No link leaves a cohort, so the entries are shuffled by cohort and each task searches its own, which keeps
-blocks and pairs off the disk. A cohort too large for one task is split, and searched by windows and joins.
+No link leaves a cohort, so the entries are stored once, in buckets of whole cohorts, and each task searches
+one bucket. That needs no shuffle of entries and keeps ids, blocks and pairs off the disk. A cohort too large
+for one task is split, and searched by windows and joins.
 """
 
 from __future__ import annotations
@@ -28,15 +29,15 @@ from landfall.operators.components import chain_heads
 from landfall.operators.ordering import with_position
 from landfall.plans.cleaning.inputs import Inputs
 from landfall.plans.persons.cohort_search import CohortSearch, score, whole_cohorts
-from landfall.runtime import materialize, ship_library, small_table
+from landfall.runtime import materialize, materialize_by, ship_library, small_table
 from landfall.schemas import schema
 
 _COHORT = ["origin", "residence", "born", "visa"]
 # Trips are dealt to tasks in spans of this many, which spreads a large cohort. No result depends on it.
 _SPAN_TRIPS = 2048
-# How many entries a task gets on average, and above how many a cohort is split. No result depends on these.
-_TASK_ENTRIES = 150_000
+# Above how many entries a cohort is split, and into groups of about how many. No result depends on these.
 _LARGE_COHORT_ENTRIES = 500_000
+_GROUP_ENTRIES = 10_000
 # Up to this many counts of one kind are sent to every executor; more are joined by a shuffle.
 _BROADCAST_COUNTS = 500_000
 
@@ -78,21 +79,19 @@ def guess_persons(entries: DataFrame, typical_gap_days: float = 140, min_score:
     # JSON names each value's column, so values cannot shift into a neighbouring null.
     identity = F.sha2(F.to_json(F.struct(*entries.columns)), 256).substr(1, 32)
     # The ids take more room than the entries, so they are computed where they are needed and not stored.
-    records = materialize(entries)
-    named = records.withColumn("entry_id", identity)
-    traits = _dated(named).select(F.unhex("entry_id").alias("entry_id"), "arrived_on", *_COHORT, *_HABITS)
-    traits = materialize(traits.groupBy(*traits.columns).agg(F.expr("count(*) AS copies")).drop("entry_id"))
+    records, large = _in_groups(entries, identity)
+    named = records.drop("_group").withColumn("entry_id", identity)
+    traits = _weighted_traits(records, identity)
     census, cohorts = _census(traits), _cohorts(traits)
 
-    n_tasks = max(records.count() // _TASK_ENTRIES, entries.sparkSession.sparkContext.defaultParallelism)
-    large = materialize(cohorts.where(f"n_entries > {_LARGE_COHORT_ENTRIES}"))
-    dated = _dated(records).withColumn("cohort", _cohort()).join(F.broadcast(large), "cohort", "anti")
-    starts = cohorts.select("cohort", "first_position").repartition(n_tasks, "cohort").hint("shuffle_hash")
-    dealt = dated.repartition(n_tasks, "cohort").join(starts, "cohort").withColumn("entry_id", identity)
+    # Only the groups that are whole cohorts find a start.
+    starts = cohorts.selectExpr("cohort AS _group", "first_position").hint("shuffle_hash")
+    whole = _dated(records).join(starts, "_group")
+    dealt = whole.withColumns({"cohort": F.col("_group"), "entry_id": identity})
     guesses = _match_whole(census(dealt), entries.columns, typical_gap_days, min_score)
     if not large.isEmpty():
         rest = _dated(named).withColumn("cohort", _cohort()).join(F.broadcast(large), "cohort", "semi")
-        found = _match_split(_in_order(_trips(rest, census), large), typical_gap_days, min_score)
+        found = _match_split(_in_order(_trips(rest, census), cohorts), typical_gap_days, min_score)
         guesses = guesses.union(rest.join(found, "entry_id").select(*guesses.columns))
 
     alone = {"person_id": F.col("entry_id"), "contested": F.lit(False)}
@@ -100,33 +99,61 @@ def guess_persons(entries: DataFrame, typical_gap_days: float = 140, min_score:
 
 
 def _dated(records: DataFrame) -> DataFrame:
-    born = F.expr("year(arrived_on) - bigint(age)")
-    return records.where("arrived_on IS NOT NULL").withColumn("born", born)
+    return records.where("arrived_on IS NOT NULL").withColumn("born", _born())
+
+
+def _born() -> Column:
+    return F.expr("year(arrived_on) - bigint(age)")
 
 
 def _cohort() -> Column:
     return F.to_json(F.struct(*_COHORT)).alias("cohort")
 
 
+def _in_groups(entries: DataFrame, identity: Column) -> tuple[DataFrame, DataFrame]:
+    """The entries stored by ``_group``, and each ``cohort`` that is too large to be one.
+
+    Such cohorts and the undated entries are spread over numbered groups, in which exact copies still meet.
+    """
+    is_dated = F.expr("arrived_on IS NOT NULL")
+    sizes = _dated(entries).groupBy(*_COHORT).count()
+    large = materialize(sizes.where(f"count > {_LARGE_COHORT_ENTRIES}").select(_cohort()))
+    n_entries = entries.count()
+    marks = F.broadcast(large.selectExpr("cohort AS _group", "true AS _is_large"))
+    marked = entries.withColumn("born", _born()).withColumn("_group", _cohort()).join(marks, "_group", "left")
+    number = F.pmod(F.xxhash64(identity), n_entries // _GROUP_ENTRIES + 1).cast("string")
+    group = F.when(is_dated & F.isnull("_is_large"), F.col("_group")).otherwise(number).alias("_group")
+    return materialize_by(marked.select(*entries.columns, group), "_group", n_entries), large
+
+
+def _weighted_traits(records: DataFrame, identity: Column) -> DataFrame:
+    """The traits of the dated entries, with a ``weight`` that adds up to 1 for an entry and its copies."""
+    dated, traits = _dated(records), ["arrived_on", *_COHORT, *_HABITS]
+    repeated = dated.groupBy("_group", F.unhex(identity), *traits).count().where("count > 1")
+    surplus = materialize(repeated.selectExpr(*traits, "1 - count AS weight"))
+    return dated.selectExpr(*traits, "1L AS weight").union(surplus)
+
+
 def _trips(records: DataFrame, census: Census | None = None) -> DataFrame:
     """Each dated entry once, with what the ``census`` says of it; by default, that of these entries."""
     kept = ["entry_id", "arrived_on", "departed_on", *_COHORT, *_HABITS]
     trips = materialize(_dated(records).select(*kept).distinct())
-    return (census or _census(trips))(trips)
+    return (census or _census(trips.withColumn("weight", F.lit(1))))(trips)
 
 
 def _census(trips: DataFrame) -> Census:
     """Count what tells how many ``strangers`` of a trip's cohort arrive a day, and its traits' shares.
 
     Strangers are estimated as if year of birth and visa were independent of origin and residence.
+    Each row counts by its ``weight``.
     """
     # A hash skips nulls, so each value comes with a mark that keeps it in its place.
     marked = {name: ", ".join(f"{key}, {key} IS NULL" for key in by) for name, by in _FREQUENCIES.items()}
     listed = ", ".join(f"'{name}', xxhash64({values})" for name, values in marked.items())
-    stacked = trips.selectExpr(f"stack({len(marked)}, {listed}) AS (key, value)")
-    counts = materialize(stacked.groupBy("key", "value").count())
+    stacked = trips.selectExpr(f"stack({len(marked)}, {listed}) AS (key, value)", "weight")
+    counts = materialize(stacked.groupBy("key", "value").agg(F.expr("sum(weight) AS count")))
     sizes = dict(counts.groupBy("key").count().collect())
-    n_trips, n_days = trips.selectExpr("count(*)", "count(DISTINCT arrived_on)").first()
+    n_trips, n_days = trips.selectExpr("nvl(sum(weight), 0)", "count(DISTINCT arrived_on)").first()
     shares = {f"{trait}_share": F.expr(f"n_{trait} / n_of_{among}") for trait, (_, among) in _HABITS.items()}
 
     def describe(rows: DataFrame) -> DataFrame:
@@ -140,8 +167,8 @@ def _census(trips: DataFrame) -> Census:
 
 
 def _cohorts(trips: DataFrame) -> DataFrame:
-    """Each cohort's ``n_entries`` and ``n_trips``, and the ``first_position`` of these among all trips."""
-    sizes = trips.groupBy(_cohort()).agg(F.expr("sum(copies) AS n_entries"), F.expr("count(*) AS n_trips"))
+    """Each cohort's ``n_trips``, and the ``first_position`` of these among all trips."""
+    sizes = trips.groupBy(*_COHORT).agg(F.expr("sum(weight) AS n_trips")).select(_cohort(), "n_trips")
     placed = with_position(materialize(sizes), ["cohort"])
     placed = placed.withColumn("span", F.expr(f"position DIV {_SPAN_TRIPS}"))
     totals = dict(sorted(placed.groupBy("span").sum("n_trips").collect()))

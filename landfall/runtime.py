@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import threading
@@ -20,6 +21,8 @@ from landfall.sources.storage import Storage, join_path
 
 _OPTIONS_LOCK = threading.Lock()
 _OPTION_USERS: Counter[tuple[SparkSession, str]] = Counter()
+# Parquet files of fewer rows than this compress poorly.
+_FILE_ROWS = 10_000
 
 
 def get_session(app_name: str = "landfall") -> SparkSession:
@@ -85,6 +88,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Like ``materialize``, but in buckets, so that groups, windows and joins by ``key`` need no shuffle.
+
+    Compressed columns take a fraction of the disk that shuffled rows do. Every writing task makes a file
+    in every bucket, so the number of both follows the square root of ``n_rows``, which may be an estimate.
+    """
+    spark = rows.sparkSession
+    n_buckets = max(math.isqrt(n_rows // _FILE_ROWS), spark.sparkContext.defaultParallelism)
+    name, path = f"landfall_{uuid.uuid4().hex}", scratch_folder(spark, "buckets")
+    writer = rows.coalesce(n_buckets).write.bucketBy(n_buckets, key).sortBy(key)
+    try:
+        # A writing task sorts all that it reads, and would spill a larger split.
+        with default_options(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+            writer.saveAsTable(name, "parquet", path=Storage(spark, path).qualify(path), compression="zstd")
+        return spark.table(name)
+    finally:
+        # Only the name goes. The table is external, so its files stay, and the result knows its buckets.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Build a DataFrame of a few Python tuples that Spark holds as a literal relation."""
     struct = StructType.fromDDL(schema)

@@ -1,13 +1,17 @@
 """Predictions, judged on held-out rows against simple baselines."""
 
 import random
+from contextlib import suppress
 from datetime import date, timedelta
+from pathlib import Path
 from statistics import harmonic_mean
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from landfall import runtime
 from landfall.plans.cleaning.arrivals import to_entries
 from landfall.plans.models.forecast import forecast_arrivals, forecast_daily_arrivals
 from landfall.plans.models.missing_values import classify_business_visa, impute_missing_age
@@ -247,6 +251,41 @@ def test_matching_stores_only_a_few_rows_for_each_entry(spark, monkeypatch):
     assert sum(table.count() for table in stored) < 3 * n_entries
 
 
+def test_matching_takes_only_a_few_bytes_of_disk_for_each_entry(spark, tmp_path, monkeypatch):
+    # Made-up travellers: 200 cohorts with scattered dates.
+    n_entries = 100_000
+    varied = {
+        "cicid": F.expr("id"),
+        "origin": F.expr("int(id % 200)"),
+        "arrived_on": F.expr("DATE '2016-01-01' + pmod(hash(id), 365)"),
+    }
+    model = to_entries(raw_rows(spark, "arrivals", [arrival(1)]))
+    entries = spark.range(n_entries, numPartitions=1).crossJoin(model).withColumns(varied).drop("id")
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def file_sizes() -> dict[Path, int]:
+        sizes = {}
+        for path in (path for folder in (tmp_path, *local) for path in Path(folder).glob("*/*")):
+            # Spark may clear the shuffle files of earlier jobs at any time.
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sizes
+
+    before = file_sizes()
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
+    guesses = guess_persons(entries)
+    assert guesses.where("best_score IS NOT NULL").count() == n_entries - 200
+    assert sum(size for path, size in file_sizes().items() if path not in before) < 15 * n_entries
+
+
+def test_exact_copies_change_no_guess(spark):
+    entries = _random_entries(spark, n_entries=100, n_days=300)
+    tables = spark.catalog.listTables()
+    without_copies = rows_of(guess_persons(entries.distinct(), min_score=0.01))
+    assert_rows(guess_persons(entries, min_score=0.01).distinct(), without_copies)
+    assert spark.catalog.listTables() == tables
+
+
 def test_values_that_shift_between_null_columns_are_different_entries(spark):
     entries = to_entries(raw_rows(spark, "arrivals", [{"i94cit": 101}, {"i94res": 101}, {"i94bir": 101}]))
     assert guess_persons(entries).select("entry_id").distinct().count() == 3
